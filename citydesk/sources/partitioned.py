@@ -1,0 +1,77 @@
+"""A stored table that is kept current by rewriting only the partitions that a change touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from citydesk.session import materialize
+from citydesk.sources.store import Store
+
+_PART = "part"
+
+# Ids grow with time and changes concern recent requests, so neighbouring ids share a partition.
+IDS_PER_RANGE_BITS = 24
+ID_PARTITIONS = 256
+
+
+def by_id_range(column: str) -> Column:
+    """A partition number for an id. However sparse the ids, there are at most ``ID_PARTITIONS``."""
+    return F.pmod(F.xxhash64(F.shiftright(column, IDS_PER_RANGE_BITS)), F.lit(ID_PARTITIONS))
+
+
+def by_quarter(column: str) -> Column:
+    """A partition number for a date."""
+    return F.year(column) * 10 + F.quarter(column)
+
+
+class PartitionedTable:
+    """Each version holds some partitions whole; the table is the newest complete copy of every partition.
+
+    ``partition`` must follow from a row's key, so that all versions of a row meet in one partition. A partition is a
+    folder, not a task: a large one is written and read in parallel.
+    """
+
+    def __init__(self, store: Store, name: str, schema: str | StructType, partition: Column):
+        self.store = store
+        self.name = name
+        self.schema = schema
+        self.partition = partition
+
+    def exists(self) -> bool:
+        return self.store.has(self.name)
+
+    def _folders(self) -> dict[int, str]:
+        newest: dict[int, str] = {}
+        for version in self.store.versions(self.name):
+            for entry in self.store.files.names(version):
+                label, _, number = entry.partition("=")
+                if label == _PART:
+                    newest.setdefault(int(number), f"{version}/{entry}")
+        return newest
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        return self._scan(list(self._folders().values()))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions in which ``rows`` fall, all at once."""
+        placed = rows.select(*self._scan([]).columns, self.partition.alias(_PART))
+        self.store.publish(self.name, placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet)
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the touched partitions as ``merge(their stored rows, changes)``."""
+        changes = materialize(changes)
+        folders = self._folders()
+        touched = changes.agg(F.collect_set(self.partition)).first()[0] if folders else []
+        self.replace(merge(self._scan([folders[part] for part in touched if part in folders]), changes))
+
+
+def batch_log(store: Store, name: str, schema: str) -> PartitionedTable:
+    """A table that grows by one partition per micro-batch. A replayed batch replaces its own rows."""
+    return PartitionedTable(store, name, f"{schema}, batch_id bigint", F.col("batch_id"))
