@@ -29,16 +29,12 @@ SMOOTHING = 10.0
 
 _RATES_SCHEMA = """
     column_name string, category_value string, n_requests bigint, n_resolved bigint,
-    fold_requests array<bigint>, fold_resolved array<bigint>, prior double, raw_rate double, encoded double"""
-
-
-def _smoothed(n_resolved: Column, n_requests: Column, prior: float | None, smoothing: float) -> Column:
-    return (n_resolved + smoothing * double(prior)) / (n_requests + smoothing)
+    prior double, raw_rate double, encoded double, encoded_without_fold array<double>"""
 
 
 @dataclass(frozen=True)
 class CategoryRates:
-    """Resolution rates per category value, pulled towards the overall rate ``prior`` by ``smoothing`` requests.
+    """Resolution rates per category value, those of rare values pulled towards the overall rate ``prior``.
 
     ``rates`` is a stored table, because nothing bounds the number of values. Spark knows its size from the files: it
     broadcasts a small table, and joins a large one by shuffle, splitting frequent values.
@@ -47,7 +43,6 @@ class CategoryRates:
     rates: DataFrame
     prior: float | None
     columns: Sequence[str]
-    smoothing: float
     n_folds: int
     seed: int
 
@@ -61,35 +56,41 @@ class CategoryRates:
         n_folds: int = N_FOLDS,
         seed: int = SEED,
     ) -> CategoryRates:
-        """Learn all columns and folds in one aggregation of the distinct training requests, save and reload them."""
+        """Learn all columns and folds in one aggregation of the distinct training requests, save and reload them.
+
+        Each value is treated as if it had ``smoothing`` more requests with the overall rate.
+        """
         folded = train.withColumn("fold", random_fold("request_id", n_folds, seed))
-        in_fold = [F.col("fold") == fold for fold in range(n_folds)]
-        is_resolved = F.col("resolved") == 1
         counts = materialize(
             folded.unpivot(["fold", "resolved"], list(columns), "column_name", "category_value")
             .groupBy("column_name", or_unknown("category_value"))
             .agg(
                 F.count("*").alias("n_requests"),
-                F.count_if(is_resolved).alias("n_resolved"),
-                F.array(*[F.count_if(member) for member in in_fold]).alias("fold_requests"),
-                F.array(*[F.count_if(member & is_resolved) for member in in_fold]).alias("fold_resolved"),
+                F.sum("resolved").alias("n_resolved"),
+                *[F.expr(f"count_if(fold != {fold}) AS requests_without_{fold}") for fold in range(n_folds)],
+                *[F.expr(f"sum(if(fold != {fold}, resolved, 0)) AS resolved_without_{fold}") for fold in range(n_folds)],
             )
         )
         # Every column counts every request once, so the ratio over all rows is the overall rate.
         prior = counts.agg(F.sum("n_resolved") / F.sum("n_requests")).first()[0]
-        n_resolved, n_requests = F.col("n_resolved"), F.col("n_requests")
-        rates = {
-            "prior": double(prior),
-            "raw_rate": n_resolved / n_requests,
-            "encoded": _smoothed(n_resolved, n_requests, prior, smoothing),
-        }
+        pull = double(prior) * smoothing
+
+        def smoothed(n_resolved: str, n_requests: str) -> Column:
+            return (F.col(n_resolved) + pull) / (F.col(n_requests) + smoothing)
+
+        rates = counts.select(
+            *["column_name", "category_value", "n_requests", "n_resolved"],
+            double(prior).alias("prior"),
+            (F.col("n_resolved") / F.col("n_requests")).alias("raw_rate"),
+            smoothed("n_resolved", "n_requests").alias("encoded"),
+            F.array(
+                *[smoothed(f"resolved_without_{fold}", f"requests_without_{fold}") for fold in range(n_folds)]
+            ).alias("encoded_without_fold"),
+        )
 
         def save(bundle: Store) -> None:
-            bundle.write("rates", counts.withColumns(rates))
-            bundle.write_settings(
-                "settings",
-                {"prior": prior, "columns": list(columns), "smoothing": smoothing, "n_folds": n_folds, "seed": seed},
-            )
+            bundle.write("rates", rates)
+            bundle.write_settings("settings", {"prior": prior, "columns": list(columns), "n_folds": n_folds, "seed": seed})
 
         store.write_bundle("category_rates", save)
         return cls.load(store)
@@ -107,23 +108,13 @@ class CategoryRates:
         """
         fold = random_fold("request_id", self.n_folds, self.seed)
         rows = rows.withColumn("fold", F.when(F.lit(False) if is_train is None else is_train, fold))
-        features = {}
+        prior = double(self.prior)
+        encoding = F.coalesce(F.get("encoded_without_fold", "fold"), "encoded", prior)
         for column in self.columns:
-            seen = F.col(f"_{column}")
-            rows = rows.join(self._lookup(column), or_unknown(column) == F.col("_value"), "left").drop("_value")
-            out_of_fold = _smoothed(
-                seen["n_resolved"] - F.get(seen["fold_resolved"], "fold"),
-                seen["n_requests"] - F.get(seen["fold_requests"], "fold"),
-                self.prior,
-                self.smoothing,
-            )
-            features[ENCODED[column]] = F.coalesce(out_of_fold, seen["encoded"], double(self.prior))
+            features = {ENCODED[column]: encoding}
             if column == "district_id":
-                features["district_rate"] = F.coalesce(seen["raw_rate"], double(self.prior))
-        return rows.withColumns(features).drop(*[f"_{column}" for column in self.columns])
-
-    def _lookup(self, column: str) -> DataFrame:
-        seen = F.struct("n_requests", "n_resolved", "fold_requests", "fold_resolved", "raw_rate", "encoded")
-        return self.rates.where(F.col("column_name") == column).select(
-            F.col("category_value").alias("_value"), seen.alias(f"_{column}")
-        )
+                features["district_rate"] = F.coalesce("raw_rate", prior)
+            rates = self.rates.where(f"column_name = '{column}'")
+            matched = rows.join(rates, or_unknown(column) == F.col("category_value"), "left")
+            rows = matched.withColumns(features).drop(*self.rates.columns)
+        return rows

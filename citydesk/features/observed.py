@@ -17,7 +17,6 @@ from citydesk.functions.outcome import resolved
 from citydesk.functions.text import is_complaint, or_unknown
 from citydesk.functions.weather import MEASURES, rain_threshold
 from citydesk.operators.windows import with_lookback_counts
-from citydesk.session import materialize
 from citydesk.sources.tables import Tables, distinct_requests
 
 CALENDAR_FEATURES = (
@@ -86,8 +85,8 @@ def with_categories(rows: DataFrame, districts: DataFrame) -> DataFrame:
 
 def with_workload(rows: DataFrame, span: timedelta = WORKLOAD_SPAN) -> DataFrame:
     """Add how many of the distinct requests in ``rows`` the same district and the same type received just before."""
-    filled = rows.withColumns({key: or_unknown(key) for key in WORKLOAD_FEATURES.values()})
-    return with_lookback_counts(materialize(filled), "opened_at", WORKLOAD_FEATURES, span)
+    keys = {name: or_unknown(column) for name, column in WORKLOAD_FEATURES.items()}
+    return with_lookback_counts(rows, "request_id", "opened_at", keys, span)
 
 
 def categorized_requests(requests: DataFrame, districts: DataFrame) -> DataFrame:
@@ -95,16 +94,15 @@ def categorized_requests(requests: DataFrame, districts: DataFrame) -> DataFrame
     return with_categories(distinct_requests(requests, resolved().alias("resolved"), *OWN_CATEGORIES), districts)
 
 
-def detailed_requests(requests: DataFrame, districts: DataFrame) -> DataFrame:
-    """One row per request with its times, its seven categories, usable coordinates and the complaint flag."""
+def detailed_requests(requests: DataFrame) -> DataFrame:
+    """One row per request with its times, its own categories, usable coordinates and the complaint flag."""
     details = {
         "latitude": nan_to_null("latitude"),
         "longitude": nan_to_null("longitude"),
         "coords_missing": flag(nan_to_null("latitude").isNull()),
         "is_complaint": flag(is_complaint(F.col("category"))),
     }
-    own = distinct_requests(requests.withColumns(details), "opened_at", "closed_at", *OWN_CATEGORIES, *details)
-    return with_categories(own, districts)
+    return distinct_requests(requests.withColumns(details), "opened_at", "closed_at", *OWN_CATEGORIES, *details)
 
 
 def observe_requests(tables: Tables) -> DataFrame:
@@ -113,6 +111,6 @@ def observe_requests(tables: Tables) -> DataFrame:
     Filter the result rather than the input: workload counts need all requests.
     """
     requests = tables.requests
-    rows = with_workload(detailed_requests(requests, tables.districts))
+    rows = with_categories(with_workload(detailed_requests(requests)), tables.districts)
     rows = with_weather(with_calendar(rows, tables.holidays, dated_like=requests), tables.weather)
     return rows.withColumn("resolved", resolved())

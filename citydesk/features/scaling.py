@@ -65,30 +65,28 @@ class Scaler:
         """The columns a model sees: the features, then a flag for each that is often missing."""
         return [*self.medians, *[f"{feature}_missing" for feature in self.flagged]]
 
-    def fill(self, rows: DataFrame) -> DataFrame:
-        """Record what each row lacks, as flags and as the text ``missing_flags``, and fill it with medians."""
-        lacking = [F.when(F.isnull(feature), feature) for feature in sorted(self.flagged)]
-        flags = {f"{feature}_missing": flag(F.isnull(feature)) for feature in self.flagged}
-        filled = {
-            feature: F.coalesce(feature, F.lit(median)).cast("int" if is_binary(feature) else "double")
-            for feature, median in self.medians.items()
-        }
-        return rows.withColumns({"missing_flags": F.concat_ws(",", *lacking), **flags, **filled})
-
-    def scale(self, filled: DataFrame) -> DataFrame:
-        """Give every feature but the flags the training mean 0 and the training deviation 1."""
-        return filled.withColumns(
-            {name: (F.col(name) - self.means[name]) / self.deviations[name] for name in self._continuous(filled)}
+    def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep``, the model columns, and ``missing_flags``: the flagged features that the row lacked.
+
+        Gaps are filled with the median. Every feature but the flags then gets the training mean 0 and deviation 1.
+        """
+        lacking = "".join(f", if({feature} IS NULL, '{feature}', NULL)" for feature in sorted(self.flagged))
+        return rows.selectExpr(
+            *keep,
+            *[f"{self._filled_and_scaled(feature)} AS {feature}" for feature in self.medians],
+            *[f"int({feature} IS NULL) AS {feature}_missing" for feature in self.flagged],
+            f"concat_ws(','{lacking}) AS missing_flags",
         )
 
-    def unscale(self, scaled: DataFrame) -> DataFrame:
-        """Return those features that ``scaled`` has to their own units."""
-        return scaled.withColumns(
-            {name: F.col(name) * self.deviations[name] + self.means[name] for name in self._continuous(scaled)}
-        )
+    def _filled_and_scaled(self, feature: str) -> str:
+        filled = f"coalesce({feature}, {self.medians[feature]!r}D)"
+        if is_binary(feature):
+            return f"int({filled})"
+        return f"({filled} - {self.means[feature]!r}D) / {self.deviations[feature]!r}D"
 
-    def _continuous(self, rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name in self.means and not is_binary(name)]
+    def unscaled(self, feature: str) -> Column:
+        """A scaled feature in its own units again."""
+        return F.col(feature) * self.deviations[feature] + self.means[feature]
 
 
 def monthly_drift(rows: DataFrame, statistics: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -99,5 +99,4 @@ class FeatureState:
 
     def transform(self, rows: DataFrame, is_train: Column | None = None) -> DataFrame:
         """Id, label, fold, the filled and scaled model columns, and ``missing_flags``."""
-        filled = self.scaler.fill(self.history.apply(rows, is_train))
-        return self.scaler.scale(filled.select("request_id", "resolved", "fold", *self.columns, "missing_flags"))
+        return self.scaler.apply(self.history.apply(rows, is_train), keep=["request_id", "resolved", "fold"])

@@ -23,6 +23,12 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def microseconds(time: Column) -> Column:
+    """A wall-clock time as microseconds since 1970. ``unix_micros`` would read it in the session's zone."""
+    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def date_parts(day: Column) -> dict[str, Column]:
     """The calendar features of a day."""
     return {

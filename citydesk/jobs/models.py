@@ -102,6 +102,11 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
     return comparison
 
 
+def train_on_stored_features(features_folder: str, store: Store, effort: Effort = FULL, seed: int = SEED) -> DataFrame:
+    """Fit, compare and explain five classifiers on the features that an earlier run stored in a folder."""
+    return train_models(FeatureSet.load(Store(store.spark, features_folder)), store, effort, seed)
+
+
 def _compare(sweep: DataFrame, names: list[str], n_train: int) -> DataFrame:
     metrics = classification.sweep_metrics(sweep, BY_MODEL).select(
         "model_name",
@@ -115,9 +120,13 @@ def _compare(sweep: DataFrame, names: list[str], n_train: int) -> DataFrame:
 
 def _with_circumstances(predictions: DataFrame, features: FeatureSet) -> DataFrame:
     """Predictions with the opening hour and the district's and type's resolution rates, in their own units."""
-    circumstances = features.test.select("request_id", "hour_of_day", "district_encoded", "type_encoded")
-    unscaled = features.state.scaler.unscale(circumstances).withColumn("hour_of_day", F.rint("hour_of_day").cast("int"))
-    return predictions.join(unscaled, "request_id")
+    unscaled = features.state.scaler.unscaled
+    circumstances = features.test.select(
+        "request_id",
+        F.rint(unscaled("hour_of_day")).cast("int").alias("hour_of_day"),
+        *[unscaled(feature).alias(feature) for feature in ("district_encoded", "type_encoded")],
+    )
+    return predictions.join(circumstances, "request_id")
 
 
 def _keep_and_explain(model: PipelineModel, features: FeatureSet, store: Store) -> None:

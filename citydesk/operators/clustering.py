@@ -75,7 +75,10 @@ def _best_start(places: DataFrame, deviations: Point, k: int, starts: int, seed:
     if weighted.count() < MIN_CELLS_PER_CLUSTER * k:
         weighted = places.select(*vectors)
 
-    learners = [KMeans(k=k, seed=seed + start, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-2) for start in range(starts)]
+    learners = [
+        KMeans(k=k, seed=seed + start, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-2, solver="row")
+        for start in range(starts)
+    ]
     models = in_parallel(places.sparkSession, [partial(learner.fit, weighted) for learner in learners], starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [(float(x * deviations[0]), float(y * deviations[1])) for x, y in best.clusterCenters()]

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from citydesk.functions.dates import microseconds
+from citydesk.session import materialize, shuffle_width
+
+BLOCKS_PER_TASK = 4
+
 
 def trailing(
     aggregate: Callable[[str], Column], column: str, length: int, series: WindowSpec, include_current: bool = True
@@ -18,51 +25,79 @@ def trailing(
     return F.when(F.count(column).over(frame) == length, aggregate(column).over(frame))
 
 
-def with_lookback_counts(events: DataFrame, time: str, keys: Mapping[str, str], span: timedelta) -> DataFrame:
-    """Add, for each ``output name: key column``, the number of events with the same key in ``[time - span, time)``.
+def with_lookback_counts(
+    events: DataFrame, identity: str, time: str, keys: Mapping[str, Column], span: timedelta
+) -> DataFrame:
+    """Add, for each ``name: key``, the number of events with the same key in ``[time - span, time)``.
 
-    Keys and times must not be null. ``events`` is read once per key and once more for the result.
+    An event enters the count just after its own instant and leaves it ``span`` later, so the count is a running sum of
+    entries and exits. They are shuffled once for all keys, by time and never by key: into blocks of about equally many
+    events, each of which starts from the balance of the blocks before it. A busy key or a busy day thus costs nothing
+    extra, and an instant too busy for one task becomes a block of its own that several tasks share.
     """
-    result = events
-    for name, key in keys.items():
-        result = result.join(_lookback_by_instant(events, time, key, span, name), [key, time], "left")
-    return result.select(*events.columns, *keys)
+    events = materialize(events)
+    length = span // timedelta(microseconds=1)
+    timed = events.select(
+        F.struct("*").alias("_event"),
+        microseconds(F.col(time)).alias("_at"),
+        *[key.cast("string").alias(name) for name, key in keys.items()],
+    )
+    starts, widths = _plan_blocks(timed, length)
+    width = F.lit(np.array(widths, np.int32))[F.col("_block")]
 
+    enters = F.col("_move") == 1
+    moves = timed.withColumn("_move", F.explode(F.lit([1, -1])))
+    moves = _with_block(moves.withColumn("_at", F.col("_at") + F.when(enters, 0).otherwise(length)), starts)
+    shared_out = moves.withColumns(
+        {"_share": F.pmod(F.hash(F.col("_event")[identity]), width), "_event": F.when(enters, F.col("_event"))}
+    )
+    balances = _opening_balances(moves, list(keys)).withColumn("_share", F.explode(F.sequence(F.lit(0), width - 1)))
 
-def _lookback_by_instant(events: DataFrame, time: str, key: str, span: timedelta, name: str) -> DataFrame:
-    """The count for each key and instant at which it has an event.
+    def count(name: str) -> Column:
+        # A balance has no time, which sorts it before the moves of its block.
+        before = Window.partitionBy(name, "_task").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(F.coalesce("_move", f"_opening_{name}")).over(before), F.lit(0))
 
-    An event enters the count after its own instant and leaves it ``span`` later, so the count is a running sum of
-    entries and exits. Simultaneous events are merged first and every day of a key is summed on its own, starting from
-    the balance of the days before, so a busy key spreads over as many tasks as it has days.
-    """
-    moves = F.inline(
-        F.array(
-            F.struct(F.col(time), F.lit(1).alias("_move")),
-            F.struct((F.col(time) + F.lit(span)).alias(time), F.lit(-1).alias("_move")),
-        )
-    )
-    changes = (
-        events.select(key, moves)
-        .groupBy(key, time)
-        .agg(F.sum("_move").alias("_change"), F.max("_move").alias("_enters"))
-        .withColumn("_day", F.col(time).cast("date"))
-        .repartition(key, "_day")
+    return (
+        shared_out.unionByName(balances, allowMissingColumns=True)
+        .withColumn("_task", F.col("_share").cast("bigint") * len(widths) + F.col("_block"))
+        .repartition("_task")
+        .select("_event", *[count(name).alias(name) for name in keys])
+        .where(F.col("_event").isNotNull())
+        .select("_event.*", *keys)
     )
 
-    def before(partition: list[str], order: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_change").over(frame), F.lit(0))
 
-    opening_balance = (
-        events.select(key, moves)
-        .groupBy(key, F.col(time).cast("date").alias("_day"))
-        .agg(F.sum("_move").alias("_change"))
-        .select(key, "_day", before([key], "_day").alias("_balance"))
-    )
-    return (
-        changes.withColumn("_today", before([key, "_day"], time))
-        .where(F.col("_enters") == 1)
-        .join(opening_balance, [key, "_day"])
-        .select(key, time, (F.col("_balance") + F.col("_today")).alias(name))
+def _plan_blocks(timed: DataFrame, length: int) -> tuple[list[int], list[int]]:
+    """The instants at which blocks start, and how many tasks share each block, from the one before the first start."""
+    n_blocks = BLOCKS_PER_TASK * shuffle_width(timed.sparkSession)
+    sketch = F.percentile_approx("_at", [block / n_blocks for block in range(n_blocks)], 10 * n_blocks)
+    entries = timed.agg(sketch).first()[0] or []
+    marks = Counter(entries + [at + length for at in entries])
+    starts = sorted({*marks, *[at + 1 for at, times in marks.items() if times > 1]})
+    return starts, [1, *[marks.get(at, 1) for at in starts]]
+
+
+def _with_block(moves: DataFrame, starts: Sequence[int]) -> DataFrame:
+    """Add the number of starts at or before each move, found by bisection."""
+    moves = moves.withColumns({"_starts": F.lit(np.array(starts, np.int64)), "_block": F.lit(0)})
+    for bit in reversed(range(len(starts).bit_length())):
+        step = 2**bit
+        moves = moves.withColumn("_block", F.expr(f"if(get(_starts, _block + {step - 1}) <= _at, _block + {step}, _block)"))
+    return moves.drop("_starts")
+
+
+def _opening_balances(moves: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each key that moves within a block, its count at the start of the block."""
+    earlier = Window.partitionBy("_index", "_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    balances = (
+        moves.select("_block", "_move", F.posexplode(F.array(*names)).alias("_index", "_key"))
+        .groupBy("_index", "_key", "_block")
+        .agg(F.sum("_move").alias("_net"))
+        .withColumn("_opening", F.sum("_net").over(earlier))
     )
+    columns = []
+    for index, name in enumerate(names):
+        mine = F.col("_index") == index
+        columns += [F.when(mine, F.col("_key")).alias(name), F.when(mine, F.col("_opening")).alias(f"_opening_{name}")]
+    return balances.select("_block", *columns)

@@ -58,7 +58,7 @@ def weather_features(spark: SparkSession, folder: str) -> DataFrame:
 def territory_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's territories, filled categories, usable coordinates and complaint flag."""
     tables = Tables(spark, folder)
-    return observed.detailed_requests(tables.requests, tables.districts).select(
+    return observed.with_categories(observed.detailed_requests(tables.requests), tables.districts).select(
         "request_id", *ENCODED, *observed.LOCATION_FEATURES, "is_complaint"
     )
 
@@ -72,7 +72,7 @@ def lookback_counts(spark: SparkSession, folder: str) -> DataFrame:
 def category_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw and the smoothed resolution rate of every category value in the training year."""
     fitted = CategoryRates.fit(_training_categories(Tables(spark, folder)), Store.scratch(spark))
-    return fitted.rates.drop("fold_requests", "fold_resolved")
+    return fitted.rates.drop("encoded_without_fold")
 
 
 def encode_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
