@@ -29,6 +29,14 @@ def sql(folder: Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def copy_tables(source: Path, target: Path, **changed: str) -> Path:
+    """A copy of an input folder in which some tables are the result of a statement over the original ones."""
+    Path(target).mkdir(parents=True, exist_ok=True)
+    for name in schemas.BY_TABLE:
+        pq.write_table(sql(source, changed.get(name, f"SELECT * FROM {name}")), Path(target) / f"{name}.parquet")
+    return target
+
+
 def frame(result: DataFrame | pa.Table) -> pd.DataFrame:
     return _arrow(result).to_pandas()
 
