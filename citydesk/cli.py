@@ -83,7 +83,7 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "budget_percent": {"--budget-percent": {"type": float}},
     "model_name": {"--model-name": {"help": "whose predictions in model_scores to rank by"}},
     "pace": {
-        "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
+        "--every": {"help": "keep running and look for new files at this interval, such as '15 minutes'"},
         "--files-per-batch": {"type": int, "default": CATCH_UP.files_per_batch},
     },
     "seed": {"--seed": {"type": int}},

@@ -30,6 +30,7 @@ FEATURES = (
     *(f"prior_mean_{rows}" for rows in MEAN_WINDOWS),
 )
 RESIDUAL_BINS = 40
+FOREST_TASKS = 4
 
 _TRAIN = "split = 'train'"
 _TEST = "split = 'test'"
@@ -130,7 +131,8 @@ def fit_forest(
     features: DataFrame, n_trees: int = 200, max_depth: int = 15, min_leaf: int = 5, seed: int = SEED
 ) -> PipelineModel | None:
     """A random forest of the training days that weighs every feature at each split; ``None`` without such days."""
-    train = features.where(_TRAIN)
+    # A fixed layout makes the bootstrap samples repeatable, and lets several tasks share the search for splits.
+    train = materialize(features.where(_TRAIN).repartition(FOREST_TASKS, "demand_date").sortWithinPartitions("demand_date"))
     if train.isEmpty():
         return None
     forest = RandomForestRegressor(
@@ -139,6 +141,7 @@ def fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
         seed=seed,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(train)

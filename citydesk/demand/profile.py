@@ -56,7 +56,7 @@ def monthly_cardinalities(requests: DataFrame) -> DataFrame:
 
 
 def closing_time_quantiles(
-    requests: DataFrame, percents: Sequence[int] = (50, 80, 95), accuracy: int = 2_000
+    requests: DataFrame, percents: Sequence[int] = (50, 80, 95), accuracy: int = 1_000
 ) -> DataFrame:
     """Per agency: closed requests, their share within the goal, and percentiles of days to close.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.chance import SEED, random_fold
 from citydesk.functions.numeric import double
 from citydesk.functions.text import or_unknown
+from citydesk.operators.lookup import look_up, size_in_bytes
 from citydesk.session import materialize
 from citydesk.sources.store import Store
 
@@ -36,12 +37,13 @@ _RATES_SCHEMA = """
 class CategoryRates:
     """Resolution rates per category value, those of rare values pulled towards the overall rate ``prior``.
 
-    ``rates`` is a stored table, because nothing bounds the number of values. Spark knows its size from the files: it
-    broadcasts a small table, and joins a large one by shuffle, splitting frequent values.
+    ``rates`` is a stored table, because nothing bounds the number of values; its size ``n_bytes`` decides how it is
+    joined.
     """
 
     rates: DataFrame
     prior: float | None
+    n_bytes: int
     columns: Sequence[str]
     n_folds: int
     seed: int
@@ -72,7 +74,7 @@ class CategoryRates:
             )
         )
         # Every column counts every request once, so the ratio over all rows is the overall rate.
-        prior = counts.agg(F.sum("n_resolved") / F.sum("n_requests")).first()[0]
+        prior, n_bytes = counts.agg(F.sum("n_resolved") / F.sum("n_requests"), size_in_bytes()).first()
         pull = double(prior) * smoothing
 
         def smoothed(n_resolved: str, n_requests: str) -> Column:
@@ -90,7 +92,8 @@ class CategoryRates:
 
         def save(bundle: Store) -> None:
             bundle.write("rates", rates)
-            bundle.write_settings("settings", {"prior": prior, "columns": list(columns), "n_folds": n_folds, "seed": seed})
+            fitted = {"prior": prior, "n_bytes": n_bytes, "columns": list(columns), "n_folds": n_folds, "seed": seed}
+            bundle.write_settings("settings", fitted)
 
         store.write_bundle("category_rates", save)
         return cls.load(store)
@@ -115,6 +118,6 @@ class CategoryRates:
             if column == "district_id":
                 features["district_rate"] = F.coalesce("raw_rate", prior)
             rates = self.rates.where(f"column_name = '{column}'")
-            matched = rows.join(rates, or_unknown(column) == F.col("category_value"), "left")
+            matched = look_up(rows, rates, or_unknown(column) == F.col("category_value"), self.n_bytes)
             rows = matched.withColumns(features).drop(*self.rates.columns)
         return rows

@@ -1,7 +1,6 @@
 """What can be observed about a request when it is opened, without learning anything from outcomes.
 
-Tables with one row per day are bounded by the calendar and are broadcast. The district table carries no hint: Spark
-broadcasts it if its measured size allows, and otherwise splits busy districts in a shuffled join.
+Tables with one row per day are bounded by the calendar and are broadcast. The district table is measured first.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from citydesk.functions.numeric import flag, nan_to_null
 from citydesk.functions.outcome import resolved
 from citydesk.functions.text import is_complaint, or_unknown
 from citydesk.functions.weather import MEASURES, rain_threshold
+from citydesk.operators.lookup import look_up
 from citydesk.operators.windows import with_lookback_counts
 from citydesk.sources.tables import Tables, distinct_requests
 
@@ -79,7 +79,7 @@ def training_rain(train: DataFrame, weather: DataFrame) -> DataFrame:
 
 def with_categories(rows: DataFrame, districts: DataFrame) -> DataFrame:
     """Add the larger territories of a request's district, and read all seven categories' nulls as ``unknown``."""
-    placed = rows.join(districts.select("district_id", *DISTRICT_CATEGORIES), "district_id", "left")
+    placed = look_up(rows, districts.select("district_id", *DISTRICT_CATEGORIES), "district_id")
     return placed.withColumns({column: or_unknown(column) for column in (*OWN_CATEGORIES, *DISTRICT_CATEGORIES)})
 
 

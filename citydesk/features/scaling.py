@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import month_start, opened_date
-from citydesk.functions.numeric import flag
 from citydesk.operators.reshape import melt, name_of_index
 from citydesk.operators.summary import summarize
 
@@ -89,6 +88,13 @@ class Scaler:
         return F.col(feature) * self.deviations[feature] + self.means[feature]
 
 
+def require_complete(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The same rows, but a null or NaN feature fails the job as its row is read, without a pass of its own."""
+    total = F.expr(" + ".join(features))
+    complaint = F.format_string("Request %s still lacks a feature after filling.", "request_id")
+    return rows.withColumn("request_id", F.when(total.isNull() | total.isNaN(), F.raise_error(complaint)).otherwise(F.col("request_id")))
+
+
 def monthly_drift(rows: DataFrame, statistics: DataFrame, features: Sequence[str]) -> DataFrame:
     """How far each unscaled feature's monthly mean lies from its training mean, in training deviations."""
     months = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings of a date, a time of day and a decimal number.
-DATE = r"\d{4}-\d{2}-\d{2}"
+DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 TIME_OF_DAY = r"[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 DECIMAL = r" *[+-]?\d+(\.\d+)? *"
 

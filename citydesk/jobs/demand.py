@@ -129,7 +129,7 @@ def _findings(results: dict[str, DataFrame], hot_spots: DataFrame) -> DataFrame:
     findings = {
         "n_requests": n_requests,
         "n_days": F.col("n_days"),
-        "rain_p95": cell(results["day_classes"], "rain_p95"),
+        "rain_p95": cell(results["daily_demand"], "rain_p95"),
         "rain_spearman": cell(results["weather_matrix"], "spearman", volume_and_rain),
         "most_sensitive_type": cell(results["rain_sensitive_types"], "request_type", "sensitivity_rank = 1"),
         "top_district": cell(concentration, "top_territory"),

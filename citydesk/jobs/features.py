@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.features.observed import observe_requests
-from citydesk.features.scaling import feature_statistics, monthly_drift
+from citydesk.features.scaling import feature_statistics, monthly_drift, require_complete
 from citydesk.features.state import MONITORED_FEATURES, FeatureState, History
 from citydesk.functions.chance import SEED
 from citydesk.functions.outcome import STUDY_YEARS, Years
-from citydesk.operators.summary import null_counts
 from citydesk.session import materialize
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
@@ -50,22 +49,17 @@ class FeatureSet:
 def build_features(tables: Tables, store: Store, years: Years = STUDY_YEARS, seed: int = SEED) -> FeatureSet:
     """Fit on the training year, transform both years, and store it all as the bundle ``feature_set``.
 
-    It holds ``features`` (partitioned by split), ``feature_state`` (with the feature summary ``statistics``),
-    ``class_balance`` and ``null_audit``. Closing times reach the label only, and test requests reach no fitted value.
+    It holds ``features`` (partitioned by split), ``feature_state`` (with the feature summary ``statistics``) and
+    ``class_balance``. Closing times reach the label only, and test requests reach no fitted value.
     """
     observed = materialize(observe_requests(tables).where(years.is_train() | years.is_test()))
 
     def build(bundle: Store) -> None:
         state = FeatureState.fit(observed.where(years.is_train()), tables.weather, bundle, seed)
         split = F.when(F.col("fold").isNull(), "test").otherwise("train")
-        transformed = state.transform(observed, years.is_train()).withColumn("split", split)
-        features = bundle.write("features", transformed, partition_by=["split"])
-        reports = bundle.write_all(
-            {"class_balance": lambda: _class_balance(features), "null_audit": lambda: null_counts(features, state.columns)}
-        )
-        gaps = [row.column_name for row in reports["null_audit"].where("n_missing > 0").collect()]
-        if gaps:
-            raise ValueError(f"Values are still missing after filling in {', '.join(gaps)}.")
+        transformed = require_complete(state.transform(observed, years.is_train()), state.columns)
+        features = bundle.write("features", transformed.withColumn("split", split), partition_by=["split"])
+        bundle.write("class_balance", _class_balance(features))
 
     store.write_bundle(_NAME, build)
     return FeatureSet.load(store)

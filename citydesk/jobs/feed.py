@@ -35,12 +35,15 @@ def merge_feed(tables: Tables, store: Store) -> DataFrame:
 
     def store_snapshot() -> None:
         if not table.exists():
-            snapshot = tables.requests.dropDuplicates(["request_id"]).withColumn("in_snapshot", F.lit(True))
-            table.replace(snapshot.unionByName(table.read(), allowMissingColumns=True))
+            origin = {"feed_id": F.lit(None), "changed_at": F.lit(None), "in_snapshot": F.lit(True)}
+            table.add_once(tables.requests.withColumns(origin), "request_id")
 
-    _, messages = in_parallel(store.spark, [store_snapshot, lambda: load_feed(tables, store)])
-    valid = messages.where(F.col("problem").isNull()).drop("problem", "received_at")
-    table.upsert(latest(valid, ["request_id"], VERSION), _apply_changes)
+    def newest_messages() -> DataFrame:
+        valid = load_feed(tables, store).where(F.col("problem").isNull()).drop("problem", "received_at")
+        return materialize(latest(valid, ["request_id"], VERSION))
+
+    _, changes = in_parallel(store.spark, [store_snapshot, newest_messages])
+    table.upsert(changes, _apply_changes)
 
     action = F.when(F.col("feed_id").isNull(), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
     return table.read().withColumn("merge_action", action).drop("changed_at", "in_snapshot")

@@ -80,7 +80,7 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
 
     predictions = materialize(predict_with_each(models, features.test))
     sweep = materialize(classification.sweep_thresholds(predictions, BY_MODEL))
-    comparison = store.write("model_comparison", _compare(sweep, list(models), features.train.count()))
+    comparison = store.write("model_comparison", _compare(sweep, features.train.count()))
     winner = comparison.where("is_best").first()
     if winner is None:
         raise ValueError("There are no test requests to compare the models on.")
@@ -99,7 +99,7 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
         store.spark, [lambda: store.write_all(reports), lambda: _keep_and_explain(models[winner.model_name], features, store)]
     )
     store.require([*models, *reports, "tuned_settings", "best_model", "attributions", "importances", "dependence"])
-    return comparison
+    return comparison.orderBy(F.array_position(F.lit(list(models)), F.col("model_name")))
 
 
 def train_on_stored_features(features_folder: str, store: Store, effort: Effort = FULL, seed: int = SEED) -> DataFrame:
@@ -107,7 +107,7 @@ def train_on_stored_features(features_folder: str, store: Store, effort: Effort
     return train_models(FeatureSet.load(Store(store.spark, features_folder)), store, effort, seed)
 
 
-def _compare(sweep: DataFrame, names: list[str], n_train: int) -> DataFrame:
+def _compare(sweep: DataFrame, n_train: int) -> DataFrame:
     metrics = classification.sweep_metrics(sweep, BY_MODEL).select(
         "model_name",
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -115,7 +115,7 @@ def _compare(sweep: DataFrame, names: list[str], n_train: int) -> DataFrame:
         F.col("n_positive").alias("n_test_resolved"),
         *METRICS,
     )
-    return evaluation.mark_best(metrics, BASELINE).orderBy(F.array_position(F.lit(names), F.col("model_name")))
+    return evaluation.mark_best(metrics, BASELINE)
 
 
 def _with_circumstances(predictions: DataFrame, features: FeatureSet) -> DataFrame:

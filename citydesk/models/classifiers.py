@@ -21,7 +21,7 @@ from citydesk.session import materialize
 from citydesk.sources.store import Store
 
 # Learners run many short jobs, so small training sets get few tasks; large ones get tasks that fit in memory.
-MIN_ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -61,6 +61,7 @@ class Forest:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=seed,
         )
 
@@ -113,7 +114,7 @@ class Effort:
 
 FULL = Effort()
 # For interactive use: all rows and features, but smaller ensembles and a short search.
-QUICK = Effort(n_trees=30, forest_depth=10, n_rounds=20, n_trials=2, search_rounds=(8, 16))
+QUICK = Effort(n_trees=20, forest_depth=10, n_rounds=10, n_trials=2, search_rounds=(5, 10))
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from citydesk.functions.outcome import STUDY_YEARS, Years, resolved
 from citydesk.operators.classification import classification_metrics, outcome
 from citydesk.operators.histograms import histogram
 from citydesk.operators.ranking import place
+from citydesk.operators.reshape import name_of_index
 from citydesk.session import materialize
 from citydesk.sources.tables import distinct_requests
 
@@ -68,28 +69,20 @@ def pair_scores(scores: DataFrame, requests: DataFrame, years: Years = STUDY_YEA
     The status is ``matched`` or ``unscored`` for a test request, ``outside`` for any other request, and ``unknown``
     for an id that names none.
     """
-    delivered = scores.groupBy("request_id", "model_name").agg(F.count("*").alias("n_rows"))
-    per_request = delivered.groupBy("request_id").agg(F.collect_list(F.struct("model_name", "n_rows")).alias("_scored"))
-    known = distinct_requests(requests, years.is_test().alias("_is_test"))
-
-    # The lists below hold one entry per model at most.
-    scored, is_test = F.coalesce("_scored", F.array()), F.col("_is_test")
-    due = F.when(is_test, F.col("_models")).otherwise(F.array())
-    missed = F.transform(
-        F.array_except(due, scored["model_name"]),
-        lambda name: F.struct(name.alias("model_name"), F.lit(0).cast("bigint").alias("n_rows")),
-    )
+    models = sorted(name for (name,) in scores.select("model_name").distinct().collect())
+    is_test, n_rows = F.col("_is_test"), F.col("n_rows")
+    delivered = F.array(*[F.count_if(F.col("model_name") == model) for model in models]).cast("array<bigint>")
     status = (
-        F.when(is_test.isNull(), "unknown")
-        .when(~is_test, "outside")
-        .when(F.col("n_rows") > 0, "matched")
-        .otherwise("unscored")
+        F.when(is_test.isNull(), "unknown").when(~is_test, "outside").when(n_rows > 0, "matched").otherwise("unscored")
     )
+    # Both tables meet in one aggregation by id, with a counter per model.
     return (
-        per_request.join(known, "request_id", "full")
-        .withColumn("_models", scores.select("model_name").distinct().agg(F.collect_list("model_name")).scalar())
-        .select("request_id", is_test, F.inline(F.concat(scored, missed)))
-        .select("model_name", "request_id", "n_rows", status.alias("status"))
+        scores.unionByName(requests.select("request_id", years.is_test().alias("_is_test")), allowMissingColumns=True)
+        .groupBy("request_id")
+        .agg(F.max(is_test).alias("_is_test"), delivered.alias("_delivered"))
+        .select("request_id", is_test, F.posexplode("_delivered").alias("column_index", "n_rows"))
+        .where(is_test | (n_rows > 0))
+        .select(name_of_index(models).alias("model_name"), "request_id", n_rows, status.alias("status"))
     )
 
 

@@ -140,37 +140,41 @@ def best_f1_thresholds(sweep: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def estimate_ranking_quality(
-    predictions: DataFrame, groups: Sequence[str], tolerance: float = 0.002, bins: int = 16_384
+    predictions: DataFrame, groups: Sequence[str], tolerance: float = 0.002, n_bands: int = 16_384
 ) -> DataFrame:
-    """ROC area and average precision within ``tolerance``, from counts in ``bins`` bands of the score.
+    """ROC area and average precision within ``tolerance``, from counts in narrow bands of the score.
 
-    The counts also bound the error, because only the order inside a band is unknown. A group whose scores crowd into
-    too few bands to meet the tolerance is measured exactly instead.
+    Only the order inside a band is unknown, so the counts also bound the error. Where the scores crowd so much that the
+    bound is too wide, the bands most to blame, and only those, are resolved into their distinct scores.
     """
-    bands = predictions.groupBy(*groups, F.floor(F.col("y_proba") * bins).alias("_band")).agg(
-        *_label_counts(), (F.min("y_proba") < F.max("y_proba")).alias("_mixed")
+    labels = ["positives", "negatives"]
+    banded = predictions.withColumn("_band", F.floor(F.col("y_proba") * n_bands))
+    counts = [*_label_counts(), F.max("y_proba").alias("_top"), (F.min("y_proba") < F.max("y_proba")).alias("_mixed")]
+    group = Window.partitionBy(*groups)
+    bands = banded.groupBy(*groups, "_band").agg(*counts)
+    bands = bands.select(
+        "*",
+        *[F.sum(label).over(group.orderBy(F.desc("_band"))).alias(f"{label}_so_far") for label in labels],
+        *[F.sum(label).over(group).alias(f"{label}_total") for label in labels],
     )
-    from_the_top = Window.partitionBy(*groups).orderBy(F.desc("_band"))
-    bands = bands.withColumns({f"{label}_so_far": F.sum(label).over(from_the_top) for label in ("positives", "negatives")})
 
     # A positive sees its best precision if the band's negatives all come after it, its worst if they all come before.
     hits, false_alarms = F.col("positives_so_far"), F.col("negatives_so_far")
     first_hit = hits - F.col("positives") + 1
     best = F.when(F.col("_mixed"), F.try_divide(hits, hits + false_alarms - F.col("negatives")))
     worst = F.when(F.col("_mixed"), first_hit / (first_hit + false_alarms))
-    unordered_pairs = F.when(F.col("_mixed"), F.col("positives").cast("double") * F.col("negatives"))
-    error = F.greatest(_per_pair(unordered_pairs / 2), _mean_over_positives((best - worst) / 2), F.lit(0.0))
-    estimates = materialize(
-        bands.groupBy(*groups).agg(
-            (F.sum("positives") + F.sum("negatives")).alias("n_scored"),
-            F.sum("positives").alias("n_positive"),
-            _roc_auc().alias("roc_auc"),
-            _mean_over_positives(F.coalesce((best + worst) / 2, _precision_so_far())).alias("average_precision"),
-            (error <= tolerance).alias("_close_enough"),
-        )
+    unordered = F.when(F.col("_mixed"), F.try_divide("negatives", "negatives_total"))
+    error = F.try_divide("positives", "positives_total") * F.greatest(best - worst, unordered) / 2
+    bands = materialize(bands.withColumn("_error_so_far", F.sum(error).over(group.orderBy(error, "_band"))).fillna(0, "_error_so_far"))
+
+    crowded = bands.where(F.col("_error_so_far") > tolerance)
+    if not crowded.isEmpty():
+        scores = banded.join(crowded, [*groups, "_band"], "left_semi").groupBy(*groups, "y_proba").agg(*counts).drop("y_proba")
+        steps = scores.union(bands.where(F.col("_error_so_far") <= tolerance).select(*scores.columns))
+        bands = running_totals(steps, [F.desc("_top")], labels, groups)
+    return bands.groupBy(*groups).agg(
+        (F.sum("positives") + F.sum("negatives")).alias("n_scored"),
+        F.sum("positives").alias("n_positive"),
+        _roc_auc().alias("roc_auc"),
+        _mean_over_positives(F.coalesce((best + worst) / 2, _precision_so_far())).alias("average_precision"),
     )
-    close, crowded = estimates.where("_close_enough").drop("_close_enough"), estimates.where("NOT _close_enough")
-    if crowded.isEmpty():
-        return close
-    exact = classification_metrics(predictions.join(crowded, list(groups), "left_semi"), groups)
-    return close.unionByName(exact.select(*close.columns))

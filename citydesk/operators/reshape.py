@@ -18,7 +18,7 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = (
 
 def name_of_index(columns: Sequence[str]) -> Column:
     """The name of the melted column that ``column_index`` stands for."""
-    return F.lit(list(columns))[F.col("column_index")]
+    return F.lit(list(columns)).cast("array<string>")[F.col("column_index")]
 
 
 def with_blank_row(df: DataFrame) -> DataFrame:

@@ -67,10 +67,3 @@ def summarize(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, flo
         .fillna(0, ["n_rows", "n_missing"])
         .select(name_of_index(columns).alias("column_name"), *stats.columns[1:])
     )
-
-
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many values of each numeric column are null or NaN."""
-    missing = [F.expr(f"count_if(`{column}` IS NULL OR isnan(`{column}`))").alias(column) for column in columns]
-    totals = df.agg(F.count("*").alias("n_rows"), *missing)
-    return totals.unpivot("n_rows", list(columns), "column_name", "n_missing").select("column_name", "n_rows", "n_missing")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import microseconds
-from citydesk.session import materialize, shuffle_width
+from citydesk.session import materialize
 
-BLOCKS_PER_TASK = 4
+PROBES_PER_TASK = 500
+MAX_PROBES = 1_000_000
 
 
 def trailing(
@@ -36,46 +37,52 @@ def with_lookback_counts(
     extra, and an instant too busy for one task becomes a block of its own that several tasks share.
     """
     events = materialize(events)
-    length = span // timedelta(microseconds=1)
-    timed = events.select(
-        F.struct("*").alias("_event"),
-        microseconds(F.col(time)).alias("_at"),
-        *[key.cast("string").alias(name) for name, key in keys.items()],
-    )
-    starts, widths = _plan_blocks(timed, length)
-    width = F.lit(np.array(widths, np.int32))[F.col("_block")]
-
     enters = F.col("_move") == 1
-    moves = timed.withColumn("_move", F.explode(F.lit([1, -1])))
-    moves = _with_block(moves.withColumn("_at", F.col("_at") + F.when(enters, 0).otherwise(length)), starts)
-    shared_out = moves.withColumns(
-        {"_share": F.pmod(F.hash(F.col("_event")[identity]), width), "_event": F.when(enters, F.col("_event"))}
+    n_tasks = max(1, events.rdd.getNumPartitions())
+    borders = _task_borders(events, time, span, n_tasks)
+
+    # Each border instant is a block of its own, shared by all the tasks that meet in it.
+    starts = sorted({*borders, *[at + 1 for at in borders]})
+    first_task, last_task = (
+        F.lit(np.array([0, *[side(borders, at) for at in starts]], np.int32))[F.col("_block")]
+        for side in (bisect_left, bisect_right)
     )
-    balances = _opening_balances(moves, list(keys)).withColumn("_share", F.explode(F.sequence(F.lit(0), width - 1)))
+
+    moves = _with_block(_moves(events, time, span, keys), starts)
+    task = first_task + F.pmod(F.xxhash64(F.col("_event")[identity]), last_task - first_task + 1).cast("int")
+    placed = moves.withColumns({"_task": task, "_event": F.when(enters, F.col("_event"))})
+    balances = _opening_balances(moves, list(keys)).withColumn("_task", F.explode(F.sequence(first_task, last_task)))
 
     def count(name: str) -> Column:
         # A balance has no time, which sorts it before the moves of its block.
-        before = Window.partitionBy(name, "_task").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+        before = Window.partitionBy(name, "_block", "_task").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(F.coalesce("_move", f"_opening_{name}")).over(before), F.lit(0))
 
     return (
-        shared_out.unionByName(balances, allowMissingColumns=True)
-        .withColumn("_task", F.col("_share").cast("bigint") * len(widths) + F.col("_block"))
-        .repartition("_task")
+        placed.unionByName(balances, allowMissingColumns=True)
+        .repartitionById(n_tasks, "_task")
         .select("_event", *[count(name).alias(name) for name in keys])
         .where(F.col("_event").isNotNull())
         .select("_event.*", *keys)
     )
 
 
-def _plan_blocks(timed: DataFrame, length: int) -> tuple[list[int], list[int]]:
-    """The instants at which blocks start, and how many tasks share each block, from the one before the first start."""
-    n_blocks = BLOCKS_PER_TASK * shuffle_width(timed.sparkSession)
-    sketch = F.percentile_approx("_at", [block / n_blocks for block in range(n_blocks)], 10 * n_blocks)
-    entries = timed.agg(sketch).first()[0] or []
-    marks = Counter(entries + [at + length for at in entries])
-    starts = sorted({*marks, *[at + 1 for at, times in marks.items() if times > 1]})
-    return starts, [1, *[marks.get(at, 1) for at in starts]]
+def _moves(events: DataFrame, time: str, span: timedelta, keys: Mapping[str, Column]) -> DataFrame:
+    """Two rows per event: ``_move`` is 1 at its own instant ``_at``, in microseconds, and -1 a span later."""
+    timed = events.select(
+        F.struct("*").alias("_event"),
+        microseconds(F.col(time)).alias("_at"),
+        *[key.cast("string").alias(name) for name, key in keys.items()],
+    )
+    delay = F.when(F.col("_move") == 1, 0).otherwise(span // timedelta(microseconds=1))
+    return timed.withColumn("_move", F.explode(F.lit([1, -1]))).withColumn("_at", F.col("_at") + delay)
+
+
+def _task_borders(events: DataFrame, time: str, span: timedelta, n_tasks: int) -> list[int]:
+    """Instants that divide the moves about evenly. They come from a sample and affect the balance, not the result."""
+    fraction = min(1.0, min(PROBES_PER_TASK * n_tasks, MAX_PROBES) / max(1, events.count()))
+    probes = np.sort(_moves(events.sample(fraction, seed=0), time, span, {}).select("_at").toArrow()["_at"])
+    return [int(probes[len(probes) * task // n_tasks]) for task in range(1, n_tasks) if len(probes)]
 
 
 def _with_block(moves: DataFrame, starts: Sequence[int]) -> DataFrame:

@@ -67,7 +67,7 @@ def random_selection_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """What 100 random selections of a fifth of the scored requests achieve."""
     tables = Tables(spark, folder)
     closed = distinct_requests(tables.requests.where(STUDY_YEARS.is_test()), "district_id", is_delayed().alias("delayed"))
-    scored = closed.join(scores_of(tables.model_scores, signals.DEPLOYED_MODEL), "request_id", "left_semi")
+    scored = closed.join(scores_of(tables.model_scores, signals.DEPLOYED_MODEL), "request_id")
     return evaluation.random_draws(signals.with_planning_area(scored, tables.districts))
 
 

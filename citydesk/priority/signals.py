@@ -12,6 +12,7 @@ from citydesk.functions.numeric import double, rescale
 from citydesk.functions.outcome import STUDY_YEARS, Years, is_delayed, resolved
 from citydesk.functions.text import or_unknown
 from citydesk.models.evaluation import scores_of
+from citydesk.operators.lookup import look_up, size_in_bytes
 from citydesk.priority.score import SIGNALS
 from citydesk.session import in_parallel, materialize
 from citydesk.sources.store import Store
@@ -55,7 +56,7 @@ def backtest_signals(
 
 def with_planning_area(rows: DataFrame, districts: DataFrame) -> DataFrame:
     """Add the ``planning_area`` of each row's district, null where there is none."""
-    return rows.join(districts.select("district_id", "planning_area"), "district_id", "left")
+    return look_up(rows, districts.select("district_id", "planning_area"), "district_id")
 
 
 def district_rates(train: DataFrame) -> DataFrame:
@@ -70,11 +71,11 @@ def equity_by_rate(requests: DataFrame, rates: DataFrame) -> DataFrame:
     A district without history gets the plain mean of the rates.
     """
     rates = materialize(rates)
-    mean_rate = rates.agg(F.avg("rate")).first()[0]
+    mean_rate, n_bytes = rates.agg(F.avg("rate"), size_in_bytes()).first()
 
     def rated(rows: DataFrame) -> DataFrame:
         known = {"has_history": F.col("rate").isNotNull(), "rate": F.coalesce("rate", double(mean_rate))}
-        return rows.join(rates, "district_id", "left").withColumns(known)
+        return look_up(rows, rates, "district_id", n_bytes).withColumns(known)
 
     need = 1 - F.col("rate")
     low, high = rated(requests.select(or_unknown("district_id")).distinct()).agg(F.min(need), F.max(need)).first()

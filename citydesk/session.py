@@ -72,12 +72,6 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], threa
         return [future.result() for future in futures]
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle can be divided among before small ones are merged."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that is about to get far more work per byte than its scan assumed."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citydesk.session import materialize
 from citydesk.sources.store import Store
 
-_PART = "part"
-
 # Ids grow with time and changes concern recent requests, so neighbouring ids share a partition.
 IDS_PER_RANGE_BITS = 24
 ID_PARTITIONS = 256
 
+# Beyond this many partitions, rows are gathered by partition first, so that tasks do not write many small files.
+MAX_FILES_PER_TASK = 4
+
 
 def by_id_range(column: str) -> Column:
     """A partition number for an id. However sparse the ids, there are at most ``ID_PARTITIONS``."""
@@ -29,10 +30,10 @@ def by_quarter(column: str) -> Column:
 
 
 class PartitionedTable:
-    """Each version holds some partitions whole; the table is the newest complete copy of every partition.
+    """Each version holds the partitions it rewrote, and ``partitions.json``, which says where all current ones lie.
 
-    ``partition`` must follow from a row's key, so that all versions of a row meet in one partition. A partition is a
-    folder, not a task: a large one is written and read in parallel.
+    ``partition`` is one of a bounded set of numbers and follows from a row's key, so that all versions of a row meet in
+    one partition. A partition is a folder, not a task: a large one is written and read in parallel.
     """
 
     def __init__(self, store: Store, name: str, schema: str | StructType, partition: Column):
@@ -44,34 +45,39 @@ class PartitionedTable:
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def _folders(self) -> dict[int, str]:
-        newest: dict[int, str] = {}
-        for version in self.store.versions(self.name):
-            for entry in self.store.files.names(version):
-                label, _, number = entry.partition("=")
-                if label == _PART:
-                    newest.setdefault(int(number), f"{version}/{entry}")
-        return newest
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(*folders)
-
     def read(self) -> DataFrame:
-        return self._scan(list(self._folders().values()))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, all at once."""
-        placed = rows.select(*self._scan([]).columns, self.partition.alias(_PART))
-        self.store.publish(self.name, placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet)
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the touched partitions as ``merge(their stored rows, changes)``."""
-        changes = materialize(changes)
-        folders = self._folders()
-        touched = changes.agg(F.collect_set(self.partition)).first()[0] if folders else []
-        self.replace(merge(self._scan([folders[part] for part in touched if part in folders]), changes))
-
-
-def batch_log(store: Store, name: str, schema: str) -> PartitionedTable:
-    """A table that grows by one partition per micro-batch. A replayed batch replaces its own rows."""
-    return PartitionedTable(store, name, f"{schema}, batch_id bigint", F.col("batch_id"))
+        return self._scan(self._locations().values())
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the touched partitions, all at once, by ``merge(their stored rows, changes)``, and return their rows.
+
+        ``changes`` is also read to find those partitions, so it should be cheap to read.
+        """
+        locations = self._locations()
+        touched = [f"part={number}" for (number,) in changes.select(self.partition).distinct().collect()]
+        stored = self._scan([locations.pop(part) for part in touched if part in locations])
+        merged = merge(stored, changes).select(*stored.columns, self.partition.alias("part"))
+        if len(touched) > MAX_FILES_PER_TASK:
+            merged = merged.hint("rebalance", "part")
+
+        def write(folder: str) -> None:
+            merged.write.partitionBy("part").parquet(f"{folder}/data")
+            version, written = folder.rpartition("/")[2], self.store.files.names(f"{folder}/data")
+            locations.update({part: f"{version}/data/{part}" for part in touched if part in written})
+            self.store.files.write_text(f"{folder}/partitions.json", json.dumps(locations, indent=2))
+
+        self.store.publish(self.name, write)
+        return self._scan(locations[part] for part in touched if part in locations)
+
+    def add_once(self, rows: DataFrame, key: str) -> DataFrame:
+        """:meth:`upsert` for rows that are copies whenever they share ``key``: each is kept once."""
+        return self.upsert(rows, lambda stored, new: stored.unionByName(new).dropDuplicates([key]))
+
+    def _locations(self) -> dict[str, str]:
+        if not self.exists():
+            return {}
+        return json.loads(self.store.files.read_text(f"{self.store.path(self.name)}/partitions.json"))
+
+    def _scan(self, locations: Iterable[str]) -> DataFrame:
+        folders = [f"{self.store.root}/{self.name}/{location}" for location in locations]
+        return self.store.spark.read.schema(self.schema).parquet(*folders)

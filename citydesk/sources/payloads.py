@@ -40,6 +40,11 @@ CALENDAR = """
     payload_id bigint, country_code string, calendar_year int, holiday_date date, local_name string, nationwide boolean"""
 
 
+def _with_answer(payloads: DataFrame, shape: str) -> DataFrame:
+    # As a generator, the parser is not copied into every later expression and filter that looks at the answer.
+    return payloads.withColumn("answer", F.explode(F.array(parse_json(F.col("body"), shape))))
+
+
 def _delivery_problem() -> Column:
     return (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "bad_status")
@@ -59,7 +64,7 @@ def check_weather(payloads: DataFrame) -> DataFrame:
         .when(F.exists(daily["time"], lambda day: parse_date(day).isNull()), "bad_date")
         .when(F.exists(daily["weathercode"], lambda code: ~code.eqNullSafe(code.try_cast("int"))), "bad_weather_code")
     )
-    return payloads.withColumn("answer", parse_json(F.col("body"), _WEATHER_BODY)).withColumn("problem", problem).drop("body")
+    return _with_answer(payloads, _WEATHER_BODY).withColumn("problem", problem).drop("body")
 
 
 def weather_readings(checked: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 def check_holidays(payloads: DataFrame) -> DataFrame:
     """Holiday payloads with their parsed ``answer``. A usable one is an array of objects."""
     problem = _delivery_problem().when(F.exists("answer", lambda element: element.isNull()), "not_objects")
-    return payloads.withColumn("answer", parse_json(F.col("body"), _HOLIDAY_BODY)).withColumn("problem", problem).drop("body")
+    return _with_answer(payloads, _HOLIDAY_BODY).withColumn("problem", problem).drop("body")
 
 
 def holiday_calendar(checked: DataFrame) -> DataFrame:

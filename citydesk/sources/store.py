@@ -12,6 +12,7 @@ import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,9 @@ class Store:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*islice(self.versions(name), 1))
+
     def once(self, name: str, build: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
         """The stored table. ``build`` is called only if there is no complete copy yet."""
         return self.read(name, schema) if self.has(name) else self.write(name, build())

@@ -2,49 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import opened_date
 from citydesk.functions.text import or_unknown
-from citydesk.operators.counts import COUNT
-from citydesk.operators.ranking import latest
+from citydesk.operators.counts import COUNT, total_by
 from citydesk.sources.partitioned import PartitionedTable, by_quarter
 from citydesk.sources.store import Store
-from citydesk.sources.tables import Tables, distinct_requests
+from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
 
+class DailyCounter:
+    """Distinct requests per opening day and value of ``column``, and how many of them were loaded on a later day.
+
+    ``seen_by_<column>`` remembers every request under its opening quarter, where any copy of it must land too. The
+    quarters that a batch touches are counted again, and their counts replace the old ones in ``daily_by_<column>``.
+    """
+
+    def __init__(self, store: Store, column: str):
+        self.store = store
+        self.column = column
+        self.name = f"daily_by_{column}"
+        seen = f"request_id bigint, opened_date date, {column} string, is_late boolean"
+        self._seen = PartitionedTable(store, f"seen_by_{column}", seen, by_quarter("opened_date"))
+
+    def arrivals(self, requests: DataFrame) -> DataFrame:
+        is_late = F.col("partition_date") > opened_date()
+        return requests.select("request_id", opened_date().alias("opened_date"), or_unknown(self.column), is_late.alias("is_late"))
+
+    def add(self, arrivals: DataFrame) -> DataFrame:
+        """Take in a batch of :meth:`arrivals` and return all counts."""
+        keys = ["opened_date", self.column]
+        recounted = (
+            self._seen.add_once(arrivals, "request_id")
+            .groupBy(*keys)
+            .agg(F.count("*").alias(COUNT), F.count_if("is_late").alias("n_late"))
+        )
+        # Counts only grow, so the larger one is the newer.
+        newest = recounted.union(self.counts()).groupBy(*keys).agg(*[F.max(count).alias(count) for count in (COUNT, "n_late")])
+        return self.store.write(self.name, newest)
+
+    def counts(self) -> DataFrame:
+        return self.store.read_or_empty(self.name, f"opened_date date, {self.column} string, {COUNT} bigint, n_late bigint")
+
+
 def follow_daily_demand(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``daily_demand_by_type``: distinct requests per opening day and type, and how many were loaded late."""
-    requests = distinct_requests(
-        tables.stream("requests", pace.files_per_batch),
-        opened_date().alias("opened_date"),
-        or_unknown("request_type"),
-        (F.col("partition_date") > opened_date()).alias("is_late"),
-    )
-    keys = ["opened_date", "request_type"]
-    counts = requests.groupBy(*keys).agg(F.count("*").alias(COUNT), F.count_if("is_late").alias("n_late"))
-    return _keep_counts(counts, keys, "opened_date", store, "daily_demand_by_type", pace)
+    """Keep ``daily_by_request_type``: distinct requests per opening day and type, and how many were loaded late."""
+    counter = DailyCounter(store, "request_type")
+    run_stream(counter.arrivals(tables.stream("requests", pace.files_per_batch)), counter.add, store, counter.name, pace)
+    return counter.counts()
 
 
 def follow_district_load(tables: Tables, store: Store, pace: Pace = CATCH_UP, days: int = 7) -> DataFrame:
     """Keep ``district_load``: each district's distinct requests in the ``days`` days before every midnight."""
-    requests = distinct_requests(tables.stream("requests", pace.files_per_batch), "opened_at", or_unknown("district_id"))
-    midnights = F.sequence(F.date_add(opened_date(), 1), F.date_add(opened_date(), days))
-    keys = ["district_id", "window_end"]
-    counts = requests.withColumn("window_end", F.explode(midnights)).groupBy(*keys).agg(F.count("*").alias(COUNT))
-    return _keep_counts(counts, keys, "window_end", store, "district_load", pace)
-
-
-def _keep_counts(counts: DataFrame, keys: Sequence[str], day: str, store: Store, name: str, pace: Pace) -> DataFrame:
-    table = PartitionedTable(store, name, counts.schema, by_quarter(day))
+    counter, name = DailyCounter(store, "district_id"), "district_load"
+    midnights = F.sequence(F.date_add("opened_date", 1), F.date_add("opened_date", days))
 
-    def keep_larger(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        # The stream emits totals, which only grow.
-        return latest(stored.unionByName(changed), keys, [COUNT])
+    def update(arrivals: DataFrame) -> None:
+        windows = counter.add(arrivals).withColumn("window_end", F.explode(midnights))
+        store.write(name, total_by(windows, "district_id", "window_end"))
 
-    run_stream(counts, lambda changed, _: table.upsert(changed, keep_larger), store, name, pace)
-    return table.read()
+    run_stream(counter.arrivals(tables.stream("requests", pace.files_per_batch)), update, store, name, pace)
+    return store.read_or_empty(name, f"district_id string, window_end date, {COUNT} bigint")

@@ -10,47 +10,42 @@ from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
 from citydesk.sources.feed import VERSION, check_messages, quarantined_messages, valid_messages
-from citydesk.sources.partitioned import PartitionedTable, batch_log, by_id_range
+from citydesk.sources.partitioned import PartitionedTable, by_id_range
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
-_CURRENT_VERSIONS = """
-    request_id bigint, feed_id bigint, changed_at timestamp_ntz, opened_at timestamp_ntz, closed_at timestamp_ntz,
-    n_versions bigint, batch_id bigint"""
+_MESSAGES = "request_id bigint, feed_id bigint, changed_at timestamp_ntz, opened_at timestamp_ntz, closed_at timestamp_ntz"
 
 
 def quarantine(store: Store) -> PartitionedTable:
     """The invalid messages that the stream has set aside."""
-    return batch_log(store, "quarantined_messages", f"{schemas.REQUEST_FEED}, problem string")
+    return PartitionedTable(store, "quarantined_messages", f"{schemas.REQUEST_FEED}, problem string", by_id_range("feed_id"))
 
 
 def follow_outcomes(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``current_versions`` up to date from the feed, quarantine invalid messages, and return the outcomes."""
-    versions = PartitionedTable(store, "current_versions", _CURRENT_VERSIONS, by_id_range("request_id"))
+    seen = PartitionedTable(store, "seen_messages", _MESSAGES, by_id_range("request_id"))
+    versions = PartitionedTable(store, "current_versions", f"{_MESSAGES}, n_versions bigint", seen.partition)
 
-    def apply(messages: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_messages(messages)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        valid = valid_messages(checked).select("request_id", *VERSION, "opened_at", "closed_at", "batch_id")
-        newest = latest(valid, ["request_id"], VERSION, F.count("*").alias("n_versions"))
+    def newest(_: DataFrame, history: DataFrame) -> DataFrame:
+        return latest(history, ["request_id"], VERSION, F.count("*").alias("n_versions"))
+
+    def apply(messages: DataFrame) -> None:
+        checked = materialize(check_messages(messages))
+        valid = valid_messages(checked).select("request_id", *VERSION, "opened_at", "closed_at")
         in_parallel(
             store.spark,
-            [lambda: quarantine(store).replace(quarantined_messages(checked)), lambda: versions.upsert(newest, _merge)],
+            [
+                lambda: quarantine(store).add_once(quarantined_messages(checked), "feed_id"),
+                lambda: versions.upsert(seen.add_once(valid, "feed_id"), newest),
+            ],
         )
 
-    messages = tables.stream("request_feed", pace.files_per_batch).dropDuplicates(["feed_id"])
-    run_stream(messages, apply, store, "request_outcomes", pace)
+    run_stream(tables.stream("request_feed", pace.files_per_batch), apply, store, "request_outcomes", pace)
     return current_outcomes(versions.read())
 
 
-def _merge(stored: DataFrame, newest: DataFrame) -> DataFrame:
-    # A row remembers the last batch that changed it, so a replayed batch is not counted again.
-    replayed = F.min("batch_id") == F.max("batch_id")
-    n_versions = F.when(replayed, F.max("n_versions")).otherwise(F.sum("n_versions"))
-    both = stored.unionByName(newest)
-    return latest(both, ["request_id"], VERSION, n_versions.alias("n_versions"), F.max("batch_id").alias("batch_id"))
-
-
 def current_outcomes(versions: DataFrame) -> DataFrame:
     """``resolved``, ``delayed``, ``overdue`` or ``pending``, as of the latest change that the feed has brought.
 

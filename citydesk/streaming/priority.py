@@ -12,14 +12,15 @@ from citydesk.functions.numeric import double
 from citydesk.functions.outcome import STUDY_YEARS, Years
 from citydesk.models.evaluation import scores_of
 from citydesk.priority.score import BUDGET_PERCENT, DEFAULT_WEIGHTS, PriorityScale, Weights, rank_queue
-from citydesk.priority.signals import DEPLOYED_MODEL, backtest_signals, describe, to_signals
+from citydesk.priority.signals import DEPLOYED_MODEL, RATED_COLUMNS, backtest_signals, describe, to_signals
 from citydesk.session import materialize
-from citydesk.sources.partitioned import batch_log
+from citydesk.sources.partitioned import PartitionedTable, by_id_range
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FROZEN = "frozen_ranking"
+_SCORED = "request_id bigint, priority_score double, flagged boolean"
 
 
 def freeze_ranking(tables: Tables, store: Store, weights: Weights, budget_percent: float, years: Years) -> None:
@@ -53,15 +54,16 @@ def follow_priorities(
     history, settings = History.load(frozen), frozen.read_settings("scale")
     scale = PriorityScale.from_settings(settings)
     flagged = F.coalesce(F.col("priority_score") >= double(settings["cutoff"]), F.lit(False))
-    scored = batch_log(store, "scored_requests", "request_id bigint, priority_score double, flagged boolean")
+    scored = PartitionedTable(store, "scored_requests", _SCORED, by_id_range("request_id"))
 
-    def score(arrivals: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(arrivals)
+    def add_scores(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         # The predictions grow with the data. Their files are skipped by id, so a batch reads only its own stretch.
         first, last = arrivals.agg(F.min("request_id"), F.max("request_id")).first()
         nearby = tables.model_scores.where(F.col("request_id").between(F.lit(first), F.lit(last)))
-        signals = to_signals(scores_of(nearby, DEPLOYED_MODEL).join(arrivals, "request_id"), tables.weather, history)
-        scored.replace(scale.apply(signals).withColumns({"flagged": flagged, "batch_id": F.lit(batch_id).cast("bigint")}))
+        new = describe(arrivals).join(stored, "request_id", "left_anti").join(scores_of(nearby, DEPLOYED_MODEL), "request_id")
+        rated = scale.apply(to_signals(new, tables.weather, history)).withColumn("flagged", flagged)
+        return stored.union(rated.select(*stored.columns))
 
-    run_stream(describe(tables.stream("requests", pace.files_per_batch)), score, store, "priorities", pace)
-    return scored.read().drop("batch_id")
+    arriving = tables.stream("requests", pace.files_per_batch).select("request_id", "opened_at", "closed_at", *RATED_COLUMNS)
+    run_stream(arriving, lambda arrivals: scored.upsert(arrivals, add_scores), store, "priorities", pace)
+    return scored.read()

@@ -1,65 +1,43 @@
 """Running a stream into stored tables.
 
-Spark records which files each micro-batch covers and replays an unfinished batch after a stop. Every batch handler in
-this package gives the same tables when it sees a batch twice, so no row is lost or repeated.
+Rows arrive weeks late, or again, and must still count exactly once, so no watermark could ever release streaming state.
+The streams therefore keep none on the executors: what they have seen lies in partitioned tables, of which a micro-batch
+reads only the partitions it touches.
 
-No stream uses a watermark: requests arrive weeks late and must still count. Remembering the ids seen so far takes a few
-bytes each, which RocksDB keeps on disk instead of on the heap.
+Spark records which files each micro-batch covers and replays an unfinished batch after a stop. Every handler gives the
+same tables when it sees rows twice, so none is lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from citydesk.sources.store import Store
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is read. Without ``every`` (such as ``"5 minutes"``) it stops once it has caught up."""
+    """How a stream is read. Without ``every`` (such as ``"15 minutes"``) it stops once it has caught up."""
 
-    files_per_batch: int = 1_000
+    files_per_batch: int = 10_000
     every: str | None = None
 
 
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so these are needed only briefly. The caller's own win."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str, pace: Pace) -> None:
-    """Pass each micro-batch's new and changed rows to ``handle``, resuming from the progress kept in ``store``."""
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame], Any], store: Store, name: str, pace: Pace) -> None:
+    """Pass each micro-batch to ``handle``, resuming from the progress kept in ``store`` under ``name``."""
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
+        .start()
     )
-    with _state_on_disk(store.spark):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import double
 from citydesk.functions.weather import extreme_flags, is_extreme, rain_threshold
-from citydesk.session import in_parallel, materialize
-from citydesk.sources.partitioned import PartitionedTable, batch_log, by_quarter
+from citydesk.session import in_parallel, materialize, spread
+from citydesk.sources.partitioned import PartitionedTable, by_id_range, by_quarter
 from citydesk.sources.payloads import READINGS, check_weather, latest_readings, rejections, weather_readings
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
@@ -16,9 +16,9 @@ from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def rejected_payloads(store: Store) -> PartitionedTable:
-    """The unusable payloads that the stream has met, once per batch that delivered them."""
+    """The unusable payloads that the stream has met."""
     schema = "payload_id bigint, site_id bigint, fetched_at timestamp_ntz, http_status int, problem string"
-    return batch_log(store, "rejected_payloads", schema)
+    return PartitionedTable(store, "rejected_payloads", schema, by_id_range("payload_id"))
 
 
 def follow_weather_alerts(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
@@ -32,14 +32,16 @@ def follow_weather_alerts(tables: Tables, store: Store, pace: Pace = CATCH_UP) -
     schema = f"{READINGS}, fetched_at timestamp_ntz, position int"
     readings = PartitionedTable(store, "site_readings", schema, by_quarter("weather_date"))
 
-    def apply(payloads: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_weather(payloads))
-        rejected = rejections(checked).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest_readings(stored.unionByName(arrived))
+
+    def apply(payloads: DataFrame) -> None:
+        checked = materialize(check_weather(spread(payloads)))
         in_parallel(
             store.spark,
             [
-                lambda: rejected_payloads(store).replace(rejected),
-                lambda: readings.upsert(weather_readings(checked), lambda old, new: latest_readings(old.unionByName(new))),
+                lambda: rejected_payloads(store).add_once(rejections(checked), "payload_id"),
+                lambda: readings.upsert(weather_readings(checked), keep_latest),
             ],
         )
 

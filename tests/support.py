@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -68,6 +70,12 @@ def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def roc_auc(labels, scores) -> float:
     """The ROC area from average ranks."""
     labels, ranks = np.asarray(labels) == 1, pd.Series(np.asarray(scores)).rank().to_numpy()

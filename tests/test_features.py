@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citydesk.features.encoding import ENCODED, CategoryRates
 from citydesk.features.observed import holiday_distances, observe_requests
-from citydesk.features.scaling import Scaler, feature_statistics, is_binary
+from citydesk.features.scaling import Scaler, feature_statistics, is_binary, require_complete
 from citydesk.features.state import FEATURES, FeatureState
 from citydesk.functions.outcome import STUDY_YEARS
 from citydesk.jobs.features import build_features
@@ -68,6 +68,14 @@ def test_only_features_missing_in_over_five_percent_are_flagged(spark):
     assert (result.flat == 0).all()
 
 
+@pytest.mark.parametrize("gap", [None, float("nan")])
+def test_a_gap_that_survives_filling_is_an_error(spark, gap):
+    filled = spark.createDataFrame([(1, 0.5, 1), (2, gap, 0)], "request_id bigint, x double, is_on int")
+    assert require_complete(filled.where("request_id = 1"), ["x", "is_on"]).collect() == [(1, 0.5, 1)]
+    with pytest.raises(Exception, match="Request 2 still lacks"):
+        require_complete(filled, ["x", "is_on"]).collect()
+
+
 def test_a_feature_without_any_training_value_fails_the_job_and_publishes_nothing(small_sample, store):
     windless = small_sample.weather.withColumn("windspeed_max", F.lit(None).cast("double"))
     with pytest.raises(ValueError, match="windspeed_max"):

@@ -19,10 +19,14 @@ from tests.support import assert_same, frame, roc_auc, rows, sql
 
 
 @pytest.fixture(scope="module")
-def trained(spark, feature_set) -> Store:
+def run(spark, feature_set):
     store = Store.scratch(spark)
-    train_models(feature_set, store, QUICK)
-    return store
+    return store, train_models(feature_set, store, QUICK)
+
+
+@pytest.fixture(scope="module")
+def trained(run) -> Store:
+    return run[0]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +39,9 @@ def held_out(feature_set):
     return frame(feature_set.test)
 
 
-def test_every_model_beats_the_subtype_alone_and_reports_what_its_saved_copy_gives(trained, feature_set, held_out):
-    comparison = frame(trained.read("model_comparison")).set_index("model_name")
+def test_every_model_beats_the_subtype_alone_and_reports_what_its_saved_copy_gives(run, feature_set, held_out):
+    trained, result = run
+    comparison = frame(result).set_index("model_name")
     assert list(comparison.index) == ["logistic", "forest", "boosted_deep", "boosted_light", "boosted_tuned"]
     assert list(comparison.index[comparison.is_best]) == [comparison.f1.drop("logistic").sort_index().idxmax()]
     for name, reported in comparison.iterrows():

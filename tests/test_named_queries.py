@@ -1,12 +1,13 @@
-"""Every query that SQL can state gives the same rows as DuckDB."""
+"""Every query that SQL can state gives the same rows as DuckDB, without a cross join or row-by-row Python."""
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from citydesk.plans.catalog import named_queries
-from tests.support import assert_same, sql
+from tests.support import assert_same, physical_plan, sql
 
 
 def restated_queries():
@@ -21,7 +22,9 @@ def restated_queries():
 def test_query_agrees_with_its_sql(spark, rough, query, statement):
     expected = sql(rough.folder, statement)
     assert expected.num_rows > 0
-    assert_same(query(spark, rough.folder), expected)
+    result = query(spark, rough.folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same(result, expected)
 
 
 def test_every_query_says_what_it_returns():

@@ -59,5 +59,5 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     for changes in ([(1, 1), (2, 5), (11, 1)], [(1, 2), (2, 4), (3, 1)], []):
         table.upsert(spark.createDataFrame(changes, schema), lambda old, new: latest(old.union(new), ["k"], ["version"]))
     assert rows(table.read()) == [(1, 2), (2, 5), (3, 1), (11, 1)]
-    written = [sorted(part.name for part in Path(version).glob("part=*")) for version in store.versions("keyed")]
+    written = [sorted(part.name for part in Path(version).glob("data/part=*")) for version in store.versions("keyed")]
     assert written == [[], ["part=0"], ["part=0", "part=1"]]

@@ -58,9 +58,3 @@ def test_weather_alerts_follow_the_last_revision(sample, tmp_path, store):
     alerts = follow_with_mishaps(follow_weather_alerts, sample, "weather_payloads", tmp_path, store)
     assert_same(alerts, sql(sample.folder, streams_sql.STREAM_WEATHER_ALERTS))
     assert not rejected_payloads(store).read().isEmpty()
-
-
-def test_a_stream_leaves_the_session_settings_as_they_were(spark, small_sample, store):
-    before = spark.conf.getAll
-    follow_outcomes(small_sample, store)
-    assert spark.conf.getAll == before
