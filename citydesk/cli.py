@@ -18,6 +18,7 @@ from citydesk.models.classifiers import FULL, QUICK, Effort
 from citydesk.plans.catalog import named_queries
 from citydesk.priority.score import COMPONENTS, Weights
 from citydesk.session import get_session
+from citydesk.sources.retention import superseded
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.demand import follow_daily_demand, follow_district_load
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "follow-priorities": follow_priorities,
     "follow-weather": follow_weather_alerts,
     "query": store_query,
+    "list-superseded": superseded,
 }
 
 # The options behind each parameter of a job. An option that is left out keeps the job's default.
@@ -91,7 +93,9 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="citydesk", description="Analytics for a city's service desk on Apache Spark.")
+    parser = argparse.ArgumentParser(
+        prog="citydesk", description="Analytics for a city's service desk on Apache Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -129,3 +133,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(**{parameter: value for parameter, value in values.items() if value is not None})
     if isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, list):
+        print(*result, sep="\n")

@@ -132,7 +132,8 @@ def fit_forest(
 ) -> PipelineModel | None:
     """A random forest of the training days that weighs every feature at each split; ``None`` without such days."""
     # A fixed layout makes the bootstrap samples repeatable, and lets several tasks share the search for splits.
-    train = materialize(features.where(_TRAIN).repartition(FOREST_TASKS, "demand_date").sortWithinPartitions("demand_date"))
+    laid_out = features.where(_TRAIN).repartition(FOREST_TASKS, "demand_date").sortWithinPartitions("demand_date")
+    train = materialize(laid_out)
     if train.isEmpty():
         return None
     forest = RandomForestRegressor(
@@ -168,7 +169,7 @@ def forecast_quality(forecasts: DataFrame, features: DataFrame, by: str) -> Data
 
 
 def mark_best(quality: DataFrame, preferred: str = "ridge") -> DataFrame:
-    """Add ``is_best`` for the highest R². The simpler, preferred model wins unless another is clearly ahead."""
+    """Add ``is_best`` for the highest R². The simpler, preferred model wins a tie."""
     return quality.withColumn("is_best", place(F.desc_nulls_last("r2"), F.col("model_name") != preferred) == 1)
 
 

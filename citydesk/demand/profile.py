@@ -50,7 +50,10 @@ def monthly_cardinalities(requests: DataFrame) -> DataFrame:
         with_blank_row(months)
         .withColumn("load_month", F.explode(periods))
         .groupBy("load_month")
-        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches])
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches],
+        )
         .fillna(0)
     )
 

@@ -55,5 +55,6 @@ def type_rates(tallies: DataFrame, classed_days: DataFrame, n_types: int = 5) ->
     return (
         cells.join(total_by(classed, "day_class", "request_type"), ["request_type", "day_class"], "left")
         .fillna(0, [COUNT])
-        .select("request_type", "day_class", COUNT, "n_days", (F.col(COUNT) / F.col("n_days")).alias("requests_per_day"))
+        .select("request_type", "day_class", COUNT, "n_days")
+        .withColumn("requests_per_day", F.col(COUNT) / F.col("n_days"))
     )

@@ -38,7 +38,8 @@ def correlation_matrix(daily: DataFrame, variables: Sequence[str] = (COUNT, *MEA
 
 def type_correlations(series: DataFrame, weather: DataFrame) -> DataFrame:
     """How each type's daily count correlates with each weather measure, with two-sided p-values."""
-    pairs = _with_weather(series, weather, "left").unpivot(["request_type", COUNT], list(MEASURES), "measure", "reading")
+    days = _with_weather(series, weather, "left")
+    pairs = days.unpivot(["request_type", COUNT], list(MEASURES), "measure", "reading")
     keys = ["request_type", "measure"]
     return correlate(pairs, "reading", COUNT, keys).select(
         *keys, "n_days", "pearson", "pearson_p", "spearman", "spearman_p"

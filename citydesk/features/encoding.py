@@ -37,8 +37,7 @@ _RATES_SCHEMA = """
 class CategoryRates:
     """Resolution rates per category value, those of rare values pulled towards the overall rate ``prior``.
 
-    ``rates`` is a stored table, because nothing bounds the number of values; its size ``n_bytes`` decides how it is
-    joined.
+    ``rates`` is a stored table, because nothing bounds the number of values; ``n_bytes`` decides how it is joined.
     """
 
     rates: DataFrame
@@ -69,8 +68,8 @@ class CategoryRates:
             .agg(
                 F.count("*").alias("n_requests"),
                 F.sum("resolved").alias("n_resolved"),
-                *[F.expr(f"count_if(fold != {fold}) AS requests_without_{fold}") for fold in range(n_folds)],
-                *[F.expr(f"sum(if(fold != {fold}, resolved, 0)) AS resolved_without_{fold}") for fold in range(n_folds)],
+                *[F.expr(f"count_if(fold != {n}) AS requests_without_{n}") for n in range(n_folds)],
+                *[F.expr(f"sum(if(fold != {n}, resolved, 0)) AS resolved_without_{n}") for n in range(n_folds)],
             )
         )
         # Every column counts every request once, so the ratio over all rows is the overall rate.
@@ -90,12 +89,10 @@ class CategoryRates:
             ).alias("encoded_without_fold"),
         )
 
-        def save(bundle: Store) -> None:
+        with store.new_bundle("category_rates") as bundle:
             bundle.write("rates", rates)
             fitted = {"prior": prior, "n_bytes": n_bytes, "columns": list(columns), "n_folds": n_folds, "seed": seed}
             bundle.write_settings("settings", fitted)
-
-        store.write_bundle("category_rates", save)
         return cls.load(store)
 
     @classmethod
@@ -104,7 +101,9 @@ class CategoryRates:
         return cls(bundle.read("rates", _RATES_SCHEMA), **bundle.read_settings("settings"))
 
     def encode(self, rows: DataFrame, is_train: Column | None = None) -> DataFrame:
-        """Add the encodings, the unsmoothed ``district_rate`` and ``fold``. Null is ``unknown``; unseen values get the prior.
+        """Add the encodings, the unsmoothed ``district_rate`` and ``fold``.
+
+        A null category reads as ``unknown``, and a value that was not seen in training gets the prior.
 
         Rows for which ``is_train`` holds are the ones that were fitted on. They are encoded from the other folds only,
         so that a request's own label does not leak into its encodings. Other rows have no fold and use all folds.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.chance import SEED
@@ -12,6 +12,11 @@ from citydesk.operators.sampling import stratified_sample
 from citydesk.sources.tables import distinct_requests
 
 
+def labelled(requests: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per request with ``opened_at``, the label ``resolved`` and the given columns."""
+    return distinct_requests(requests, "opened_at", resolved().alias("resolved"), *columns)
+
+
 def label_requests(requests: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
     """Each request's days to close, label and split; all three are null while it is open."""
     return distinct_requests(requests, "opened_at", "closed_at").select(
@@ -21,10 +26,10 @@ def label_requests(requests: DataFrame, years: Years = STUDY_YEARS) -> DataFrame
 
 def balance_by_year(requests: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
     """How many of each opening year's requests are open, resolved in time and delayed."""
-    outcomes = distinct_requests(requests, opened_date().alias("_day"), resolved().alias("resolved"))
     n_closed = F.col("n_resolved") + F.col("n_delayed")
     return (
-        outcomes.groupBy(F.year("_day").alias("opened_year"), years.split_of_day(F.col("_day")).alias("split"))
+        labelled(requests)
+        .groupBy(F.year(opened_date()).alias("opened_year"), years.split_of_day(opened_date()).alias("split"))
         .agg(
             F.count("*").alias("n_requests"),
             F.count_if(F.col("resolved").isNull()).alias("n_open"),
@@ -38,6 +43,6 @@ def balance_by_year(requests: DataFrame, years: Years = STUDY_YEARS) -> DataFram
 
 def sample_by_year_and_outcome(requests: DataFrame, n: int = 50_000, seed: int = SEED) -> DataFrame:
     """``n`` closed requests in proportion to opening year and label, for quick experiments."""
-    closed = distinct_requests(requests.where(is_closed()), F.year(opened_date()).alias("_year"), resolved().alias("_label"))
-    strata = closed.select("request_id", F.concat_ws("_", "_year", "_label").alias("stratum"))
+    stratum = F.concat_ws("_", F.year(opened_date()), "resolved")
+    strata = labelled(requests.where(is_closed())).select("request_id", stratum.alias("stratum"))
     return stratified_sample(strata, "request_id", "stratum", n, seed)

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.features.labels import labelled
 from citydesk.functions.dates import date_parts, opened_date, time_parts
 from citydesk.functions.numeric import flag, nan_to_null
 from citydesk.functions.outcome import resolved
@@ -69,7 +70,7 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def training_rain(train: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row: the ``rain_threshold`` over the days with training requests, and the ``median_rain`` over the requests."""
+    """One row: the ``rain_threshold`` over the training days, and the ``median_rain`` over their requests."""
     days = train.groupBy(opened_date().alias("weather_date")).count().join(F.broadcast(weather), "weather_date")
     return days.agg(
         rain_threshold().alias("rain_threshold"),
@@ -90,8 +91,8 @@ def with_workload(rows: DataFrame, span: timedelta = WORKLOAD_SPAN) -> DataFrame
 
 
 def categorized_requests(requests: DataFrame, districts: DataFrame) -> DataFrame:
-    """One row per request with its label and its seven categories."""
-    return with_categories(distinct_requests(requests, resolved().alias("resolved"), *OWN_CATEGORIES), districts)
+    """One row per request with its opening time, its label and its seven categories."""
+    return with_categories(labelled(requests, *OWN_CATEGORIES), districts)
 
 
 def detailed_requests(requests: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def require_complete(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The same rows, but a null or NaN feature fails the job as its row is read, without a pass of its own."""
     total = F.expr(" + ".join(features))
     complaint = F.format_string("Request %s still lacks a feature after filling.", "request_id")
-    return rows.withColumn("request_id", F.when(total.isNull() | total.isNaN(), F.raise_error(complaint)).otherwise(F.col("request_id")))
+    checked_id = F.when(total.isNull() | total.isNaN(), F.raise_error(complaint)).otherwise(F.col("request_id"))
+    return rows.withColumn("request_id", checked_id)
 
 
 def monthly_drift(rows: DataFrame, statistics: DataFrame, features: Sequence[str]) -> DataFrame:

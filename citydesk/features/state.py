@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +14,16 @@ from citydesk.features.observed import (
     LOCATION_FEATURES,
     WEATHER_FEATURES,
     WORKLOAD_FEATURES,
+    categorized_requests,
     training_rain,
 )
-from citydesk.features.scaling import Scaler, feature_statistics
+from citydesk.features.scaling import Scaler, feature_statistics, require_complete
 from citydesk.functions.chance import SEED
 from citydesk.functions.numeric import double
 from citydesk.functions.weather import extreme_flags
-from citydesk.session import in_parallel
+from citydesk.session import in_parallel, materialize
 from citydesk.sources.store import Store
+from citydesk.sources.tables import Tables
 
 FEATURES = (
     *CALENDAR_FEATURES,
@@ -36,6 +38,14 @@ FEATURES = (
 # The encodings of training rows depend on the folds, so audits and monitors leave them out.
 MONITORED_FEATURES = tuple(feature for feature in FEATURES if feature not in ENCODED.values())
 
+# Model input has these columns, then the filled and scaled features, then ``missing_flags``.
+_ROW_COLUMNS = ("request_id", "resolved", "fold")
+
+
+def was_trained_on() -> Column:
+    """Whether a row of model input is one that the state was fitted on; only those have a fold."""
+    return F.col("fold").isNotNull()
+
 
 @dataclass(frozen=True)
 class History:
@@ -47,7 +57,12 @@ class History:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, weather: DataFrame, store: Store, columns: Sequence[str] = tuple(ENCODED), seed: int = SEED
+        cls,
+        train: DataFrame,
+        weather: DataFrame,
+        store: Store,
+        columns: Sequence[str] = tuple(ENCODED),
+        seed: int = SEED,
     ) -> History:
         """Learn from distinct training requests that have a label and the category ``columns``, and save the result."""
         rates, rain = in_parallel(
@@ -76,16 +91,26 @@ class FeatureState:
     NAME = "feature_state"
 
     @classmethod
-    def fit(cls, train: DataFrame, weather: DataFrame, store: Store, seed: int = SEED) -> FeatureState:
-        """Learn from observed training requests, save the state as one bundle and return the reloaded copy."""
-
-        def learn(bundle: Store) -> None:
-            history = History.fit(train, weather, bundle, seed=seed)
-            statistics = bundle.write("statistics", feature_statistics(history.apply(train, F.lit(True)), FEATURES))
+    def fit_transform(
+        cls, tables: Tables, is_train: Column, observe: Callable[[], DataFrame], store: Store, seed: int = SEED
+    ) -> tuple[FeatureState, DataFrame]:
+        """Learn from the requests whose times satisfy ``is_train``, and save the state as one bundle.
+
+        ``observe`` yields those and any other observed requests, and runs while the rates are being learned. Returns
+        the reloaded state and the model input of these requests, the training ones encoded out of fold.
+        """
+        with store.new_bundle(cls.NAME) as bundle:
+
+            def learn() -> History:
+                train = categorized_requests(tables.requests.where(is_train), tables.districts)
+                return History.fit(train, tables.weather, bundle, seed=seed)
+
+            history, observed = in_parallel(store.spark, [learn, observe])
+            unscaled = materialize(history.apply(observed, is_train).select(*_ROW_COLUMNS, *FEATURES))
+            statistics = bundle.write("statistics", feature_statistics(unscaled.where(was_trained_on()), FEATURES))
             bundle.write_settings("scaler", asdict(Scaler.from_statistics(statistics, FEATURES)))
-
-        store.write_bundle(cls.NAME, learn)
-        return cls.load(store)
+        state = cls.load(store)
+        return state, state._scaled(unscaled)
 
     @classmethod
     def load(cls, store: Store) -> FeatureState:
@@ -97,6 +122,9 @@ class FeatureState:
         """The model's input columns, in order."""
         return self.scaler.columns
 
-    def transform(self, rows: DataFrame, is_train: Column | None = None) -> DataFrame:
-        """Id, label, fold, the filled and scaled model columns, and ``missing_flags``."""
-        return self.scaler.apply(self.history.apply(rows, is_train), keep=["request_id", "resolved", "fold"])
+    def transform(self, observed: DataFrame) -> DataFrame:
+        """The model input of requests that were not trained on."""
+        return self._scaled(self.history.apply(observed))
+
+    def _scaled(self, unscaled: DataFrame) -> DataFrame:
+        return require_complete(self.scaler.apply(unscaled, keep=_ROW_COLUMNS), self.columns)

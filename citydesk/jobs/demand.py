@@ -45,7 +45,8 @@ def _compare_forecasts(volume: DataFrame, store: Store, years: Years, seed: int)
     by_forest = forecast.forest_forecast(features, forest)
     both = by_ridge.withColumn("model_name", F.lit("ridge")).union(by_forest.withColumn("model_name", F.lit("forest")))
     forecasts = store.write("forecasts", both)
-    metrics = store.write("forecast_metrics", forecast.mark_best(forecast.forecast_quality(forecasts, features, "model_name")))
+    quality = forecast.forecast_quality(forecasts, features, "model_name")
+    metrics = store.write("forecast_metrics", forecast.mark_best(quality))
     best = forecasts.join(metrics.where("is_best"), "model_name", "left_semi")
     store.write_all(
         {
@@ -93,7 +94,10 @@ def _analyse_tallies(tables: Tables, store: Store, years: Years, seed: int) -> d
     )
     tallies, days = basics.values()
     counts = store.write_all(
-        {"daily_demand": lambda: daily.daily_volume(tallies, days), "daily_type_counts": lambda: daily.type_series(tallies)}
+        {
+            "daily_demand": lambda: daily.daily_volume(tallies, days),
+            "daily_type_counts": lambda: daily.type_series(tallies),
+        }
     )
     volume, series = counts.values()
     reports = {

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.features.labels import labelled
 from citydesk.features.observed import observe_requests
-from citydesk.features.scaling import feature_statistics, monthly_drift, require_complete
-from citydesk.features.state import MONITORED_FEATURES, FeatureState, History
+from citydesk.features.scaling import feature_statistics, monthly_drift
+from citydesk.features.state import MONITORED_FEATURES, FeatureState, History, was_trained_on
 from citydesk.functions.chance import SEED
 from citydesk.functions.outcome import STUDY_YEARS, Years
-from citydesk.session import materialize
+from citydesk.session import in_parallel, materialize
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 
@@ -52,17 +53,16 @@ def build_features(tables: Tables, store: Store, years: Years = STUDY_YEARS, see
     It holds ``features`` (partitioned by split), ``feature_state`` (with the feature summary ``statistics``) and
     ``class_balance``. Closing times reach the label only, and test requests reach no fitted value.
     """
-    observed = materialize(observe_requests(tables).where(years.is_train() | years.is_test()))
 
-    def build(bundle: Store) -> None:
-        state = FeatureState.fit(observed.where(years.is_train()), tables.weather, bundle, seed)
-        split = F.when(F.col("fold").isNull(), "test").otherwise("train")
-        transformed = require_complete(state.transform(observed, years.is_train()), state.columns)
-        features = bundle.write("features", transformed.withColumn("split", split), partition_by=["split"])
-        bundle.write("class_balance", _class_balance(features))
+    def observe() -> DataFrame:
+        return observe_requests(tables).where(years.is_train() | years.is_test())
 
-    store.write_bundle(_NAME, build)
-    return FeatureSet.load(store)
+    with store.new_bundle(_NAME) as bundle:
+        state, rows = FeatureState.fit_transform(tables, years.is_train(), observe, bundle, seed)
+        split = F.when(was_trained_on(), "train").otherwise("test")
+        features = bundle.write("features", rows.withColumn("split", split), partition_by=["split"])
+        bundle.write("class_balance", _class_balance(features))
+    return FeatureSet(bundle, features, state)
 
 
 def _class_balance(features: DataFrame) -> DataFrame:
@@ -74,20 +74,25 @@ def _class_balance(features: DataFrame) -> DataFrame:
     )
 
 
-def _fit_monitor(train: DataFrame, weather: DataFrame, store: Store) -> tuple[History, DataFrame]:
-    history = History.fit(train, weather, store, columns=["district_id"])
-    return history, store.write("feature_statistics", feature_statistics(history.apply(train), MONITORED_FEATURES))
+def _monitored(tables: Tables, store: Store, years: Years, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """The unscaled features of the wanted requests, and the stored ``feature_statistics`` of the training ones."""
+
+    def learn() -> History:
+        train = labelled(tables.requests.where(years.is_train()), "district_id")
+        return History.fit(train, tables.weather, store, ["district_id"])
+
+    history, observed = in_parallel(store.spark, [learn, lambda: observe_requests(tables).where(wanted)])
+    rows = materialize(history.apply(observed, years.is_train()).select("opened_at", "fold", *MONITORED_FEATURES))
+    return rows, store.write("feature_statistics", feature_statistics(rows.where(was_trained_on()), MONITORED_FEATURES))
 
 
 def audit_features(tables: Tables, store: Store, years: Years = STUDY_YEARS) -> DataFrame:
     """Store and return the ``feature_statistics`` of the training year, in the features' own units."""
-    train = materialize(observe_requests(tables).where(years.is_train()))
-    return _fit_monitor(train, tables.weather, store)[1]
+    _, statistics = _monitored(tables, store, years, years.is_train())
+    return statistics
 
 
 def monitor_drift(tables: Tables, store: Store, years: Years = STUDY_YEARS) -> DataFrame:
     """Store and return ``feature_drift``: how each later month's features differ from those of the training year."""
-    observed = materialize(observe_requests(tables).where(years.is_train() | years.is_after_training()))
-    history, statistics = _fit_monitor(observed.where(years.is_train()), tables.weather, store)
-    later = history.apply(observed.where(years.is_after_training()))
-    return store.write("feature_drift", monthly_drift(later, statistics, MONITORED_FEATURES))
+    rows, statistics = _monitored(tables, store, years, years.is_train() | years.is_after_training())
+    return store.write("feature_drift", monthly_drift(rows.where(~was_trained_on()), statistics, MONITORED_FEATURES))

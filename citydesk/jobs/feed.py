@@ -18,7 +18,7 @@ _CURRENT_REQUESTS = f"{schemas.REQUESTS}, feed_id bigint, changed_at timestamp_n
 
 
 def load_feed(tables: Tables, store: Store) -> DataFrame:
-    """Store each message once, in ``valid_messages`` or ``quarantine``, and return them all typed, with their problem."""
+    """Store each message once, in ``valid_messages`` or ``quarantine``, and return all, typed, with any problem."""
     checked = materialize(check_messages(tables.read("request_feed").distinct()))
     store.write_all(
         {"valid_messages": lambda: valid_messages(checked), "quarantine": lambda: quarantined_messages(checked)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.chance import SEED
 from citydesk.jobs.features import FeatureSet
 from citydesk.models import evaluation
-from citydesk.models.classifiers import FULL, Classifier, Effort, Logistic, TrainingSet, predict, save_model
+from citydesk.models.classifiers import FULL, Classifier, Effort, Logistic, TrainingSet, predict
 from citydesk.models.evaluation import BY_MODEL, METRICS
 from citydesk.models.explain import Explainer
 from citydesk.models.tuning import Folds, SearchSpace, search
@@ -39,7 +39,8 @@ def fit_models(
     """Fit the classifiers side by side, save each under its name and return the reloaded copies."""
 
     def fit(name: str) -> PipelineModel:
-        return save_model(training.fit(classifiers[name], seed), store, name)
+        store.write_model(name, training.fit(classifiers[name], seed))
+        return store.read_model(name)
 
     return dict(zip(classifiers, in_parallel(store.spark, [partial(fit, name) for name in classifiers])))
 
@@ -50,7 +51,9 @@ def predict_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> D
     return reduce(DataFrame.union, predictions)
 
 
-def tune_model(features: FeatureSet, store: Store, effort: Effort = FULL, seed: int = SEED) -> tuple[DataFrame, PipelineModel]:
+def tune_model(
+    features: FeatureSet, store: Store, effort: Effort = FULL, seed: int = SEED
+) -> tuple[DataFrame, PipelineModel]:
     """Search the boosted classifier's settings and refit the best on all training rows.
 
     Stores the model ``boosted_tuned``, its ``tuned_settings`` and the ``tuning_trials``; returns trials and model.
@@ -95,9 +98,8 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
         "errors_by_hour": lambda: evaluation.errors_by(_with_circumstances(best, features), ["hour_of_day"]),
         "errors_by_encoding": lambda: evaluation.error_histograms(_with_circumstances(best, features)),
     }
-    in_parallel(
-        store.spark, [lambda: store.write_all(reports), lambda: _keep_and_explain(models[winner.model_name], features, store)]
-    )
+    explain = partial(_keep_and_explain, models[winner.model_name], features, store)
+    in_parallel(store.spark, [partial(store.write_all, reports), explain])
     store.require([*models, *reports, "tuned_settings", "best_model", "attributions", "importances", "dependence"])
     return comparison.orderBy(F.array_position(F.lit(list(models)), F.col("model_name")))
 
@@ -130,7 +132,7 @@ def _with_circumstances(predictions: DataFrame, features: FeatureSet) -> DataFra
 
 
 def _keep_and_explain(model: PipelineModel, features: FeatureSet, store: Store) -> None:
-    store.publish("best_model", model.save)
+    store.write_model("best_model", model)
     explainer = Explainer(model, store, "best_model")
     explained = materialize(explainer.explain(spread(features.test)))
     importances = store.write("importances", explainer.importances(explained))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from citydesk.functions.chance import SEED
 from citydesk.operators.classification import predicted_class
 from citydesk.session import materialize
-from citydesk.sources.store import Store
 
 # Learners run many short jobs, so small training sets get few tasks; large ones get tasks that fit in memory.
 MIN_ROWS_PER_TASK = 25_000
@@ -144,16 +143,6 @@ class TrainingSet:
         return PipelineModel([self.assembler, classifier.learner(self.n_rows, seed).fit(self.rows)])
 
 
-def save_model(model: PipelineModel, store: Store, name: str) -> PipelineModel:
-    """Store the model and return the reloaded copy, so that what is measured is what was saved."""
-    store.publish(name, model.save)
-    return load_model(store, name)
-
-
-def load_model(store: Store, name: str) -> PipelineModel:
-    return PipelineModel.load(store.path(name))
-
-
 def input_columns(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 

@@ -89,7 +89,8 @@ def pair_scores(scores: DataFrame, requests: DataFrame, years: Years = STUDY_YEA
 def alignment_summary(pairs: DataFrame) -> DataFrame:
     """Per model: what is repeated, extra or missing, and whether its predictions line up one to one."""
     counts = [
-        F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("matched", "outside", "unknown", "unscored")
+        F.count_if(F.col("status") == status).alias(f"n_{status}")
+        for status in ("matched", "outside", "unknown", "unscored")
     ]
     repeats = F.sum("n_rows") - F.count_if(F.col("n_rows") > 0)
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import flag, ratio_or_zero, snap
 from citydesk.operators.counts import COUNT
+from citydesk.operators.lookup import look_up
 from citydesk.operators.ranking import running_totals
 from citydesk.session import materialize
 
@@ -66,13 +67,10 @@ def _precision_so_far() -> Column:
     return F.col("positives_so_far") / (F.col("positives_so_far") + F.col("negatives_so_far"))
 
 
-def _per_pair(amount: Column) -> Column:
-    return F.try_divide(F.sum(amount), F.sum("positives").cast("double") * F.sum("negatives"))
-
-
 def _roc_auc() -> Column:
     """Aggregate: the share of (positive, negative) pairs that are in the right order, ties counting half."""
-    return _per_pair(F.col("negatives") * (F.col("positives_so_far") - F.col("positives") / 2))
+    in_order = F.sum(F.col("negatives") * (F.col("positives_so_far") - F.col("positives") / 2))
+    return F.try_divide(in_order, F.sum("positives").cast("double") * F.sum("negatives"))
 
 
 def _mean_over_positives(value: Column) -> Column:
@@ -165,12 +163,14 @@ def estimate_ranking_quality(
     worst = F.when(F.col("_mixed"), first_hit / (first_hit + false_alarms))
     unordered = F.when(F.col("_mixed"), F.try_divide("negatives", "negatives_total"))
     error = F.try_divide("positives", "positives_total") * F.greatest(best - worst, unordered) / 2
-    bands = materialize(bands.withColumn("_error_so_far", F.sum(error).over(group.orderBy(error, "_band"))).fillna(0, "_error_so_far"))
+    error_so_far = F.coalesce(F.sum(error).over(group.orderBy(error, "_band")), F.lit(0.0))
+    bands = materialize(bands.withColumn("_crowded", error_so_far > tolerance))
 
-    crowded = bands.where(F.col("_error_so_far") > tolerance)
+    crowded = bands.where("_crowded")
     if not crowded.isEmpty():
-        scores = banded.join(crowded, [*groups, "_band"], "left_semi").groupBy(*groups, "y_proba").agg(*counts).drop("y_proba")
-        steps = scores.union(bands.where(F.col("_error_so_far") <= tolerance).select(*scores.columns))
+        inside = look_up(banded, crowded.select(*groups, "_band", "_crowded"), [*groups, "_band"]).where("_crowded")
+        scores = inside.groupBy(*groups, "y_proba").agg(*counts).drop("y_proba")
+        steps = scores.union(bands.where("NOT _crowded").select(*scores.columns))
         bands = running_totals(steps, [F.desc("_top")], labels, groups)
     return bands.groupBy(*groups).agg(
         (F.sum("positives") + F.sum("negatives")).alias("n_scored"),

@@ -18,7 +18,7 @@ _PERFECT = 1 - 1e-14
 
 
 def _pearson(x: str, y: str) -> Column:
-    """Aggregate: like ``corr``, but null instead of an error for a constant side, and exactly ±1 for a straight line."""
+    """Aggregate: like ``corr``, but null instead of an error for a constant side, and exactly ±1 for a line."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(varies, F.when(F.abs(r) > _PERFECT, F.signum(r)).otherwise(r))

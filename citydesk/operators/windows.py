@@ -89,8 +89,8 @@ def _with_block(moves: DataFrame, starts: Sequence[int]) -> DataFrame:
     """Add the number of starts at or before each move, found by bisection."""
     moves = moves.withColumns({"_starts": F.lit(np.array(starts, np.int64)), "_block": F.lit(0)})
     for bit in reversed(range(len(starts).bit_length())):
-        step = 2**bit
-        moves = moves.withColumn("_block", F.expr(f"if(get(_starts, _block + {step - 1}) <= _at, _block + {step}, _block)"))
+        further = f"_block + {2**bit}"
+        moves = moves.withColumn("_block", F.expr(f"if(get(_starts, {further} - 1) <= _at, {further}, _block)"))
     return moves.drop("_starts")
 
 

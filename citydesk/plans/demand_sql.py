@@ -1,4 +1,4 @@
-"""The queries of :mod:`citydesk.plans.demand`, restated in DuckDB SQL. Tail probabilities are integrated numerically."""
+"""The queries of :mod:`citydesk.plans.demand`, restated in DuckDB SQL. P-values are integrated numerically."""
 
 from citydesk.plans.shared_sql import MEASURES
 
@@ -112,10 +112,9 @@ RAIN_SENSITIVE_TYPES = f"""
 
 
 def _rain_windows(days: str, series: str = "") -> str:
-    return f"WITH days AS ({days}) " + " UNION ALL ".join(
-        f"SELECT *, {rows} AS window_days, round({_last_rows('sum', 'precipitation_sum', rows, series)}, 6) AS x FROM days"
-        for rows in range(1, 6)
-    )
+    sums = {rows: _last_rows("sum", "precipitation_sum", rows, series) for rows in range(1, 6)}
+    windows = [f"SELECT *, {rows} AS window_days, round({rain}, 6) AS x FROM days" for rows, rain in sums.items()]
+    return f"WITH days AS ({days}) {' UNION ALL '.join(windows)}"
 
 
 RAIN_WINDOW_CORRELATION = f"""

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.features.encoding import CategoryRates
-from citydesk.functions.outcome import STUDY_YEARS, is_closed, resolved
+from citydesk.features.labels import labelled
+from citydesk.functions.outcome import STUDY_YEARS, is_closed
 from citydesk.jobs.priority import audit_scores
 from citydesk.models import evaluation
 from citydesk.models.evaluation import BY_MODEL, METRICS
 from citydesk.operators import classification
 from citydesk.priority.signals import DEPLOYED_MODEL
 from citydesk.sources.store import Store
-from citydesk.sources.tables import Tables, distinct_requests
+from citydesk.sources.tables import Tables
 
 
 def _predictions(spark: SparkSession, folder: str, *columns: str | Column) -> DataFrame:
@@ -67,9 +68,8 @@ def errors_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def errors_by_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the deployed model errs in historically slow or fast districts and request types."""
     categories = ["district_id", "request_type"]
-    train = Tables(spark, folder).requests.where(STUDY_YEARS.is_train())
-    labelled = distinct_requests(train, resolved().alias("resolved"), *categories)
-    rates = CategoryRates.fit(labelled, Store.scratch(spark), categories)
+    train = labelled(Tables(spark, folder).requests.where(STUDY_YEARS.is_train()), *categories)
+    rates = CategoryRates.fit(train, Store.scratch(spark), categories)
     deployed = _predictions(spark, folder, *categories).where(F.col("model_name") == DEPLOYED_MODEL)
     return evaluation.error_histograms(rates.encode(deployed))
 

@@ -54,7 +54,8 @@ TERRITORY_FEATURES = f"""
     FROM {LABELLED} LEFT JOIN districts USING (district_id)"""
 
 LOOKBACK_COUNTS = f"""
-    SELECT request_id, count(*) OVER same_district AS same_district_last_7d, count(*) OVER same_type AS same_type_last_7d
+    SELECT request_id, count(*) OVER same_district AS same_district_last_7d,
+           count(*) OVER same_type AS same_type_last_7d
     FROM {LABELLED}
     WINDOW same_district AS (PARTITION BY coalesce(district_id, 'unknown') ORDER BY opened_at
                              RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
@@ -87,7 +88,8 @@ ENCODED_REQUESTS = f"""(
     FROM {_CATEGORY_VALUES} LEFT JOIN ({CATEGORY_ENCODINGS}) USING (column_name, category_value) GROUP BY request_id)"""
 
 ENCODE_NEW_REQUESTS = f"""
-    SELECT * FROM {ENCODED_REQUESTS} WHERE request_id IN (SELECT request_id FROM requests WHERE year(opened_at) >= 2024)"""
+    SELECT * FROM {ENCODED_REQUESTS}
+    WHERE request_id IN (SELECT request_id FROM requests WHERE year(opened_at) >= 2024)"""
 
 _FEATURE_VALUES = f"""(
     SELECT * FROM (

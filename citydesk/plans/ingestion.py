@@ -34,17 +34,17 @@ def ingest_holidays(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The weather and holiday answers that are unusable and have to be fetched again, with the reason."""
     tables = Tables(spark, folder)
-    weather = payloads.rejections(payloads.check_weather(tables.read("weather_payloads")))
-    holidays = payloads.rejections(payloads.check_holidays(tables.read("holiday_payloads")))
     columns = ["payload_id", "http_status", "problem"]
-    return weather.select(F.lit("weather").alias("service"), *columns).union(holidays.select(F.lit("holidays"), *columns))
+    weather = payloads.check_weather(tables.read("weather_payloads")).select(F.lit("weather"), *columns)
+    holidays = payloads.check_holidays(tables.read("holiday_payloads")).select(F.lit("holidays"), *columns)
+    return payloads.rejections(weather.union(holidays).toDF("service", *columns))
 
 
 def load_request_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every change message once, typed, with the reason if it is invalid."""
-    return feed.load_feed(Tables(spark, folder), Store.scratch(spark)).select(
-        "feed_id", "request_id", "changed_at", "opened_at", "closed_at", "partition_date", "latitude", "longitude", "problem"
-    )
+    messages = feed.load_feed(Tables(spark, folder), Store.scratch(spark))
+    parsed = ["opened_at", "closed_at", "partition_date", "latitude", "longitude"]
+    return messages.select("feed_id", "request_id", "changed_at", *parsed, "problem")
 
 
 def merge_request_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.functions.outcome import STUDY_YEARS, is_delayed
+from citydesk.functions.outcome import STUDY_YEARS
 from citydesk.jobs import priority as jobs
 from citydesk.jobs.study import run_study
 from citydesk.models.classifiers import QUICK, Effort
-from citydesk.models.evaluation import scores_of
 from citydesk.priority import evaluation, signals
 from citydesk.priority.score import COMPONENTS, rank_queue, score_requests
 from citydesk.session import in_parallel
 from citydesk.sources.store import Store
-from citydesk.sources.tables import Tables, distinct_requests
+from citydesk.sources.tables import Tables
 
 _RANKING = ("priority_score", "priority_rank", "selected")
 
@@ -66,9 +65,7 @@ def cumulative_gain(spark: SparkSession, folder: str) -> DataFrame:
 def random_selection_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """What 100 random selections of a fifth of the scored requests achieve."""
     tables = Tables(spark, folder)
-    closed = distinct_requests(tables.requests.where(STUDY_YEARS.is_test()), "district_id", is_delayed().alias("delayed"))
-    scored = closed.join(scores_of(tables.model_scores, signals.DEPLOYED_MODEL), "request_id")
-    return evaluation.random_draws(signals.with_planning_area(scored, tables.districts))
+    return evaluation.random_draws(signals.with_planning_area(signals.backtest_requests(tables), tables.districts))
 
 
 def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:

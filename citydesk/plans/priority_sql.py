@@ -10,14 +10,16 @@ _BLEND = "0.40 * p_delay + 0.20 * urgency + 0.25 * equity + 0.15 * context"
 # Every request that the deployed model scored, on the scale of the test requests among them.
 SCORED_REQUESTS = f"""(
     WITH described AS (
-        SELECT * FROM {LABELLED} JOIN {ENCODED_REQUESTS} USING (request_id) JOIN ({WEATHER_FEATURES}) USING (request_id)),
+        SELECT * FROM {LABELLED} JOIN {ENCODED_REQUESTS} USING (request_id)
+        JOIN ({WEATHER_FEATURES}) USING (request_id)),
     predicted AS (
         SELECT *, coalesce(precipitation_sum, (SELECT median(precipitation_sum) FROM described WHERE split = 'train'))
                       AS rain
         FROM described JOIN (SELECT DISTINCT * FROM model_scores WHERE model_name = 'deployed') USING (request_id)),
     rescaled AS (
         SELECT *, 1 - y_proba AS p_delay, {rescaled_sql("1 - subtype_encoded", among=_TEST)} AS urgency,
-               {rescaled_sql("1 - district_rate", among=_TEST)} AS equity, {rescaled_sql("rain", among=_TEST)} AS wetness
+               {rescaled_sql("1 - district_rate", among=_TEST)} AS equity,
+               {rescaled_sql("rain", among=_TEST)} AS wetness
         FROM predicted),
     components AS (SELECT *, {rescaled_sql(_CONTEXT, among=_TEST)} AS context FROM rescaled)
     SELECT *, resolved = 0 AS delayed, round({rescaled_sql(_BLEND, 0, among=_TEST)}, 9) AS priority_score
@@ -33,7 +35,8 @@ PRIORITIZATION_JOB = f"""
     SELECT request_id, priority_score, priority_rank, priority_rank <= n // 5 AS selected, delayed FROM {_RANKED}"""
 
 EQUITY_FROM_RATES = f"""
-    WITH placed AS (SELECT request_id, coalesce(district_id, 'unknown') AS district_id, resolved, split FROM {LABELLED}),
+    WITH placed AS (
+        SELECT request_id, coalesce(district_id, 'unknown') AS district_id, resolved, split FROM {LABELLED}),
     rates AS (SELECT district_id, avg(resolved) AS known FROM placed WHERE split = 'train' GROUP BY ALL),
     rated AS (
         SELECT request_id, known IS NOT NULL AS has_history, coalesce(known, (SELECT avg(known) FROM rates)) AS rate
@@ -72,10 +75,13 @@ WEIGHT_SENSITIVITY = f"""
         SELECT request_id, delayed, n, p_delay, urgency, equity, context,
                unnest({list(_BASE_WEIGHTS)}) AS component, unnest({list(_BASE_WEIGHTS.values())}) AS base
         FROM {_RANKED}),
-    scenarios AS (SELECT *, weight_percent / 100 AS share FROM (SELECT *, unnest(range(0, 61, 5)) AS weight_percent FROM varied)),
+    scenarios AS (
+        SELECT *, weight_percent / 100 AS share
+        FROM (SELECT *, unnest(range(0, 61, 5)) AS weight_percent FROM varied)),
     placed AS (
         SELECT *, row_number() OVER (
-            PARTITION BY component, weight_percent ORDER BY round({_VARIED_BLEND}, 9) DESC, request_id) <= n // 5 AS selected
+            PARTITION BY component, weight_percent ORDER BY round({_VARIED_BLEND}, 9) DESC, request_id
+        ) <= n // 5 AS selected
         FROM scenarios)
     SELECT component, weight_percent::INT AS weight_percent, count(*) FILTER (selected) AS n_selected,
            count(*) FILTER (selected AND delayed) AS hits, hits / nullif(count(*) FILTER (delayed), 0) AS recall
@@ -90,7 +96,8 @@ MONTHLY_EQUITY_MONITOR = f"""
     SELECT month_start, planning_area, count(*) AS n_scored, count(*) FILTER (selected) AS n_selected,
            count(*) FILTER (delayed) AS n_delayed, n_selected / n_scored AS selected_rate,
            avg(selected::INT) FILTER (delayed) AS recall, n_selected = 0 AS left_out
-    FROM placed JOIN districts USING (district_id) WHERE planning_area IS NOT NULL GROUP BY month_start, planning_area"""
+    FROM placed JOIN districts USING (district_id) WHERE planning_area IS NOT NULL
+    GROUP BY month_start, planning_area"""
 
 DAILY_CRISIS_BUDGET = f"""
     WITH placed AS (

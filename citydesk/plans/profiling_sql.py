@@ -19,6 +19,6 @@ REQUEST_PROFILE = " UNION ALL ".join(
     [
         *[_column_profile(column) for column in _PLAIN],
         *[_column_profile(column, day="x") for column in ("opened_at", "closed_at", "partition_date")],
-        *[_column_profile(column, value=f"if(isnan({column}), NULL, {column})") for column in ("latitude", "longitude")],
+        *[_column_profile(axis, value=f"if(isnan({axis}), NULL, {axis})") for axis in ("latitude", "longitude")],
     ]
 )

@@ -59,7 +59,11 @@ def weighted_sum(weights: dict[str, float | Column]) -> Column:
 def _steps(weights: Weights) -> list[dict[str, Column]]:
     """The values to rescale. Each step builds on the rescaled values of the steps before it."""
     return [
-        {"urgency": 1 - F.col("subtype_encoded"), "equity": 1 - F.col("district_rate"), "wetness": F.col("precipitation_sum")},
+        {
+            "urgency": 1 - F.col("subtype_encoded"),
+            "equity": 1 - F.col("district_rate"),
+            "wetness": F.col("precipitation_sum"),
+        },
         {"context": weighted_sum(CONTEXT_SHARES)},
         {"priority_score": weighted_sum(asdict(weights))},
     ]
@@ -122,8 +126,10 @@ def budget_size(n_requests: int, budget_percent: float) -> int:
     return int(n_requests * budget_percent // 100)
 
 
-def rank_queue(scored: DataFrame, budget_percent: float | Column = BUDGET_PERCENT, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``priority_rank`` and ``selected``: exactly the budget's share of each group, rounded down, even among ties."""
+def rank_queue(
+    scored: DataFrame, budget_percent: float | Column = BUDGET_PERCENT, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``priority_rank`` and ``selected``: the budget's share of each group, rounded down, even among ties."""
     return (
         rank_rows(scored, by_priority(), within)
         .withColumn("selected", F.col("position") * 100 <= F.col("group_size") * budget_percent)

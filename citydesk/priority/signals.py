@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.features.labels import labelled
 from citydesk.features.observed import with_weather
 from citydesk.features.state import History
 from citydesk.functions.dates import opened_date
 from citydesk.functions.numeric import double, rescale
-from citydesk.functions.outcome import STUDY_YEARS, Years, is_delayed, resolved
+from citydesk.functions.outcome import STUDY_YEARS, Years, is_delayed
 from citydesk.functions.text import or_unknown
 from citydesk.models.evaluation import scores_of
 from citydesk.operators.lookup import look_up, size_in_bytes
@@ -24,9 +25,8 @@ RATED_COLUMNS = ("subtype", "district_id")
 
 def learn_history(tables: Tables, store: Store, years: Years = STUDY_YEARS) -> History:
     """Subtype and district rates and rain statistics of the training year, saved in ``store``."""
-    closed = tables.requests.where(years.is_train())
-    train = distinct_requests(closed, "opened_at", resolved().alias("resolved"), *RATED_COLUMNS)
-    history = History.fit(materialize(train), tables.weather, store, RATED_COLUMNS)
+    train = labelled(tables.requests.where(years.is_train()), *RATED_COLUMNS)
+    history = History.fit(train, tables.weather, store, RATED_COLUMNS)
     if history.median_rain is None:
         raise ValueError(f"No closed request of {years.train} has a precipitation reading to learn from.")
     return history
@@ -43,11 +43,17 @@ def to_signals(predicted: DataFrame, weather: DataFrame, history: History) -> Da
     return rows.select("request_id", opened_date().alias("opened_date"), "district_id", "delayed", *SIGNALS)
 
 
+def backtest_requests(tables: Tables, model_name: str = DEPLOYED_MODEL, years: Years = STUDY_YEARS) -> DataFrame:
+    """The closed test-year requests that a model scored, described, with its ``y_proba``."""
+    closed = describe(tables.requests.where(years.is_test()))
+    return closed.join(scores_of(tables.model_scores, model_name), "request_id")
+
+
 def backtest_signals(
     tables: Tables, store: Store, model_name: str = DEPLOYED_MODEL, years: Years = STUDY_YEARS
 ) -> DataFrame:
-    """The signals of the closed test-year requests that a model scored. The history they use is saved in ``store``."""
-    predicted = describe(tables.requests.where(years.is_test())).join(scores_of(tables.model_scores, model_name), "request_id")
+    """The signals of the :func:`backtest_requests`. The history they use is saved in ``store``."""
+    predicted = backtest_requests(tables, model_name, years)
     history, predicted = in_parallel(
         tables.spark, [lambda: learn_history(tables, store, years), lambda: materialize(predicted)]
     )
@@ -61,8 +67,7 @@ def with_planning_area(rows: DataFrame, districts: DataFrame) -> DataFrame:
 
 def district_rates(train: DataFrame) -> DataFrame:
     """The share of each district's closed requests that was resolved in time."""
-    labelled = distinct_requests(train, or_unknown("district_id"), resolved().alias("resolved"))
-    return labelled.groupBy("district_id").agg(F.avg("resolved").alias("rate"))
+    return labelled(train, or_unknown("district_id")).groupBy("district_id").agg(F.avg("resolved").alias("rate"))
 
 
 def equity_by_rate(requests: DataFrame, rates: DataFrame) -> DataFrame:

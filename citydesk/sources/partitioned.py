@@ -18,6 +18,8 @@ ID_PARTITIONS = 256
 # Beyond this many partitions, rows are gathered by partition first, so that tasks do not write many small files.
 MAX_FILES_PER_TASK = 4
 
+_INDEX = "partitions.json"
+
 
 def by_id_range(column: str) -> Column:
     """A partition number for an id. However sparse the ids, there are at most ``ID_PARTITIONS``."""
@@ -29,6 +31,12 @@ def by_quarter(column: str) -> Column:
     return F.year(column) * 10 + F.quarter(column)
 
 
+def current_partitions(store: Store, name: str) -> dict[str, str]:
+    """Where each partition of a table lies, relative to the table's folder; nothing for any other output."""
+    index = f"{store.path(name)}/{_INDEX}" if store.has(name) else None
+    return json.loads(store.files.read_text(index)) if index and store.files.exists(index) else {}
+
+
 class PartitionedTable:
     """Each version holds the partitions it rewrote, and ``partitions.json``, which says where all current ones lie.
 
@@ -46,38 +54,31 @@ class PartitionedTable:
         return self.store.has(self.name)
 
     def read(self) -> DataFrame:
-        return self._scan(self._locations().values())
+        return self._scan(current_partitions(self.store, self.name).values())
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Replace the touched partitions, all at once, by ``merge(their stored rows, changes)``, and return their rows.
 
         ``changes`` is also read to find those partitions, so it should be cheap to read.
         """
-        locations = self._locations()
+        locations = current_partitions(self.store, self.name)
         touched = [f"part={number}" for (number,) in changes.select(self.partition).distinct().collect()]
         stored = self._scan([locations.pop(part) for part in touched if part in locations])
         merged = merge(stored, changes).select(*stored.columns, self.partition.alias("part"))
         if len(touched) > MAX_FILES_PER_TASK:
             merged = merged.hint("rebalance", "part")
 
-        def write(folder: str) -> None:
+        with self.store.new_version(self.name) as folder:
             merged.write.partitionBy("part").parquet(f"{folder}/data")
             version, written = folder.rpartition("/")[2], self.store.files.names(f"{folder}/data")
             locations.update({part: f"{version}/data/{part}" for part in touched if part in written})
-            self.store.files.write_text(f"{folder}/partitions.json", json.dumps(locations, indent=2))
-
-        self.store.publish(self.name, write)
+            self.store.files.write_text(f"{folder}/{_INDEX}", json.dumps(locations, indent=2))
         return self._scan(locations[part] for part in touched if part in locations)
 
     def add_once(self, rows: DataFrame, key: str) -> DataFrame:
         """:meth:`upsert` for rows that are copies whenever they share ``key``: each is kept once."""
         return self.upsert(rows, lambda stored, new: stored.unionByName(new).dropDuplicates([key]))
 
-    def _locations(self) -> dict[str, str]:
-        if not self.exists():
-            return {}
-        return json.loads(self.store.files.read_text(f"{self.store.path(self.name)}/partitions.json"))
-
     def _scan(self, locations: Iterable[str]) -> DataFrame:
         folders = [f"{self.store.root}/{self.name}/{location}" for location in locations]
         return self.store.spark.read.schema(self.schema).parquet(*folders)

@@ -37,7 +37,8 @@ READINGS = """
     precipitation_sum double, rain_sum double, windspeed_max double, weather_code int, payload_id bigint"""
 
 CALENDAR = """
-    payload_id bigint, country_code string, calendar_year int, holiday_date date, local_name string, nationwide boolean"""
+    payload_id bigint, country_code string, calendar_year int,
+    holiday_date date, local_name string, nationwide boolean"""
 
 
 def _with_answer(payloads: DataFrame, shape: str) -> DataFrame:

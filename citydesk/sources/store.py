@@ -11,10 +11,12 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
@@ -68,24 +70,39 @@ class Store:
             return folder
         raise FileNotFoundError(f"{self.root} holds no complete {name}.")
 
+    def older_folders(self, name: str) -> list[str]:
+        """The folders of all versions, complete or not, that came before the newest complete one."""
+        folders = [self._folder(name, number) for number in self._numbers(name)]
+        return folders[folders.index(self.path(name)) + 1 :]
+
     def require(self, names: Iterable[str]) -> None:
         """Fail unless all the named outputs are complete."""
         missing = [name for name in names if not self.has(name)]
         if missing:
             raise FileNotFoundError(f"{self.root} holds no complete {', '.join(missing)}.")
 
-    def publish(self, name: str, write: Callable[[str], Any]) -> str:
-        """Let ``write`` fill the folder of a new version, mark it complete and return it."""
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """The folder of a new version, which is marked complete if the block ends without an error."""
         folder = self._folder(name, max(self._numbers(name), default=0) + 1)
-        write(folder)
+        yield folder
         if not self.files.exists(f"{folder}/{MARKER}"):
             self.files.write_text(f"{folder}/{MARKER}", "")
         log.debug("Published %s", folder)
-        return folder
+
+    @contextmanager
+    def new_bundle(self, name: str) -> Iterator[Store]:
+        """A store for several outputs that only make sense together; readers see all of them or none."""
+        with self.new_version(name) as folder:
+            yield Store(self.spark, folder)
+
+    def bundle(self, name: str) -> Store:
+        return Store(self.spark, self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table as Parquet and return it as read back."""
-        folder = self.publish(name, df.write.partitionBy(*partition_by).parquet)
+        with self.new_version(name) as folder:
+            df.write.partitionBy(*partition_by).parquet(folder)
         stored = self.spark.read.schema(df.schema).parquet(folder)
         return stored.select(*df.columns) if partition_by else stored
 
@@ -110,7 +127,8 @@ class Store:
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         """Store a table as CSV with a header, keeping quotes, line breaks, outer spaces and nulls intact."""
-        self.publish(name, partial(df.write.csv, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV))
+        with self.new_version(name) as folder:
+            df.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV)
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         # Only text can hold a line break; files without any can be split between tasks.
@@ -119,15 +137,15 @@ class Store:
 
     def write_settings(self, name: str, settings: Mapping[str, Any]) -> None:
         """Store a few fitted numbers or parameters as JSON."""
-        text = json.dumps(settings, indent=2)
-        self.publish(name, lambda folder: self.files.write_text(f"{folder}/settings.json", text))
+        with self.new_version(name) as folder:
+            self.files.write_text(f"{folder}/settings.json", json.dumps(settings, indent=2))
 
     def read_settings(self, name: str) -> dict[str, Any]:
         return json.loads(self.files.read_text(f"{self.path(name)}/settings.json"))
 
-    def write_bundle(self, name: str, write: Callable[[Store], Any]) -> None:
-        """Store several outputs that only make sense together; readers see all of them or none."""
-        self.publish(name, lambda folder: write(Store(self.spark, folder)))
+    def write_model(self, name: str, model: PipelineModel) -> None:
+        with self.new_version(name) as folder:
+            model.save(folder)
 
-    def bundle(self, name: str) -> Store:
-        return Store(self.spark, self.path(name))
+    def read_model(self, name: str) -> PipelineModel:
+        return PipelineModel.load(self.path(name))

@@ -29,8 +29,8 @@ class DailyCounter:
         self._seen = PartitionedTable(store, f"seen_by_{column}", seen, by_quarter("opened_date"))
 
     def arrivals(self, requests: DataFrame) -> DataFrame:
-        is_late = F.col("partition_date") > opened_date()
-        return requests.select("request_id", opened_date().alias("opened_date"), or_unknown(self.column), is_late.alias("is_late"))
+        is_late = (F.col("partition_date") > opened_date()).alias("is_late")
+        return requests.select("request_id", opened_date().alias("opened_date"), or_unknown(self.column), is_late)
 
     def add(self, arrivals: DataFrame) -> DataFrame:
         """Take in a batch of :meth:`arrivals` and return all counts."""
@@ -41,17 +41,19 @@ class DailyCounter:
             .agg(F.count("*").alias(COUNT), F.count_if("is_late").alias("n_late"))
         )
         # Counts only grow, so the larger one is the newer.
-        newest = recounted.union(self.counts()).groupBy(*keys).agg(*[F.max(count).alias(count) for count in (COUNT, "n_late")])
-        return self.store.write(self.name, newest)
+        newer = [F.max(count).alias(count) for count in (COUNT, "n_late")]
+        return self.store.write(self.name, recounted.union(self.counts()).groupBy(*keys).agg(*newer))
 
     def counts(self) -> DataFrame:
-        return self.store.read_or_empty(self.name, f"opened_date date, {self.column} string, {COUNT} bigint, n_late bigint")
+        schema = f"opened_date date, {self.column} string, {COUNT} bigint, n_late bigint"
+        return self.store.read_or_empty(self.name, schema)
 
 
 def follow_daily_demand(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``daily_by_request_type``: distinct requests per opening day and type, and how many were loaded late."""
     counter = DailyCounter(store, "request_type")
-    run_stream(counter.arrivals(tables.stream("requests", pace.files_per_batch)), counter.add, store, counter.name, pace)
+    requests = tables.stream("requests", pace.files_per_batch)
+    run_stream(counter.arrivals(requests), counter.add, store, counter.name, pace)
     return counter.counts()
 
 
@@ -64,5 +66,6 @@ def follow_district_load(tables: Tables, store: Store, pace: Pace = CATCH_UP, da
         windows = counter.add(arrivals).withColumn("window_end", F.explode(midnights))
         store.write(name, total_by(windows, "district_id", "window_end"))
 
-    run_stream(counter.arrivals(tables.stream("requests", pace.files_per_batch)), update, store, name, pace)
+    requests = tables.stream("requests", pace.files_per_batch)
+    run_stream(counter.arrivals(requests), update, store, name, pace)
     return store.read_or_empty(name, f"district_id string, window_end date, {COUNT} bigint")

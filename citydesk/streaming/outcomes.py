@@ -15,12 +15,14 @@ from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
-_MESSAGES = "request_id bigint, feed_id bigint, changed_at timestamp_ntz, opened_at timestamp_ntz, closed_at timestamp_ntz"
+_MESSAGES = """
+    request_id bigint, feed_id bigint, changed_at timestamp_ntz, opened_at timestamp_ntz, closed_at timestamp_ntz"""
 
 
 def quarantine(store: Store) -> PartitionedTable:
     """The invalid messages that the stream has set aside."""
-    return PartitionedTable(store, "quarantined_messages", f"{schemas.REQUEST_FEED}, problem string", by_id_range("feed_id"))
+    schema = f"{schemas.REQUEST_FEED}, problem string"
+    return PartitionedTable(store, "quarantined_messages", schema, by_id_range("feed_id"))
 
 
 def follow_outcomes(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:

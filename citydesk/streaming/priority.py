@@ -25,16 +25,13 @@ _SCORED = "request_id bigint, priority_score double, flagged boolean"
 
 def freeze_ranking(tables: Tables, store: Store, weights: Weights, budget_percent: float, years: Years) -> None:
     """Save all that the batch ranking learns: rates, rain statistics, ranges and the lowest selected score."""
-
-    def learn(bundle: Store) -> None:
+    with store.new_bundle(_FROZEN) as bundle:
         signals = materialize(backtest_signals(tables, bundle, years=years))
         scale = PriorityScale.fit(signals, weights)
         queue = rank_queue(scale.apply(signals).select("request_id", "priority_score"), budget_percent)
         cutoff = queue.where("selected").agg(F.min("priority_score")).first()[0]
         bundle.write_settings("scale", {**asdict(scale), "cutoff": cutoff})
 
-    store.write_bundle(_FROZEN, learn)
-
 
 def follow_priorities(
     tables: Tables,
@@ -44,7 +41,7 @@ def follow_priorities(
     budget_percent: float = BUDGET_PERCENT,
     years: Years = STUDY_YEARS,
 ) -> DataFrame:
-    """Add each arriving request that the deployed model has scored to ``scored_requests``, flagged if it needs attention.
+    """Add each arriving request that the deployed model has scored to ``scored_requests``, flagged if urgent.
 
     The ranking is frozen on the first run, so a request's score does not depend on the company it arrives in.
     """
@@ -60,10 +57,12 @@ def follow_priorities(
         # The predictions grow with the data. Their files are skipped by id, so a batch reads only its own stretch.
         first, last = arrivals.agg(F.min("request_id"), F.max("request_id")).first()
         nearby = tables.model_scores.where(F.col("request_id").between(F.lit(first), F.lit(last)))
-        new = describe(arrivals).join(stored, "request_id", "left_anti").join(scores_of(nearby, DEPLOYED_MODEL), "request_id")
-        rated = scale.apply(to_signals(new, tables.weather, history)).withColumn("flagged", flagged)
+        new = describe(arrivals).join(stored, "request_id", "left_anti")
+        predicted = new.join(scores_of(nearby, DEPLOYED_MODEL), "request_id")
+        rated = scale.apply(to_signals(predicted, tables.weather, history)).withColumn("flagged", flagged)
         return stored.union(rated.select(*stored.columns))
 
-    arriving = tables.stream("requests", pace.files_per_batch).select("request_id", "opened_at", "closed_at", *RATED_COLUMNS)
+    requests = tables.stream("requests", pace.files_per_batch)
+    arriving = requests.select("request_id", "opened_at", "closed_at", *RATED_COLUMNS)
     run_stream(arriving, lambda arrivals: scored.upsert(arrivals, add_scores), store, "priorities", pace)
     return scored.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import double
 from citydesk.functions.weather import extreme_flags, is_extreme, rain_threshold

@@ -23,7 +23,8 @@ ROUGHENED = {
     "requests": """
         WITH changed AS (
             SELECT * EXCLUDE (shift) REPLACE (
-                CASE request_id % 9 WHEN 0 THEN NULL WHEN 1 THEN '57' WHEN 2 THEN '57' ELSE district_id END AS district_id,
+                CASE request_id % 9 WHEN 0 THEN NULL WHEN 1 THEN '57' WHEN 2 THEN '57' ELSE district_id END
+                    AS district_id,
                 if(request_id % 17 = 0, NULL, request_type) AS request_type,
                 if(request_id % 19 = 0, NULL, subtype) AS subtype,
                 if(request_id % 23 = 0, 'NaN', longitude) AS longitude,
@@ -40,7 +41,8 @@ ROUGHENED = {
     "request_feed": """
         SELECT * REPLACE (if(feed_id % 3 = 0, (SELECT min(request_id) FROM requests), request_id) AS request_id)
         FROM request_feed""",
-    "weather": "SELECT * REPLACE (if(day(weather_date) = 9, NULL, precipitation_sum) AS precipitation_sum) FROM weather",
+    "weather": """
+        SELECT * REPLACE (if(day(weather_date) = 9, NULL, precipitation_sum) AS precipitation_sum) FROM weather""",
     "holidays": "SELECT * FROM holidays UNION ALL SELECT * FROM holidays",
     "districts": "SELECT * REPLACE (if(district_id = '3', 'unknown', district_id) AS district_id) FROM districts",
 }

@@ -54,7 +54,9 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, in any row order."""
     actual, expected = _arrow(actual), _arrow(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows(actual), rows(expected)):
         assert got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"

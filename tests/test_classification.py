@@ -44,7 +44,9 @@ def test_estimates_meet_their_tolerance_on_any_spread_of_scores(spark):
     skill = chance.random(20_000)
     labels = (chance.random(20_000) < skill).astype(int)
     scores = {"spread": skill, "tied": skill.round(1), "crowded": 0.5 + skill * 1e-9}
-    table = pd.concat(pd.DataFrame({"model": name, "y_proba": score, "y_true": labels}) for name, score in scores.items())
+    table = pd.concat(
+        pd.DataFrame({"model": name, "y_proba": score, "y_true": labels}) for name, score in scores.items()
+    )
     predictions = spark.createDataFrame(table)
     exact = frame(classification.classification_metrics(predictions, ["model"])).set_index("model").sort_index()
     estimated = frame(classification.estimate_ranking_quality(predictions, ["model"])).set_index("model").sort_index()

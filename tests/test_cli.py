@@ -39,4 +39,6 @@ def test_options_become_the_parameters_of_a_job(store, monkeypatch):
 
     monkeypatch.setitem(cli.JOBS, "record", job)
     cli.main(f"record --output {store.root} --n-trials 3 --weights 1 0 0 0 --budget-percent 5 --test-year 2025".split())
-    assert received == {"trials": 3, "weights": Weights(1, 0, 0, 0), "budget": 5, "years": Years(2023, 2025), "seed": 42}
+    assert received == {
+        "trials": 3, "weights": Weights(1, 0, 0, 0), "budget": 5, "years": Years(2023, 2025), "seed": 42
+    }

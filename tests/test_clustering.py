@@ -10,7 +10,9 @@ AXES = ["longitude", "latitude"]
 
 
 def cluster(spark, points):
-    table = spark.createDataFrame([(0, *map(float, point)) for point in points], "request_id int, longitude double, latitude double")
+    table = spark.createDataFrame(
+        [(0, *map(float, point)) for point in points], "request_id int, longitude double, latitude double"
+    )
     return frame(hot_spots(assign_hot_spots(table))).sort_values("cluster_id")
 
 

@@ -31,7 +31,9 @@ def out_of_fold(train: pd.DataFrame, column: str) -> pd.Series:
 
 
 def test_holiday_distances(spark):
-    days = spark.createDataFrame([(date(2023, 1, day),) for day in (5, 10, 13, 13, 25)] + [(date(2025, 1, 20),)], "day date")
+    days = spark.createDataFrame(
+        [(date(2023, 1, day),) for day in (5, 10, 13, 13, 25)] + [(date(2025, 1, 20),)], "day date"
+    )
     holidays = spark.createDataFrame([(date(2023, 1, day),) for day in (10, 10, 20)], "holiday_date date")
     distances = [row[1:] for row in rows(holiday_distances(days, holidays))]
     assert distances == [(0, 365, 5), (1, 0, 0), (0, 3, 7), (0, 5, 365), (0, 731, 365)]
@@ -53,11 +55,15 @@ def test_training_rows_are_encoded_from_the_other_folds(spark, rough):
     train = result.join(by_id(sql(rough.folder, features_sql.TERRITORY_FEATURES)))
     for column, feature in ENCODED.items():
         np.testing.assert_allclose(result[feature], out_of_fold(train, column), rtol=1e-12)
-    np.testing.assert_allclose(result.district_rate, train.groupby("district_id").resolved.transform("mean"), rtol=1e-12)
+    np.testing.assert_allclose(
+        result.district_rate, train.groupby("district_id").resolved.transform("mean"), rtol=1e-12
+    )
 
 
 def test_only_features_missing_in_over_five_percent_are_flagged(spark):
-    train = spark.range(20).selectExpr("id", "nullif(id, 0) AS one", "if(id < 2, NULL, id) AS two", "7 AS flat", "0 AS is_on")
+    train = spark.range(20).selectExpr(
+        "id", "nullif(id, 0) AS one", "if(id < 2, NULL, id) AS two", "7 AS flat", "0 AS is_on"
+    )
     columns = ["one", "two", "flat", "is_on"]
     scaler = Scaler.from_statistics(feature_statistics(train, columns), columns)
     result = frame(scaler.apply(train, ["id"])).sort_values("id")
@@ -85,8 +91,17 @@ def test_a_feature_without_any_training_value_fails_the_job_and_publishes_nothin
 
 def test_the_stored_features_match_filling_and_scaling_by_hand(sample, feature_set):
     result = by_id(feature_set.rows)
-    parts = ["RESOLUTION_LABELS", "CALENDAR_FEATURES", "WEATHER_FEATURES", "TERRITORY_FEATURES", "LOOKBACK_COUNTS", "ENCODED_REQUESTS"]
-    raw = pd.concat([by_id(sql(sample.folder, getattr(features_sql, part))) for part in parts], axis=1).dropna(subset="split")
+    parts = [
+        "RESOLUTION_LABELS",
+        "CALENDAR_FEATURES",
+        "WEATHER_FEATURES",
+        "TERRITORY_FEATURES",
+        "LOOKBACK_COUNTS",
+        "ENCODED_REQUESTS",
+    ]
+    raw = pd.concat(
+        [by_id(sql(sample.folder, getattr(features_sql, part))) for part in parts], axis=1
+    ).dropna(subset="split")
     assert result.split.equals(raw.split)
     assert (result.resolved == raw.resolved).all()
 
@@ -101,7 +116,9 @@ def test_the_stored_features_match_filling_and_scaling_by_hand(sample, feature_s
     gaps = raw[list(FEATURES)].isna()
     flagged = sorted(gaps.columns[gaps[is_train].mean() > 0.05])
     assert sorted(feature_set.columns[len(FEATURES) :]) == [f"{feature}_missing" for feature in flagged] != []
-    assert result.missing_flags.tolist() == [",".join(np.compress(lacks, flagged)) for lacks in gaps[flagged].to_numpy()]
+    assert result.missing_flags.tolist() == [
+        ",".join(np.compress(lacks, flagged)) for lacks in gaps[flagged].to_numpy()
+    ]
 
 
 def test_the_saved_state_reproduces_the_test_features_whatever_their_outcome(spark, sample, feature_set):

@@ -25,7 +25,9 @@ def ridge(days: pd.DataFrame):
 def with_history_of(days: pd.DataFrame, volume: pd.Series) -> pd.DataFrame:
     """The same days with the target, lags and prior means of another series."""
     lags = {f"lag_{n}": volume.shift(n) for n in (1, 2, 3, 7)}
-    return days.assign(n_requests=volume, **lags, **{f"prior_mean_{n}": volume.shift().rolling(n).mean() for n in (7, 14, 30)})
+    return days.assign(
+        n_requests=volume, **lags, **{f"prior_mean_{n}": volume.shift().rolling(n).mean() for n in (7, 14, 30)}
+    )
 
 
 def by_day(result) -> pd.DataFrame:
@@ -68,12 +70,15 @@ def test_the_outlook_matches_predicting_day_after_day(spark, sample, days, volum
                 break
             assumed[day] = expected[start, ahead + 1, day] = predict(with_history_of(days.loc[[day]], assumed))[0]
     outlook = frame(forecasting.demand_outlook_three_days(spark, sample.folder))
-    assert outlook.set_index(["start_date", "horizon", "demand_date"]).predicted.to_dict() == pytest.approx(expected, abs=1e-8)
+    assert outlook.set_index(
+        ["start_date", "horizon", "demand_date"]
+    ).predicted.to_dict() == pytest.approx(expected, abs=1e-8)
     assert outlook.actual.tolist() == volume[outlook.demand_date].tolist()
 
 
 def test_every_district_gets_its_own_model(sample, store, days, volume):
-    statement = "SELECT district_id, partition_date, count(*) n FROM requests JOIN districts USING (district_id) GROUP BY ALL"
+    statement = """
+        SELECT district_id, partition_date, count(*) n FROM requests JOIN districts USING (district_id) GROUP BY ALL"""
     counts = frame(sql(sample.folder, statement)).pivot(index="partition_date", columns="district_id", values="n")
     result = frame(forecast_districts(sample, store)).set_index("district_id")
     assert sorted(result.index) == sorted(counts.columns)
@@ -82,7 +87,13 @@ def test_every_district_gets_its_own_model(sample, store, days, volume):
         test = own[own.split == "test"]
         error = test.n_requests - ridge(own)(test)
         spread = test.n_requests.var(ddof=0) or np.nan
-        expected = [len(own) - len(test), len(test), np.sqrt((error**2).mean()), error.abs().mean(), 1 - (error**2).mean() / spread]
+        expected = [
+            len(own) - len(test),
+            len(test),
+            np.sqrt((error**2).mean()),
+            error.abs().mean(),
+            1 - (error**2).mean() / spread,
+        ]
         assert result.loc[district].tolist() == pytest.approx(expected, abs=1e-8, nan_ok=True)
     assert store.read("district_forecasts").count() == result.n_test.sum()
 
@@ -93,7 +104,9 @@ def test_residuals_against_normal_quantiles(spark, sample):
     positions = [1 - 0.5 ** (1 / n), *[(i - 0.3175) / (n + 0.365) for i in range(2, n)], 0.5 ** (1 / n)]
     assert plot.residual.is_monotonic_increasing
     assert plot.normal_quantile.tolist() == [round(NormalDist().inv_cdf(position), 9) for position in positions]
-    assert plot[["slope", "intercept"]].iloc[0].tolist() == pytest.approx(np.polyfit(plot.normal_quantile, plot.residual, 1))
+    assert plot[["slope", "intercept"]].iloc[0].tolist() == pytest.approx(
+        np.polyfit(plot.normal_quantile, plot.residual, 1)
+    )
     assert np.bincount(plot.bin_index).tolist() == np.histogram(plot.residual, 40)[0].tolist()
 
 
@@ -121,7 +134,9 @@ def test_stored_metrics_and_residuals_follow_from_the_stored_forecasts(study):
         assert metrics.r2[name] == pytest.approx(1 - (own.residual**2).mean() / own.actual.var(ddof=0))
     best = metrics.r2.idxmax()
     assert list(metrics.index[metrics.is_best]) == [best]
-    assert sorted(frame(study.read("forecast_residuals")).residual) == sorted(forecasts.residual[forecasts.model_name == best])
+    assert sorted(
+        frame(study.read("forecast_residuals")).residual
+    ) == sorted(forecasts.residual[forecasts.model_name == best])
     histogram = frame(study.read("forecast_residual_histogram"))
     assert (len(histogram), histogram.n_requests.sum()) == (40, metrics.n_test[best])
 
@@ -131,7 +146,8 @@ def test_the_findings_agree_with_the_raw_tables(study, sample):
         SELECT count(*) AS n_requests, (SELECT count(*) FROM ({demand_sql.DAILY_DEMAND})) AS n_days,
                (SELECT max(rain_p95) FROM ({demand_sql.DAILY_DEMAND})) AS rain_p95,
                (SELECT spearman FROM ({demand_sql.RAIN_WINDOW_CORRELATION}) WHERE window_days = 1) AS rain_spearman,
-               (SELECT min_by(request_type, sensitivity_rank) FROM ({demand_sql.RAIN_SENSITIVE_TYPES})) AS most_sensitive_type,
+               (SELECT min_by(request_type, sensitivity_rank) FROM ({demand_sql.RAIN_SENSITIVE_TYPES}))
+                   AS most_sensitive_type,
                (SELECT top_territory FROM leaders) AS top_district,
                (SELECT concentration_ratio FROM leaders) AS concentration_ratio,
                count_if(latitude > -23.1 AND latitude < -22.7 AND longitude > -43.8 AND longitude < -43.1) / count(*)

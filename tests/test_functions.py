@@ -26,7 +26,9 @@ def test_the_goal_is_exactly_168_wall_clock_hours_even_across_a_clock_change(spa
     times = [*[(opened, opened + span) for span in spans], (opened, None)]
     schema = "opened_at timestamp_ntz, closed_at timestamp_ntz"
     assert evaluate(spark, outcome.resolved(), schema, times) == [1, 0, 1, 1, None]
-    assert evaluate(spark, outcome.days_to_close(), schema, times) == [7.0, 604800.000001 / 86400, -1 / 86400, 0.0, None]
+    assert evaluate(spark, outcome.days_to_close(), schema, times) == [
+        7.0, 604800.000001 / 86400, -1 / 86400, 0.0, None
+    ]
 
 
 def test_only_closed_requests_of_the_two_years_have_a_split(spark):
@@ -60,7 +62,9 @@ def test_business_hours(spark):
 
 
 def test_microseconds_ignore_the_session_zone(spark):
-    times = [datetime(2024, 3, 10, 2, 30, 0, 7), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 31, 0, 0, 0, 1)]
+    times = [
+        datetime(2024, 3, 10, 2, 30, 0, 7), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 31, 0, 0, 0, 1)
+    ]
     cases = {time: (time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times}
     check(spark, dates.microseconds(F.col("t")), "t timestamp_ntz", cases)
 
@@ -85,7 +89,9 @@ def test_complaints_are_recognized_in_any_case(spark):
 
 # The malformed texts below are made up for the tests.
 def test_times_are_read_strictly(spark):
-    good = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30)}
+    good = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30)
+    }
     bad = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-1-1 10:00:00", "2024-01-01"]
     bad += ["2024-01-01 10:00:00\n", " 2024-01-01 10:00:00", "2024-01-01 10:00:00.5", "2024-01-01t10:00:00", "", None]
     check(spark, parsing.parse_time(F.col("t")), "t string", {**good, **dict.fromkeys(bad)})
@@ -93,7 +99,9 @@ def test_times_are_read_strictly(spark):
 
 def test_a_date_may_come_with_a_time(spark):
     day = date(2025, 2, 3)
-    cases = {"2025-02-03": day, "2025-02-03T23:00:00": day, "2025-02-03 25:00:00": None, "20250203": None, "2025-13-01": None}
+    cases = {
+        "2025-02-03": day, "2025-02-03T23:00:00": day, "2025-02-03 25:00:00": None, "20250203": None, "2025-13-01": None
+    }
     check(spark, parsing.parse_date_or_time(F.col("t")), "t string", cases)
 
 

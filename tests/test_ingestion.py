@@ -28,7 +28,9 @@ def test_a_complete_extract_is_reused_and_a_half_written_one_redone(spark, small
     assert_same(extraction.copy_requests(small_sample, store), expected)
     assert_same(extraction.copy_requests(Tables(spark, "/nowhere"), store), expected)
     assert store.read_settings(f"{name}_size") == {"n_rows": expected.num_rows}
-    assert extraction.copy_requests(small_sample, store, date(2023, 1, 1), date(2023, 1, 31)).count() < expected.num_rows
+    assert extraction.copy_requests(
+        small_sample, store, date(2023, 1, 1), date(2023, 1, 31)
+    ).count() < expected.num_rows
 
 
 def test_only_incomplete_territory_tables_are_extracted_again(spark, small_sample, store):
@@ -61,7 +63,9 @@ def test_weather_payloads_are_used_whole_or_rejected_with_a_reason(spark, tmp_pa
     delivery = {"site_id": 7, "fetched_at": datetime(2024, 2, 1), "http_status": 200}
     payloads = [{**delivery, "payload_id": number, "body": body} for number, body in enumerate([*usable, *broken])]
     payloads.append({**delivery, "payload_id": 98, "http_status": None, "body": usable[0]})
-    payloads.append({**delivery, "payload_id": 99, "fetched_at": datetime(2024, 1, 5), "body": weather_answer([one], 9.0)})
+    payloads.append(
+        {**delivery, "payload_id": 99, "fetched_at": datetime(2024, 1, 5), "body": weather_answer([one], 9.0)}
+    )
     land(tmp_path, "weather_payloads", payloads * 2)
 
     readings = rows(extraction.store_weather(Tables(spark, tmp_path), store))
@@ -72,7 +76,13 @@ def test_weather_payloads_are_used_whole_or_rejected_with_a_reason(spark, tmp_pa
 
 def test_holiday_payloads_keep_repeats_and_odd_names(spark, tmp_path, store):
     feast = {"date": "2024-05-01", "localName": ' Feast, "old"\nday ', "global": False, "counties": ["x"]}
-    bodies = [[feast, feast, {"date": "2024-02-30", "localName": ""}, {"Date": "2024-01-01"}], [], [feast, 3], [feast, None], feast]
+    bodies = [
+        [feast, feast, {"date": "2024-02-30", "localName": ""}, {"Date": "2024-01-01"}],
+        [],
+        [feast, 3],
+        [feast, None],
+        feast,
+    ]
     delivery = {"country_code": "XX", "calendar_year": 2024, "http_status": 200}
     payloads = [{**delivery, "payload_id": number, "body": json.dumps(body)} for number, body in enumerate(bodies)]
     land(tmp_path, "holiday_payloads", [*payloads, {**payloads[0], "payload_id": 9, "calendar_year": 2022}])
@@ -91,7 +101,10 @@ def test_the_list_of_rejected_payloads_is_what_ingestion_sets_aside(spark, sampl
 def test_invalid_messages_are_quarantined_in_their_original_text(sample, store):
     load_feed(sample, store)
     problems = f"(SELECT feed_id, problem FROM {ingestion_sql.MESSAGES} WHERE problem IS NOT NULL)"
-    assert_same(store.read("quarantine"), sql(sample.folder, f"SELECT DISTINCT * FROM request_feed JOIN {problems} USING (feed_id)"))
+    assert_same(
+        store.read("quarantine"),
+        sql(sample.folder, f"SELECT DISTINCT * FROM request_feed JOIN {problems} USING (feed_id)"),
+    )
     valid = f"SELECT * EXCLUDE (problem) FROM {ingestion_sql.MESSAGES} WHERE problem IS NULL"
     assert_same(store.read("valid_messages"), sql(sample.folder, valid))
 

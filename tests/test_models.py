@@ -8,7 +8,7 @@ import pytest
 
 from citydesk.jobs.models import train_models
 from citydesk.jobs.retraining import retrain_by_period
-from citydesk.models.classifiers import QUICK, Boosted, load_model, predict
+from citydesk.models.classifiers import QUICK, Boosted, predict
 from citydesk.models.explain import Explainer
 from citydesk.models.scorer import Scorer
 from citydesk.models.tuning import Folds, SearchSpace
@@ -45,7 +45,7 @@ def test_every_model_beats_the_subtype_alone_and_reports_what_its_saved_copy_giv
     assert list(comparison.index) == ["logistic", "forest", "boosted_deep", "boosted_light", "boosted_tuned"]
     assert list(comparison.index[comparison.is_best]) == [comparison.f1.drop("logistic").sort_index().idxmax()]
     for name, reported in comparison.iterrows():
-        scored = frame(predict(load_model(trained, name), feature_set.test))
+        scored = frame(predict(trained.read_model(name), feature_set.test))
         assert len(scored) == reported.n_test == len(held_out)
         assert scored.y_proba.between(0, 1).all()
         assert reported.accuracy == pytest.approx((scored.y_true == (scored.y_proba > 0.5)).mean())
@@ -59,23 +59,27 @@ def test_the_logistic_baseline_minimizes_the_penalized_log_loss(trained, feature
     for _ in range(12):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
-    fitted = frame(predict(load_model(trained, "logistic"), feature_set.train)).set_index("request_id")
+    fitted = frame(predict(trained.read_model("logistic"), feature_set.train)).set_index("request_id")
     np.testing.assert_allclose(fitted.y_proba[train.request_id], p, atol=1e-3)
 
 
 def test_the_best_model_is_kept_with_its_predictions_and_errors(trained, feature_set, held_out):
-    assert_same(trained.read("best_predictions"), predict(load_model(trained, "best_model"), feature_set.test), tolerance=0)
+    assert_same(
+        trained.read("best_predictions"), predict(trained.read_model("best_model"), feature_set.test), tolerance=0
+    )
     predictions, hours = frame(trained.read("best_predictions")), frame(trained.read("errors_by_hour"))
     assert set(hours.hour_of_day) <= set(range(24))
     assert len(hours) == held_out.hour_of_day.nunique()
     assert hours.false_positives.sum() == (predictions.y_pred > predictions.y_true).sum()
-    assert frame(trained.read("errors_by_encoding")).n_requests.sum() == 2 * (predictions.y_pred != predictions.y_true).sum()
+    assert frame(trained.read("errors_by_encoding")).n_requests.sum() == 2 * (
+        predictions.y_pred != predictions.y_true
+    ).sum()
     assert trained.read("attributions").count() == len(held_out) * len(feature_set.columns)
 
 
 @pytest.mark.parametrize("name", ["boosted_light", "boosted_tuned", "forest"])
 def test_attributions_add_up_to_the_prediction(trained, feature_set, held_out, name):
-    model = load_model(trained, name)
+    model = trained.read_model(name)
     explainer = Explainer(model, trained, name)
     explained = explainer.explain(feature_set.test).checkpoint()
     result = frame(explained.join(predict(model, feature_set.test), "request_id"))
@@ -99,7 +103,7 @@ def test_the_search_keeps_its_best_trial(trained, train):
     assert trials.trial[trials.is_best].tolist() == [best.trial]
     assert best.mean_roc_auc > roc_auc(train.resolved, train.subtype_encoded)
     assert all(best[setting] == value for setting, value in trained.read_settings("tuned_settings").items())
-    assert load_model(trained, "boosted_tuned").stages[-1].getNumTrees == best.n_rounds
+    assert trained.read_model("boosted_tuned").stages[-1].getNumTrees == best.n_rounds
 
 
 def test_the_search_spans_its_ranges():
@@ -113,7 +117,9 @@ def test_the_search_spans_its_ranges():
 
 
 def test_each_fold_is_judged_by_a_model_that_never_saw_it(spark, store):
-    noise = spark.range(603).selectExpr("id AS request_id", "int(hash(id) > 0) AS resolved", "double(hash(id, 1)) AS a", "double(hash(id, 2)) AS b")
+    noise = spark.range(603).selectExpr(
+        "id AS request_id", "int(hash(id) > 0) AS resolved", "double(hash(id, 1)) AS a", "double(hash(id, 2)) AS b"
+    )
     result = frame(Folds.divide(noise, ["a", "b"], store).validate(Boosted(max_depth=9, learning_rate=0.5, n_rounds=3)))
     assert sorted(result.fold) == list(range(5))
     assert (result.n_resolved + result.n_delayed).sum() == store.read("validation_folds").count() == 603
@@ -131,6 +137,6 @@ def test_retraining_uses_only_what_was_known_and_skips_finished_periods(spark, s
                                sum(resolved) FILTER ({due}) c, avg(resolved) FILTER ({known}) d FROM {LABELLED}"""
         [(*counts, prior)] = rows(sql(sample.folder, statement))
         assert [n_train, n_test, n_test_resolved] == counts
-        assert Scorer.load(store.child(f"period={start}"), "scorer").state.history.rates.prior == pytest.approx(prior)
+        assert Scorer.load(store.child(f"period={start}")).state.history.rates.prior == pytest.approx(prior)
         assert area > 0.7 and f1 > 0.8
     assert rows(retrain_by_period(Tables(spark, "/nowhere"), store)) == results

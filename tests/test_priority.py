@@ -47,7 +47,9 @@ def test_a_worked_example(spark):
 def test_equal_requests_are_neutral_and_selected_by_id(spark):
     equal = spark.createDataFrame([(number, *WORKED[0][1:]) for number in range(14, 0, -1)], SIGNALS)
     queue = frame(rank_queue(score_requests(equal)))
-    assert queue[["urgency", "equity", "context", "priority_score"]].drop_duplicates().values.tolist() == [[0.5, 0.5, 0.5, 0]]
+    assert queue[
+        ["urgency", "equity", "context", "priority_score"]
+    ].drop_duplicates().values.tolist() == [[0.5, 0.5, 0.5, 0]]
     assert sorted(queue.request_id[queue.selected]) == [1, 2]
 
 
@@ -67,7 +69,9 @@ def test_varying_one_weight_keeps_the_proportions_of_the_others():
 
 
 def test_a_district_without_history_gets_the_unweighted_mean_rate(spark):
-    requests = spark.createDataFrame([(1, "A"), (2, "A"), (2, "A"), (3, None), (4, "C")], "request_id int, district_id string")
+    requests = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (2, "A"), (3, None), (4, "C")], "request_id int, district_id string"
+    )
     rates = spark.createDataFrame([("A", 0.9), ("unknown", 0.5)], "district_id string, rate double")
     assert [row[-1] for row in rows(equity_by_rate(requests, rates))] == pytest.approx([0, 0, 1, 0.5])
     assert {row[1:] for row in rows(equity_by_rate(requests, rates.limit(0)))} == {(False, None, None)}
@@ -79,12 +83,18 @@ def test_prioritization_needs_a_training_year(small_sample, store):
 
 
 def test_the_job_stores_the_queue_with_its_evaluation(ranked, sample):
-    assert_same(ranked.read("queue").select("request_id", *COMPONENTS), sql(sample.folder, priority_sql.PRIORITY_COMPONENTS))
+    assert_same(
+        ranked.read("queue").select("request_id", *COMPONENTS), sql(sample.folder, priority_sql.PRIORITY_COMPONENTS)
+    )
     assert_same(ranked.read("gain_curve"), sql(sample.folder, priority_sql.CUMULATIVE_GAIN))
     assert_same(ranked.read("weight_sensitivity"), sql(sample.folder, priority_sql.WEIGHT_SENSITIVITY))
-    assert ranked.read("score_cutoff").first().cutoff == pytest.approx(frame(ranked.read("queue")).priority_score.quantile(0.8))
+    assert ranked.read("score_cutoff").first().cutoff == pytest.approx(
+        frame(ranked.read("queue")).priority_score.quantile(0.8)
+    )
     alignment = ranked.read("score_alignment").first()
-    assert ranked.read("unpartnered_ids").count() == alignment.n_outside + alignment.n_unknown + alignment.n_unscored > 0
+    assert ranked.read(
+        "unpartnered_ids"
+    ).count() == alignment.n_outside + alignment.n_unknown + alignment.n_unscored > 0
 
 
 def test_random_draws_vary_like_samples_without_replacement(ranked):
@@ -103,7 +113,9 @@ def test_the_comparison_uses_the_same_draws_as_the_baseline(spark, ranked, sampl
     queue, draws = frame(ranked.read("queue")), frame(ranked.read("random_draws"))
     result = ranked.read("strategy_comparison").first()
     assert result.score_precision == pytest.approx(queue.delayed[queue.selected].mean())
-    assert (result.random_recall_low, result.random_recall_high) == pytest.approx(draws.recall.quantile([0.025, 0.975]).tolist())
+    assert (
+        result.random_recall_low, result.random_recall_high
+    ) == pytest.approx(draws.recall.quantile([0.025, 0.975]).tolist())
     assert result.lift == pytest.approx(queue.selected[queue.delayed].mean() / draws.recall.mean())
     assert result.lift > 1.5
 
@@ -135,7 +147,9 @@ def test_triage_ranks_open_requests_and_replaces_only_its_own_day(sample, store)
     assert queue.selected.sum() == len(queue) // 5
 
     today = known.partition_date.max()
-    next_load = sample.requests.where("request_id % 2 = 0").withColumn("partition_date", F.lit(today + timedelta(days=1)))
+    next_load = sample.requests.where("request_id % 2 = 0").withColumn(
+        "partition_date", F.lit(today + timedelta(days=1))
+    )
     tomorrow = triage_open_requests(sample.replacing(requests=next_load), store)
     triage_open_requests(sample, store)
     assert len(list(store.versions("scorer"))) == 1

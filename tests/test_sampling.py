@@ -25,7 +25,9 @@ def test_quotas_follow_the_largest_remainders(spark, sizes, n, quotas):
 
 
 def test_each_stratum_gives_exactly_its_quota(spark):
-    table = spark.range(10_000).withColumn("kind", F.expr("CASE WHEN id < 9000 THEN 'a' WHEN id < 9997 THEN 'b' ELSE 'c' END"))
+    table = spark.range(10_000).withColumn(
+        "kind", F.expr("CASE WHEN id < 9000 THEN 'a' WHEN id < 9997 THEN 'b' ELSE 'c' END")
+    )
     drawn = frame(stratified_sample(table, "id", "kind", 500))
     assert drawn.id.is_unique
     assert drawn.kind.value_counts().to_dict() == {"a": 450, "b": 50}

@@ -25,8 +25,12 @@ def test_correlations_with_ties_gaps_and_degenerate_series(spark):
 
 
 def test_mann_whitney(spark):
-    samples = {"worked": ([1, 2, 2, 4], [2, 5, 6]), "equal": ([3, 3], [3]), "balanced": ([1, 4], [2, 3]), "alone": ([1], [])}
-    records = [(name, side == 0, x) for name, sides in samples.items() for side, values in enumerate(sides) for x in values]
+    samples = {
+        "worked": ([1, 2, 2, 4], [2, 5, 6]), "equal": ([3, 3], [3]), "balanced": ([1, 4], [2, 3]), "alone": ([1], [])
+    }
+    records = [
+        (name, side == 0, x) for name, sides in samples.items() for side, values in enumerate(sides) for x in values
+    ]
     table = spark.createDataFrame(records, "name string, first boolean, x int")
     result = {row.name: row for row in mann_whitney(table, "x", F.col("first"), ["name"]).collect()}
     assert (result["worked"].u_statistic, result["worked"].p_value) == pytest.approx((2, 0.1991), abs=5e-5)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from citydesk.operators.ranking import latest
 from citydesk.session import checkpoint_dir, scratch_folder
 from citydesk.sources.partitioned import PartitionedTable
+from citydesk.sources.retention import superseded
 from tests.support import rows
 
 
@@ -30,15 +31,13 @@ def test_a_failed_write_leaves_the_last_good_version_in_view(spark, store):
 
 
 def test_a_bundle_is_visible_only_when_all_its_parts_are_written(spark, store):
-    def stop_halfway(bundle):
+    with pytest.raises(InterruptedError), store.new_bundle("state") as bundle:
         bundle.write("first", spark.range(1))
         raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        store.write_bundle("state", stop_halfway)
     with pytest.raises(FileNotFoundError, match="state"):
         store.require(["state"])
-    store.write_bundle("state", lambda bundle: bundle.write_settings("second", {"x": 0.1 + 0.2, "name": "ação", "gap": None}))
+    with store.new_bundle("state") as bundle:
+        bundle.write_settings("second", {"x": 0.1 + 0.2, "name": "ação", "gap": None})
     assert store.bundle("state").read_settings("second") == {"x": 0.1 + 0.2, "name": "ação", "gap": None}
     assert not store.bundle("state").has("first")
 
@@ -57,7 +56,19 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     table = PartitionedTable(store, "keyed", schema, F.expr("k div 10"))
     assert table.read().collect() == []
     for changes in ([(1, 1), (2, 5), (11, 1)], [(1, 2), (2, 4), (3, 1)], []):
-        table.upsert(spark.createDataFrame(changes, schema), lambda old, new: latest(old.union(new), ["k"], ["version"]))
+        table.upsert(
+            spark.createDataFrame(changes, schema), lambda old, new: latest(old.union(new), ["k"], ["version"])
+        )
     assert rows(table.read()) == [(1, 2), (2, 5), (3, 1), (11, 1)]
     written = [sorted(part.name for part in Path(version).glob("data/part=*")) for version in store.versions("keyed")]
     assert written == [[], ["part=0"], ["part=0", "part=1"]]
+    assert superseded(store) == [f"{store.root}/keyed/v000001/data/part=0"]
+
+
+def test_only_versions_before_the_current_one_are_superseded(store):
+    stage = store.child("stage")
+    for run in range(3):
+        stage.write_settings("settings", {"run": run})
+    with stage.new_version("settings") as unfinished:
+        stage.files.write_text(f"{unfinished}/settings.json", "{}")
+        assert superseded(store) == [f"{stage.root}/settings/v000002", f"{stage.root}/settings/v000001"]

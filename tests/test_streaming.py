@@ -44,7 +44,9 @@ def follow_with_mishaps(follow, source: Tables, streamed: str, folder: Path, sto
     ids=["daily demand", "district load", "priorities"],
 )
 def test_request_streams(small_sample, tmp_path, store, follow, statement):
-    assert_same(follow_with_mishaps(follow, small_sample, "requests", tmp_path, store), sql(small_sample.folder, statement))
+    assert_same(
+        follow_with_mishaps(follow, small_sample, "requests", tmp_path, store), sql(small_sample.folder, statement)
+    )
 
 
 def test_outcomes_count_each_message_once_and_quarantine_the_invalid(sample, tmp_path, store):

@@ -15,14 +15,18 @@ WEEK = timedelta(days=7)
 
 
 def look_back(spark, events):
-    table = spark.createDataFrame([(n, *event) for n, event in enumerate(events)], "id int, at timestamp_ntz, a string, b string")
+    table = spark.createDataFrame(
+        [(n, *event) for n, event in enumerate(events)], "id int, at timestamp_ntz, a string, b string"
+    )
     return with_lookback_counts(table, "id", "at", {"same_a": F.col("a"), "same_b": F.col("b")}, WEEK)
 
 
 def test_trailing_means_wait_for_a_full_frame(spark):
     series = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 4), (5, None)], "day int, x int")
     means = [trailing(F.avg, "x", 3, Window.orderBy("day"), current).alias(str(current)) for current in (True, False)]
-    assert rows(series.select("day", *means)) == [(1, None, None), (2, None, None), (3, 2, None), (4, 3, 2), (5, None, 3)]
+    assert rows(series.select("day", *means)) == [
+        (1, None, None), (2, None, None), (3, 2, None), (4, 3, 2), (5, None, 3)
+    ]
 
 
 def test_the_span_includes_its_start_and_excludes_the_event_itself(spark):
@@ -43,7 +47,10 @@ def test_lookback_matches_counting_by_hand(spark, seed):
     events = [(instant(), chance.choice(["hot", "hot", "Hot", "", None]), chance.choice("xyz")) for _ in range(700)]
     events += [(datetime(1900, 1, 1), "hot", "x"), (datetime(9999, 12, 31, 0, 0, 0, 1), "hot", None)]
     expected = [
-        tuple(sum(other[key] == event[key] and event[0] - WEEK <= other[0] < event[0] for other in events) for key in (1, 2))
+        tuple(
+            sum(other[key] == event[key] and event[0] - WEEK <= other[0] < event[0] for other in events)
+            for key in (1, 2)
+        )
         for event in events
     ]
     assert [row[-2:] for row in rows(look_back(spark, events))] == expected
