@@ -19,6 +19,7 @@ from citydesk.operators.counts import COUNT, total_by
 from citydesk.operators.histograms import bin_index, widened
 from citydesk.operators.ranking import place
 from citydesk.operators.regression import fit_ridge, linear_prediction, regression_metrics
+from citydesk.operators.reshape import table_of
 from citydesk.operators.statistics import normal_scores
 from citydesk.operators.windows import trailing
 from citydesk.session import materialize
@@ -158,7 +159,7 @@ def forest_forecast(features: DataFrame, forest: PipelineModel | None) -> DataFr
 def forest_importances(features: DataFrame, forest: PipelineModel | None) -> DataFrame:
     """Each feature's share of the forest's split gain, ranked."""
     shares = list(zip(FEATURES, forest.stages[-1].featureImportances.toArray().tolist())) if forest else []
-    importances = features.sparkSession.createDataFrame(shares, "feature string, importance double")
+    importances = table_of(features.sparkSession, shares, "feature string, importance double")
     return importances.withColumn("importance_rank", place(F.desc("importance"), "feature"))
 
 

@@ -60,8 +60,14 @@ def build_features(tables: Tables, store: Store, years: Years = STUDY_YEARS, see
     with store.new_bundle(_NAME) as bundle:
         state, rows = FeatureState.fit_transform(tables, years.is_train(), observe, bundle, seed)
         split = F.when(was_trained_on(), "train").otherwise("test")
-        features = bundle.write("features", rows.withColumn("split", split), partition_by=["split"])
-        bundle.write("class_balance", _class_balance(features))
+        rows = rows.withColumn("split", split)
+        features, _ = in_parallel(
+            store.spark,
+            [
+                lambda: bundle.write("features", rows, partition_by=["split"]),
+                lambda: bundle.write("class_balance", _class_balance(rows)),
+            ],
+        )
     return FeatureSet(bundle, features, state)
 
 

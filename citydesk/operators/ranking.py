@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.session import materialize
+from citydesk.session import materialize, task_count
 
 
 def running_totals(
@@ -44,6 +44,7 @@ def running_totals(
     )
     return (
         ranged.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(task_count(ranged), "_range")
         .select(
             *df.columns,
             "_carried",

@@ -1,11 +1,13 @@
-"""Turning columns into rows, so that one grouped plan serves them all."""
+"""Turning columns into rows, so that one grouped plan serves them all, and giving reports their fixed rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -21,6 +23,18 @@ def name_of_index(columns: Sequence[str]) -> Column:
     return F.lit(list(columns)).cast("array<string>")[F.col("column_index")]
 
 
+def numbered_rows(spark: SparkSession, n: int, name: str) -> DataFrame:
+    """The numbers from 0 to ``n - 1``, as the frame of a report that has these rows whatever the data holds."""
+    return spark.range(n, numPartitions=1).select(F.col("id").cast("int").alias(name))
+
+
+def table_of(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a literal table. Built from a plain list, it would start Python workers whenever it is read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [record[index] for record in records] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
 def with_blank_row(df: DataFrame) -> DataFrame:
     """Add a row of nulls. Aggregates skip it, but a report with fixed rows keeps them when there is no data."""
-    return df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+    return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.operators.ranking import running_totals
-from citydesk.operators.reshape import melt, name_of_index
+from citydesk.operators.reshape import melt, name_of_index, numbered_rows
 from citydesk.session import materialize
 
 VALUES_PER_TASK = 500_000
@@ -69,9 +69,9 @@ def summarize(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, flo
             F.max("value").alias("max_value"),
         )
     )
-    every_column = df.sparkSession.range(0, len(columns), 1, 1).select(F.col("id").cast("int").alias("column_index"))
     return (
-        every_column.join(F.broadcast(stats), "column_index", "left")
+        numbered_rows(df.sparkSession, len(columns), "column_index")
+        .join(F.broadcast(stats), "column_index", "left")
         .fillna(0, ["n_rows", "n_missing"])
         .select(name_of_index(columns).alias("column_name"), *stats.columns[1:])
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import microseconds
-from citydesk.session import materialize
+from citydesk.session import materialize, task_count
 
 PROBES_PER_TASK = 500
 MAX_PROBES = 1_000_000
@@ -37,8 +37,7 @@ def with_lookback_counts(
     extra, and an instant too busy for one task becomes a block of its own that several tasks share.
     """
     events = materialize(events)
-    enters = F.col("_move") == 1
-    n_tasks = max(1, events.rdd.getNumPartitions())
+    n_tasks = task_count(events)
     borders = _task_borders(events, time, span, n_tasks)
 
     # Each border instant is a block of its own, shared by all the tasks that meet in it.
@@ -50,7 +49,7 @@ def with_lookback_counts(
 
     moves = _with_block(_moves(events, time, span, keys), starts)
     task = first_task + F.pmod(F.xxhash64(F.col("_event")[identity]), last_task - first_task + 1).cast("int")
-    placed = moves.withColumns({"_task": task, "_event": F.when(enters, F.col("_event"))})
+    placed = moves.withColumns({"_task": task, "_event": F.when(F.col("_move") == 1, F.col("_event"))})
     balances = _opening_balances(moves, list(keys)).withColumn("_task", F.explode(F.sequence(first_task, last_task)))
 
     def count(name: str) -> Column:

@@ -73,7 +73,12 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], threa
         return [future.result() for future in futures]
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks read a stored or materialized table."""
+    return max(1, df.rdd.getNumPartitions())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that is about to get far more work per byte than its scan assumed."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if task_count(df) < cores else df
