@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.dates import month_start, opened_date
 from citydesk.functions.outcome import STUDY_YEARS, Years, resolved
-from citydesk.operators.classification import classification_metrics, outcome
+from citydesk.operators.classification import classification_metrics, outcome, predicted_class
 from citydesk.operators.histograms import histogram
 from citydesk.operators.ranking import place
 from citydesk.operators.reshape import name_of_index
@@ -54,6 +54,18 @@ def errors_by(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def error_rates(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: the share of delays that were missed, of timely requests that were called late, and the optimism."""
+    is_timely = F.col("y_true") == 1
+    return predictions.groupBy(*keys).agg(
+        F.count("*").alias("n_scored"),
+        F.count_if(~is_timely).alias("n_delayed"),
+        F.avg(F.when(~is_timely, predicted_class())).alias("missed_delay_rate"),
+        F.avg(F.when(is_timely, 1 - predicted_class())).alias("false_alarm_rate"),
+        F.avg(F.col("y_proba") - F.col("y_true")).alias("optimism"),
+    )
+
+
 def error_histograms(
     predictions: DataFrame, features: Sequence[str] = ("district_encoded", "type_encoded"), bins: int = 30
 ) -> DataFrame:

@@ -13,12 +13,17 @@ def size_in_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, n_bytes: int | None = None) -> DataFrame:
-    """Left-join ``table``, which is measured first unless its :func:`size_in_bytes` is already known.
+def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Choose how ``table`` is joined. It is measured first unless its :func:`size_in_bytes` is already known.
 
-    A small table is broadcast, so the rows stay where they are and frequent keys do not matter. A large one is joined
-    by shuffle, where adaptive execution splits the rows of frequent keys over several tasks.
+    A small table is broadcast, so the other side stays where it is and frequent keys do not matter. A large one is
+    joined by shuffle, where adaptive execution splits the rows of frequent keys over several tasks.
     """
     if n_bytes is None:
         n_bytes = table.agg(size_in_bytes()).first()[0]
-    return rows.join(F.broadcast(table) if n_bytes <= BROADCAST_LIMIT_BYTES else table.hint("merge"), on, "left")
+    return F.broadcast(table) if n_bytes <= BROADCAST_LIMIT_BYTES else table.hint("merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, n_bytes: int | None = None) -> DataFrame:
+    """Add the columns of ``table`` to the rows, null where it has no match."""
+    return rows.join(broadcast_if_small(table, n_bytes), on, "left")

@@ -12,7 +12,7 @@ from citydesk.jobs.priority import audit_scores
 from citydesk.models import evaluation
 from citydesk.models.evaluation import BY_MODEL, METRICS
 from citydesk.operators import classification
-from citydesk.priority.signals import DEPLOYED_MODEL
+from citydesk.priority.signals import DEPLOYED_MODEL, with_planning_area
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 
@@ -65,6 +65,12 @@ def errors_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.errors_by(predictions, [*BY_MODEL, "hour_of_day"])
 
 
+def errors_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's errors per planning area, to see whether it misses delays more often in some parts of the city."""
+    placed = with_planning_area(_predictions(spark, folder, "district_id"), Tables(spark, folder).districts)
+    return evaluation.error_rates(placed.dropna(subset="planning_area"), [*BY_MODEL, "planning_area"])
+
+
 def errors_by_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the deployed model errs in historically slow or fast districts and request types."""
     categories = ["district_id", "request_type"]

@@ -4,7 +4,8 @@ from citydesk.plans.features_sql import ENCODED_REQUESTS
 from citydesk.plans.shared_sql import LABELLED, histogram_sql
 
 _SCORED = f"""(
-    SELECT model_name, request_id, opened_at, split, resolved AS y_true, y_proba, (y_proba > 0.5)::INT AS y_pred
+    SELECT model_name, request_id, opened_at, district_id, split, resolved AS y_true, y_proba,
+           (y_proba > 0.5)::INT AS y_pred
     FROM (SELECT DISTINCT * FROM model_scores) JOIN {LABELLED} USING (request_id) WHERE resolved IS NOT NULL)"""
 
 _TESTED = f"(SELECT * FROM {_SCORED} WHERE split = 'test')"
@@ -83,6 +84,14 @@ ERRORS_BY_HOUR = f"""
            count(*) FILTER (y_pred > y_true) AS false_positives, count(*) FILTER (y_pred < y_true) AS false_negatives
     FROM {_TESTED} GROUP BY ALL"""
 
+ERRORS_BY_AREA = f"""
+    SELECT model_name, planning_area, count(*) AS n_scored, count(*) FILTER (y_true = 0) AS n_delayed,
+           count(*) FILTER (y_pred > y_true) / nullif(n_delayed, 0) AS missed_delay_rate,
+           count(*) FILTER (y_pred < y_true) / nullif(n_scored - n_delayed, 0) AS false_alarm_rate,
+           avg(y_proba) - avg(y_true) AS optimism
+    FROM {_TESTED} JOIN districts USING (district_id) WHERE planning_area IS NOT NULL
+    GROUP BY model_name, planning_area"""
+
 _ERROR_ENCODINGS = f"""
     SELECT * FROM (
         SELECT if(y_pred = 1, 'FP', 'FN') AS outcome, district_encoded, type_encoded

@@ -9,7 +9,7 @@ from citydesk.jobs import priority as jobs
 from citydesk.jobs.study import run_study
 from citydesk.models.classifiers import QUICK, Effort
 from citydesk.priority import evaluation, signals
-from citydesk.priority.score import COMPONENTS, rank_queue, score_requests
+from citydesk.priority.score import COMPONENTS, DEFAULT_WEIGHTS, rank_queue, score_requests
 from citydesk.session import in_parallel
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
@@ -80,6 +80,16 @@ def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.weight_sweep(_scored(spark, folder))
 
 
+def equity_trade_off(spark: SparkSession, folder: str) -> DataFrame:
+    """What equity costs and buys: each area's selections and recall with it, without it, and by delay risk alone."""
+    weightings = {
+        "standard": DEFAULT_WEIGHTS,
+        "without_equity": DEFAULT_WEIGHTS.with_share("equity", 0),
+        "delay_risk_only": DEFAULT_WEIGHTS.with_share("p_delay", 1),
+    }
+    return evaluation.compare_weightings(_scored_with_area(spark, folder), weightings)
+
+
 def monthly_equity_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Whether any planning area is left out of a month's top fifth."""
     return evaluation.monthly_area_coverage(_scored_with_area(spark, folder))

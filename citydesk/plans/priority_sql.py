@@ -87,6 +87,21 @@ WEIGHT_SENSITIVITY = f"""
            count(*) FILTER (selected AND delayed) AS hits, hits / nullif(count(*) FILTER (delayed), 0) AS recall
     FROM placed GROUP BY component, weight_percent"""
 
+EQUITY_TRADE_OFF = f"""
+    WITH scenarios AS (
+        SELECT request_id, district_id, delayed, n,
+               unnest(['standard', 'without_equity', 'delay_risk_only']) AS weighting,
+               unnest([{_BLEND}, (0.40 * p_delay + 0.20 * urgency + 0.15 * context) / 0.75, p_delay]) AS score
+        FROM {_RANKED}),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY weighting ORDER BY round(score, 9) DESC, request_id) <= n // 5
+                      AS selected
+        FROM scenarios)
+    SELECT weighting, planning_area, count(*) AS n_scored, count(*) FILTER (delayed) AS n_delayed,
+           count(*) FILTER (selected) AS n_selected, count(*) FILTER (selected AND delayed) AS hits,
+           hits / nullif(n_delayed, 0) AS recall
+    FROM placed LEFT JOIN districts USING (district_id) GROUP BY weighting, planning_area"""
+
 MONTHLY_EQUITY_MONITOR = f"""
     WITH placed AS (
         SELECT date_trunc('month', opened_at)::DATE AS month_start, district_id, delayed,

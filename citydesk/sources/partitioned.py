@@ -1,4 +1,4 @@
-"""A stored table that is kept current by rewriting only the partitions that a change touches."""
+"""A stored table that is kept current by reading and writing only the partitions that a change touches."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citydesk.operators.lookup import broadcast_if_small
+from citydesk.session import materialize
 from citydesk.sources.store import Store
 
 # Ids grow with time and changes concern recent requests, so neighbouring ids share a partition.
@@ -18,6 +20,9 @@ ID_PARTITIONS = 256
 # Beyond this many partitions, rows are gathered by partition first, so that tasks do not write many small files.
 MAX_FILES_PER_TASK = 4
 
+# A partition that has been added to this often is written anew in one piece.
+MAX_PIECES = 16
+
 _INDEX = "partitions.json"
 
 
@@ -31,54 +36,70 @@ def by_quarter(column: str) -> Column:
     return F.year(column) * 10 + F.quarter(column)
 
 
-def current_partitions(store: Store, name: str) -> dict[str, str]:
-    """Where each partition of a table lies, relative to the table's folder; nothing for any other output."""
+def current_partitions(store: Store, name: str) -> dict[str, list[str]]:
+    """The folders of each partition of a table, relative to the table's own; nothing for any other output."""
     index = f"{store.path(name)}/{_INDEX}" if store.has(name) else None
     return json.loads(store.files.read_text(index)) if index and store.files.exists(index) else {}
 
 
 class PartitionedTable:
-    """Each version holds the partitions it rewrote, and ``partitions.json``, which says where all current ones lie.
+    """Each version holds what it wrote, and ``partitions.json``, which says where all current rows lie.
 
     ``partition`` is one of a bounded set of numbers and follows from a row's key, so that all versions of a row meet in
     one partition. A partition is a folder, not a task: a large one is written and read in parallel.
+
+    Both ways of changing the table take effect all at once, and return all rows of the partitions they touched. They
+    read their input once more to find those partitions, so it should be cheap to read.
     """
 
-    def __init__(self, store: Store, name: str, schema: str | StructType, partition: Column):
+    def __init__(self, store: Store, name: str, schema: str, partition: Column):
         self.store = store
         self.name = name
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.partition = partition
 
     def exists(self) -> bool:
         return self.store.has(self.name)
 
     def read(self) -> DataFrame:
-        return self._scan(current_partitions(self.store, self.name).values())
+        index = current_partitions(self.store, self.name)
+        return self._scan(index, index)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the touched partitions, all at once, by ``merge(their stored rows, changes)``, and return their rows.
-
-        ``changes`` is also read to find those partitions, so it should be cheap to read.
-        """
-        locations = current_partitions(self.store, self.name)
-        touched = [f"part={number}" for (number,) in changes.select(self.partition).distinct().collect()]
-        stored = self._scan([locations.pop(part) for part in touched if part in locations])
-        merged = merge(stored, changes).select(*stored.columns, self.partition.alias("part"))
-        if len(touched) > MAX_FILES_PER_TASK:
-            merged = merged.hint("rebalance", "part")
-
-        with self.store.new_version(self.name) as folder:
-            merged.write.partitionBy("part").parquet(f"{folder}/data")
-            version, written = folder.rpartition("/")[2], self.store.files.names(f"{folder}/data")
-            locations.update({part: f"{version}/data/{part}" for part in touched if part in written})
-            self.store.files.write_text(f"{folder}/{_INDEX}", json.dumps(locations, indent=2))
-        return self._scan(locations[part] for part in touched if part in locations)
+        """Replace the touched partitions by ``merge(their stored rows, changes)``."""
+        index, touched = current_partitions(self.store, self.name), self._touched_by(changes)
+        untouched = {part: folders for part, folders in index.items() if part not in touched}
+        return self._publish(merge(self._scan(index, touched), changes), untouched, touched)
 
     def add_once(self, rows: DataFrame, key: str) -> DataFrame:
-        """:meth:`upsert` for rows that are copies whenever they share ``key``: each is kept once."""
-        return self.upsert(rows, lambda stored, new: stored.unionByName(new).dropDuplicates([key]))
-
-    def _scan(self, locations: Iterable[str]) -> DataFrame:
-        folders = [f"{self.store.root}/{self.name}/{location}" for location in locations]
+        """Add the rows whose ``key`` is new, once each. Rows that share a key must be copies."""
+        index, touched = current_partitions(self.store, self.name), self._touched_by(rows)
+        n_pieces = max((len(index.get(part, [])) for part in touched), default=0)
+        if n_pieces >= MAX_PIECES:
+            return self.upsert(rows, lambda stored, new: stored.unionByName(new).dropDuplicates([key]))
+        new = rows.dropDuplicates([key])
+        if n_pieces:
+            # Picking the repeated keys out first lets a small batch be checked without shuffling the stored keys.
+            new = materialize(new)
+            repeated = self._scan(index, touched).join(broadcast_if_small(new.select(key)), key, "left_semi")
+            new = new.join(repeated, key, "left_anti")
+        return self._publish(new, index, touched)
+
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        return [f"part={number}" for (number,) in rows.select(self.partition).distinct().collect()]
+
+    def _publish(self, rows: DataFrame, index: dict[str, list[str]], touched: list[str]) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        placed = rows.select(*typed, self.partition.alias("part"))
+        if len(touched) > MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", "part")
+        with self.store.new_version(self.name) as folder:
+            placed.write.partitionBy("part").parquet(f"{folder}/data")
+            for part in set(touched).intersection(self.store.files.names(f"{folder}/data")):
+                index.setdefault(part, []).append(f"{folder.rpartition('/')[2]}/data/{part}")
+            self.store.files.write_text(f"{folder}/{_INDEX}", json.dumps(index, indent=2, sort_keys=True))
+        return self._scan(index, touched)
+
+    def _scan(self, index: dict[str, list[str]], parts: Iterable[str]) -> DataFrame:
+        folders = [f"{self.store.root}/{self.name}/{folder}" for part in parts for folder in index.get(part, [])]
         return self.store.spark.read.schema(self.schema).parquet(*folders)

@@ -20,7 +20,7 @@ def _superseded(store: Store, name: str) -> Iterator[str]:
     if not store.has(name):
         yield from superseded(store.child(name))
         return
-    in_use = {f"{output}/{location}" for location in current_partitions(store, name).values()}
+    in_use = {f"{output}/{folder}" for folders in current_partitions(store, name).values() for folder in folders}
     for version in store.older_folders(name):
         if any(folder.startswith(f"{version}/") for folder in in_use):
             parts = [f"{version}/data/{part}" for part in store.files.names(f"{version}/data") if "=" in part]

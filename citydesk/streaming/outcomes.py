@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.outcome import is_closed, is_delayed, is_past_goal
+from citydesk.operators.lookup import broadcast_if_small
 from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
@@ -30,19 +33,17 @@ def follow_outcomes(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> Data
     seen = PartitionedTable(store, "seen_messages", _MESSAGES, by_id_range("request_id"))
     versions = PartitionedTable(store, "current_versions", f"{_MESSAGES}, n_versions bigint", seen.partition)
 
-    def newest(_: DataFrame, history: DataFrame) -> DataFrame:
-        return latest(history, ["request_id"], VERSION, F.count("*").alias("n_versions"))
+    def update(valid: DataFrame) -> None:
+        changed = broadcast_if_small(materialize(valid.select("request_id").distinct()))
+        history = seen.add_once(valid, "feed_id").join(changed, "request_id", "left_semi")
+        current = latest(history, ["request_id"], VERSION, F.count("*").alias("n_versions"))
+        versions.upsert(valid, lambda stored, _: stored.join(changed, "request_id", "left_anti").unionByName(current))
 
     def apply(messages: DataFrame) -> None:
         checked = materialize(check_messages(messages))
-        valid = valid_messages(checked).select("request_id", *VERSION, "opened_at", "closed_at")
-        in_parallel(
-            store.spark,
-            [
-                lambda: quarantine(store).add_once(quarantined_messages(checked), "feed_id"),
-                lambda: versions.upsert(seen.add_once(valid, "feed_id"), newest),
-            ],
-        )
+        valid = valid_messages(checked).select(*seen.schema.names)
+        set_aside = partial(quarantine(store).add_once, quarantined_messages(checked), "feed_id")
+        in_parallel(store.spark, [partial(update, valid), set_aside])
 
     run_stream(tables.stream("request_feed", pace.files_per_batch), apply, store, "request_outcomes", pace)
     return current_outcomes(versions.read())

@@ -50,19 +50,18 @@ def follow_priorities(
     frozen = store.bundle(_FROZEN)
     history, settings = History.load(frozen), frozen.read_settings("scale")
     scale = PriorityScale.from_settings(settings)
-    flagged = F.coalesce(F.col("priority_score") >= double(settings["cutoff"]), F.lit(False))
+    flagged = F.coalesce(F.col("priority_score") >= double(settings["cutoff"]), F.lit(False)).alias("flagged")
     scored = PartitionedTable(store, "scored_requests", _SCORED, by_id_range("request_id"))
 
-    def add_scores(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def add_scores(arrivals: DataFrame) -> None:
         # The predictions grow with the data. Their files are skipped by id, so a batch reads only its own stretch.
         first, last = arrivals.agg(F.min("request_id"), F.max("request_id")).first()
         nearby = tables.model_scores.where(F.col("request_id").between(F.lit(first), F.lit(last)))
-        new = describe(arrivals).join(stored, "request_id", "left_anti")
-        predicted = new.join(scores_of(nearby, DEPLOYED_MODEL), "request_id")
-        rated = scale.apply(to_signals(predicted, tables.weather, history)).withColumn("flagged", flagged)
-        return stored.union(rated.select(*stored.columns))
+        predicted = describe(arrivals).join(scores_of(nearby, DEPLOYED_MODEL), "request_id")
+        rated = scale.apply(to_signals(predicted, tables.weather, history))
+        scored.add_once(materialize(rated.select("request_id", "priority_score", flagged)), "request_id")
 
     requests = tables.stream("requests", pace.files_per_batch)
     arriving = requests.select("request_id", "opened_at", "closed_at", *RATED_COLUMNS)
-    run_stream(arriving, lambda arrivals: scored.upsert(arrivals, add_scores), store, "priorities", pace)
+    run_stream(arriving, add_scores, store, "priorities", pace)
     return scored.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citydesk.operators.ranking import latest
 from citydesk.session import checkpoint_dir, scratch_folder
+from citydesk.sources import partitioned
 from citydesk.sources.partitioned import PartitionedTable
 from citydesk.sources.retention import superseded
 from tests.support import rows
@@ -21,6 +22,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         checkpoint_dir(cluster)
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert Path(checkpoint_dir(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_a_failed_write_leaves_the_last_good_version_in_view(spark, store):
     store.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
@@ -65,6 +72,18 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     assert superseded(store) == [f"{store.root}/keyed/v000001/data/part=0"]
 
 
+def test_rows_are_added_once_and_many_small_additions_are_joined_up(spark, store, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 2)
+    table = PartitionedTable(store, "keys", "k int", F.expr("k div 10"))
+    pieces = []
+    for keys in ([1, 1, 11], [1, 2, 2], [2, 3]):
+        touched = table.add_once(spark.createDataFrame(zip(keys), "k int"), "k")
+        pieces.append(len(partitioned.current_partitions(store, "keys")["part=0"]))
+    assert pieces == [1, 2, 1]
+    assert rows(touched) == [(1,), (2,), (3,)]
+    assert rows(table.read()) == [(1,), (2,), (3,), (11,)]
+
+
 def test_only_versions_before_the_current_one_are_superseded(store):
     stage = store.child("stage")
     for run in range(3):
