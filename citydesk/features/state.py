@@ -83,7 +83,7 @@ class History:
 
 @dataclass(frozen=True)
 class FeatureState:
-    """Turns observed requests into model input. Nothing in it depends on a request outside training."""
+    """Turns observed requests into model input. No outcome outside the training requests affects it."""
 
     history: History
     scaler: Scaler

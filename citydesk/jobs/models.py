@@ -17,7 +17,7 @@ from citydesk.models import evaluation
 from citydesk.models.classifiers import FULL, Classifier, Effort, Logistic, TrainingSet, predict
 from citydesk.models.evaluation import BY_MODEL, METRICS
 from citydesk.models.explain import Explainer
-from citydesk.models.tuning import Folds, SearchSpace, search
+from citydesk.models.tuning import Folds, search
 from citydesk.operators import classification
 from citydesk.session import in_parallel, materialize, spread
 from citydesk.sources.store import Store
@@ -51,17 +51,20 @@ def predict_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> D
     return reduce(DataFrame.union, predictions)
 
 
-def tune_model(
-    features: FeatureSet, store: Store, effort: Effort = FULL, seed: int = SEED
-) -> tuple[DataFrame, PipelineModel]:
-    """Search the boosted classifier's settings and refit the best on all training rows.
+def validation_folds(features: FeatureSet, store: Store, seed: int = SEED) -> Folds:
+    return Folds.divide(features.train, features.columns, store, seed=seed)
 
-    Stores the model ``boosted_tuned``, its ``tuned_settings`` and the ``tuning_trials``; returns trials and model.
+
+def tune_model(features: FeatureSet, folds: Folds, store: Store, effort: Effort = FULL) -> dict[str, PipelineModel]:
+    """Search the boosted classifier's settings, and refit the best on all training rows as ``boosted_tuned``.
+
+    Its ``tuned_settings`` and the table ``tuning_trials`` are stored with it.
     """
-    folds = Folds.divide(features.train, features.columns, store, seed=seed)
-    trials, best = search(folds, SearchSpace(n_rounds=effort.search_rounds).draw(effort.n_trials, seed))
+    candidates = effort.search_space.draw(effort.n_trials, folds.seed)
+    trials, best = search(folds, candidates, store, features.bundle.root)
     store.write_settings("tuned_settings", asdict(best))
-    return store.write("tuning_trials", trials), fit_models(folds.training, store, {TUNED: best}, seed)[TUNED]
+    store.write("tuning_trials", trials)
+    return fit_models(folds.training, store, {TUNED: best}, folds.seed)
 
 
 def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed: int = SEED) -> DataFrame:
@@ -72,14 +75,12 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
         "boosted_deep": effort.boosted_deep,
         "boosted_light": effort.boosted_light,
     }
-    models, (_, tuned) = in_parallel(
+    folds = validation_folds(features, store, seed)
+    untuned, tuned = in_parallel(
         store.spark,
-        [
-            lambda: fit_models(training_set(features), store, presets, seed),
-            lambda: tune_model(features, store, effort, seed),
-        ],
+        [lambda: fit_models(folds.training, store, presets, seed), lambda: tune_model(features, folds, store, effort)],
     )
-    models[TUNED] = tuned
+    models = untuned | tuned
 
     predictions = materialize(predict_with_each(models, features.test))
     sweep = materialize(classification.sweep_thresholds(predictions, BY_MODEL))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -88,6 +89,44 @@ class Boosted:
         )
 
 
+@dataclass(frozen=True)
+class SearchSpace:
+    """The range of each setting, ends included. The learning rate is searched on a log scale."""
+
+    max_depth: tuple[int, int] = (3, 9)
+    learning_rate: tuple[float, float] = (0.01, 0.3)
+    n_rounds: tuple[int, int] = (100, 500)
+    row_fraction: tuple[float, float] = (0.6, 1.0)
+    feature_fraction: tuple[float, float] = (0.6, 1.0)
+    min_leaf_weight: tuple[int, int] = (1, 7)
+
+    def draw(self, n_trials: int, seed: int = SEED) -> list[Boosted]:
+        """A Latin hypercube: each range is cut into one slice per trial, so that even a short search spans it."""
+        chance = random.Random(seed)
+
+        def positions() -> list[float]:
+            return [(piece + chance.random()) / n_trials for piece in chance.sample(range(n_trials), n_trials)]
+
+        def whole(low: int, high: int) -> list[int]:
+            return [low + int(at * (high - low + 1)) for at in positions()]
+
+        def linear(low: float, high: float) -> list[float]:
+            return [low + at * (high - low) for at in positions()]
+
+        def logarithmic(low: float, high: float) -> list[float]:
+            return [low * (high / low) ** at for at in positions()]
+
+        settings = zip(
+            whole(*self.max_depth),
+            logarithmic(*self.learning_rate),
+            whole(*self.n_rounds),
+            linear(*self.row_fraction),
+            linear(*self.feature_fraction),
+            whole(*self.min_leaf_weight),
+        )
+        return [Boosted(*trial) for trial in settings]
+
+
 @dataclass(frozen=True)
 class Effort:
     """How large the ensembles are and how long their settings are searched."""
@@ -96,7 +135,7 @@ class Effort:
     forest_depth: int = 16
     n_rounds: int = 200
     n_trials: int = 50
-    search_rounds: tuple[int, int] = (100, 500)
+    search_space: SearchSpace = SearchSpace()
 
     @property
     def forest(self) -> Forest:
@@ -113,7 +152,7 @@ class Effort:
 
 FULL = Effort()
 # For interactive use: all rows and features, but smaller ensembles and a short search.
-QUICK = Effort(n_trees=20, forest_depth=10, n_rounds=10, n_trials=2, search_rounds=(5, 10))
+QUICK = Effort(n_trees=20, forest_depth=10, n_rounds=10, n_trials=2, search_space=SearchSpace(n_rounds=(5, 10)))
 
 
 @dataclass(frozen=True)

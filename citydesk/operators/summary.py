@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.functions.numeric import ratio_or_zero
 from citydesk.operators.ranking import running_totals
 from citydesk.operators.reshape import melt, name_of_index, numbered_rows
 from citydesk.session import materialize
@@ -48,30 +49,32 @@ def summarize(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, flo
     """
     quantiles = {"median_value": 0.5, **(quantiles or {})}
     counts = materialize(melt(df, columns).groupBy("column_index", "value").count())
+    landmarks = quantiles_of_counts(counts, {**quantiles, "min_value": 0.0, "max_value": 1.0}, ["column_index"])
 
-    # Moments are taken about the median, which is within one deviation of the mean: nothing large cancels.
-    weight = F.col("count")
-    offset = F.col("value") - F.col("median_value")
-    n = F.sum(weight)
-    shift = F.sum(weight * offset) / n
-    squares = F.greatest(F.sum(weight * offset * offset) - n * shift * shift, shift * 0)
+    # Moments are taken about the median, which is within one deviation of the mean, so nothing large cancels. They are
+    # added as decimals, so that the last digit, and with it any tree fitted on scaled values, does not depend on order.
+    extent = F.col("max_value") - F.col("min_value")
+    offset = ratio_or_zero(F.col("value") - F.col("median_value"), extent)
+    n = F.sum("count")
+    first, second = (
+        F.sum((F.col("count") * term).cast("decimal(38,22)")).cast("double") for term in (offset, offset * offset)
+    )
+    squares = F.greatest(second - first * first / n, F.lit(0.0))
     stats = (
-        counts.join(F.broadcast(quantiles_of_counts(counts, quantiles, ["column_index"])), "column_index", "left")
-        .groupBy("column_index")
+        counts.join(F.broadcast(landmarks), "column_index", "left")
+        .groupBy(*landmarks.columns)
         .agg(
             n.alias("n_rows"),
-            F.sum(F.when(F.col("value").isNull(), weight)).alias("n_missing"),
-            *[F.first(name).alias(name) for name in quantiles],
-            (F.first("median_value") + shift).alias("mean_value"),
-            F.sqrt(squares / n).alias("sd_population"),
-            F.sqrt(F.try_divide(squares, n - 1)).alias("sd_sample"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_missing"),
+            (F.col("median_value") + extent * first / n).alias("mean_value"),
+            (extent * F.sqrt(squares / n)).alias("sd_population"),
+            (extent * F.sqrt(F.try_divide(squares, n - 1))).alias("sd_sample"),
         )
     )
+    results = ["n_rows", "n_missing", *quantiles, "mean_value", "sd_population", "sd_sample", "min_value", "max_value"]
     return (
         numbered_rows(df.sparkSession, len(columns), "column_index")
         .join(F.broadcast(stats), "column_index", "left")
         .fillna(0, ["n_rows", "n_missing"])
-        .select(name_of_index(columns).alias("column_name"), *stats.columns[1:])
+        .select(name_of_index(columns).alias("column_name"), *results)
     )

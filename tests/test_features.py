@@ -126,6 +126,6 @@ def test_the_saved_state_reproduces_the_test_features_whatever_their_outcome(spa
     tables = sample.replacing(requests=sample.requests.withColumn("closed_at", much_later).repartition(5))
     columns = ["request_id", "fold", *feature_set.columns]
     rebuilt = build_features(tables, Store.scratch(spark))
-    assert_same(rebuilt.rows.select(*columns), feature_set.rows.select(*columns))
+    assert_same(rebuilt.rows.select(*columns), feature_set.rows.select(*columns), tolerance=0)
     again = FeatureState.load(feature_set.bundle).transform(observe_requests(tables).where(STUDY_YEARS.is_test()))
     assert_same(again.select(*columns), feature_set.test.select(*columns), tolerance=0)

@@ -8,10 +8,10 @@ import pytest
 
 from citydesk.jobs.models import train_models
 from citydesk.jobs.retraining import retrain_by_period
-from citydesk.models.classifiers import QUICK, Boosted, predict
+from citydesk.models.classifiers import QUICK, Boosted, Forest, Logistic, SearchSpace, TrainingSet, predict
 from citydesk.models.explain import Explainer
 from citydesk.models.scorer import Scorer
-from citydesk.models.tuning import Folds, SearchSpace
+from citydesk.models.tuning import Folds, search
 from citydesk.plans.shared_sql import LABELLED
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
@@ -39,6 +39,13 @@ def held_out(feature_set):
     return frame(feature_set.test)
 
 
+@pytest.fixture
+def noise(spark):
+    """Features that say nothing about the label."""
+    features = ["double(hash(id, 1)) AS a", "double(hash(id, 2)) AS b"]
+    return spark.range(603).selectExpr("id AS request_id", "int(hash(id) > 0) AS resolved", *features)
+
+
 def test_every_model_beats_the_subtype_alone_and_reports_what_its_saved_copy_gives(run, feature_set, held_out):
     trained, result = run
     comparison = frame(result).set_index("model_name")
@@ -116,11 +123,26 @@ def test_the_search_spans_its_ranges():
     assert space.draw(5) == space.draw(5) != space.draw(5, seed=1)
 
 
-def test_each_fold_is_judged_by_a_model_that_never_saw_it(spark, store):
-    noise = spark.range(603).selectExpr(
-        "id AS request_id", "int(hash(id) > 0) AS resolved", "double(hash(id, 1)) AS a", "double(hash(id, 2)) AS b"
-    )
-    result = frame(Folds.divide(noise, ["a", "b"], store).validate(Boosted(max_depth=9, learning_rate=0.5, n_rounds=3)))
+@pytest.mark.parametrize("classifier", [Logistic(), Forest(n_trees=5), Boosted(3, 0.3, 4, 0.7, 0.7)], ids=repr)
+def test_a_model_scores_the_same_when_reloaded_or_refitted_on_another_layout(noise, store, classifier):
+    model = TrainingSet.of(noise, ["a", "b"], 603).fit(classifier)
+    store.write_model("model", model)
+    assert_same(predict(store.read_model("model"), noise), predict(model, noise), tolerance=0)
+    refitted = TrainingSet.of(noise.repartition(7), ["a", "b"], 603).fit(classifier)
+    assert_same(predict(refitted, noise), predict(model, noise))
+
+
+def test_a_search_repeats_only_the_trials_it_has_not_run_on_this_data(noise, store):
+    folds = Folds.divide(noise, ["a", "b"], store, n_folds=2)
+    first, second = Boosted(1, 0.1, n_rounds=1), Boosted(2, 0.1, n_rounds=1)
+    for candidates, data in [([first], "old"), ([first, second], "old"), ([first], "new")]:
+        search(folds, candidates, store, data)
+    assert [len(list(store.versions(f"trials/{number}"))) for number in (1, 2)] == [2, 1]
+
+
+def test_each_fold_is_judged_by_a_model_that_never_saw_it(noise, store):
+    overfitting = Boosted(max_depth=9, learning_rate=0.5, n_rounds=3)
+    result = frame(Folds.divide(noise, ["a", "b"], store).validate(overfitting))
     assert sorted(result.fold) == list(range(5))
     assert (result.n_resolved + result.n_delayed).sum() == store.read("validation_folds").count() == 603
     assert result.mean_roc_auc.tolist() == pytest.approx([result.roc_auc.mean()] * 5)
