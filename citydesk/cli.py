@@ -33,7 +33,12 @@ def store_query(tables: Tables, store: Store, query: str) -> DataFrame:
     return store.write(query, named_queries()[query](tables.spark, tables.folder))
 
 
-# Every job takes a store, most take the input tables, and their other parameters become options.
+def describe_queries() -> list[str]:
+    """List the named queries with what they return."""
+    return [f"{name}: {inspect.getdoc(query)}" for name, query in named_queries().items()]
+
+
+# A job's parameters become its options.
 JOBS: dict[str, Callable[..., Any]] = {
     "extract-requests": extraction.copy_requests,
     "extract-territories": extraction.copy_territories,
@@ -58,6 +63,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "follow-priorities": follow_priorities,
     "follow-weather": follow_weather_alerts,
     "query": store_query,
+    "list-queries": describe_queries,
     "list-superseded": superseded,
 }
 
@@ -65,7 +71,7 @@ JOBS: dict[str, Callable[..., Any]] = {
 OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "tables": {"--input": {"required": True, "help": "folder of the input tables"}},
     "store": {"--output": {"required": True, "help": "folder that results are published to"}},
-    "query": {"query": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of %(choices)s"}},
+    "query": {"query": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "see list-queries"}},
     "features_folder": {"--features-folder": {"required": True, "help": "output folder of build-features"}},
     "first_day": {"--first-day": {"type": date.fromisoformat}},
     "last_day": {"--last-day": {"type": date.fromisoformat}},

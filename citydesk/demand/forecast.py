@@ -25,7 +25,13 @@ from citydesk.operators.windows import trailing
 from citydesk.session import materialize
 
 FEATURES = (
-    *("month_of_year", "day_of_week", "day_of_month", "week_of_year", "is_weekend", "is_holiday", "is_extreme"),
+    "month_of_year",
+    "day_of_week",
+    "day_of_month",
+    "week_of_year",
+    "is_weekend",
+    "is_holiday",
+    "is_extreme",
     *MEASURES,
     *(f"lag_{rows}" for rows in LAGS),
     *(f"prior_mean_{rows}" for rows in MEAN_WINDOWS),
@@ -181,6 +187,9 @@ def residual_normality(forecast: DataFrame, bins: int = RESIDUAL_BINS) -> DataFr
     return normal_scores(forecast, "residual", "demand_date").select(
         "demand_date",
         F.col("value_rank").alias("residual_rank"),
-        *["residual", "normal_quantile", "slope", "intercept"],
+        "residual",
+        "normal_quantile",
+        "slope",
+        "intercept",
         bin_index(F.col("residual"), low, high, bins).alias("bin_index"),
     )

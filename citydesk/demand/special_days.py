@@ -39,7 +39,12 @@ def volume_spread(daily: DataFrame) -> DataFrame:
         F.col("n").alias("n_days"),
         (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("day_share"),
         F.col("mean").alias("mean_requests"),
-        *["q1", "q2", "q3", "whisker_low", "whisker_high", "n_outliers"],
+        "q1",
+        "q2",
+        "q3",
+        "whisker_low",
+        "whisker_high",
+        "n_outliers",
     )
 
 

@@ -80,7 +80,10 @@ class CategoryRates:
             return (F.col(n_resolved) + pull) / (F.col(n_requests) + smoothing)
 
         rates = counts.select(
-            *["column_name", "category_value", "n_requests", "n_resolved"],
+            "column_name",
+            "category_value",
+            "n_requests",
+            "n_resolved",
             double(prior).alias("prior"),
             (F.col("n_resolved") / F.col("n_requests")).alias("raw_rate"),
             smoothed("n_resolved", "n_requests").alias("encoded"),

@@ -21,8 +21,16 @@ from citydesk.operators.windows import with_lookback_counts
 from citydesk.sources.tables import Tables, distinct_requests
 
 CALENDAR_FEATURES = (
-    *("hour_of_day", "day_of_week", "day_of_month", "month_of_year", "quarter_of_year"),
-    *("is_weekend", "is_holiday", "is_business_hours", "days_since_last_holiday", "days_until_next_holiday"),
+    "hour_of_day",
+    "day_of_week",
+    "day_of_month",
+    "month_of_year",
+    "quarter_of_year",
+    "is_weekend",
+    "is_holiday",
+    "is_business_hours",
+    "days_since_last_holiday",
+    "days_until_next_holiday",
 )
 WEATHER_FEATURES = (*MEASURES, "is_extreme_rain", "is_extreme_heat")
 LOCATION_FEATURES = ("latitude", "longitude", "coords_missing")

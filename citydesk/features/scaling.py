@@ -24,7 +24,12 @@ def feature_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
         F.col("n_rows").alias("n_train"),
         "n_missing",
         (F.col("n_missing") * FLAG_ONE_IN > F.col("n_rows")).alias("flagged"),
-        *["median_value", "mean_value", "sd_population", "sd_sample", "min_value", "max_value"],
+        "median_value",
+        "mean_value",
+        "sd_population",
+        "sd_sample",
+        "min_value",
+        "max_value",
     )
 
 

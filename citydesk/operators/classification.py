@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import flag, ratio_or_zero, snap
 from citydesk.operators.counts import COUNT
-from citydesk.operators.lookup import look_up
+from citydesk.operators.lookup import broadcast_if_small
 from citydesk.operators.ranking import running_totals
 from citydesk.session import materialize
 
@@ -22,6 +22,8 @@ DEFAULT_THRESHOLD = 0.5
 # The cells of a confusion matrix, by label and prediction.
 OUTCOMES = {(1, 1): "TP", (0, 0): "TN", (0, 1): "FP", (1, 0): "FN"}
 
+_LABELS = ("positives", "negatives")
+
 
 def predicted_class(threshold: float | None = None) -> Column:
     """1 where label 1 is the more likely, or, given a tuned threshold, where its probability reaches that."""
@@ -60,7 +62,7 @@ def sweep_thresholds(predictions: DataFrame, groups: Sequence[str]) -> DataFrame
     Their ``_so_far`` columns count the rows at or above the threshold, their ``_total`` columns the whole group.
     """
     scores = predictions.groupBy(*groups, F.col("y_proba").alias("threshold")).agg(*_label_counts())
-    return running_totals(scores, [F.desc("threshold")], ["positives", "negatives"], groups)
+    return running_totals(scores, [F.desc("threshold")], _LABELS, groups)
 
 
 def _precision_so_far() -> Column:
@@ -79,7 +81,7 @@ def _mean_over_positives(value: Column) -> Column:
 
 def _called_positive(chosen: Column) -> tuple[Column, Column]:
     """Aggregates: the true and the false positives if the chosen scores predict label 1."""
-    true, false = (F.sum(F.when(chosen, F.col(label)).otherwise(0)) for label in ("positives", "negatives"))
+    true, false = (F.sum(F.when(chosen, F.col(label)).otherwise(0)) for label in _LABELS)
     return true, false
 
 
@@ -145,36 +147,44 @@ def estimate_ranking_quality(
     Only the order inside a band is unknown, so the counts also bound the error. Where the scores crowd so much that the
     bound is too wide, the bands most to blame, and only those, are resolved into their distinct scores.
     """
-    labels = ["positives", "negatives"]
     banded = predictions.withColumn("_band", F.floor(F.col("y_proba") * n_bands))
     counts = [*_label_counts(), F.max("y_proba").alias("_top"), (F.min("y_proba") < F.max("y_proba")).alias("_mixed")]
-    group = Window.partitionBy(*groups)
-    bands = banded.groupBy(*groups, "_band").agg(*counts)
-    bands = bands.select(
-        "*",
-        *[F.sum(label).over(group.orderBy(F.desc("_band"))).alias(f"{label}_so_far") for label in labels],
-        *[F.sum(label).over(group).alias(f"{label}_total") for label in labels],
-    )
+    bands = materialize(_mark_crowded(banded.groupBy(*groups, "_band").agg(*counts), groups, tolerance))
 
-    # A positive sees its best precision if the band's negatives all come after it, its worst if they all come before.
-    hits, false_alarms = F.col("positives_so_far"), F.col("negatives_so_far")
-    first_hit = hits - F.col("positives") + 1
-    best = F.when(F.col("_mixed"), F.try_divide(hits, hits + false_alarms - F.col("negatives")))
-    worst = F.when(F.col("_mixed"), first_hit / (first_hit + false_alarms))
-    unordered = F.when(F.col("_mixed"), F.try_divide("negatives", "negatives_total"))
-    error = F.try_divide("positives", "positives_total") * F.greatest(best - worst, unordered) / 2
-    error_so_far = F.coalesce(F.sum(error).over(group.orderBy(error, "_band")), F.lit(0.0))
-    bands = materialize(bands.withColumn("_crowded", error_so_far > tolerance))
-
-    crowded = bands.where("_crowded")
+    crowded = bands.where("_crowded").select(*groups, "_band")
     if not crowded.isEmpty():
-        inside = look_up(banded, crowded.select(*groups, "_band", "_crowded"), [*groups, "_band"]).where("_crowded")
+        inside = banded.join(broadcast_if_small(crowded), crowded.columns, "left_semi")
         scores = inside.groupBy(*groups, "y_proba").agg(*counts).drop("y_proba")
         steps = scores.union(bands.where("NOT _crowded").select(*scores.columns))
-        bands = running_totals(steps, [F.desc("_top")], labels, groups)
+        bands = running_totals(steps, [F.desc("_top")], _LABELS, groups)
+
+    worst, best = _precision_range()
     return bands.groupBy(*groups).agg(
         (F.sum("positives") + F.sum("negatives")).alias("n_scored"),
         F.sum("positives").alias("n_positive"),
         _roc_auc().alias("roc_auc"),
-        _mean_over_positives(F.coalesce((best + worst) / 2, _precision_so_far())).alias("average_precision"),
+        _mean_over_positives(F.coalesce((worst + best) / 2, _precision_so_far())).alias("average_precision"),
     )
+
+
+def _precision_range() -> tuple[Column, Column]:
+    """What a positive in a band of several scores may see, from all the band's negatives before it to none."""
+    hits, false_alarms = F.col("positives_so_far"), F.col("negatives_so_far")
+    first_hit = hits - F.col("positives") + 1
+    worst, best = first_hit / (first_hit + false_alarms), F.try_divide(hits, hits + false_alarms - F.col("negatives"))
+    return F.when(F.col("_mixed"), worst), F.when(F.col("_mixed"), best)
+
+
+def _mark_crowded(bands: DataFrame, groups: Sequence[str], tolerance: float) -> DataFrame:
+    """Add running counts, and ``_crowded`` for the fewest bands without which the errors add up to the tolerance."""
+    group = Window.partitionBy(*groups)
+    bands = bands.select(
+        "*",
+        *[F.sum(label).over(group.orderBy(F.desc("_band"))).alias(f"{label}_so_far") for label in _LABELS],
+        *[F.sum(label).over(group).alias(f"{label}_total") for label in _LABELS],
+    )
+    worst, best = _precision_range()
+    unordered = F.when(F.col("_mixed"), F.try_divide("negatives", "negatives_total"))
+    error = F.try_divide("positives", "positives_total") * F.greatest(best - worst, unordered) / 2
+    error_so_far = F.coalesce(F.sum(error).over(group.orderBy(error, "_band")), F.lit(0.0))
+    return bands.withColumn("_crowded", error_so_far > tolerance)

@@ -78,7 +78,9 @@ def weather_readings(checked: DataFrame) -> DataFrame:
             "site_id",
             F.col("day.time").cast("date").alias("weather_date"),
             *[F.col(f"day.{field}").alias(column) for field, column in WEATHER_FIELDS.items()],
-            *["payload_id", "fetched_at", "position"],
+            "payload_id",
+            "fetched_at",
+            "position",
         )
         .withColumn("weather_code", F.col("weather_code").cast("int"))
     )

@@ -15,7 +15,12 @@ def test_every_job_has_help_and_an_option_for_each_required_parameter(job, capsy
     assert {parameter.name for parameter in parameters if parameter.default is parameter.empty} <= set(cli.OPTIONS)
     with pytest.raises(SystemExit):
         cli.main([job, "--help"])
-    assert "--output" in capsys.readouterr().out
+    assert f"usage: citydesk {job}" in capsys.readouterr().out
+
+
+def test_queries_are_listed_with_their_purpose(spark, capsys):
+    cli.main(["list-queries"])
+    assert "area_density: Requests per square kilometre" in capsys.readouterr().out
 
 
 def test_a_named_query_is_stored(small_sample, store):
