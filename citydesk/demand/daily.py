@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import flag
 from citydesk.functions.weather import MEASURES, extreme_flags, is_extreme, rain_threshold
 from citydesk.operators.counts import COUNT, fill_zeros, most_frequent, total_by
+from citydesk.operators.ranking import whole_report
 from citydesk.operators.windows import trailing
 from citydesk.session import materialize
 
@@ -115,7 +116,7 @@ def accumulated_rain(series: WindowSpec, windows: Sequence[int] = RAIN_WINDOWS)
 
 def with_history(daily: DataFrame) -> DataFrame:
     """Each day's volume with its lags, its moving averages and the rain of the last days."""
-    series = Window.orderBy("demand_date")
+    series = whole_report().orderBy("demand_date")
     history = {
         **lags(series),
         **{f"mean_{rows}": trailing(F.avg, COUNT, rows, series) for rows in MEAN_WINDOWS},

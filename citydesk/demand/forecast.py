@@ -17,7 +17,7 @@ from citydesk.functions.outcome import STUDY_YEARS, Years
 from citydesk.functions.weather import MEASURES
 from citydesk.operators.counts import COUNT, total_by
 from citydesk.operators.histograms import bin_index, widened
-from citydesk.operators.ranking import place
+from citydesk.operators.ranking import place, whole_report
 from citydesk.operators.regression import fit_ridge, linear_prediction, regression_metrics
 from citydesk.operators.reshape import table_of
 from citydesk.operators.statistics import normal_scores
@@ -101,7 +101,7 @@ def ridge_outlook(features: DataFrame, horizon: int = 3, alpha: float = 1.0) ->
     Later days see the earlier forecasts in their lags and moving averages. The model is linear, so each earlier
     forecast's error simply passes on, multiplied by the weights of the features that it enters.
     """
-    by_date = Window.orderBy("demand_date")
+    by_date = whole_report().orderBy("demand_date")
     day = F.struct("demand_date", COUNT, linear_prediction(FEATURES).alias("one_step"))
     days = _test_days_with_model(features, None, alpha).select(
         F.col("demand_date").alias("start_date"),
@@ -182,7 +182,7 @@ def mark_best(quality: DataFrame, preferred: str = "ridge") -> DataFrame:
 
 def residual_normality(forecast: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
     """Sorted residuals against normal quantiles, with the fitted line and each residual's histogram bin."""
-    everything = Window.partitionBy()
+    everything = whole_report()
     low, high = widened(F.min("residual").over(everything), F.max("residual").over(everything))
     return normal_scores(forecast, "residual", "demand_date").select(
         "demand_date",

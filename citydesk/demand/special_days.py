@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.demand.daily import top_types
 from citydesk.operators.counts import COUNT, total_by
 from citydesk.operators.histograms import box_stats
+from citydesk.operators.ranking import whole_report
 from citydesk.operators.statistics import mann_whitney
 from citydesk.session import materialize
 
@@ -37,7 +38,7 @@ def volume_spread(daily: DataFrame) -> DataFrame:
     return box_stats(daily, COUNT, "day_class").select(
         "day_class",
         F.col("n").alias("n_days"),
-        (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("day_share"),
+        (F.col("n") / F.sum("n").over(whole_report())).alias("day_share"),
         F.col("mean").alias("mean_requests"),
         "q1",
         "q2",

@@ -5,7 +5,7 @@ Requests are counted by district id before they meet the district table, so no j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.demand.daily import top_type_counts
@@ -14,7 +14,7 @@ from citydesk.functions.geo import CITY, MAP_EXTENT, Box
 from citydesk.functions.text import area_label
 from citydesk.operators.clustering import fit_clusters
 from citydesk.operators.counts import COUNT, total_by
-from citydesk.operators.ranking import place
+from citydesk.operators.ranking import place, whole_report
 from citydesk.operators.sampling import simple_sample
 from citydesk.sources.tables import distinct_requests
 
@@ -71,7 +71,7 @@ def type_mix(tallies: DataFrame, districts: DataFrame, n_types: int = 5) -> Data
 def value_classes(tallies: DataFrame, districts: DataFrame, n_classes: int = 6) -> DataFrame:
     """Every named district in one of ``n_classes`` equally wide classes of volume, for a shaded map."""
     named = _by_district(tallies, districts.where(F.col("district").isNotNull()), "left").fillna(0, [COUNT])
-    everything = Window.partitionBy()
+    everything = whole_report()
     low = F.min(COUNT).over(everything)
     ranged = total_by(named, "district").withColumns({"_low": low, "_span": F.max(COUNT).over(everything) - low})
     index = F.when(F.col("_span") == 0, n_classes // 2).otherwise(
@@ -93,7 +93,7 @@ def density_grid(requests: DataFrame, box: Box = MAP_EXTENT, cells_per_degree: i
         for name, axis in (("cell_lat", "latitude"), ("cell_lon", "longitude"))
     ]
     # Rows off the map share one cell of nulls. The box bounds the number of cells that the window sees.
-    on_map, grid = F.col("cell_lat").isNotNull(), Window.partitionBy()
+    on_map, grid = F.col("cell_lat").isNotNull(), whole_report()
     return (
         requests.groupBy(*cells)
         .agg(F.count("*").alias(COUNT))
@@ -127,5 +127,5 @@ def hot_spots(assigned: DataFrame) -> DataFrame:
             F.count("*").alias("n_points"),
             F.sum("cost").alias("cost"),
         )
-        .withColumn("total_points", F.sum("n_points").over(Window.partitionBy()))
+        .withColumn("total_points", F.sum("n_points").over(whole_report()))
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.chance import SEED
 from citydesk.functions.dates import opened_date
 from citydesk.functions.outcome import STUDY_YEARS, Years, days_to_close, is_closed, resolved
+from citydesk.operators.ranking import whole_report
 from citydesk.operators.sampling import stratified_sample
 from citydesk.sources.tables import distinct_requests
 
@@ -37,7 +38,7 @@ def balance_by_year(requests: DataFrame, years: Years = STUDY_YEARS) -> DataFram
             F.count_if(F.col("resolved") == 0).alias("n_delayed"),
             F.avg("resolved").alias("resolved_rate"),
         )
-        .withColumn("closed_share", F.try_divide(n_closed, F.sum(n_closed).over(Window.partitionBy())))
+        .withColumn("closed_share", F.try_divide(n_closed, F.sum(n_closed).over(whole_report())))
     )
 
 

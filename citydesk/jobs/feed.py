@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.operators.lookup import broadcast_if_small
 from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
@@ -51,7 +52,7 @@ def merge_feed(tables: Tables, store: Store) -> DataFrame:
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Only changed requests are compared. Messages carry no description, so the stored one stays."""
-    changed_ids = changes.select("request_id")
+    changed_ids = broadcast_if_small(changes.select("request_id"))
     contenders = stored.join(changed_ids, "request_id", "left_semi").unionByName(
         changes.withColumn("in_snapshot", F.lit(False)), allowMissingColumns=True
     )

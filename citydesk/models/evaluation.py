@@ -1,4 +1,4 @@
-"""Judging delivered predictions against what became of the requests."""
+"""Measuring delivered predictions against what became of the requests."""
 
 from __future__ import annotations
 

@@ -8,19 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.session import materialize, task_count
 
+ROWS_PER_WINDOW = 250_000
+
 
 def running_totals(
-    df: DataFrame, order: Sequence[str | Column], amounts: Sequence[str], groups: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[str | Column],
+    amounts: Sequence[str],
+    groups: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including the row, and ``<amount>_total``, that of its group.
 
     ``order`` must tell the rows of a group apart; this is also what lets a run of equal values spread over ranges.
+    A caller that has measured a bound on the rows of its ``largest_group`` gets a plain window if that is small.
     """
+    if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
+        so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return df.select(
+            "*",
+            *[F.sum(amount).over(so_far).alias(f"{amount}_so_far") for amount in amounts],
+            *[F.sum(amount).over(whole).alias(f"{amount}_total") for amount in amounts],
+        )
+
     # Range borders come from a sample, so they are fixed once before two branches rely on them.
     ranged = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
 
@@ -62,6 +78,11 @@ def rank_rows(df: DataFrame, order: Sequence[str | Column], groups: Sequence[str
     return counted.drop("_one").withColumnsRenamed({"_one_so_far": "position", "_one_total": "group_size"})
 
 
+def whole_report() -> WindowSpec:
+    """A window over all rows, in one task. Only for aggregates of bounded size: one row per day, cell or territory."""
+    return Window.partitionBy()
+
+
 def place(*order: str | Column, within: Sequence[str] = ()) -> Column:
     """The position, from 1, in a report that is already aggregated to a few rows. Use :func:`rank_rows` for facts."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))

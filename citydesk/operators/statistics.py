@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.distributions import correlation_p_value, normal_quantile, normal_upper_tail
+from citydesk.operators.ranking import whole_report
 
 SIGNIFICANCE = 0.05
 _PERFECT = 1 - 1e-14
@@ -84,10 +85,10 @@ def normal_scores(days: DataFrame, value: str, tie_break: str) -> DataFrame:
 
     Plotting positions are Filliben's (1975) estimates of the medians of uniform order statistics.
     """
-    everything = Window.partitionBy()
+    everything = whole_report()
     ranked = days.withColumns(
         {
-            "value_rank": F.row_number().over(Window.orderBy(F.round(value, 6), tie_break)).cast("bigint"),
+            "value_rank": F.row_number().over(whole_report().orderBy(F.round(value, 6), tie_break)).cast("bigint"),
             "_n": F.count("*").over(everything),
         }
     )

@@ -16,8 +16,6 @@ from citydesk.operators.ranking import running_totals
 from citydesk.operators.reshape import melt, name_of_index, numbered_rows
 from citydesk.session import materialize
 
-VALUES_PER_TASK = 500_000
-
 
 def interpolated_quantile(value: Column, rows_up_to: Column, n: Column, q: float) -> Column:
     """Aggregate: the ``q`` quantile of ``n`` values, given how many of them each row is at or above."""
@@ -30,12 +28,10 @@ def interpolated_quantile(value: Column, rows_up_to: Column, n: Column, q: float
 def quantiles_of_counts(counts: DataFrame, quantiles: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:
     """Linearly interpolated quantiles from one row per group and distinct ``value`` with its ``count``.
 
-    ``counts`` is read more than once. If it is measured to fit in one task, ``percentile`` does the work.
+    ``counts`` is read more than once.
     """
-    if counts.count() <= VALUES_PER_TASK:
-        weighted = [F.percentile("value", q, F.col("count")).alias(name) for name, q in quantiles.items()]
-        return counts.groupBy(*groups).agg(*weighted)
-    running = running_totals(counts.where(F.col("value").isNotNull()), ["value"], ["count"], groups)
+    present = counts.where(F.col("value").isNotNull())
+    running = running_totals(present, ["value"], ["count"], groups, largest_group=counts.count())
     ordered = F.col("value"), F.col("count_so_far"), F.col("count_total")
     return running.groupBy(*groups).agg(
         *[interpolated_quantile(*ordered, q).alias(name) for name, q in quantiles.items()]

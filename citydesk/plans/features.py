@@ -44,7 +44,7 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather of each request's opening day, with extremes judged by the training year's rain."""
+    """The weather of each request's opening day, with extremes set by the training year's rain."""
     tables = Tables(spark, folder)
     rain = observed.training_rain(tables.requests.where(STUDY_YEARS.is_train()), tables.weather)
     return (

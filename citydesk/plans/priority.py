@@ -10,7 +10,7 @@ from citydesk.jobs.study import run_study
 from citydesk.models.classifiers import QUICK, Effort
 from citydesk.priority import evaluation, signals
 from citydesk.priority.score import COMPONENTS, DEFAULT_WEIGHTS, rank_queue, score_requests
-from citydesk.session import in_parallel
+from citydesk.session import in_parallel, materialize
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 
@@ -71,7 +71,9 @@ def random_selection_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Selection by score against selection by chance: precision, recall, territorial coverage and lift."""
     scored = _scored_with_area(spark, folder).select("request_id", "priority_score", "delayed", "planning_area")
-    queue, draws = in_parallel(spark, [lambda: rank_queue(scored), lambda: evaluation.random_draws(scored)])
+    queue, draws = in_parallel(
+        spark, [lambda: rank_queue(scored), lambda: materialize(evaluation.random_draws(scored))]
+    )
     return evaluation.compare_with_chance(queue, draws)
 
 

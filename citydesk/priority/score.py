@@ -123,6 +123,8 @@ def by_priority() -> list[Column]:
 
 def budget_size(n_requests: int, budget_percent: float) -> int:
     """How many requests a budget pays for."""
+    if not 0 <= budget_percent <= 100:
+        raise ValueError(f"A budget of {budget_percent}% is not a share of the requests.")
     return int(n_requests * budget_percent // 100)
 
 

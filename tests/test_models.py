@@ -1,4 +1,4 @@
-"""The classifiers, judged on the held-out year, and everything that the modelling job stores."""
+"""The classifiers, measured on the held-out year, and everything that the modelling job stores."""
 
 from dataclasses import asdict
 from datetime import date
@@ -140,7 +140,7 @@ def test_a_search_repeats_only_the_trials_it_has_not_run_on_this_data(noise, sto
     assert [len(list(store.versions(f"trials/{number}"))) for number in (1, 2)] == [2, 1]
 
 
-def test_each_fold_is_judged_by_a_model_that_never_saw_it(noise, store):
+def test_each_fold_is_scored_by_a_model_that_never_saw_it(noise, store):
     overfitting = Boosted(max_depth=9, learning_rate=0.5, n_rounds=3)
     result = frame(Folds.divide(noise, ["a", "b"], store).validate(overfitting))
     assert sorted(result.fold) == list(range(5))

@@ -8,7 +8,7 @@ from citydesk.jobs.priority import prioritize, triage_open_requests
 from citydesk.plans import features_sql, priority, priority_sql
 from citydesk.plans.shared_sql import LABELLED
 from citydesk.priority import evaluation
-from citydesk.priority.score import COMPONENTS, Weights, rank_queue, score_requests
+from citydesk.priority.score import COMPONENTS, Weights, budget_size, rank_queue, score_requests
 from citydesk.priority.signals import backtest_signals, equity_by_rate
 from citydesk.sources.store import Store
 from tests.support import assert_same, frame, rows, sql
@@ -61,6 +61,12 @@ def test_a_budget_too_small_for_one_request_has_no_precision(spark):
     assert (result.n_selected, result.score_precision, result.precision_gain, result.lift) == (0, None, None, None)
 
 
+def test_a_budget_is_rounded_down_and_cannot_exceed_the_requests():
+    assert [budget_size(19, percent) for percent in (0, 20, 30, 100)] == [0, 3, 5, 19]
+    with pytest.raises(ValueError, match="120"):
+        budget_size(19, 120)
+
+
 def test_varying_one_weight_keeps_the_proportions_of_the_others():
     varied = Weights().with_share("p_delay", 0.1)
     assert [getattr(varied, name) for name in COMPONENTS] == pytest.approx([0.1, 0.3, 0.375, 0.225])
