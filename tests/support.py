@@ -91,7 +91,9 @@ def land(folder: Path, name: str, records: list[dict] | pa.Table) -> None:
     table = records if isinstance(records, pa.Table) else pa.Table.from_pylist(records, schema)
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(table, target / "_landing")
+    (target / "_landing").rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
 def request(request_id: int, opened: str, closed: str | None = None, **fields) -> dict:

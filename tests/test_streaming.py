@@ -1,5 +1,7 @@
 """Every stream ends with the batch answer, whatever the order, the batches and the stops on the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +11,12 @@ import pytest
 from citydesk.plans import ingestion_sql, streams_sql
 from citydesk.sources import schemas
 from citydesk.sources.tables import Tables
-from citydesk.streaming.demand import follow_daily_demand, follow_district_load
+from citydesk.streaming.demand import DailyCounter, follow_daily_demand, follow_district_load
 from citydesk.streaming.outcomes import follow_outcomes, quarantine
 from citydesk.streaming.priority import follow_priorities
 from citydesk.streaming.runner import Pace
 from citydesk.streaming.weather import follow_weather_alerts, rejected_payloads
-from tests.support import assert_same, land, sql
+from tests.support import assert_same, land, request, sql
 
 
 def follow_with_mishaps(follow, source: Tables, streamed: str, folder: Path, store):
@@ -60,3 +62,22 @@ def test_weather_alerts_follow_the_last_revision(sample, tmp_path, store):
     alerts = follow_with_mishaps(follow_weather_alerts, sample, "weather_payloads", tmp_path, store)
     assert_same(alerts, sql(sample.folder, streams_sql.STREAM_WEATHER_ALERTS))
     assert not rejected_payloads(store).read().isEmpty()
+
+
+def test_a_running_stream_picks_up_files_that_land_later(spark, tmp_path, store):
+    def wait_for(n_requests):
+        deadline = time.monotonic() + 120
+        while [row.n_requests for row in DailyCounter(store, "request_type").counts().collect()] != [n_requests]:
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    land(tmp_path, "requests", [request(1, "2024-05-01 08:00")])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(follow_daily_demand, Tables(spark, tmp_path), store, Pace(every="1 second"))
+        try:
+            wait_for(1)
+            land(tmp_path, "requests", [request(1, "2024-05-01 08:00"), request(2, "2024-05-01 09:00")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
