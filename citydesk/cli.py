@@ -99,6 +99,7 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(
         prog="citydesk", description="Analytics for a city's service desk on Apache Spark."
     )
@@ -118,6 +119,7 @@ def _effort(options: argparse.Namespace) -> Effort:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name and show the start of its result."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("citydesk").setLevel(logging.INFO)

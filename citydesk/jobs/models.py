@@ -30,6 +30,7 @@ PREDICTIONS = "request_id bigint, y_true int, y_proba double, y_pred int"
 
 
 def training_set(features: FeatureSet) -> TrainingSet:
+    """The stored training rows, ready for fitting."""
     return TrainingSet.of(features.train, features.columns, features.train.count())
 
 
@@ -52,6 +53,7 @@ def predict_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> D
 
 
 def validation_folds(features: FeatureSet, store: Store, seed: int = SEED) -> Folds:
+    """The stored training rows in stratified folds, whose assignment is stored too."""
     return Folds.divide(features.train, features.columns, store, seed=seed)
 
 

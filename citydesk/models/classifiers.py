@@ -176,13 +176,16 @@ class TrainingSet:
         return cls(materialize(assembler.transform(placed).select("features", label, *keep)), n_rows, assembler)
 
     def subset(self, condition: Column, n_rows: int) -> TrainingSet:
+        """The ``n_rows`` rows that satisfy a condition on the kept columns."""
         return replace(self, rows=self.rows.where(condition), n_rows=n_rows)
 
     def fit(self, classifier: Classifier, seed: int = SEED) -> PipelineModel:
+        """A model that takes the named feature columns."""
         return PipelineModel([self.assembler, classifier.learner(self.n_rows, seed).fit(self.rows)])
 
 
 def input_columns(model: PipelineModel) -> list[str]:
+    """The feature columns of a fitted model, in order."""
     return model.stages[0].getInputCols()
 
 

@@ -55,9 +55,10 @@ class Clustering:
 def fit_clusters(points: DataFrame, k: int = 8, starts: int = 10, seed: int = SEED) -> Clustering:
     """Cluster rows by ``latitude`` and ``longitude``; fewer than ``k`` centres only for fewer distinct points."""
     places = materialize(points.groupBy(*AXES).count())
-    spread = points.agg(*[F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in AXES], F.count("*")).first()
-    clustering = Clustering(centres=(), deviations=(spread[0] or 1.0, spread[1] or 1.0))
-    if spread[2] == 0:
+    deviations = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in AXES]
+    n_points, east_west, north_south = points.agg(F.count("*"), *deviations).first()
+    clustering = Clustering(centres=(), deviations=(east_west, north_south))
+    if n_points == 0:
         return clustering
     return _settle(places, clustering.moved_to(_best_start(places, clustering.deviations, k, starts, seed)), k)
 

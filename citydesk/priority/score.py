@@ -53,6 +53,7 @@ COMPONENTS = tuple(field.name for field in fields(Weights))
 
 
 def weighted_sum(weights: dict[str, float | Column]) -> Column:
+    """The named columns, each times its weight, added in the order given."""
     return reduce(add, [F.col(name) * weight for name, weight in weights.items()])
 
 

@@ -62,6 +62,7 @@ class PartitionedTable:
         return self.store.has(self.name)
 
     def read(self) -> DataFrame:
+        """All current rows; none before the first change."""
         index = current_partitions(self.store, self.name)
         return self._scan(index, index)
 

@@ -47,6 +47,7 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def child(self, name: str) -> Store:
+        """The store in a subfolder."""
         return Store(self.spark, f"{self.root}/{name}")
 
     def _numbers(self, name: str) -> list[int]:
@@ -62,6 +63,7 @@ class Store:
         return (folder for folder in folders if self.files.exists(f"{folder}/{MARKER}"))
 
     def has(self, name: str) -> bool:
+        """Whether an output has a complete version."""
         return any(self.versions(name))
 
     def path(self, name: str) -> str:
@@ -97,6 +99,7 @@ class Store:
             yield Store(self.spark, folder)
 
     def bundle(self, name: str) -> Store:
+        """The newest complete version of a bundle."""
         return Store(self.spark, self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -115,10 +118,12 @@ class Store:
         return dict(zip(tables, in_parallel(self.spark, [partial(write, name) for name in tables])))
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
+        """The newest complete version of a table."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Like :meth:`read`, but a table that has not been written yet has no rows."""
         return self.spark.read.schema(schema).parquet(*islice(self.versions(name), 1))
 
     def once(self, name: str, build: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
@@ -131,6 +136,7 @@ class Store:
             df.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV)
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
+        """A table stored by :meth:`write_csv`, typed by ``schema``."""
         # Only text can hold a line break; files without any can be split between tasks.
         has_text = any(isinstance(field.dataType, StringType) for field in StructType.fromDDL(schema))
         return self.spark.read.csv(self.path(name), schema, multiLine=has_text, nullValue=_CSV_NULL_TEXT, **_CSV)

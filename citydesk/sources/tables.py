@@ -17,6 +17,7 @@ class Tables:
         self._replacements = replacements
 
     def replacing(self, **replacements: DataFrame) -> Tables:
+        """The same input with DataFrames in the place of the named tables."""
         return Tables(self.spark, self.folder, **{**self._replacements, **replacements})
 
     def path(self, name: str) -> str:

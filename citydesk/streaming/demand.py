@@ -29,6 +29,7 @@ class DailyCounter:
         self._seen = PartitionedTable(store, f"seen_by_{column}", seen, by_quarter("opened_date"))
 
     def arrivals(self, requests: DataFrame) -> DataFrame:
+        """The few columns of the requests that counting needs."""
         is_late = (F.col("partition_date") > opened_date()).alias("is_late")
         return requests.select("request_id", opened_date().alias("opened_date"), or_unknown(self.column), is_late)
 
@@ -45,6 +46,7 @@ class DailyCounter:
         return self.store.write(self.name, recounted.union(self.counts()).groupBy(*keys).agg(*newer))
 
     def counts(self) -> DataFrame:
+        """The counts as of the last finished batch."""
         schema = f"opened_date date, {self.column} string, {COUNT} bigint, n_late bigint"
         return self.store.read_or_empty(self.name, schema)
 
