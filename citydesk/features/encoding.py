@@ -73,7 +73,7 @@ class CategoryRates:
             )
         )
         # Every column counts every request once, so the ratio over all rows is the overall rate.
-        prior, n_bytes = counts.agg(F.sum("n_resolved") / F.sum("n_requests"), size_in_bytes()).first()
+        prior, n_bytes = counts.agg(F.sum("n_resolved") / F.sum("n_requests"), size_in_bytes(counts)).first()
         pull = double(prior) * smoothing
 
         def smoothed(n_resolved: str, n_requests: str) -> Column:

@@ -4,13 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# What a hash table spends on a row, and a row on a field, apart from any text or elements.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
 
-def size_in_bytes() -> Column:
-    """Aggregate: a generous measure of the rows, their length as JSON."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+def _width(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        return _FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return _FIELD_BYTES + sum(_width(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _width(F.map_keys(value), keys) + _width(F.map_values(value), values)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
+        return _FIELD_BYTES + F.coalesce(elements, F.lit(0))
+    return _FIELD_BYTES
+
+
+def size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: the memory that the rows of ``table`` need in a hash join. Columns of fixed width are not read."""
+    row = _ROW_BYTES + sum(_width(F.col(field.name), field.dataType) for field in table.schema)
+    return F.coalesce(F.sum(F.lit(row)), F.lit(0))
+
+
+def is_small(n_bytes: int) -> bool:
+    """Whether something of this measured size may be sent to every executor."""
+    return n_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
@@ -20,8 +44,8 @@ def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFram
     joined by shuffle, where adaptive execution splits the rows of frequent keys over several tasks.
     """
     if n_bytes is None:
-        n_bytes = table.agg(size_in_bytes()).first()[0]
-    return F.broadcast(table) if n_bytes <= BROADCAST_LIMIT_BYTES else table.hint("merge")
+        n_bytes = table.agg(size_in_bytes(table)).first()[0]
+    return F.broadcast(table) if is_small(n_bytes) else table.hint("merge")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, n_bytes: int | None = None) -> DataFrame:

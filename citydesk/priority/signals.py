@@ -76,7 +76,7 @@ def equity_by_rate(requests: DataFrame, rates: DataFrame) -> DataFrame:
     A district without history gets the plain mean of the rates.
     """
     rates = materialize(rates)
-    mean_rate, n_bytes = rates.agg(F.avg("rate"), size_in_bytes()).first()
+    mean_rate, n_bytes = rates.agg(F.avg("rate"), size_in_bytes(rates)).first()
 
     def rated(rows: DataFrame) -> DataFrame:
         known = {"has_history": F.col("rate").isNotNull(), "rate": F.coalesce("rate", double(mean_rate))}
