@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+from citydesk.session import scratch_folder
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""
@@ -26,11 +29,26 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. An existing one is never replaced."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+    @classmethod
+    @contextmanager
+    def working_folder(cls, spark: SparkSession) -> Iterator[str]:
+        """A newly made folder on shared storage, which is removed when the block ends."""
+        folder = scratch_folder(spark)
+        files = cls(spark, folder)
+        files._system.mkdirs(files._path(folder))
+        try:
+            yield folder
+        finally:
+            files._system.delete(files._path(folder), True)
