@@ -9,8 +9,8 @@ from citydesk.operators.lookup import broadcast_if_small
 from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
+from citydesk.sources.changelog import ChangeLog, n_batches
 from citydesk.sources.feed import VERSION, check_messages, quarantined_messages, typed_messages, valid_messages
-from citydesk.sources.partitioned import PartitionedTable, by_id_range
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 
@@ -30,32 +30,30 @@ def load_feed(tables: Tables, store: Store) -> DataFrame:
 def merge_feed(tables: Tables, store: Store) -> DataFrame:
     """Bring ``current_requests`` up to date with the feed, starting from the snapshot on the first run.
 
-    Versions decide, not arrival: applying messages twice, or in batches in any order, gives the same table.
+    Versions decide, not arrival: applying messages twice, or in batches in any order, gives the same table. A run
+    writes only its messages; they take the place of older rows when the table is read.
     """
-    table = PartitionedTable(store, "current_requests", _CURRENT_REQUESTS, by_id_range("request_id"))
+    table = ChangeLog(store, "current_requests", _CURRENT_REQUESTS, _apply_changes)
 
     def store_snapshot() -> None:
-        if not table.exists():
+        if not n_batches(table.store):
             origin = {"feed_id": F.lit(None), "changed_at": F.lit(None), "in_snapshot": F.lit(True)}
-            table.add_once(tables.requests.withColumns(origin), "request_id")
+            table.append(tables.requests.dropDuplicates(["request_id"]).withColumns(origin))
 
-    def newest_messages() -> DataFrame:
-        valid = load_feed(tables, store).where(F.col("problem").isNull()).drop("problem", "received_at")
-        return materialize(latest(valid, ["request_id"], VERSION))
-
-    _, changes = in_parallel(store.spark, [store_snapshot, newest_messages])
-    table.upsert(changes, _apply_changes)
+    _, messages = in_parallel(store.spark, [store_snapshot, lambda: load_feed(tables, store)])
+    valid = messages.where(F.col("problem").isNull()).drop("problem", "received_at")
+    origin = {"description": F.lit(None), "in_snapshot": F.lit(False)}
+    table.append(latest(valid, ["request_id"], VERSION).withColumns(origin))
 
     action = F.when(F.col("feed_id").isNull(), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
     return table.read().withColumn("merge_action", action).drop("changed_at", "in_snapshot")
 
 
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _apply_changes(rows: DataFrame) -> DataFrame:
     """Only changed requests are compared. Messages carry no description, so the stored one stays."""
+    stored, changes = rows.where("feed_id IS NULL"), rows.where("feed_id IS NOT NULL")
     changed_ids = broadcast_if_small(changes.select("request_id"))
-    contenders = stored.join(changed_ids, "request_id", "left_semi").unionByName(
-        changes.withColumn("in_snapshot", F.lit(False)), allowMissingColumns=True
-    )
+    contenders = stored.join(changed_ids, "request_id", "left_semi").unionByName(changes)
     inherited = [F.max(column).alias(column) for column in ("description", "in_snapshot")]
     winners = latest(contenders, ["request_id"], VERSION, *inherited)
     return stored.join(changed_ids, "request_id", "left_anti").unionByName(winners)

@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from citydesk.sources.partitioned import current_partitions
+from citydesk.sources.changelog import current_pieces, n_batches
 from citydesk.sources.store import Store
 
 
 def superseded(store: Store) -> list[str]:
     """List the folders that newer versions have replaced. Versions that may still be being written are left out."""
-    return [folder for name in store.files.names(store.root) for folder in _superseded(store, name)]
-
-
-def _superseded(store: Store, name: str) -> Iterator[str]:
-    output = f"{store.root}/{name}"
-    if name.startswith("_") or store.files.is_file(output):
-        return
-    if not store.has(name):
-        yield from superseded(store.child(name))
-        return
-    in_use = {f"{output}/{folder}" for folders in current_partitions(store, name).values() for folder in folders}
-    for version in store.older_folders(name):
-        if any(folder.startswith(f"{version}/") for folder in in_use):
-            parts = [f"{version}/data/{part}" for part in store.files.names(f"{version}/data") if "=" in part]
-            yield from (folder for folder in parts if folder not in in_use)
-        else:
-            yield version
+    names = [name for name in store.files.names(store.root) if not name.startswith("_")]
+    if last := n_batches(store):
+        in_use = current_pieces(store)
+        return [f"{store.root}/{name}" for name in names if name not in in_use and int(name.split("-")[1]) < last]
+    folders = [name for name in names if not store.files.is_file(f"{store.root}/{name}")]
+    return [
+        folder
+        for name in folders
+        for folder in (store.older_folders(name) if store.has(name) else superseded(store.child(name)))
+    ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.dates import opened_date
 from citydesk.functions.text import or_unknown
 from citydesk.operators.counts import COUNT, total_by
-from citydesk.sources.partitioned import PartitionedTable, by_quarter
+from citydesk.sources.changelog import ChangeLog
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
@@ -17,38 +17,38 @@ from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 class DailyCounter:
     """Distinct requests per opening day and value of ``column``, and how many of them were loaded on a later day.
 
-    ``seen_by_<column>`` remembers every request under its opening quarter, where any copy of it must land too. The
-    quarters that a batch touches are counted again, and their counts replace the old ones in ``daily_by_<column>``.
+    ``seen_by_<column>`` remembers every request. Only those that a batch adds to it are counted, and their counts are
+    added to ``daily_by_<column>``.
     """
 
     def __init__(self, store: Store, column: str):
-        self.store = store
         self.column = column
         self.name = f"daily_by_{column}"
-        seen = f"request_id bigint, opened_date date, {column} string, is_late boolean"
-        self._seen = PartitionedTable(store, f"seen_by_{column}", seen, by_quarter("opened_date"))
+        counts = f"opened_date date, {column} string, {COUNT} bigint, n_late bigint"
+        self._seen = ChangeLog(store, f"seen_by_{column}", f"request_id bigint, {counts}")
+        self.daily = ChangeLog(store, self.name, counts, self._total)
+
+    def _total(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy("opened_date", self.column).agg(*[F.sum(n).alias(n) for n in (COUNT, "n_late")])
 
     def arrivals(self, requests: DataFrame) -> DataFrame:
         """The few columns of the requests that counting needs."""
-        is_late = (F.col("partition_date") > opened_date()).alias("is_late")
-        return requests.select("request_id", opened_date().alias("opened_date"), or_unknown(self.column), is_late)
-
-    def add(self, arrivals: DataFrame) -> DataFrame:
-        """Take in a batch of :meth:`arrivals` and return all counts."""
-        keys = ["opened_date", self.column]
-        recounted = (
-            self._seen.add_once(arrivals, "request_id")
-            .groupBy(*keys)
-            .agg(F.count("*").alias(COUNT), F.count_if("is_late").alias("n_late"))
+        return requests.select(
+            "request_id",
+            opened_date().alias("opened_date"),
+            or_unknown(self.column),
+            F.lit(1).alias(COUNT),
+            (F.col("partition_date") > opened_date()).alias("n_late"),
         )
-        # Counts only grow, so the larger one is the newer.
-        newer = [F.max(count).alias(count) for count in (COUNT, "n_late")]
-        return self.store.write(self.name, recounted.union(self.counts()).groupBy(*keys).agg(*newer))
+
+    def add(self, arrivals: DataFrame) -> None:
+        """Take in a batch of :meth:`arrivals`."""
+        self._seen.append_new(arrivals, "request_id")
+        self.daily.follow(self._seen, self._total)
 
     def counts(self) -> DataFrame:
         """The counts as of the last finished batch."""
-        schema = f"opened_date date, {self.column} string, {COUNT} bigint, n_late bigint"
-        return self.store.read_or_empty(self.name, schema)
+        return self.daily.read()
 
 
 def follow_daily_demand(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
@@ -63,11 +63,13 @@ def follow_district_load(tables: Tables, store: Store, pace: Pace = CATCH_UP, da
     """Keep ``district_load``: each district's distinct requests in the ``days`` days before every midnight."""
     counter, name = DailyCounter(store, "district_id"), "district_load"
     midnights = F.sequence(F.date_add("opened_date", 1), F.date_add("opened_date", days))
+    schema = f"district_id string, window_end date, {COUNT} bigint"
+    load = ChangeLog(store, name, schema, lambda windows: total_by(windows, "district_id", "window_end"))
 
     def update(arrivals: DataFrame) -> None:
-        windows = counter.add(arrivals).withColumn("window_end", F.explode(midnights))
-        store.write(name, total_by(windows, "district_id", "window_end"))
+        counter.add(arrivals)
+        load.follow(counter.daily, lambda added: load.merge(added.withColumn("window_end", F.explode(midnights))))
 
     requests = tables.stream("requests", pace.files_per_batch)
     run_stream(counter.arrivals(requests), update, store, name, pace)
-    return store.read_or_empty(name, f"district_id string, window_end date, {COUNT} bigint")
+    return load.read()

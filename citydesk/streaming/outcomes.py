@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.outcome import is_closed, is_delayed, is_past_goal
-from citydesk.operators.lookup import broadcast_if_small
 from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
+from citydesk.sources.changelog import ChangeLog
 from citydesk.sources.feed import VERSION, check_messages, quarantined_messages, valid_messages
-from citydesk.sources.partitioned import PartitionedTable, by_id_range
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
@@ -22,28 +19,31 @@ _MESSAGES = """
     request_id bigint, feed_id bigint, changed_at timestamp_ntz, opened_at timestamp_ntz, closed_at timestamp_ntz"""
 
 
-def quarantine(store: Store) -> PartitionedTable:
+def quarantine(store: Store) -> ChangeLog:
     """The invalid messages that the stream has set aside."""
     schema = f"{schemas.REQUEST_FEED}, problem string"
-    return PartitionedTable(store, "quarantined_messages", schema, by_id_range("feed_id"))
+    return ChangeLog(store, "quarantined_messages", schema, lambda messages: messages.distinct())
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return latest(versions, ["request_id"], VERSION, F.sum("n_versions").alias("n_versions"))
 
 
 def follow_outcomes(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``current_versions`` up to date from the feed, quarantine invalid messages, and return the outcomes."""
-    seen = PartitionedTable(store, "seen_messages", _MESSAGES, by_id_range("request_id"))
-    versions = PartitionedTable(store, "current_versions", f"{_MESSAGES}, n_versions bigint", seen.partition)
+    seen = ChangeLog(store, "seen_messages", _MESSAGES)
+    versions = ChangeLog(store, "current_versions", f"{_MESSAGES}, n_versions bigint", _current)
 
     def update(valid: DataFrame) -> None:
-        changed = broadcast_if_small(materialize(valid.select("request_id").distinct()))
-        history = seen.add_once(valid, "feed_id").join(changed, "request_id", "left_semi")
-        current = latest(history, ["request_id"], VERSION, F.count("*").alias("n_versions"))
-        versions.upsert(valid, lambda stored, _: stored.join(changed, "request_id", "left_anti").unionByName(current))
+        seen.append_new(valid.select(*seen.schema.names), "feed_id")
+        versions.follow(seen, lambda new: _current(new.withColumn("n_versions", F.lit(1))))
 
     def apply(messages: DataFrame) -> None:
         checked = materialize(check_messages(messages))
-        valid = valid_messages(checked).select(*seen.schema.names)
-        set_aside = partial(quarantine(store).add_once, quarantined_messages(checked), "feed_id")
-        in_parallel(store.spark, [partial(update, valid), set_aside])
+        in_parallel(
+            store.spark,
+            [lambda: update(valid_messages(checked)), lambda: quarantine(store).append(quarantined_messages(checked))],
+        )
 
     run_stream(tables.stream("request_feed", pace.files_per_batch), apply, store, "request_outcomes", pace)
     return current_outcomes(versions.read())

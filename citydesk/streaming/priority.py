@@ -14,13 +14,14 @@ from citydesk.models.evaluation import scores_of
 from citydesk.priority.score import BUDGET_PERCENT, DEFAULT_WEIGHTS, PriorityScale, Weights, rank_queue
 from citydesk.priority.signals import DEPLOYED_MODEL, RATED_COLUMNS, backtest_signals, describe, to_signals
 from citydesk.session import materialize
-from citydesk.sources.partitioned import PartitionedTable, by_id_range
+from citydesk.sources.changelog import ChangeLog, n_batches, near
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FROZEN = "frozen_ranking"
 _SCORED = "request_id bigint, priority_score double, flagged boolean"
+_WAITING = "request_id bigint, opened_at timestamp_ntz, delayed boolean, subtype string, district_id string"
 
 
 def freeze_ranking(tables: Tables, store: Store, weights: Weights, budget_percent: float, years: Years) -> None:
@@ -43,7 +44,9 @@ def follow_priorities(
 ) -> DataFrame:
     """Add each arriving request that the deployed model has scored to ``scored_requests``, flagged if urgent.
 
-    The ranking is frozen on the first run, so a request's score does not depend on the company it arrives in.
+    The ranking is frozen on the first run, so a request's score does not depend on the company it arrives in. A
+    request whose prediction has not landed yet goes to ``waiting_requests``. Those are tried again at every start, and
+    with every batch that finds the predictions changed.
     """
     if not store.has(_FROZEN):
         freeze_ranking(tables, store, weights, budget_percent, years)
@@ -51,16 +54,33 @@ def follow_priorities(
     history, settings = History.load(frozen), frozen.read_settings("scale")
     scale = PriorityScale.from_settings(settings)
     flagged = F.coalesce(F.col("priority_score") >= double(settings["cutoff"]), F.lit(False)).alias("flagged")
-    scored = PartitionedTable(store, "scored_requests", _SCORED, by_id_range("request_id"))
+    scored = ChangeLog(store, "scored_requests", _SCORED)
 
-    def add_scores(arrivals: DataFrame) -> None:
-        # The predictions grow with the data. Their files are skipped by id, so a batch reads only its own stretch.
-        first, last = arrivals.agg(F.min("request_id"), F.max("request_id")).first()
-        nearby = tables.model_scores.where(F.col("request_id").between(F.lit(first), F.lit(last)))
-        predicted = describe(arrivals).join(scores_of(nearby, DEPLOYED_MODEL), "request_id")
+    def still_waiting(requests: DataFrame) -> DataFrame:
+        return requests.dropDuplicates(["request_id"]).join(scored.read(), "request_id", "left_anti")
+
+    waiting, tried_with = ChangeLog(store, "waiting_requests", _WAITING, still_waiting), None
+
+    def publish(predicted: DataFrame) -> None:
         rated = scale.apply(to_signals(predicted, tables.weather, history))
-        scored.add_once(materialize(rated.select("request_id", "priority_score", flagged)), "request_id")
+        scored.append_new(rated.select("request_id", "priority_score", flagged), "request_id")
+
+    def retry(predictions: DataFrame) -> None:
+        nonlocal tried_with
+        edition = frozenset(predictions.inputFiles())
+        if n_batches(waiting.store) and (edition != tried_with or not edition):
+            publish(waiting.read().join(scores_of(predictions, DEPLOYED_MODEL), "request_id"))
+        tried_with = edition
+
+    def add_scores(arrivals: DataFrame) -> None:
+        predictions, described = tables.model_scores, materialize(describe(arrivals))
+        retry(predictions)
+        nearby = scores_of(predictions.where(near(described, "request_id")), DEPLOYED_MODEL)
+        matched = materialize(described.join(nearby, "request_id", "left"))
+        publish(matched.where("y_proba IS NOT NULL"))
+        waiting.append(matched.where("y_proba IS NULL"))
 
+    retry(tables.model_scores)
     requests = tables.stream("requests", pace.files_per_batch)
     arriving = requests.select("request_id", "opened_at", "closed_at", *RATED_COLUMNS)
     run_stream(arriving, add_scores, store, "priorities", pace)

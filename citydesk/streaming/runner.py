@@ -1,8 +1,8 @@
 """Running a stream into stored tables.
 
 Rows arrive weeks late, or again, and must still count exactly once, so no watermark could ever release streaming state.
-The streams therefore keep none on the executors: what they have seen lies in partitioned tables, of which a micro-batch
-reads only the partitions it touches.
+The streams therefore keep none on the executors: what they have seen lies in stored tables, to which a micro-batch
+appends only its own changes.
 
 Spark records which files each micro-batch covers and replays an unfinished batch after a stop. Every handler gives the
 same tables when it sees rows twice, so none is lost or repeated.

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from citydesk.functions.numeric import double
 from citydesk.functions.weather import extreme_flags, is_extreme, rain_threshold
 from citydesk.session import in_parallel, materialize, spread
-from citydesk.sources.partitioned import PartitionedTable, by_id_range, by_quarter
+from citydesk.sources.changelog import ChangeLog
 from citydesk.sources.payloads import READINGS, check_weather, latest_readings, rejections, weather_readings
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from citydesk.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def rejected_payloads(store: Store) -> PartitionedTable:
+def rejected_payloads(store: Store) -> ChangeLog:
     """The unusable payloads that the stream has met."""
     schema = "payload_id bigint, site_id bigint, fetched_at timestamp_ntz, http_status int, problem string"
-    return PartitionedTable(store, "rejected_payloads", schema, by_id_range("payload_id"))
+    return ChangeLog(store, "rejected_payloads", schema, lambda payloads: payloads.distinct())
 
 
 def follow_weather_alerts(tables: Tables, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
@@ -29,18 +29,15 @@ def follow_weather_alerts(tables: Tables, store: Store, pace: Pace = CATCH_UP) -
     if not store.has("alert_levels"):
         store.write_settings("alert_levels", tables.weather.agg(rain_threshold().alias("rain")).first().asDict())
     schema = f"{READINGS}, fetched_at timestamp_ntz, position int"
-    readings = PartitionedTable(store, "site_readings", schema, by_quarter("weather_date"))
-
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_readings(stored.unionByName(arrived))
+    readings = ChangeLog(store, "site_readings", schema, latest_readings)
 
     def apply(payloads: DataFrame) -> None:
         checked = materialize(check_weather(spread(payloads)))
         in_parallel(
             store.spark,
             [
-                lambda: rejected_payloads(store).add_once(rejections(checked), "payload_id"),
-                lambda: readings.upsert(weather_readings(checked), keep_latest),
+                lambda: rejected_payloads(store).append(rejections(checked)),
+                lambda: readings.append(latest_readings(weather_readings(checked))),
             ],
         )
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from citydesk.operators.ranking import latest
 from citydesk.session import checkpoint_dir, scratch_folder
-from citydesk.sources import partitioned
-from citydesk.sources.partitioned import PartitionedTable
+from citydesk.sources import changelog
+from citydesk.sources.changelog import ChangeLog
 from citydesk.sources.retention import superseded
 from tests.support import rows
 
@@ -58,30 +58,36 @@ def test_csv_keeps_every_value(spark, store):
     assert rows(store.read_csv("texts", schema)) == records
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
+def test_a_batch_writes_only_its_changes_and_the_latest_version_is_read(spark, store):
     schema = "k int, version int"
-    table = PartitionedTable(store, "keyed", schema, F.expr("k div 10"))
+    table = ChangeLog(store, "keyed", schema, lambda changes: latest(changes, ["k"], ["version"]))
     assert table.read().collect() == []
     for changes in ([(1, 1), (2, 5), (11, 1)], [(1, 2), (2, 4), (3, 1)], []):
-        table.upsert(
-            spark.createDataFrame(changes, schema), lambda old, new: latest(old.union(new), ["k"], ["version"])
-        )
+        table.append(spark.createDataFrame(changes, schema))
     assert rows(table.read()) == [(1, 2), (2, 5), (3, 1), (11, 1)]
-    written = [sorted(part.name for part in Path(version).glob("data/part=*")) for version in store.versions("keyed")]
-    assert written == [[], ["part=0"], ["part=0", "part=1"]]
-    assert superseded(store) == [f"{store.root}/keyed/v000001/data/part=0"]
+    assert [table.store.read(f"changes-{number}").count() for number in (1, 2, 3)] == [3, 3, 0]
+    assert superseded(store) == []
 
 
-def test_rows_are_added_once_and_many_small_additions_are_joined_up(spark, store, monkeypatch):
-    monkeypatch.setattr(partitioned, "MAX_PIECES", 2)
-    table = PartitionedTable(store, "keys", "k int", F.expr("k div 10"))
+def test_rows_are_added_and_counted_once_and_many_small_additions_are_joined_up(spark, store, monkeypatch):
+    monkeypatch.setattr(changelog, "MERGE_EVERY", 2)
+    table = ChangeLog(store, "keys", "k int")
+    total = ChangeLog(store.child("derived"), "total", "k bigint", lambda parts: parts.agg(F.sum("k").alias("k")))
     pieces = []
-    for keys in ([1, 1, 11], [1, 2, 2], [2, 3]):
-        touched = table.add_once(spark.createDataFrame(zip(keys), "k int"), "k")
-        pieces.append(len(partitioned.current_partitions(store, "keys")["part=0"]))
-    assert pieces == [1, 2, 1]
-    assert rows(touched) == [(1,), (2,), (3,)]
-    assert rows(table.read()) == [(1,), (2,), (3,), (11,)]
+    for keys in ([1, 1, 11], [1, 2, 2], [2, 3], [], [4, 11]):
+        table.append_new(spark.createDataFrame(zip(keys), "k int"), "k")
+        pieces.append(len(changelog.current_pieces(table.store)))
+        if len(keys) == 2:
+            total.follow(table, total.merge)
+    assert pieces == [1, 1, 2, 1, 2]
+    assert (rows(table.read()), rows(total.read())) == ([(1,), (2,), (3,), (4,), (11,)], [(21,)])
+    replaced = ["changes-1", "changes-2", "changes-3", "changes-4", "merged-2"]
+    assert superseded(table.store) == [f"{store.root}/keys/{name}" for name in replaced]
+
+
+def test_one_old_id_does_not_widen_what_a_batch_reads(spark):
+    batch = spark.range(99_000, 99_100).union(spark.range(5, 6))
+    assert spark.range(100_000).where(changelog.near(batch, "id")).count() == 101
 
 
 def test_only_versions_before_the_current_one_are_superseded(store):

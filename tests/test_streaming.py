@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from citydesk.jobs.feed import merge_feed
 from citydesk.plans import ingestion_sql, streams_sql
 from citydesk.sources import schemas
 from citydesk.sources.tables import Tables
@@ -64,6 +65,43 @@ def test_weather_alerts_follow_the_last_revision(sample, tmp_path, store):
     assert not rejected_payloads(store).read().isEmpty()
 
 
+def test_a_request_waits_for_a_prediction_that_lands_later(spark, small_sample, tmp_path, store):
+    for name in ("requests", "weather"):
+        land(tmp_path, name, pq.read_table(small_sample.path(name)))
+    scores = pq.read_table(small_sample.path("model_scores"))
+    is_late = scores["request_id"].to_numpy() % 10 == 0
+    expected = sql(small_sample.folder, streams_sql.STREAM_PRIORITY_SCORING)
+
+    land(tmp_path, "model_scores", scores.filter(~is_late))
+    assert follow_priorities(Tables(spark, tmp_path), store).count() < expected.num_rows
+    land(tmp_path, "model_scores", scores.filter(is_late))
+    assert_same(follow_priorities(Tables(spark, tmp_path), store).select("request_id"), expected.select(["request_id"]))
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (follow_district_load, "requests"),
+        (follow_outcomes, "request_feed"),
+        (follow_weather_alerts, "weather_payloads"),
+        (merge_feed, "request_feed"),
+    ],
+    ids=["district load", "outcomes", "weather", "merge"],
+)
+def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, sample, tmp_path, store, job, streamed):
+    def rows_stored():
+        return sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet"))
+
+    table, totals = pq.read_table(sample.path(streamed)), []
+    for batch in (table[: -table.num_rows // 100], table[-table.num_rows // 100 :]):
+        land(tmp_path, streamed, batch)
+        delivered = spark.createDataFrame(batch, schemas.BY_TABLE[streamed])
+        tables = Tables(spark, tmp_path, requests=sample.requests, weather=sample.weather)
+        job(tables.replacing(**{streamed: delivered}), store)
+        totals.append(rows_stored())
+    assert 0 < totals[1] - totals[0] < totals[0] / 20
+
+
 def test_a_running_stream_picks_up_files_that_land_later(spark, tmp_path, store):
     def wait_for(n_requests):
         deadline = time.monotonic() + 120
