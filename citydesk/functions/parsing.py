@@ -41,9 +41,11 @@ def parse_json(text: Column, data_type: str) -> Column:
     """The document as ``data_type``, or null unless the whole text is valid JSON of that shape.
 
     ``from_json`` alone keeps the readable part of a broken document and ignores what follows the first value.
-    Parsing the text inside an envelope that must be read to its end closes both gaps.
+    Parsing the text inside an envelope that must be read to its end closes both gaps. A text could still go on with
+    further fields of the envelope, but then it is not also the only element of an array.
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, f"document {data_type}, complete boolean, fault string", _STRICT_JSON)
     sound = F.filter(F.array(parsed), lambda result: result["complete"] & result["fault"].isNull())
-    return F.get(sound, 0)["document"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, F.get(sound, 0)["document"])

@@ -112,6 +112,7 @@ def test_only_plain_decimals_are_numbers(spark):
 
 def test_json_must_be_valid_to_its_end_and_of_the_declared_shape(spark):
     bad = ["[1, 2", "[1] trailing", "[1]}", "[1][2]", "[1,]", '["1"]', "[NaN]", '["NaN"]', "[true]", "{}", "", None]
+    bad += ['[1],"x":1', '[1],"complete":true} junk', 'null,"document":[1]', "[1]]", "[1],[2]"]
     cases = {" [1, 2.5, null]\n": [1.0, 2.5, None], "[]": [], **dict.fromkeys(bad)}
     check(spark, parsing.parse_json(F.col("t"), "array<double>"), "t string", cases)
 
