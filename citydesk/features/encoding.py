@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,12 +37,13 @@ _RATES_SCHEMA = """
 class CategoryRates:
     """Resolution rates per category value, those of rare values pulled towards the overall rate ``prior``.
 
-    ``rates`` is a stored table, because nothing bounds the number of values; ``n_bytes`` decides how it is joined.
+    ``rates`` is a stored table, because nothing bounds the number of values. Each column's own ``n_bytes`` decide how
+    it is joined, so one huge column does not make the facts shuffle on the few values of another.
     """
 
     rates: DataFrame
     prior: float | None
-    n_bytes: int
+    n_bytes: Mapping[str, int]
     columns: Sequence[str]
     n_folds: int
     seed: int
@@ -72,8 +73,11 @@ class CategoryRates:
                 *[F.expr(f"sum(if(fold != {n}, resolved, 0)) AS resolved_without_{n}") for n in range(n_folds)],
             )
         )
-        # Every column counts every request once, so the ratio over all rows is the overall rate.
-        prior, n_bytes = counts.agg(F.sum("n_resolved") / F.sum("n_requests"), size_in_bytes(counts)).first()
+        # Every column counts every request once, so the ratio over any column's rows is the overall rate.
+        totals = counts.groupBy("column_name").agg(F.sum("n_resolved") / F.sum("n_requests"), size_in_bytes(counts))
+        prior, n_bytes = None, dict.fromkeys(columns, 0)
+        for column, prior, size in totals.collect():
+            n_bytes[column] = size
         pull = double(prior) * smoothing
 
         def smoothed(n_resolved: str, n_requests: str) -> Column:
@@ -120,6 +124,6 @@ class CategoryRates:
             if column == "district_id":
                 features["district_rate"] = F.coalesce("raw_rate", prior)
             rates = self.rates.where(f"column_name = '{column}'")
-            matched = look_up(rows, rates, or_unknown(column) == F.col("category_value"), self.n_bytes)
+            matched = look_up(rows, rates, or_unknown(column) == F.col("category_value"), self.n_bytes[column])
             rows = matched.withColumns(features).drop(*self.rates.columns)
         return rows

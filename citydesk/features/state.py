@@ -21,7 +21,7 @@ from citydesk.features.scaling import Scaler, feature_statistics, require_comple
 from citydesk.functions.chance import SEED
 from citydesk.functions.numeric import double
 from citydesk.functions.weather import extreme_flags
-from citydesk.session import in_parallel, materialize
+from citydesk.session import in_parallel
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 
@@ -106,8 +106,10 @@ class FeatureState:
                 return History.fit(train, tables.weather, bundle, seed=seed)
 
             history, observed = in_parallel(store.spark, [learn, observe])
-            unscaled = materialize(history.apply(observed, is_train).select(*_ROW_COLUMNS, *FEATURES))
-            statistics = bundle.write("statistics", feature_statistics(unscaled.where(was_trained_on()), FEATURES))
+            split = F.when(was_trained_on(), "train").otherwise("other").alias("split")
+            encoded = history.apply(observed, is_train).select(*_ROW_COLUMNS, *FEATURES, split)
+            unscaled = Store.scratch(store.spark).write("unscaled", encoded, partition_by=["split"])
+            statistics = bundle.write("statistics", feature_statistics(unscaled.where("split = 'train'"), FEATURES))
             bundle.write_settings("scaler", asdict(Scaler.from_statistics(statistics, FEATURES)))
         state = cls.load(store)
         return state, state._scaled(unscaled)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from citydesk.features.encoding import ENCODED, CategoryRates
 from citydesk.operators import lookup
 from citydesk.plans import demand, evaluation, features, territory
+from citydesk.sources.store import Store
 from tests.support import assert_same, physical_plan
 
 
@@ -41,3 +43,19 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, small_sample, mo
     assert "SortMergeJoin" not in physical_plan(broadcast)
     assert "Broadcast" not in physical_plan(shuffled)
     assert_same(shuffled, broadcast)
+
+
+def test_one_huge_category_is_the_only_one_shuffled_and_its_hot_value_is_split(spark, monkeypatch):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        plain.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 100_000)
+    categories = {column: "id % 5" for column in ENCODED} | {"subtype": "if(id % 4 = 0, id, -1)"}
+    columns = [f"string({value}) AS {column}" for column, value in categories.items()]
+    train = plain.range(40_000, numPartitions=8).selectExpr("id AS request_id", "int(id % 2) AS resolved", *columns)
+
+    encoded = CategoryRates.fit(train, Store.scratch(plain)).encode(train)
+    assert encoded.toArrow().num_rows == 40_000
+    final = physical_plan(encoded).split("== Initial Plan ==")[0]
+    assert (final.count("BroadcastHashJoin"), final.count("SortMergeJoin"), final.count("skew=true")) == (6, 1, 1)
