@@ -1,28 +1,22 @@
-"""K-means clustering of map points with several starts, in a few passes over the data.
-
-Ten starts of up to 300 iterations would scan the points hundreds of times. The starts therefore run on the weighted
-centroids of a fine grid, and only the best of them is iterated to convergence on the points themselves.
-"""
+"""K-means clustering of map points: the cheapest of several starts, each run on all the distinct points."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.chance import SEED
-from citydesk.session import in_parallel, materialize
+from citydesk.session import fixed_layout, in_parallel, materialize
 
 AXES = ("longitude", "latitude")
-CELLS_PER_DEVIATION = 16
-MIN_CELLS_PER_CLUSTER = 50
 MAX_ITERATIONS = 300
-SETTLED_DEGREES = 2e-4
+# A start has converged once no centre moves further than this many standard deviations.
+TOLERANCE = 1e-3
 
 Point = tuple[float, float]
 
@@ -34,9 +28,6 @@ class Clustering:
     centres: tuple[Point, ...]
     deviations: Point
 
-    def moved_to(self, centres: list[Point]) -> Clustering:
-        return replace(self, centres=tuple(sorted(centres)))
-
     def centre(self, axis: str) -> Column:
         """The centre coordinate of a row's ``cluster_id``."""
         return F.lit([centre[AXES.index(axis)] for centre in self.centres]).cast("array<double>")[F.col("cluster_id")]
@@ -55,47 +46,24 @@ class Clustering:
 def fit_clusters(points: DataFrame, k: int = 8, starts: int = 10, seed: int = SEED) -> Clustering:
     """Cluster rows by ``latitude`` and ``longitude``; fewer than ``k`` centres only for fewer distinct points."""
     places = materialize(points.groupBy(*AXES).count())
-    deviations = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in AXES]
-    n_points, east_west, north_south = points.agg(F.count("*"), *deviations).first()
-    clustering = Clustering(centres=(), deviations=(east_west, north_south))
-    if n_points == 0:
-        return clustering
-    return _settle(places, clustering.moved_to(_best_start(places, clustering.deviations, k, starts, seed)), k)
-
-
-def _centroid() -> list[Column]:
-    return [(F.sum(F.col(axis) * F.col("count")) / F.sum("count")).alias(axis) for axis in AXES]
-
-
-def _best_start(places: DataFrame, deviations: Point, k: int, starts: int, seed: int) -> list[Point]:
-    standardized = [F.col(axis) / deviation for axis, deviation in zip(AXES, deviations)]
-    grid = [F.floor(coordinate * CELLS_PER_DEVIATION) for coordinate in standardized]
-    cells = places.groupBy(*grid).agg(*_centroid(), F.sum("count").alias("count")).orderBy(*AXES)
-    vectors = array_to_vector(F.array(*standardized)).alias("features"), "count"
-    weighted = materialize(cells.select(*vectors))
-    if weighted.count() < MIN_CELLS_PER_CLUSTER * k:
-        weighted = places.select(*vectors)
-
-    learners = [
-        KMeans(k=k, seed=seed + start, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-2, solver="row")
-        for start in range(starts)
-    ]
-    models = in_parallel(places.sparkSession, [partial(learner.fit, weighted) for learner in learners], starts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [(float(x * deviations[0]), float(y * deviations[1])) for x, y in best.clusterCenters()]
-
-
-def _settle(places: DataFrame, clustering: Clustering, k: int) -> Clustering:
-    """Move every centre to the mean of its points until none moves. A missing centre restarts at the farthest point."""
-    for _ in range(MAX_ITERATIONS):
-        farthest = F.max(F.struct("cost", *AXES)).alias("farthest")
-        clusters = clustering.assign(places).groupBy("cluster_id").agg(*_centroid(), farthest).collect()
-        means = [(cluster.longitude, cluster.latitude) for cluster in clusters]
-        outlier = max(cluster.farthest for cluster in clusters)
-        moves = [math.dist(mean, clustering.centres[cluster.cluster_id]) for mean, cluster in zip(means, clusters)]
-        if len(means) < k and outlier.cost > 1e-18:
-            means.append((outlier.longitude, outlier.latitude))
-        elif len(means) == len(clustering.centres) and max(moves) < SETTLED_DEGREES:
-            break
-        clustering = clustering.moved_to(means)
-    return clustering
+    spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in AXES]
+    deviations, n_places = tuple(points.agg(*spreads).first()), places.count()
+    if n_places == 0:
+        return Clustering((), deviations)
+
+    vectors = array_to_vector(F.array(*[F.col(axis) / deviation for axis, deviation in zip(AXES, deviations)]))
+    weighted = materialize(fixed_layout(places, n_places, *AXES).select(vectors.alias("features"), "count"))
+    # Every seeding step adds a centre at least, so ``k`` of them find enough even among very few points.
+    learner = partial(KMeans, k=k, initSteps=k, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    fits = [partial(learner(seed=seed + start).fit, weighted) for start in range(starts)]
+    centres = _cheapest(in_parallel(points.sparkSession, fits, starts), min(k, n_places)).clusterCenters()
+    return Clustering(tuple(sorted(tuple((centre * deviations).tolist()) for centre in centres)), deviations)
+
+
+def _cheapest(models: list[KMeansModel], n_clusters: int) -> KMeansModel:
+    for model in sorted(models, key=lambda model: model.summary.trainingCost):
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"The best start of k-means has not converged after {MAX_ITERATIONS} iterations.")
+        if sum(map(bool, model.summary.clusterSizes)) == n_clusters:
+            return model
+    raise RuntimeError(f"No start of k-means ended with {n_clusters} clusters.")

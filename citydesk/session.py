@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -13,6 +14,7 @@ from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -26,6 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Learners run many short jobs, so small tables get few tasks; large ones get tasks that fit in memory.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK, USUAL_TASKS = 25_000, 1_000_000, 64
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -82,3 +87,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that is about to get far more work per byte than its scan assumed."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if task_count(df) < cores else df
+
+
+def fixed_layout(df: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Rows in partitions and an order that follow from their number and their unique key alone.
+
+    MLlib's learners sample by partition and position, so only then does a seed mean the same model on any cluster.
+    """
+    tasks = max(1, math.ceil(n_rows / MAX_ROWS_PER_TASK), min(USUAL_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    return df.repartitionById(tasks, F.pmod(F.hash(*key), F.lit(tasks))).sortWithinPartitions(*key)

@@ -4,6 +4,7 @@ import pytest
 
 from citydesk.demand.territory import assign_hot_spots, hot_spots
 from citydesk.jobs.demand import find_hot_spots
+from citydesk.operators import clustering
 from tests.support import frame
 
 AXES = ["longitude", "latitude"]
@@ -28,7 +29,9 @@ def lowest_cost(points: np.ndarray, k: int, starts: int) -> float:
     return min(costs)
 
 
-def test_hot_spots_are_a_converged_clustering_of_every_point(rough, store):
+def test_hot_spots_are_a_converged_clustering_of_every_point(rough, store, monkeypatch):
+    starts, cheapest = [], clustering._cheapest
+    monkeypatch.setattr(clustering, "_cheapest", lambda models, k: starts.extend(models) or cheapest(models, k))
     spots = frame(find_hot_spots(rough, store)).sort_values("cluster_id")
     assigned = frame(store.read("request_clusters"))
     deviation = assigned[AXES].std(ddof=0).to_numpy()
@@ -42,6 +45,14 @@ def test_hot_spots_are_a_converged_clustering_of_every_point(rough, store):
     assert spots[AXES].to_numpy() == pytest.approx(assigned.groupby("cluster_id")[AXES].mean().to_numpy(), abs=2e-4)
     assert spots.cost.sum() == pytest.approx(distances.min(axis=1).sum())
     assert spots.cost.sum() < 1.05 * lowest_cost(points, 8, starts=15)
+    assert len(starts) == 10
+    assert spots.cost.sum() == pytest.approx(min(start.summary.trainingCost for start in starts), rel=1e-4)
+
+
+def test_a_clustering_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        cluster(spark, np.random.default_rng(0).normal((-43.5, -22.9), 0.05, (200, 2)))
 
 
 def test_planted_clusters_are_found_even_beside_one_dominant_address(spark):
