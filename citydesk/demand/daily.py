@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import flag
@@ -34,17 +34,20 @@ def tally(requests: DataFrame, dated_by: str = "partition_date") -> DataFrame:
     )
 
 
-def weather_days(weather: DataFrame) -> DataFrame:
+def weather_days(weather: DataFrame, *keep: str) -> DataFrame:
     """The six measures by ``demand_date``."""
-    return weather.select(F.col("weather_date").alias("demand_date"), *MEASURES)
+    return weather.select(*keep, F.col("weather_date").alias("demand_date"), *MEASURES)
 
 
-def classify_days(weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Every day with weather, its flags and its class: ``normal``, ``holiday``, ``extreme`` or ``extreme_holiday``."""
+def classify_days(weather: DataFrame, holidays: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every day with weather, its flags and its class: ``normal``, ``holiday``, ``extreme`` or ``extreme_holiday``.
+
+    ``per`` names the columns that tell several stations apart; each then has a rain threshold of its own.
+    """
     holiday_dates = holidays.select(F.col("holiday_date").alias("demand_date"), F.lit(1).alias("is_holiday")).distinct()
     flagged = (
-        weather_days(weather)
-        .withColumn("rain_p95", weather.agg(rain_threshold()).scalar())
+        weather_days(weather, *per)
+        .withColumn("rain_p95", rain_threshold(Window.partitionBy(*per)))
         .withColumns(extreme_flags(F.col("rain_p95")))
         .join(F.broadcast(holiday_dates), "demand_date", "left")
     )
@@ -56,6 +59,7 @@ def classify_days(weather: DataFrame, holidays: DataFrame) -> DataFrame:
         .otherwise("normal")
     )
     return flagged.select(
+        *per,
         "demand_date",
         *MEASURES,
         "rain_p95",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.functions.numeric import flag
@@ -14,9 +14,10 @@ EXTREME_HEAT = 35.0
 EXTREME_RAIN_QUANTILE = 0.95
 
 
-def rain_threshold() -> Column:
-    """Aggregate over a table with one row per day: the precipitation above which rain is extreme."""
-    return F.round(F.percentile("precipitation_sum", EXTREME_RAIN_QUANTILE), 6)
+def rain_threshold(station: WindowSpec | None = None) -> Column:
+    """The precipitation above which rain is extreme: an aggregate of one row per day, or over a ``station``'s days."""
+    quantile = F.percentile("precipitation_sum", EXTREME_RAIN_QUANTILE)
+    return F.round(quantile if station is None else quantile.over(station), 6)
 
 
 def extreme_flags(threshold: Column) -> dict[str, Column]:

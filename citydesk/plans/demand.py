@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.demand import daily, special_days, weather_effects
 from citydesk.jobs.demand import analyse_demand
+from citydesk.jobs.site_demand import analyse_sites
 from citydesk.operators.counts import most_frequent
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
@@ -99,3 +100,8 @@ def type_rate_by_day_class(spark: SparkSession, folder: str) -> DataFrame:
 def demand_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """The headline findings of the whole demand study, after all its tables have been stored."""
     return analyse_demand(Tables(spark, folder), Store.scratch(spark))
+
+
+def ingested_demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How daily demand relates to each site's ingested weather and to a country's ingested holidays."""
+    return analyse_sites(Tables(spark, folder), Store.scratch(spark))

@@ -10,6 +10,7 @@ from citydesk.plans import ingestion, ingestion_sql
 from citydesk.sources.payloads import WEATHER_FIELDS
 from citydesk.sources.store import MARKER
 from citydesk.sources.tables import Tables
+from citydesk.streaming import weather
 from tests.support import assert_same, land, rows, sql
 
 
@@ -51,6 +52,9 @@ def test_weather_payloads_are_used_whole_or_rejected_with_a_reason(spark, tmp_pa
     broken = {
         weather_answer([one])[:-1]: "bad_json",
         weather_answer([one]) + " and more": "bad_json",
+        weather_answer([one]) + ',"x":1': "bad_json",
+        weather_answer([one]) + ',"complete":true} junk': "bad_json",
+        'null,"document":' + weather_answer([one]): "bad_json",
         weather_answer([one], rain_sum=["3"]): "bad_json",
         weather_answer([one]).replace("daily", "Daily"): "missing_array",
         weather_answer([one], rain_sum=None): "missing_array",
@@ -73,6 +77,12 @@ def test_weather_payloads_are_used_whole_or_rejected_with_a_reason(spark, tmp_pa
     assert [row[-1] for row in rows(store.read("site_weather_rejected"))] == [*broken.values(), "bad_status"]
     assert rows(extraction.store_weather(Tables(spark, "/nowhere"), store)) == readings
 
+    tables = extraction.with_ingested(Tables(spark, tmp_path), store, site=7)
+    assert rows(tables.weather) == [reading[1:-1] for reading in readings]
+    assert rows(extraction.store_weather(tables, store, first_day=date(2024, 1, 2))) == readings[1:]
+    weather.follow_weather_alerts(tables, store)
+    assert rows(weather.rejected_payloads(store).read()) == rows(store.read("site_weather_rejected"))
+
 
 def test_holiday_payloads_keep_repeats_and_odd_names(spark, tmp_path, store):
     feast = {"date": "2024-05-01", "localName": ' Feast, "old"\nday ', "global": False, "counties": ["x"]}
@@ -85,11 +95,12 @@ def test_holiday_payloads_keep_repeats_and_odd_names(spark, tmp_path, store):
     ]
     delivery = {"country_code": "XX", "calendar_year": 2024, "http_status": 200}
     payloads = [{**delivery, "payload_id": number, "body": json.dumps(body)} for number, body in enumerate(bodies)]
+    payloads.append({**delivery, "payload_id": 5, "body": json.dumps([feast]) + ',"x":1'})
     land(tmp_path, "holiday_payloads", [*payloads, {**payloads[0], "payload_id": 9, "calendar_year": 2022}])
 
     calendar = [row[3:] for row in rows(extraction.store_holidays(Tables(spark, tmp_path), store))]
     assert calendar == [*[(date(2024, 5, 1), feast["localName"], False)] * 2, (None, "", None), (None, None, None)]
-    assert [row[0] for row in rows(store.read("holidays_2023_2024_rejected"))] == [2, 3, 4]
+    assert [row[0] for row in rows(store.read("holidays_2023_2024_rejected"))] == [2, 3, 4, 5]
 
 
 def test_the_list_of_rejected_payloads_is_what_ingestion_sets_aside(spark, sample, store):
