@@ -20,8 +20,9 @@ SKETCH_BITS = 14
 
 
 def preview(requests: DataFrame, n: int = 5) -> DataFrame:
-    """The main columns of the ``n`` rows with the lowest ids."""
-    return requests.select(*PREVIEW_COLUMNS).orderBy("request_id").limit(n)
+    """The main columns of the ``n`` requests with the lowest ids, each once."""
+    lowest = F.broadcast(requests.select("request_id").distinct().orderBy("request_id").limit(n))
+    return requests.select(*PREVIEW_COLUMNS).join(lowest, "request_id", "left_semi").distinct().orderBy("request_id")
 
 
 def _sketch(*parts: Column) -> Column:

@@ -1,7 +1,7 @@
 """The exact queries of :mod:`citydesk.plans.profiling`, restated in DuckDB SQL."""
 
 REQUEST_PREVIEW = """
-    SELECT request_id, opened_at, closed_at, request_type, subtype, status, district_id
+    SELECT DISTINCT request_id, opened_at, closed_at, request_type, subtype, status, district_id
     FROM requests ORDER BY request_id LIMIT 5"""
 
 
