@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import month_start, opened_date
+from citydesk.functions.numeric import snap
 from citydesk.functions.outcome import STUDY_YEARS, Years, resolved
 from citydesk.operators.classification import classification_metrics, outcome, predicted_class
 from citydesk.operators.histograms import histogram
 from citydesk.operators.ranking import place
-from citydesk.operators.reshape import name_of_index
 from citydesk.session import materialize
 from citydesk.sources.tables import distinct_requests
 
@@ -45,6 +45,27 @@ def monthly_performance(predictions: DataFrame) -> DataFrame:
     return metrics.select(*keys, "n_scored", resolved_rate, "mean_proba", "f1", "roc_auc")
 
 
+def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and equally wide bin of ``y_proba``: the predicted and the observed rate.
+
+    A model's rows all carry its Brier score and its calibration error, the mean gap between the two rates.
+    """
+    bin_index = F.least(F.floor(snap(bins * F.col("y_proba"))), F.lit(bins - 1)).cast("int")
+    binned = predictions.groupBy(*BY_MODEL, bin_index.alias("bin_index")).agg(
+        F.count("*").alias("n_scored"),
+        F.avg("y_proba").alias("mean_proba"),
+        F.avg("y_true").alias("resolved_rate"),
+        F.avg(F.pow(F.col("y_proba") - F.col("y_true"), 2)).alias("brier_score"),
+    )
+    model, gap = Window.partitionBy(*BY_MODEL), F.abs(F.col("mean_proba") - F.col("resolved_rate"))
+    return binned.withColumns(
+        {
+            name: F.sum(value * F.col("n_scored")).over(model) / F.sum("n_scored").over(model)
+            for name, value in {"brier_score": F.col("brier_score"), "calibration_error": gap}.items()
+        }
+    )
+
+
 def errors_by(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """False positives (promised in time, but delayed) and false negatives per group."""
     return predictions.groupBy(*keys).agg(
@@ -81,21 +102,18 @@ def pair_scores(scores: DataFrame, requests: DataFrame, years: Years = STUDY_YEA
     The status is ``matched`` or ``unscored`` for a test request, ``outside`` for any other request, and ``unknown``
     for an id that names none.
     """
-    models = sorted(name for (name,) in scores.select("model_name").distinct().collect())
-    is_test, n_rows = F.col("_is_test"), F.col("n_rows")
-    delivered = F.array(*[F.count_if(F.col("model_name") == model) for model in models]).cast("array<bigint>")
-    status = (
-        F.when(is_test.isNull(), "unknown").when(~is_test, "outside").when(n_rows > 0, "matched").otherwise("unscored")
-    )
-    # Both tables meet in one aggregation by id, with a counter per model.
-    return (
-        scores.unionByName(requests.select("request_id", years.is_test().alias("_is_test")), allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(F.max(is_test).alias("_is_test"), delivered.alias("_delivered"))
-        .select("request_id", is_test, F.posexplode("_delivered").alias("column_index", "n_rows"))
-        .where(is_test | (n_rows > 0))
-        .select(name_of_index(models).alias("model_name"), "request_id", n_rows, status.alias("status"))
-    )
+    is_test, keys = F.col("_is_test"), ["model_name", "request_id"]
+    known = distinct_requests(requests, years.is_test().alias("_is_test"))
+    delivered = scores.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    status = F.when(is_test.isNull(), "unknown").when(is_test, "matched").otherwise("outside")
+    scored = delivered.join(known, "request_id", "left").select(*keys, "n_rows", status.alias("status"))
+
+    # Every model owes every test request a score. Each task gets a share of the requests and a copy of the names.
+    n_shares = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1)))
+    models = scores.select("model_name").distinct().withColumn("_share", shares)
+    owed = known.where(is_test).join(models, F.pmod(F.hash("request_id"), F.lit(n_shares)) == F.col("_share"))
+    return scored.union(owed.join(delivered, keys, "left_anti").select(*keys, F.lit(0), F.lit("unscored")))
 
 
 def alignment_summary(pairs: DataFrame) -> DataFrame:

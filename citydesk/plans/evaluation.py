@@ -38,6 +38,11 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.mark_best(metrics.select(*BY_MODEL, "n_scored", *METRICS), baseline="baseline")
 
 
+def model_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's predicted against observed resolution rate in ten bins, its Brier score and calibration error."""
+    return evaluation.calibration(_predictions(spark, folder))
+
+
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's true and false positives and negatives."""
     return classification.confusion_matrix(_predictions(spark, folder), BY_MODEL)

@@ -99,3 +99,13 @@ _ERROR_ENCODINGS = f"""
     UNPIVOT (x FOR feature IN (district_encoded, type_encoded))"""
 
 ERRORS_BY_ENCODING = histogram_sql(_ERROR_ENCODINGS, "outcome, feature", 30)
+
+MODEL_CALIBRATION = f"""
+    WITH binned AS (
+        SELECT model_name, least(floor(round(10 * y_proba, 9)), 9)::INT AS bin_index, count(*) AS n_scored,
+               avg(y_proba) AS mean_proba, avg(y_true) AS resolved_rate
+        FROM {_TESTED} GROUP BY ALL)
+    SELECT * FROM binned
+    JOIN (SELECT model_name, avg((y_proba - y_true) ** 2) AS brier_score FROM {_TESTED} GROUP BY ALL) USING (model_name)
+    JOIN (SELECT model_name, sum(n_scored * abs(mean_proba - resolved_rate)) / sum(n_scored) AS calibration_error
+          FROM binned GROUP BY ALL) USING (model_name)"""
