@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from citydesk.functions.chance import SEED
 from citydesk.jobs.features import FeatureSet
 from citydesk.models import evaluation
-from citydesk.models.classifiers import FULL, Classifier, Effort, Logistic, TrainingSet, predict
+from citydesk.models.classifiers import FULL, Classifier, Effort, TrainingSet, predict
 from citydesk.models.evaluation import BY_MODEL, METRICS
 from citydesk.models.explain import Explainer
 from citydesk.models.tuning import Folds, search
 from citydesk.operators import classification
+from citydesk.operators.lookup import broadcast_if_small
+from citydesk.operators.sampling import stratified_sample
 from citydesk.session import in_parallel, materialize, spread
 from citydesk.sources.store import Store
 
@@ -29,9 +31,19 @@ TUNED = "boosted_tuned"
 PREDICTIONS = "request_id bigint, y_true int, y_proba double, y_pred int"
 
 
-def training_set(features: FeatureSet) -> TrainingSet:
+def training_rows(train: DataFrame, effort: Effort = FULL, seed: int = SEED) -> DataFrame:
+    """All the rows, or a sample of them by label if the effort bounds their number."""
+    if effort.max_train_rows is None:
+        return train
+    labels = train.select("request_id", "resolved")
+    drawn = stratified_sample(labels, "request_id", "resolved", effort.max_train_rows, seed)
+    return materialize(train.join(broadcast_if_small(drawn.select("request_id")), "request_id", "left_semi"))
+
+
+def training_set(features: FeatureSet, effort: Effort = FULL) -> TrainingSet:
     """The stored training rows, ready for fitting."""
-    return TrainingSet.of(features.train, features.columns, features.train.count())
+    train = training_rows(features.train, effort)
+    return TrainingSet.of(train, features.columns, train.count())
 
 
 def fit_models(
@@ -52,9 +64,9 @@ def predict_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> D
     return reduce(DataFrame.union, predictions)
 
 
-def validation_folds(features: FeatureSet, store: Store, seed: int = SEED) -> Folds:
+def validation_folds(features: FeatureSet, store: Store, effort: Effort = FULL, seed: int = SEED) -> Folds:
     """The stored training rows in stratified folds, whose assignment is stored too."""
-    return Folds.divide(features.train, features.columns, store, seed=seed)
+    return Folds.divide(training_rows(features.train, effort, seed), features.columns, store, seed=seed)
 
 
 def tune_model(features: FeatureSet, folds: Folds, store: Store, effort: Effort = FULL) -> dict[str, PipelineModel]:
@@ -71,13 +83,7 @@ def tune_model(features: FeatureSet, folds: Folds, store: Store, effort: Effort
 
 def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed: int = SEED) -> DataFrame:
     """Fit five classifiers, measure them on the test year, and keep and explain the best. Returns the comparison."""
-    presets = {
-        BASELINE: Logistic(),
-        "forest": effort.forest,
-        "boosted_deep": effort.boosted_deep,
-        "boosted_light": effort.boosted_light,
-    }
-    folds = validation_folds(features, store, seed)
+    folds, presets = validation_folds(features, store, effort, seed), effort.presets
     untuned, tuned = in_parallel(
         store.spark,
         [lambda: fit_models(folds.training, store, presets, seed), lambda: tune_model(features, folds, store, effort)],
@@ -86,7 +92,7 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
 
     predictions = materialize(predict_with_each(models, features.test))
     sweep = materialize(classification.sweep_thresholds(predictions, BY_MODEL))
-    comparison = store.write("model_comparison", _compare(sweep, features.train.count()))
+    comparison = store.write("model_comparison", _compare(sweep, folds.training.n_rows))
     winner = comparison.where("is_best").first()
     if winner is None:
         raise ValueError("There are no test requests to compare the models on.")

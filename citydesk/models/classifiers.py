@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -18,11 +17,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.chance import SEED
 from citydesk.operators.classification import predicted_class
-from citydesk.session import materialize
-
-# Learners run many short jobs, so small training sets get few tasks; large ones get tasks that fit in memory.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
+from citydesk.session import fixed_layout, materialize
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -129,13 +124,18 @@ class SearchSpace:
 
 @dataclass(frozen=True)
 class Effort:
-    """How large the ensembles are and how long their settings are searched."""
+    """How large the ensembles are and how long their settings are searched.
+
+    With ``max_train_rows``, classifiers are fitted on a sample of that size with the same share of each label. Features
+    are still learned from all training requests, and every test request is still scored.
+    """
 
     n_trees: int = 200
     forest_depth: int = 16
     n_rounds: int = 200
     n_trials: int = 50
     search_space: SearchSpace = SearchSpace()
+    max_train_rows: int | None = None
 
     @property
     def forest(self) -> Forest:
@@ -149,6 +149,12 @@ class Effort:
     def boosted_light(self) -> Boosted:
         return Boosted(max_depth=5, learning_rate=0.1, n_rounds=self.n_rounds, min_leaf_weight=20)
 
+    @property
+    def presets(self) -> dict[str, Classifier]:
+        """The classifiers that need no search, by name."""
+        boosted = {"boosted_deep": self.boosted_deep, "boosted_light": self.boosted_light}
+        return {"logistic": Logistic(), "forest": self.forest, **boosted}
+
 
 FULL = Effort()
 # For interactive use: all rows and features, but smaller ensembles and a short search.
@@ -168,10 +174,8 @@ class TrainingSet:
         """Learners sample by partition and position, so rows are placed by id: a seed then means one model."""
         if n_rows == 0:
             raise ValueError("There are no training requests.")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
         assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-        placed = train.repartition(tasks, "request_id").sortWithinPartitions("request_id")
+        placed = fixed_layout(train, n_rows, "request_id")
         label = F.col("resolved").cast("double").alias("label", metadata=_TWO_CLASSES)
         return cls(materialize(assembler.transform(placed).select("features", label, *keep)), n_rows, assembler)
 

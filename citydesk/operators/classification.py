@@ -89,6 +89,16 @@ def _f1(true_positives: Column, false_positives: Column, positives: Column) -> C
     return ratio_or_zero(2 * true_positives, true_positives + false_positives + positives)
 
 
+def _decision_metrics(true_positives: Column, false_positives: Column) -> list[Column]:
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    return [
+        ((true_positives + negatives - false_positives) / (positives + negatives)).alias("accuracy"),
+        ratio_or_zero(true_positives, true_positives + false_positives).alias("precision"),
+        ratio_or_zero(true_positives, positives).alias("recall"),
+        _f1(true_positives, false_positives, positives).alias("f1"),
+    ]
+
+
 def curve_points(sweep: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Every point of the ROC and the precision-recall curve."""
     return sweep.select(
@@ -111,10 +121,7 @@ def sweep_metrics(sweep: DataFrame, groups: Sequence[str]) -> DataFrame:
         n.alias("n_scored"),
         positives.alias("n_positive"),
         (F.sum(F.col("threshold") * (F.col("positives") + F.col("negatives"))) / n).alias("mean_proba"),
-        ((true_positives + negatives - false_positives) / n).alias("accuracy"),
-        ratio_or_zero(true_positives, true_positives + false_positives).alias("precision"),
-        ratio_or_zero(true_positives, positives).alias("recall"),
-        _f1(true_positives, false_positives, positives).alias("f1"),
+        *_decision_metrics(true_positives, false_positives),
         _roc_auc().alias("roc_auc"),
         _mean_over_positives(_precision_so_far()).alias("average_precision"),
     )
@@ -125,6 +132,21 @@ def classification_metrics(predictions: DataFrame, groups: Sequence[str]) -> Dat
     return sweep_metrics(sweep_thresholds(predictions, groups), groups)
 
 
+def metrics_at(predictions: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Size, accuracy, precision, recall and F1 of predicting label 1 from each of the thresholds upwards."""
+    called = F.col("y_proba") >= F.col("threshold")
+    counts = (
+        predictions.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .groupBy("threshold", called.alias("called"))
+        .agg(*_label_counts())
+    )
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    true_positives, false_positives = _called_positive(F.col("called"))
+    return counts.groupBy("threshold").agg(
+        (positives + negatives).alias("n_scored"), *_decision_metrics(true_positives, false_positives)
+    )
+
+
 def best_f1_thresholds(sweep: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, the threshold with the best F1 (the lowest on ties) and its gain over the default."""
     precision = _precision_so_far()

@@ -1,0 +1,29 @@
+"""The queries that search for boosting settings, with a search short enough for a single machine.
+
+The default search is 250 fits of up to 500 rounds, and every round is several Spark jobs. These variants keep all rows,
+all features and the full-size ensembles, but try only the settings of ``SHORT_SEARCH``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from citydesk.models.classifiers import Effort, SearchSpace
+from citydesk.plans import modelling, priority
+
+SHORT_SEARCH = Effort(n_trials=2, search_space=SearchSpace((3, 6), learning_rate=(0.05, 0.3), n_rounds=(30, 60)))
+
+
+def tune_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    """The trials of a short search, whose winner is refitted and saved."""
+    return modelling.tune_boosted(spark, folder, SHORT_SEARCH)
+
+
+def resolution_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Four full-size classifiers and the winner of a short search, compared on the test year."""
+    return modelling.resolution_model_job(spark, folder, SHORT_SEARCH)
+
+
+def study_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue of the whole study, with a short search."""
+    return priority.study_end_to_end(spark, folder, SHORT_SEARCH)

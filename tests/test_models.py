@@ -1,18 +1,25 @@
 """The classifiers, measured on the held-out year, and everything that the modelling job stores."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from citydesk.jobs.models import train_models
+from citydesk.features.observed import observe_requests
+from citydesk.functions.outcome import STUDY_YEARS
+from citydesk.jobs.models import train_models, training_rows
+from citydesk.jobs.release import predict_with_release, release_model
 from citydesk.jobs.retraining import retrain_by_period
 from citydesk.models.classifiers import QUICK, Boosted, Forest, Logistic, SearchSpace, TrainingSet, predict
 from citydesk.models.explain import Explainer
 from citydesk.models.scorer import Scorer
 from citydesk.models.tuning import Folds, search
+from citydesk.operators import lookup
 from citydesk.plans.shared_sql import LABELLED
+from citydesk.plans.short_search import SHORT_SEARCH
+from citydesk.session import spread
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from tests.support import assert_same, frame, roc_auc, rows, sql
@@ -21,7 +28,7 @@ from tests.support import assert_same, frame, roc_auc, rows, sql
 @pytest.fixture(scope="module")
 def run(spark, feature_set):
     store = Store.scratch(spark)
-    return store, train_models(feature_set, store, QUICK)
+    return store, train_models(feature_set, store, SHORT_SEARCH)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +64,9 @@ def test_every_model_beats_the_subtype_alone_and_reports_what_its_saved_copy_giv
         assert scored.y_proba.between(0, 1).all()
         assert reported.accuracy == pytest.approx((scored.y_true == (scored.y_proba > 0.5)).mean())
         assert reported.roc_auc == pytest.approx(roc_auc(scored.y_true, scored.y_proba))
-        assert reported.roc_auc > roc_auc(held_out.resolved, held_out.subtype_encoded), name
+        margin = 0 if name == "boosted_deep" else 0.01
+        assert reported.roc_auc > roc_auc(held_out.resolved, held_out.subtype_encoded) + margin, name
+    assert [trained.read_model(name).stages[-1].getNumTrees for name in comparison.index[1:4]] == [200] * 3
 
 
 def test_the_logistic_baseline_minimizes_the_penalized_log_loss(trained, feature_set, train):
@@ -88,7 +97,7 @@ def test_the_best_model_is_kept_with_its_predictions_and_errors(trained, feature
 def test_attributions_add_up_to_the_prediction(trained, feature_set, held_out, name):
     model = trained.read_model(name)
     explainer = Explainer(model, trained, name)
-    explained = explainer.explain(feature_set.test).checkpoint()
+    explained = explainer.explain(spread(feature_set.test)).checkpoint()
     result = frame(explained.join(predict(model, feature_set.test), "request_id"))
     output = result.y_proba if name == "forest" else np.log(result.y_proba / (1 - result.y_proba))
     np.testing.assert_allclose(result.base_value + np.stack(result.attributions).sum(axis=1), output, atol=1e-9)
@@ -132,6 +141,54 @@ def test_a_model_scores_the_same_when_reloaded_or_refitted_on_another_layout(noi
     assert_same(predict(refitted, noise), predict(model, noise))
 
 
+@pytest.mark.parametrize("classifier", [Forest(3, 5), Boosted(3, 0.3, 2, 0.7, 0.7)], ids=repr)
+def test_a_seed_gives_the_same_model_whatever_the_number_of_cores(spark, noise, classifier, monkeypatch):
+    features = ["double(hash(id, 1)) AS a", "double(hash(id, 2)) AS b"]
+    predictions = []
+    for cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        many = spark.range(0, 80_000, 1, cores).selectExpr("id AS request_id", "int(id % 2) AS resolved", *features)
+        training = TrainingSet.of(many, ["a", "b"], 80_000)
+        assert training.rows.rdd.getNumPartitions() == 4
+        predictions.append(predict(training.fit(classifier), noise).toArrow())
+    assert_same(*predictions)
+
+
+def test_trees_explained_in_groups_give_the_same_attributions(noise, store, monkeypatch):
+    store.write_model("forest", TrainingSet.of(noise, ["a", "b"], 603).fit(Forest(n_trees=3)))
+    explainer = Explainer(store.read_model("forest"), store, "forest")
+    at_once = explainer.by_feature(explainer.explain(noise)).toArrow()
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 1)
+    assert_same(explainer.by_feature(explainer.explain(noise)), at_once)
+
+
+def test_the_training_rows_can_be_bounded_in_proportion_to_the_labels(noise):
+    drawn = frame(training_rows(noise, replace(QUICK, max_train_rows=100)))
+    assert len(drawn) == 100 and abs(drawn.resolved.sum() - 100 * frame(noise).resolved.mean()) < 1
+
+
+def test_a_release_is_chosen_on_validation_requests_and_reloads_to_the_same_predictions(small_sample, store):
+    result = frame(release_model(small_sample, store, candidates=["forest", "boosted_light"], effort=QUICK))
+    later = f"SELECT request_id, split, resolved FROM {LABELLED} WHERE opened_at >= '2023-10-01' AND split IS NOT NULL"
+    labelled = rows(sql(small_sample.folder, later))
+    expected = {(key, split.replace("train", "validation"), label) for key, split, label in labelled}
+    f1 = {}
+    for name, own in result.groupby("model_name"):
+        assert set(zip(own.request_id, own.split, own.resolved)) == expected and len(own) == len(expected)
+        y, p = own.query("split == 'validation'")[["resolved", "y_proba"]].to_numpy().T
+        by_threshold = {t: 2 * y[p >= t].sum() / ((p >= t).sum() + y.sum()) for t in sorted(set(p))}
+        assert set(own.threshold) == {max(by_threshold, key=by_threshold.get)}
+        f1[name] = max(by_threshold.values())
+    assert set(result.model_name[result.is_chosen]) == {max(["forest", "boosted_light"], key=f1.get)}
+
+    tested = result.query("is_chosen and split == 'test'").sort_values("request_id")
+    reloaded = predict_with_release(store, observe_requests(small_sample).where(STUDY_YEARS.is_test()))
+    assert rows(reloaded) == list(zip(tested.request_id, tested.resolved, tested.y_proba, tested.y_pred))
+    accuracy = {t: ((tested.y_proba >= t) == tested.resolved).mean() for t in (0.5, tested.threshold.iloc[0])}
+    assert dict(rows(store.read("test_metrics").select("threshold", "accuracy"))) == pytest.approx(accuracy)
+    assert release_model(small_sample, store.child("too_late"), date(2024, 1, 1)).isEmpty()
+
+
 def test_a_search_repeats_only_the_trials_it_has_not_run_on_this_data(noise, store):
     folds = Folds.divide(noise, ["a", "b"], store, n_folds=2)
     first, second = Boosted(1, 0.1, n_rounds=1), Boosted(2, 0.1, n_rounds=1)
@@ -160,5 +217,9 @@ def test_retraining_uses_only_what_was_known_and_skips_finished_periods(spark, s
         [(*counts, prior)] = rows(sql(sample.folder, statement))
         assert [n_train, n_test, n_test_resolved] == counts
         assert Scorer.load(store.child(f"period={start}")).state.history.rates.prior == pytest.approx(prior)
-        assert area > 0.7 and f1 > 0.8
+        requests = frame(sql(sample.folder, f"SELECT *, {known} AS known, {due} AS due FROM {LABELLED}"))
+        closed = requests.dropna(subset="resolved").fillna({"subtype": "unknown"})
+        seen, tested = closed[closed.known.astype(bool)].groupby("subtype").resolved, closed[closed.due]
+        encoded = tested.subtype.map((seen.sum() + 10 * prior) / (seen.count() + 10)).fillna(prior)
+        assert area > max(0.7, roc_auc(tested.resolved, encoded)) and f1 > 0.8
     assert rows(retrain_by_period(Tables(spark, "/nowhere"), store)) == results
