@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.functions.outcome import STUDY_YEARS
 from citydesk.jobs import priority as jobs
+from citydesk.jobs.backlog import replay_backlog
 from citydesk.jobs.study import run_study
-from citydesk.models.classifiers import QUICK, Effort
+from citydesk.models.classifiers import FULL, Effort
 from citydesk.priority import evaluation, signals
 from citydesk.priority.score import COMPONENTS, DEFAULT_WEIGHTS, rank_queue, score_requests
 from citydesk.session import in_parallel, materialize
@@ -113,7 +114,12 @@ def open_request_triage(spark: SparkSession, folder: str) -> DataFrame:
     return queue.select("request_id", "run_date", "y_proba", "urgency", "equity", "context", *_RANKING)
 
 
-def study_end_to_end(spark: SparkSession, folder: str, effort: Effort = QUICK) -> DataFrame:
+def backlog_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's backlog of open requests in the test year, its triage, and the delays that it caught in time."""
+    return replay_backlog(Tables(spark, folder), Store.scratch(spark))
+
+
+def study_end_to_end(spark: SparkSession, folder: str, effort: Effort = FULL) -> DataFrame:
     """The queue that results from extracting, building features, training models and ranking by the best of them."""
     queue = run_study(Tables(spark, folder), Store.scratch(spark), effort)
     return queue.select("request_id", "delayed", "urgency", "equity", "context", "y_proba", *_RANKING)

@@ -124,3 +124,31 @@ DAILY_CRISIS_BUDGET = f"""
            count(*) FILTER (delayed) AS n_delayed, count(*) FILTER (selected AND delayed) AS hits,
            min(priority_score) FILTER (selected) AS cutoff
     FROM placed GROUP BY ALL"""
+
+_DAILY = "PARTITION BY run_date"
+
+BACKLOG_REPLAY_JOB = f"""
+    WITH days AS (
+        SELECT (t - INTERVAL 1 DAY)::DATE AS run_date, t
+        FROM generate_series(TIMESTAMP '2024-01-02', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) AS midnights(t)),
+    backlog AS (
+        SELECT run_date, request_id, opened_at + INTERVAL 168 HOUR < t AS overdue
+        FROM days JOIN {LABELLED} ON opened_at < t AND coalesce(closed_at, TIMESTAMP '9999-01-01') >= t),
+    rescaled AS (
+        SELECT run_date, request_id, overdue, resolved, is_extreme_rain, is_extreme_heat, p_delay,
+               {rescaled_sql("1 - subtype_encoded", window=_DAILY)} AS urgency,
+               {rescaled_sql("1 - district_rate", window=_DAILY)} AS equity,
+               {rescaled_sql("rain", window=_DAILY)} AS wetness
+        FROM backlog JOIN {SCORED_REQUESTS} USING (request_id)),
+    components AS (SELECT *, {rescaled_sql(_CONTEXT, window=_DAILY)} AS context FROM rescaled),
+    scored AS (SELECT *, round({rescaled_sql(_BLEND, 0, window=_DAILY)}, 9) AS score FROM components),
+    chosen AS (
+        SELECT * FROM scored
+        QUALIFY row_number() OVER ({_DAILY} ORDER BY score DESC, request_id) <= count(*) OVER ({_DAILY}) // 5),
+    marked AS (SELECT *, run_date = min(run_date) OVER (PARTITION BY request_id) AS is_first FROM chosen)
+    SELECT run_date, count(backlog.request_id) AS n_open, count(*) FILTER (backlog.overdue) AS n_overdue,
+           count(scored.score) AS n_scored, count(marked.score) AS n_selected, min(marked.score) AS cutoff,
+           count(*) FILTER (is_first) AS n_first,
+           count(*) FILTER (is_first AND NOT backlog.overdue AND marked.resolved IS DISTINCT FROM 1) AS n_in_time
+    FROM days LEFT JOIN backlog USING (run_date) LEFT JOIN scored USING (run_date, request_id)
+    LEFT JOIN marked USING (run_date, request_id) GROUP BY run_date"""

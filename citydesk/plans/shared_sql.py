@@ -26,7 +26,7 @@ def histogram_sql(values: str, keys: str, bins: int) -> str:
         FROM bins LEFT JOIN counted USING ({keys}, bin_index)"""
 
 
-def rescaled_sql(value: str, constant: float = 0.5, among: str = "true") -> str:
+def rescaled_sql(value: str, constant: float = 0.5, among: str = "true", window: str = "") -> str:
     """The value on the scale from its minimum to its maximum over the rows that satisfy ``among``."""
-    low, high = (f"{extreme}({value}) FILTER (WHERE {among}) OVER ()" for extreme in ("min", "max"))
+    low, high = (f"{extreme}({value}) FILTER (WHERE {among}) OVER ({window})" for extreme in ("min", "max"))
     return f"CASE WHEN {low} = {high} THEN {constant} ELSE (({value}) - {low}) / ({high} - {low}) END"

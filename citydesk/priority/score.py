@@ -98,15 +98,16 @@ class PriorityScale:
         return scored.withColumn("priority_score", snap(F.col("priority_score"))).drop("wetness")
 
     def _rescaled(self, rows: DataFrame, step: dict[str, Column]) -> DataFrame:
-        # A component that does not vary is neutral; a score that does not vary sets nobody apart.
         return rows.withColumns(
-            {
-                name: rescale(value, *self.ranges[name], constant=0.0 if name == "priority_score" else 0.5)
-                for name, value in step.items()
-            }
+            {name: rescale(value, *self.ranges[name], constant=_if_constant(name)) for name, value in step.items()}
         )
 
 
+def _if_constant(name: str) -> float:
+    """A component that does not vary is neutral; a score that does not vary sets nobody apart."""
+    return 0.0 if name == "priority_score" else 0.5
+
+
 def _with_delay_risk(signals: DataFrame) -> DataFrame:
     return signals.withColumn("p_delay", 1 - F.col("y_proba"))
 
@@ -117,6 +118,20 @@ def score_requests(signals: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Da
     return PriorityScale.fit(signals, weights).apply(signals)
 
 
+def score_by_day(signals: DataFrame, day: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Score the requests of each ``day`` relative to each other. ``signals`` is read once per step."""
+    rows = _with_delay_risk(signals)
+    for step in _steps(weights):
+        extremes = [F.array(F.min(value), F.max(value)).alias(f"_{name}") for name, value in step.items()]
+        rescaled = {}
+        for name, value in step.items():
+            low, high = F.col(f"_{name}")[0], F.col(f"_{name}")[1]
+            rescaled[name] = F.when(low < high, (value - low) / (high - low)).otherwise(_if_constant(name))
+        ranges = F.broadcast(materialize(rows.groupBy(day).agg(*extremes)))
+        rows = rows.join(ranges, day).withColumns(rescaled).drop(*ranges.columns[1:])
+    return rows.withColumn("priority_score", snap(F.col("priority_score"))).drop("wetness")
+
+
 def by_priority() -> list[Column]:
     """The order of the queue: highest score first, then the smaller id."""
     return [F.desc("priority_score"), F.col("request_id")]
@@ -133,9 +148,10 @@ def rank_queue(
     scored: DataFrame, budget_percent: float | Column = BUDGET_PERCENT, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``priority_rank`` and ``selected``: the budget's share of each group, rounded down, even among ties."""
-    return (
-        rank_rows(scored, by_priority(), within)
-        .withColumn("selected", F.col("position") * 100 <= F.col("group_size") * budget_percent)
-        .withColumnRenamed("position", "priority_rank")
-        .drop("group_size")
-    )
+    return select_budget(rank_rows(scored, by_priority(), within), budget_percent)
+
+
+def select_budget(ranked: DataFrame, budget_percent: float | Column) -> DataFrame:
+    """Turn each row's ``position`` and ``group_size`` into its ``priority_rank`` and whether it is ``selected``."""
+    selected = F.col("position") * 100 <= F.col("group_size") * budget_percent
+    return ranked.withColumn("selected", selected).withColumnRenamed("position", "priority_rank").drop("group_size")

@@ -37,10 +37,10 @@ def describe(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests, "opened_at", is_delayed().alias("delayed"), *RATED_COLUMNS)
 
 
-def to_signals(predicted: DataFrame, weather: DataFrame, history: History) -> DataFrame:
+def to_signals(predicted: DataFrame, weather: DataFrame, history: History, *keep: str) -> DataFrame:
     """The signals of described requests that have a ``y_proba``. A day without a reading counts as typically wet."""
     rows = history.apply(with_weather(predicted, weather)).fillna(history.median_rain, ["precipitation_sum"])
-    return rows.select("request_id", opened_date().alias("opened_date"), "district_id", "delayed", *SIGNALS)
+    return rows.select("request_id", opened_date().alias("opened_date"), "district_id", "delayed", *SIGNALS, *keep)
 
 
 def backtest_requests(tables: Tables, model_name: str = DEPLOYED_MODEL, years: Years = STUDY_YEARS) -> DataFrame:
