@@ -13,7 +13,19 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from citydesk.functions.outcome import STUDY_YEARS, Years
-from citydesk.jobs import demand, extraction, features, feed, models, priority, retraining, study
+from citydesk.jobs import (
+    backlog,
+    demand,
+    extraction,
+    features,
+    feed,
+    models,
+    priority,
+    release,
+    retraining,
+    site_demand,
+    study,
+)
 from citydesk.models.classifiers import FULL, QUICK, Effort
 from citydesk.plans.catalog import named_queries
 from citydesk.priority.score import COMPONENTS, Weights
@@ -28,9 +40,11 @@ from citydesk.streaming.runner import CATCH_UP, Pace
 from citydesk.streaming.weather import follow_weather_alerts
 
 
-def store_query(tables: Tables, store: Store, query: str) -> DataFrame:
-    """Run one named query and store its result under that name."""
-    return store.write(query, named_queries()[query](tables.spark, tables.folder))
+def store_query(folder: str, store: Store, query: str, effort: Effort = FULL) -> DataFrame:
+    """Run one named query and store its result under that name. The sizes apply to queries that fit classifiers."""
+    run = named_queries()[query]
+    sizes = {"effort": effort} if "effort" in inspect.signature(run).parameters else {}
+    return store.write(query, run(store.spark, folder, **sizes))
 
 
 def describe_queries() -> list[str]:
@@ -48,14 +62,17 @@ JOBS: dict[str, Callable[..., Any]] = {
     "merge-feed": feed.merge_feed,
     "profile": demand.profile_requests,
     "analyse-demand": demand.analyse_demand,
+    "analyse-sites": site_demand.analyse_sites,
     "forecast": demand.forecast_demand,
     "forecast-districts": demand.forecast_districts,
     "build-features": features.build_features,
     "monitor-drift": features.monitor_drift,
     "train-models": models.train_on_stored_features,
+    "release-model": release.release_model,
     "retrain": retraining.retrain_by_period,
     "prioritize": priority.prioritize,
     "triage": priority.triage_open_requests,
+    "replay-backlog": backlog.replay_backlog,
     "study": study.run_study,
     "follow-demand": follow_daily_demand,
     "follow-district-load": follow_district_load,
@@ -67,14 +84,26 @@ JOBS: dict[str, Callable[..., Any]] = {
     "list-superseded": superseded,
 }
 
+_INPUT = {"--input": {"required": True, "help": "folder of the input tables"}}
+
 # The options behind each parameter of a job. An option that is left out keeps the job's default.
 OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
-    "tables": {"--input": {"required": True, "help": "folder of the input tables"}},
+    "folder": _INPUT,
+    "tables": {
+        **_INPUT,
+        "--weather-site": {"type": int, "help": "ingest this site's weather answers and use them as the weather"},
+        "--holiday-country": {"help": "ingest the holiday answers and use this country's as the holidays"},
+    },
     "store": {"--output": {"required": True, "help": "folder that results are published to"}},
     "query": {"query": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "see list-queries"}},
     "features_folder": {"--features-folder": {"required": True, "help": "output folder of build-features"}},
     "first_day": {"--first-day": {"type": date.fromisoformat}},
     "last_day": {"--last-day": {"type": date.fromisoformat}},
+    "validation_start": {"--validation-start": {"type": date.fromisoformat}},
+    "candidates": {"--candidates": {"nargs": "+", "choices": list(FULL.presets)}},
+    "sites": {"--sites": {"nargs": "+", "type": int}},
+    "country_code": {"--country-code": {}},
+    "n_draws": {"--n-draws": {"type": int, "help": "how many random selections to compare with"}},
     "names": {"--names": {"nargs": "+", "choices": list(extraction.TERRITORY_NAMES)}},
     "calendar_years": {"--calendar-years": {"nargs": "+", "type": int}},
     "years": {
@@ -86,6 +115,7 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
         "--n-trees": {"type": int},
         "--n-rounds": {"type": int},
         "--n-trials": {"type": int},
+        "--max-train-rows": {"type": int, "help": "fit classifiers on a sample of this size"},
     },
     "weights": {"--weights": {"nargs": 4, "type": float, "metavar": tuple(name.upper() for name in COMPONENTS)}},
     "budget_percent": {"--budget-percent": {"type": float}},
@@ -114,7 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _effort(options: argparse.Namespace) -> Effort:
-    sizes = {size: getattr(options, size) for size in ("n_trees", "n_rounds", "n_trials")}
+    sizes = {size: getattr(options, size) for size in ("n_trees", "n_rounds", "n_trials", "max_train_rows")}
     return replace(QUICK if options.quick else FULL, **{size: value for size, value in sizes.items() if value})
 
 
@@ -126,7 +156,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = get_session()
 
     composed = {
-        "tables": lambda: Tables(spark, options.input),
+        "folder": lambda: options.input,
+        "tables": lambda: extraction.with_ingested(
+            Tables(spark, options.input), Store(spark, options.output), options.weather_site, options.holiday_country
+        ),
         "store": lambda: Store(spark, options.output),
         "years": lambda: Years(options.train_year, options.test_year),
         "effort": lambda: _effort(options),
