@@ -23,11 +23,9 @@ from citydesk.sources import schemas
 def sql(folder: Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -78,6 +76,14 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def lose_executor_storage(spark):
+    """Forget all shuffle outputs and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def roc_auc(labels, scores) -> float:
     """The ROC area from average ranks."""
     labels, ranks = np.asarray(labels) == 1, pd.Series(np.asarray(scores)).rank().to_numpy()

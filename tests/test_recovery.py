@@ -3,15 +3,7 @@
 import pytest
 
 from citydesk.plans import evaluation, evaluation_sql, features, features_sql, priority, priority_sql
-from tests.support import assert_same, sql
-
-
-def lose_executor_storage(spark):
-    """Forget all shuffle outputs and cached blocks."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_same, lose_executor_storage, sql
 
 
 @pytest.mark.usefixtures("like_a_cluster")
