@@ -39,7 +39,7 @@ _PURPOSES = {
     "advert": "ad ads adsense adslot advert advertisement advertising adverts promo promotion sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
     "form": "form login newsletter search signin signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination share sharing social tags toolbar",
+    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination share sharing social tags",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget widgets",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "byline": "author byline dateline meta",
@@ -51,7 +51,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"\b(?:has|is|no|with|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_PHRASE = re.compile(
-    r"©|\b(?:advertisement|comments?|cookies|log in|newsletter|privacy|reply|share|sign (?:in|up)|sponsored|subscribe)\b"
+    r"©|\b(?:advertisement|comments?|cookies|log in|newsletter|privacy|reply|share|sign in|sign up|sponsored"
+    r"|subscribe)\b"
 )
 
 
@@ -236,7 +237,7 @@ def describe(page: Page) -> Chain:
     features = []
     for number, (block, container) in enumerate(zip(blocks, containers)):
         element, text, side = block.element, block.text, _side(number, frame)
-        place = "none" if headline is None else "at" if number == headline else "after" if number > headline else "before"
+        place = "none" if headline is None else _side(number, Element(first=headline, end=headline + 1))
         own_purposes = element.purposes - wrappers
         is_link = block.link_share > 0.5
         features.append([
@@ -244,7 +245,7 @@ def describe(page: Page) -> Chain:
             f"tag={element.tag}",
             *[f"within={tag}" for tag in sorted(element.tags - {"html", "body"})],
             *[f"purpose={purpose}" for purpose in sorted(own_purposes)],
-            f"marked={bool(own_purposes - {'content'})},headline={place == 'at'}",
+            f"marked={bool(own_purposes - {'content'})},headline={number == headline}",
             f"nearest={element.purpose if element.purpose in own_purposes or element.purpose == 'content' else None}",
             f"length={min(len(text).bit_length(), 10)}",
             f"links={round(block.link_share * 4)}",

@@ -28,6 +28,7 @@ _REGIONS = {
     "article": ("article", "post entry story article"),
     "text": ("div", "entry-content post-body text"),
 }
+_INTERRUPTIONS = [("advert", "Sponsored"), ("notice", "We use cookies."), ("form", "Subscribe")]
 _MAX_PARAGRAPHS = 14
 
 
@@ -68,7 +69,7 @@ class _Layout:
         """An advert, a notice or a form, which may turn up anywhere."""
         if not self.chance(probability):
             return ""
-        name, stock = self.random.choice([("advert", "Sponsored"), ("notice", "We use cookies."), ("form", "Subscribe")])
+        name, stock = self.random.choice(_INTERRUPTIONS)
         action = f'<a href="#">{escape(self.words(1, 4))}</a>' * self.chance(0.5)
         content = self.filler(self.random.choice(["p", "span"]), 3, 30, stock) + action
         return self.region(name, f"<form>{content}<input></form>" if name == "form" else content)

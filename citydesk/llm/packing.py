@@ -19,7 +19,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citydesk.llm import fragments
@@ -105,7 +105,7 @@ def _with_queue_positions(queued: DataFrame, n_tokens: int) -> DataFrame:
     blocked = queued.withColumn("block", F.shiftright("draw", 64 - bits))
     totals = blocked.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("doc_tokens"))
 
-    def ahead(window):
+    def ahead(window: WindowSpec) -> Column:
         return F.sum("doc_tokens").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
 
     starts = stored(totals.select("queue", "block", ahead(Window.partitionBy("queue").orderBy("block")).alias("first")))
@@ -157,7 +157,7 @@ def pack(
     lengths = [totals.get(number, 0) for number in range(len(names) + 1)]
     if weights is not None and lengths[0] and None not in weights:
         raise ValueError("Some sources have no weight. Give them one together, under the key None.")
-    targets = lengths if weights is None else [length and weights[name] for name, length in zip([None, *names], lengths)]
+    targets = lengths if weights is None else [n and weights[name] for name, n in zip([None, *names], lengths)]
     schedule = RoundRobin.sharing(sequence_length * cycle_sequences, lengths, targets)
 
     def cut_pieces(batch: pa.RecordBatch) -> list:
@@ -170,8 +170,8 @@ def pack(
         doc, bounds = doc[visit], offsets_of(length)
         ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype).astype("<u4")
         start = bounds[:-1] - offsets_of(n_tokens)[doc]
-        names = batch["doc_id"].take(doc), batch["source"].take(doc)
-        return [*names, start, length, n_tokens[doc], sequence, offset, binary_array(ids, bounds)]
+        origin = batch["doc_id"].take(doc), batch["source"].take(doc)
+        return [*origin, start, length, n_tokens[doc], sequence, offset, binary_array(ids, bounds)]
 
     placed = _with_queue_positions(queued, sum(lengths)).drop("draw", "block")
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"

@@ -76,7 +76,9 @@ def _learn_lexicon(examples: DataFrame, keep: Keep) -> Lexicon:
     cut = uses.select("*", lengths).where(F.length("word") >= F.col("n"))
     following = F.ascii(F.expr("substring(word, n + 1, 1)"))
     stems = cut.groupBy(F.left("word", "n").alias("word")).agg(
-        F.sum("toxic").alias("toxic"), F.sum("total").alias("total"), (F.min(following) < F.max(following)).alias("stem")
+        F.sum("toxic").alias("toxic"),
+        F.sum("total").alias("total"),
+        (F.min(following) < F.max(following)).alias("stem"),
     )
     terms = uses.withColumn("stem", F.lit(False)).unionByName(stems.where("stem"))
 

@@ -25,7 +25,8 @@ A, B, C = STORY = [
 REMARK = "I have crossed that bridge every day for years, and I never thought that it needed so much work at all. " * 3
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 PAGES = {
-    "semantic": f"""<title>{HEADLINE} - Gazette</title><header><h1><a href="/">Gazette</a></h1><nav>{MENU}</nav></header>
+    "semantic": f"""<title>{HEADLINE} - Gazette</title><header><h1><a href="/">Gazette</a></h1>
+        <nav>{MENU}</nav></header>
         <div role="dialog"><p>This site stores small files on your device so that it can work properly.</p></div>
         <main><article><header><h1>{HEADLINE}</h1></header><p>{A}<aside><p>{REMARK}</p></aside><p>{B}<p>{C}
         <section id="comments"><h2>Three remarks</h2><article><p>{REMARK}</p></article></section></article></main>
@@ -111,7 +112,8 @@ def test_held_out_layouts_and_texts_are_extracted_almost_exactly(spark, model):
     held_out = [restyle([f"{prose(20 * n + k, 8 + 13 * k % 70)}." for k in range(1 + n % 9)], n) for n in range(400)]
     texts = by_id(with_main_text(pages(spark, [markup for markup, _ in held_out]), model), "text")
     pairs = [(set(texts[n].split("\n")), set(text.split("\n"))) for n, (_, text) in enumerate(held_out)]
-    assert sum(len(found & wanted) for found, wanted in pairs) / sum(len(found | wanted) for found, wanted in pairs) > 0.93
+    n_right = sum(len(found & wanted) for found, wanted in pairs)
+    assert n_right / sum(len(found | wanted) for found, wanted in pairs) > 0.93
 
 
 def test_odd_and_very_long_pages_and_empty_tables(spark, model):

@@ -1,13 +1,12 @@
 from collections import defaultdict
 from random import Random
 
-import duckdb
 import pytest
 
 from citydesk.llm import queries, queries_sql
 from citydesk.llm.line_dedup import drop_frequent_lines
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tests.support import assert_same, physical_plan
+from tests.support import assert_same, physical_plan, sql
 
 
 def plain_result(rows):
@@ -52,10 +51,7 @@ def test_an_index_too_large_to_broadcast_gives_the_same_result(spark):
 
 
 def test_the_query_matches_its_sql(spark, corpus):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{corpus}/documents.parquet'")
-        expected = connection.sql(queries_sql.DEDUPLICATED_LINES).to_arrow_table()
-    assert_same(queries.deduplicated_lines(spark, corpus), expected)
+    assert_same(queries.deduplicated_lines(spark, corpus), sql(corpus, queries_sql.DEDUPLICATED_LINES))
 
 
 @pytest.mark.parametrize("texts", [[], ["short", prose(1, 20)]])

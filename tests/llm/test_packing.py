@@ -11,8 +11,7 @@ from citydesk.llm import packing, queries
 from citydesk.llm.fragments import tokenizer_path
 from citydesk.llm.packing import RoundRobin, assemble_sequences, pack
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_same
-from tests.test_recovery import lose_executor_storage
+from tests.support import assert_same, lose_executor_storage
 
 SOURCES = ["web"] * 5 + ["books", "books", "code", None]
 ROWS = [(number, prose(number, 5 + 7 * number % 200), SOURCES[number % 9]) for number in range(150)]
@@ -77,7 +76,7 @@ def test_every_token_lies_in_one_piece_and_every_sequence_is_full_and_mixed(spar
 def test_chosen_weights_hold_until_a_source_runs_dry(spark, path):
     pieces = pack(documents(spark, ROWS), path, 100, weights={"web": 1, "code": 2.5, None: 1.5}).collect()
     mixtures = tokens_by_source(pieces)
-    assert mixtures[:20] == [{"web": 20, "code": 50, **{s: m[s] for s in ("books", None) if m[s]}} for m in mixtures[:20]]
+    assert {(mix["web"], mix["code"], mix["books"] + mix[None]) for mix in mixtures[:20]} == {(20, 50, 30)}
     assert mixtures[-2] == {"web": 100}
     with pytest.raises(ValueError, match="no weight"):
         pack(documents(spark, ROWS[:9]), path, weights={"web": 1})

@@ -7,7 +7,7 @@ import xxhash
 
 from citydesk.llm import queries, simhash
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, edited, prose
-from tests.test_recovery import lose_executor_storage
+from tests.support import lose_executor_storage
 
 
 def plain_fingerprint(text):

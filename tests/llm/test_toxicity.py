@@ -70,7 +70,8 @@ def test_labels_teach_unseen_forms_of_a_stem_and_clear_a_harmless_seed_word(spar
     texts = [f"{prose(n, 40)} {f'zorbl{prose(n, 1)}' if n % 5 == 0 else 'loser'}" for n in range(200)]
     labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 1), (1, None), (None, 1), (999, 1)]
     model = fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert set(by_id(drop_toxic(documents(spark, ["a zorblish day", "a loser", "not zorblish"]), model), "text")) == {1, 2}
+    kept = drop_toxic(documents(spark, ["a zorblish day", "a loser", "not zorblish"]), model)
+    assert set(by_id(kept, "text")) == {1, 2}
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
