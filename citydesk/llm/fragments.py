@@ -10,7 +10,6 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +18,13 @@ from tokenizers import Tokenizer
 
 from citydesk.llm.batches import binary_array, offsets_of
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 3 * 2**20
 
-_REMEMBERED_FRAGMENTS = 600_000
+_REMEMBERED_BYTES = 2**25
 _REMEMBERED_LENGTH = 40
 # Made-up text with every kind of border that fragments are cut at.
 _PROBE = "It's a test.\n\nThey'll see,  won't they?\n 12 345,6 end. É x\ta.b,c \n!\n"
 
-Value = TypeVar("Value")
-
 
 def tokenizer_path(name: str) -> str:
     """The file of this name in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -71,29 +68,32 @@ def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, starts).view(pa.large_string()), np.searchsorted(starts, bounds)
 
 
-class FragmentMemory(Generic[Value]):
-    """Remembers what ``compute`` gave for a bounded number of short fragments."""
-
-    def __init__(self, compute: Callable[[list[str]], list[Value]]):
-        self._compute = compute
-        self._known: dict[str, Value] = {}
+class FragmentMemory:
+    """Remembers what ``compute`` gave for short fragments, in Arrow arrays of a bounded size."""
 
-    def look_up(self, texts: pa.Array) -> tuple[list[Value], np.ndarray, np.ndarray]:
-        """The values of the distinct fragments, the place among them of every fragment, and each text's offsets."""
-        fragments, offsets = split(texts)
-        encoded = fragments.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
+    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType):
+        self._compute, self._value_type = compute, value_type
+        self._known = pa.schema({"fragment": pa.string(), "value": value_type}).empty_table()
 
+    def _learn(self, fragments: pa.Array) -> pa.ChunkedArray:
+        parts = (fragments[first : first + 1024].to_pylist() for first in range(0, len(fragments), 1024))
+        values = pa.chunked_array(map(self._compute, parts), self._value_type)
+        learned = pa.table([fragments, values], schema=self._known.schema)
+        short = learned.filter(pc.less_equal(pc.binary_length(fragments), _REMEMBERED_LENGTH))
         # Frequent words turn up early, so it is the later half that makes room.
-        if len(self._known) > _REMEMBERED_FRAGMENTS:
-            for _ in range(len(self._known) - _REMEMBERED_FRAGMENTS // 2):
-                self._known.popitem()
-        for first in range(0, len(missing), 1024):
-            places = missing[first : first + 1024]
-            for place, value in zip(places, self._compute([distinct[place] for place in places])):
-                values[place] = value
-                if len(distinct[place]) <= _REMEMBERED_LENGTH:
-                    self._known[distinct[place]] = value
-        return values, encoded.indices.to_numpy(), offsets
+        kept = self._known if self._known.nbytes < _REMEMBERED_BYTES else self._known[: len(self._known) // 2]
+        self._known = pa.concat_tables([kept, short.combine_chunks()])
+        return values
+
+    def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The value of every fragment of the texts, and the offsets of each text's among them."""
+        pa.default_memory_pool().release_unused()
+        fragments, offsets = split(texts)
+        encoded = fragments.cast(pa.string()).dictionary_encode()
+        place = pc.index_in(self._known["fragment"], encoded.dictionary)
+        found = place.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(encoded.dictionary)), found)
+        remembered = self._known["value"].filter(place.is_valid())
+        learned = self._learn(encoded.dictionary.take(missing))
+        values = pa.chunked_array([*remembered.chunks, *learned.chunks], self._value_type).combine_chunks()
+        return values.take(np.argsort(np.append(found, missing))).take(encoded.indices), offsets

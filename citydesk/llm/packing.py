@@ -44,18 +44,18 @@ class _Encoder:
         self.dtype = "<u2" if largest < 2**16 else "<u4"
 
     @cached_property
-    def _memory(self) -> fragments.FragmentMemory[bytes]:
+    def _memory(self) -> fragments.FragmentMemory:
         tokenizer = fragments.load_tokenizer(self._definition)
 
         def encode(missing: list[str]) -> list[bytes]:
             encodings = tokenizer.encode_batch_fast(missing, add_special_tokens=False)
             return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
 
-        return fragments.FragmentMemory(encode)
+        return fragments.FragmentMemory(encode, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids, places, offsets = self._memory.look_up(texts)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.binary()).take(places)), b"")
+        ids, offsets = self._memory.look_up(texts)
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
         return pc.binary_join_element_wise(joined, np.array(self._end_id, self.dtype).tobytes(), b"")
 
 

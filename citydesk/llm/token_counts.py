@@ -66,7 +66,7 @@ class TokenCounter:
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
     @cached_property
-    def _memory(self) -> fragments.FragmentMemory[int]:
+    def _memory(self) -> fragments.FragmentMemory:
         tokenizer = fragments.load_tokenizer(self._definition)
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         split_words = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -79,12 +79,12 @@ class TokenCounter:
                     n_tokens += len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
             return n_tokens
 
-        return fragments.FragmentMemory(lambda missing: list(map(count, missing)))
+        return fragments.FragmentMemory(lambda missing: list(map(count, missing)), pa.int32())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text: its initial symbols less its merges."""
-        counts, places, offsets = self._memory.look_up(texts)
-        return np.diff(offsets_of(np.array(counts, np.int64)[places])[offsets])
+        counts, offsets = self._memory.look_up(texts)
+        return np.diff(offsets_of(counts.to_numpy())[offsets])
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:

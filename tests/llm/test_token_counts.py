@@ -41,11 +41,10 @@ def test_counts_and_fragment_ids_equal_the_tokenizer_library(name, texts):
 
 
 def test_a_full_memory_forgets_without_changing_results(monkeypatch):
-    monkeypatch.setattr(fragments, "_REMEMBERED_FRAGMENTS", 10)
-    memory = fragments.FragmentMemory(lambda missing: missing)
+    monkeypatch.setattr(fragments, "_REMEMBERED_BYTES", 700)
+    memory = fragments.FragmentMemory(lambda missing: missing, pa.string())
     for text in [prose(seed % 3, 30) for seed in range(9)]:
-        values, places, _ = memory.look_up(pa.array([text]))
-        assert "".join(values[place] for place in places) == text
+        assert "".join(memory.look_up(pa.array([text]))[0].to_pylist()) == text
 
 
 def test_odd_and_very_long_texts_are_counted_without_a_shuffle(spark):
