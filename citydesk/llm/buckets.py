@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm.components import LINKS, connected_components, spanning_links
-from citydesk.llm.tables import Keep
-from citydesk.operators.lookup import broadcast_if_small, look_up
+from citydesk.llm.tables import Keep, join_evenly
+from citydesk.operators.lookup import look_up
 
 # Given rows, and the offsets that part them into groups, yields the nodes of pairs that are similar within a group.
 Compare = Callable[[pa.Table, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -65,7 +65,7 @@ def _remaining_cells(crowd: DataFrame, part_size: int, keep: Keep) -> DataFrame
     if divided.isEmpty():
         return None
     in_core, n_core, n_loose = F.col("root") == F.col("core"), F.col("n_core"), F.col("n_loose")
-    paired = crowd.join(broadcast_if_small(divided), "bucket").select(
+    paired = join_evenly(crowd, divided, "bucket").select(
         "bucket",
         "node",
         F.when(in_core, n_loose + _part(n_core)).otherwise(_part(n_loose)).alias("part"),
@@ -86,19 +86,19 @@ def classes_within_buckets(
     sizes = members.groupBy("bucket").agg(
         F.ceil(F.sum("weight") / part_size).alias("n_parts"), F.min("node").alias("bridge")
     )
-    crowded = broadcast_if_small(keep(sizes.where("n_parts > 1")))
+    crowded = keep(sizes.where("n_parts > 1"))
 
     # One member goes to every part of a crowded bucket, so that the classes found in the parts can meet.
     n_parts = F.coalesce("n_parts", F.lit(1))
     parts = F.when(F.col("node") == F.col("bridge"), F.sequence(F.lit(0), n_parts - 1))
-    cells = members.join(crowded, "bucket", "left").select(
+    cells = join_evenly(members, crowded, "bucket", "left").select(
         "bucket", "node", F.explode(parts.otherwise(F.array(_part(n_parts)))).alias("cell")
     )
     classes = connected_components(_links(cells, compare, contents), keep)
     if crowded.isEmpty():
         return classes
 
-    crowd = look_up(members.join(crowded, "bucket", "left_semi"), classes, "node")
+    crowd = look_up(join_evenly(members, crowded, "bucket", "left_semi"), classes, "node")
     remaining = _remaining_cells(crowd.withColumn("root", F.coalesce("root", "node")), part_size, keep)
     if remaining is None:
         return classes
@@ -113,7 +113,7 @@ def first_of_classes(nodes: DataFrame, classes: DataFrame, keep: Keep) -> DataFr
     classed = look_up(nodes, classes, "node").withColumn("root", F.coalesce("root", "node"))
     spans = classed.groupBy("root").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     shared = keep(spans.where("first_id < last_id").drop("last_id"))
-    return classed.select("node", "root").join(broadcast_if_small(shared), "root").select("node", "root", "first_id")
+    return join_evenly(classed.select("node", "root"), shared, "root").select("node", "root", "first_id")
 
 
 def holders(rows: DataFrame, node: Column) -> DataFrame:

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from citydesk.llm.batches import binary_array, map_slices, text_function, whole_text
 from citydesk.llm.buckets import class_id, classes_within_buckets, first_of_classes, holders
-from citydesk.llm.tables import Keep, attach, stored, text_digest, working_tables
+from citydesk.llm.tables import Keep, attach, join_evenly, stored, text_digest, working_tables
 from citydesk.llm.words import Words, mix
-from citydesk.operators.lookup import broadcast_if_small
 
 _SHINGLES_PER_WEIGHT = 2000
 _MATRIX_CELLS = 2**22
@@ -105,7 +104,7 @@ class MinHash:
         ends = postings.groupBy("band").agg(F.min("node").alias("bucket"), F.max("node").alias("last"))
         collisions = keep(ends.where("bucket < last").drop("last"))
         # Bands with the same smallest member form one bucket, so near copies meet once rather than once per band.
-        members = keep(postings.join(broadcast_if_small(collisions), "band").drop("band").distinct())
+        members = keep(join_evenly(postings, collisions, "band").drop("band").distinct())
         texts = keep(texts_of(members.select("node").distinct()))
         return classes_within_buckets(members, self._similar_pairs, self.part_size, keep, texts)
 
@@ -127,7 +126,7 @@ class MinHash:
             nodes = keep(holders(banded, F.col("node")))
 
             def texts_of(wanted: DataFrame) -> DataFrame:
-                found = texts.join(broadcast_if_small(keep(wanted)), "node", "left_semi")
+                found = join_evenly(texts, keep(wanted), "node", "left_semi")
                 return found.select("node", "text").dropDuplicates(["node"])
 
             classes = self.verified_classes(banded, texts_of, keep)

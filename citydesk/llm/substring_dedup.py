@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from citydesk.llm.batches import map_slices, offsets_of, text_function, whole_text
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash
-from citydesk.llm.tables import Keep, attach, stored, text_digest, working_tables
+from citydesk.llm.tables import Keep, attach, join_evenly, stored, text_digest, working_tables
 from citydesk.llm.words import Words
 from citydesk.operators.lookup import broadcast_if_small
 
@@ -74,7 +74,7 @@ def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, similarity: MinHa
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         place = F.min(F.struct("doc_id", "digest", "start", "end")).alias("place")
-        colliding = paragraphs.join(broadcast_if_small(keep(wanted)), "node", "left_semi")
+        colliding = join_evenly(paragraphs, keep(wanted), "node", "left_semi")
         places = colliding.groupBy("node").agg(place).select("node", "place.*")
         by_text = places.groupBy("digest", "doc_id").agg(F.collect_list(F.struct("node", "start", "end")).alias("all"))
         found = _fetch(texts, by_text, keep).select("text", F.inline("all"))
@@ -82,7 +82,7 @@ def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, similarity: MinHa
 
     classes = similarity.verified_classes(paragraphs, texts_of, keep)
     clusters = keep(first_of_classes(keep(holders(paragraphs, F.col("node"))), classes, keep))
-    repeated = paragraphs.join(broadcast_if_small(clusters), "node")
+    repeated = join_evenly(paragraphs, clusters, "node")
     return repeated.select("digest", "start", "end", F.col("root").alias("cluster"), "first_id").distinct()
 
 
@@ -99,14 +99,14 @@ def _equal_windows(texts: DataFrame, sketches: DataFrame, min_words: int, keep:
     postings = sketches.select("doc_id", "digest", F.explode("window_bands").alias("node"))
     collisions = keep(holders(postings, F.col("node")).where("first_id < last_id").select("node"))
     suspects = (
-        postings.join(broadcast_if_small(collisions), "node", "left_semi")
+        join_evenly(postings, collisions, "node", "left_semi")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), F.collect_set("node").alias("bands"))
     )
     schema = "digest long, doc_id long, last_id long, cluster long, start long, end long"
     windows = keep(map_slices(_fetch(texts, suspects, keep), partial(_colliding_windows, min_words=min_words), schema))
     spans = windows.groupBy("cluster").agg(F.min("doc_id").alias("first_id"), F.max("last_id").alias("last_id"))
-    repeated = windows.join(broadcast_if_small(keep(spans.where("first_id < last_id").drop("last_id"))), "cluster")
+    repeated = join_evenly(windows, keep(spans.where("first_id < last_id").drop("last_id")), "cluster")
 
     # Overlapping windows that first occur in the same document are one passage.
     in_order = Window.partitionBy("digest", "first_id").orderBy("start")

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.llm.batches import whole_text
-from citydesk.operators.lookup import broadcast_if_small, look_up
+from citydesk.operators.lookup import broadcast_if_small, is_small, size_in_bytes
 from citydesk.session import scratch_folder
 from citydesk.sources.files import Files
 
 Keep = Callable[[DataFrame], DataFrame]
 
+ROWS_PER_LANE = 50_000
+
+_PROBES_PER_LANE = 20
+# Bounds the broadcast of hot keys. A key that is not among so many holds too small a share of the rows to matter.
+_MAX_HOT_KEYS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,15 +52,45 @@ def text_digest() -> Column:
     return F.xxhash64(whole_text())
 
 
+def _unused_name(name: str, *tables: DataFrame) -> str:
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with too many rows for one task, and how many lanes each needs. The sample decides only the balance."""
+    fraction = min(1.0, _PROBES_PER_LANE / ROWS_PER_LANE)
+    n_lanes = F.ceil(F.count("*") / (fraction * ROWS_PER_LANE)).alias("n_lanes")
+    lanes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(n_lanes)
+    return stored(lanes.where("n_lanes > 1").orderBy(F.desc("n_lanes")).limit(_MAX_HOT_KEYS))
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left or semi join of a stored ``table`` to rows of which any share may have the same ``key``.
+
+    A table that is measured to be small is broadcast. Otherwise the rows of each hot key are dealt into lanes of about
+    ``ROWS_PER_LANE``, and the table's row for that key is copied to every lane. A row's lane follows from the partition
+    it is read in, so wholly equal rows are parted too, and a repeated task deals its rows as before.
+    """
+    if is_small(table.agg(size_in_bytes(table)).first()[0]):
+        return rows.join(F.broadcast(table), key, how)
+    lane = _unused_name("_lane", rows, table)
+    hot, n_lanes = F.broadcast(_hot_keys(rows, key).toDF(key, lane)), F.coalesce(lane, F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn(lane, F.spark_partition_id() % n_lanes)
+    copies = table.join(hot, key, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copies.hint("merge"), [key, lane], how).drop(lane)
+
+
 def attach(
     docs: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``columns(match)``, where ``match`` is the row of ``table`` whose first column equals ``key``, or null."""
-    match = "_match"
-    while match in map(str.lower, docs.columns):
-        match = f"_{match}"
-    matched = look_up(docs, table.select(F.struct("*").alias(match)), key == F.col(match)[table.columns[0]])
-    return matched.withColumns(dict(columns(F.col(match)))).drop(match)
+    wanted, match = _unused_name("_key", docs), _unused_name("_match", docs)
+    entries = table.select(F.col(table.columns[0]).alias(wanted), F.struct("*").alias(match))
+    matched = join_evenly(docs.withColumn(wanted, key), entries, wanted, "left")
+    return matched.withColumns(dict(columns(F.col(match)))).drop(wanted, match)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

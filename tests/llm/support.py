@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 ODD_TEXTS = [None, "", " ", "\n", "\n\n\t ", "x", "?!", "É ß İ ǅ ς", "😀 日本語 のテキスト", "a\x00b\r\nc d e", "w" * 30_000]
 
 # Names that the operators use for their own working columns.
-CLASHING = ("node", "root", "bucket", "hash", "shard", "digest", "first_id", "start", "ids", "queue", "_match", "a.b")
+CLASHING = tuple("node root bucket hash shard digest first_id start ids queue _key _lane _match a.b".split())
 
 
 def prose(seed: int, n_words: int) -> str:

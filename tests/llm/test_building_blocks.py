@@ -7,13 +7,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from citydesk.llm import tables
 from citydesk.llm.batches import spans_of_weight
 from citydesk.llm.components import LINKS, connected_components, spanning_links
 from citydesk.llm.perfect_hash import PerfectHash
-from citydesk.llm.tables import working_tables
+from citydesk.llm.tables import join_evenly, stored, working_tables
 from citydesk.llm.words import Words
 from tests.llm.support import components
+from tests.support import assert_same, lose_executor_storage
 
 
 @given(st.lists(st.text("abAB1é É.,\n", max_size=30), max_size=5))
@@ -64,6 +67,19 @@ def test_working_tables_are_removed_when_their_block_ends(spark):
     assert not path.parents[1].exists() and path.parents[2].exists()
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(tables, "ROWS_PER_LANE", 200)
+    rows = spark.range(9000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS node", "7 AS _lane")
+    table = stored(spark.range(0, 9000, 2).selectExpr("id AS node", "-id AS root"))
+    joined = join_evenly(rows, table, "node", how)
+    placed = joined.select("node", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.task[placed.node == 0].value_counts().max() < 1500
+    lose_executor_storage(spark)
+    assert_same(joined, rows.join(table, "node", how))
+
+
 @pytest.mark.parametrize("n", [1, 2, 63, 50_000])
 def test_the_perfect_hash_numbers_its_keys_without_gaps(n):
     high, low = np.random.default_rng(n).integers(0, 2**64, (2, n), np.uint64)
