@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from citydesk.llm.batches import ranges, spans_of_weight, text_function
 from citydesk.llm.buckets import class_id, classes_within_buckets, first_of_classes, holders
-from citydesk.llm.tables import attach, stored, without, working_tables
+from citydesk.llm.tables import attach, once_each, stored, without, working_tables
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -136,6 +136,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without(docs, stored(groups.where("doc_id != component_id").select("doc_id")))
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Rows that repeat both its id and its text are copies too, and only one of them stays. Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first_id"), F.count("*").alias("n_rows"))
+    surplus = stored(ids.where("first_id < doc_id OR n_rows > 1"))
+    firsts = without(docs, surplus.where("first_id < doc_id"))
+    return once_each(firsts, surplus.where("first_id = doc_id").select("doc_id"))

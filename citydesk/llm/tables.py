@@ -96,3 +96,15 @@ def attach(
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ids are not in the stored table ``unwanted``."""
     return docs.join(broadcast_if_small(unwanted.select("doc_id")), docs["doc_id"] == unwanted["doc_id"], "left_anti")
+
+
+def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per id and text, given the stored table of the ids that are ``repeated``. Only their rows are shuffled.
+
+    Of rows that differ in other columns, the one whose JSON sorts first stays.
+    """
+    if repeated.isEmpty():
+        return docs
+    copies = join_evenly(docs.select("doc_id", "text", F.struct("*").alias("row")), repeated, "doc_id", "left_semi")
+    firsts = copies.groupBy("doc_id", text_digest()).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return without(docs, repeated).union(firsts.select("row.*"))

@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from citydesk.llm.tables import stored
-from tests.llm.support import by_id, documents, edited, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
 
 ITEM, FOOTER, ORIGINAL = prose(900, 40), prose(901, 400), prose(902, 2000)
 # Made up for the test: a case for every stage, and one that only the stages in their order get right.
@@ -41,6 +41,25 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert set(by_id(corpus_pipeline.run(spark, folder), "start")) == set(texts)
 
 
+def test_odd_rows_pass_through_all_stages_as_documented(spark, folder):
+    long = prose(30, 40_000)
+    odd = [*enumerate(ODD_TEXTS), (30, long), (30, long), (31, prose(31, 9), None), (None, prose(32, 9))]
+    docs = documents(spark, odd).selectExpr("*", "bigint(NULL) AS n_chars")
+    counts, columns = [], docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, folder))
+        counts.append(docs.count())
+        assert docs.columns == columns
+    wordless = [key for key, text, *_ in odd if not (text or "").strip()]
+    expected = {key: text or "" for key, text, *_ in odd if key not in wordless[1:]}
+    assert counts == [len(odd), len(odd), len(expected), len(expected)]
+    assert by_id(docs, "text") == expected
+
+    pieces = stored(corpus_pipeline.pack_sequences(spark, docs, folder))
+    packed = dict(pieces.groupBy("doc_id").sum("length").collect())
+    assert packed == by_id(pieces, "doc_tokens") and set(packed) == set(expected) and packed[wordless[0]] == 1
+
+
 def test_every_stage_accepts_an_empty_table(spark, folder):
     nothing = stored(spark.read.parquet(f"{folder}/documents.parquet").limit(0))
     assert [stage(spark, nothing, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

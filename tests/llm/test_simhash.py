@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -53,12 +54,13 @@ def test_any_sufficient_set_of_positions_includes_an_anchor(min_matches, n_finge
     assert all(any(set(anchor) < set(same) for anchor in anchors) for same in combinations(range(8), min_matches))
 
 
-def test_one_document_of_each_group_stays_with_its_repeated_rows(spark):
-    text = prose(1, 50)
-    docs = documents(spark, [(5, text), (3, text.upper()), (3, text.upper()), (9, prose(2, 50)), (None, text)])
-    kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert sorted((row["doc_id"] for row in kept.collect()), key=str) == [3, 3, 9, None]
+def test_one_row_of_each_group_stays(spark):
+    text, other, third = (prose(seed, 50) for seed in range(3))
+    wanted = [(3, text.upper(), "books"), (9, other, "web"), (9, third, "web"), (None, text, "web")]
+    docs = documents(spark, [(5, text), (5, text), (3, text.upper()), (3, text.upper()), *wanted])
+    kept = simhash.drop_near_duplicates(docs.selectExpr("*", "map(1, 2) AS unsortable"))
+    assert kept.columns == [*docs.columns, "unsortable"]
+    assert Counter(row[:3] for row in kept.collect()) == Counter(wanted)
 
 
 def test_an_empty_table_has_no_groups(spark):
