@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the input folder. All but the
-last return the columns they were given.
+last return the columns they were given, whatever their names. Every stage reads a null text as empty and a long one
+whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -14,28 +15,43 @@ from citydesk.llm.tables import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model, fitted on the folder's labels, rejects."""
+    """Drop the documents that the toxicity model, fitted on the folder's labels, rejects.
+
+    Each row is judged by its text alone, whether its id is null or repeated. An empty text has the lowest score.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the long lines that many documents share, and bring ``n_chars`` up to date."""
+    """Drop the long lines that many documents share, and bring ``n_chars`` up to date.
+
+    Every row stays, a null text as an empty one. Repeated rows count once, and rows without an id keep all lines.
+    """
     cleaned = line_dedup.drop_frequent_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with nearly the same SimHash."""
+    """Keep the first document of each group with nearly the same SimHash.
+
+    Texts without words are one group, a repeated row stays once, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy an item of the folder's benchmark."""
+    """Drop the documents that copy an item of the folder's benchmark.
+
+    Rows that share an id go together. Empty texts and rows without an id stay.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into pieces and place them in sequences with an even mixture of sources."""
+    """Cut the documents' tokens into pieces and place them in sequences with an even mixture of sources.
+
+    Every row is packed, also with a null id or source. An empty text is the end token alone.
+    """
     return queries.pack_documents(docs)
 
 
