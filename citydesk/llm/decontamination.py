@@ -199,4 +199,4 @@ def with_contamination(docs: DataFrame, items: DataFrame, sensitivity: Sensitivi
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """The documents that copy none of the items."""
-    return without(docs, find_overlaps(docs, items, sensitivity))
+    return without(docs, stored(find_overlaps(docs, items, sensitivity).select("doc_id").distinct()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.llm.batches import whole_text
-from citydesk.operators.lookup import broadcast_if_small, is_small, size_in_bytes
+from citydesk.operators.lookup import is_small, size_in_bytes
 from citydesk.session import scratch_folder
 from citydesk.sources.files import Files
 
@@ -68,7 +68,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left or semi join of a stored ``table`` to rows of which any share may have the same ``key``.
+    """An inner, left, semi or anti join of a stored ``table`` to rows of which any share may have the same ``key``.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each hot key are dealt into lanes of about
     ``ROWS_PER_LANE``, and the table's row for that key is copied to every lane. A row's lane follows from the partition
@@ -78,7 +78,9 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
         return rows.join(F.broadcast(table), key, how)
     lane = _unused_name("_lane", rows, table)
     hot, n_lanes = F.broadcast(_hot_keys(rows, key).toDF(key, lane)), F.coalesce(lane, F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn(lane, F.spark_partition_id() % n_lanes)
+    # A null key matches nothing, so its rows may take any lane.
+    own_lane = F.when(F.isnull(key), F.spark_partition_id()).otherwise(F.spark_partition_id() % n_lanes)
+    dealt = rows.join(hot, key, "left").withColumn(lane, own_lane)
     copies = table.join(hot, key, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return dealt.join(copies.hint("merge"), [key, lane], how).drop(lane)
 
@@ -94,8 +96,10 @@ def attach(
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ids are not in the stored table ``unwanted``."""
-    return docs.join(broadcast_if_small(unwanted.select("doc_id")), docs["doc_id"] == unwanted["doc_id"], "left_anti")
+    """The documents whose ids are not in the stored table ``unwanted``, which lists each id once."""
+    key = _unused_name("_key", docs)
+    ids = unwanted.select(F.col("doc_id").alias(key))
+    return join_evenly(docs.withColumn(key, F.col("doc_id")), ids, key, "left_anti").drop(key)
 
 
 def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from citydesk.llm import tables
 from citydesk.llm.batches import spans_of_weight
 from citydesk.llm.components import LINKS, connected_components, spanning_links
 from citydesk.llm.perfect_hash import PerfectHash
-from citydesk.llm.tables import join_evenly, stored, working_tables
+from citydesk.llm.tables import join_evenly, stored, without, working_tables
 from citydesk.llm.words import Words
 from tests.llm.support import components
 from tests.support import assert_same, lose_executor_storage
@@ -80,6 +80,18 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark, monkeypat
     assert_same(joined, rows.join(table, "node", how))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_documents_with_a_hot_or_null_id_are_kept_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_LANE", 200)
+    ids = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS doc_id"
+    docs = spark.range(9000, numPartitions=24).selectExpr("7 AS _key", ids)
+    kept = without(docs, stored(spark.range(0, 9000, 2).toDF("doc_id")))
+    placed = kept.select("doc_id", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.value_counts(dropna=False).max() < 1500
+    assert kept.columns == docs.columns
+    assert_same(kept, docs.where("doc_id IS NULL OR doc_id % 2 = 1"))
+
+
 @pytest.mark.parametrize("n", [1, 2, 63, 50_000])
 def test_the_perfect_hash_numbers_its_keys_without_gaps(n):
     high, low = np.random.default_rng(n).integers(0, 2**64, (2, n), np.uint64)
