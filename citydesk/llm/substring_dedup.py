@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from citydesk.llm.batches import map_slices, offsets_of, text_function, whole_text
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash
-from citydesk.llm.tables import Keep, attach, join_evenly, stored, text_digest, working_tables
+from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, text_digest, working_tables
 from citydesk.llm.words import Words
 from citydesk.operators.lookup import broadcast_if_small
 
@@ -130,6 +130,8 @@ def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHas
     )
     with working_tables(docs.sparkSession) as keep:
         sketches = keep(map_slices(texts, partial(_sketch, min_words=min_words, similarity=similarity), _SKETCHES))
+        # A text is fetched by its id, and every repeat of its row would be compared in the same task.
+        texts = once_each(texts, keep(sketches.groupBy("doc_id").count().where("count > 1").select("doc_id")))
         with working_tables(docs.sparkSession) as keep_briefly:
             paragraphs = keep(_similar_paragraphs(texts, sketches, similarity, keep_briefly))
         windows = _equal_windows(texts, sketches, min_words, keep).withColumn("kind", F.lit("window"))

@@ -4,6 +4,8 @@ from random import Random
 
 import pytest
 
+from citydesk.llm import minhash
+from citydesk.llm.buckets import classes_within_buckets
 from citydesk.llm.substring_dedup import drop_repeats, with_repeats
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, edited, jaccard, prose, shingle_set
 
@@ -69,5 +71,19 @@ def test_repeats_match_all_pairs_of_paragraphs_and_all_windows(spark):
     assert covered(windows) == covered(repeated)
 
 
+def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
+    compared = []
+
+    def counting(members, compare, part_size, keep, contents):
+        compared.append(contents.count())
+        return classes_within_buckets(members, compare, part_size, keep, contents)
+
+    monkeypatch.setattr(minhash, "classes_within_buckets", counting)
+    paragraph = prose(1, 90)
+    result = drop_repeats(documents(spark, [(1, paragraph), *[(2, edited(paragraph, 2, 1))] * 500]))
+    assert sorted(result.groupBy("doc_id", "text").count().collect()) == [(1, paragraph, 1), (2, "", 500)]
+    assert compared == [2]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert drop_repeats(documents(spark, [])).collect() == []
