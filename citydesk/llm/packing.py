@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from citydesk.llm import fragments
 from citydesk.llm.batches import binary_array, map_slices, offsets_of, ranges, text_function
-from citydesk.llm.tables import stored
+from citydesk.llm.tables import attach, stored
 from citydesk.operators.lookup import look_up
 
 SEQUENCE_LENGTH = 1024
@@ -99,18 +99,34 @@ def _queue_names(encoded: DataFrame, weights: Mapping[str | None, float] | None)
     return sorted(row["source"] for row in totals.orderBy(F.desc("n_tokens"), "source").take(MAX_QUEUES))
 
 
-def _with_queue_positions(queued: DataFrame, n_tokens: int) -> DataFrame:
-    """Add ``first``, the number of tokens ahead in the queue, summed in blocks so that no task holds a whole source."""
+def _in_blocks(queued: DataFrame, n_tokens: int) -> DataFrame:
+    """Add ``block`` and ``lane``, which cut every queue into stretches that suit a task.
+
+    Repeats of a row share their draw, and so their block. If they would overfill it, those of each ``origin`` get a
+    lane of their own. Such lanes lie side by side and hold equal rows, so the pieces do not depend on the origins.
+    """
     bits = max(10, math.ceil(math.log2(n_tokens / _TOKENS_PER_BLOCK + 1)))
-    blocked = queued.withColumn("block", F.shiftright("draw", 64 - bits))
-    totals = blocked.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("doc_tokens"))
+    draws = queued.groupBy("draw").agg(F.sum("doc_tokens").alias("n_tokens"))
+    crowds = stored(draws.where(F.col("n_tokens") > _TOKENS_PER_BLOCK).select("draw"))
+    lane = F.shiftleft(F.hash("draw", "source").cast("long"), 32) + F.col("origin") + 1
+
+    def columns(crowd: Column) -> dict[str, Column]:
+        return {"block": F.shiftright("draw", 64 - bits), "lane": F.when(crowd.isNotNull(), lane).otherwise(0)}
+
+    return attach(queued, F.col("draw"), crowds, columns).drop("origin")
+
+
+def _with_queue_positions(blocked: DataFrame) -> DataFrame:
+    """Add ``first``, the number of tokens ahead in the queue, summed in blocks so that no task holds a whole source."""
+    stretch = ["queue", "block", "lane"]
+    totals = blocked.groupBy(stretch).agg(F.sum("doc_tokens").alias("doc_tokens"))
 
     def ahead(window: WindowSpec) -> Column:
         return F.sum("doc_tokens").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
 
-    starts = stored(totals.select("queue", "block", ahead(Window.partitionBy("queue").orderBy("block")).alias("first")))
-    within = ahead(Window.partitionBy("queue", "block").orderBy("draw", "doc_id", "source", "ids"))
-    return look_up(blocked, starts, ["queue", "block"]).withColumn("first", F.col("first") + within)
+    starts = stored(totals.select(*stretch, ahead(Window.partitionBy("queue").orderBy("block", "lane")).alias("first")))
+    within = ahead(Window.partitionBy(stretch).orderBy("draw", "doc_id", "source", "ids"))
+    return look_up(blocked, starts, stretch).withColumn("first", F.col("first") + within)
 
 
 def pack(
@@ -146,6 +162,7 @@ def pack(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        F.spark_partition_id().alias("origin"),
         text_function(encode, "binary", fragments.SLICE_BYTES)("text").alias("ids"),
     )
     encoded = stored(tokenized.withColumn("doc_tokens", (F.length("ids") / dtype.itemsize).cast("long")))
@@ -173,7 +190,7 @@ def pack(
         origin = batch["doc_id"].take(doc), batch["source"].take(doc)
         return [*origin, start, length, n_tokens[doc], sequence, offset, binary_array(ids, bounds)]
 
-    placed = _with_queue_positions(queued, sum(lengths)).drop("draw", "block")
+    placed = _with_queue_positions(_in_blocks(queued, sum(lengths))).drop("draw", "block", "lane")
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return map_slices(placed, cut_pieces, f"doc_id long, source string, {columns}", sized_by="ids")
 

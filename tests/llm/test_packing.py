@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citydesk.llm import packing, queries
@@ -93,6 +94,19 @@ def test_the_layout_depends_on_neither_partitioning_nor_lost_executors(spark, pa
     assert_same(result, expected)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_repeats_of_one_row_are_placed_by_several_tasks_whatever_the_partitioning(spark, path, monkeypatch):
+    monkeypatch.setattr(packing, "_TOKENS_PER_BLOCK", 1000)
+    rows = [row for other in ROWS[:60] for row in (other, (None, prose(999, 20), "web"))]
+    scattered = documents(spark, rows).repartition(12)
+    pieces = pack(scattered, path, 64).withColumn("task", F.spark_partition_id()).checkpoint()
+    placed = pieces.orderBy("sequence_id", "offset").toPandas()
+    assert (64 * placed.sequence_id + placed.offset).equals(placed.length.cumsum() - placed.length)
+    repeats = placed.task[placed.doc_id.isna() & (placed.start == 0)]
+    assert len(repeats) == 60 and repeats.nunique() > 2
+    assert_same(pieces.drop("task"), pack(documents(spark, rows, partitions=1), path, 64))
+
+
 def test_an_empty_table_gives_no_pieces_and_a_power_of_two_no_padding(spark, path):
     assert pack(documents(spark, []), path).collect() == []
     assert assemble_sequences(pack(documents(spark, [None, ""]), path)).first()["input_ids"] == [0, 0]
