@@ -3,33 +3,39 @@
 *Paragraphs*, which are lines, are banded by MinHash. Colliding paragraphs are joined, their exact Jaccard similarity is
 verified, and each component of similar paragraphs stays only in its first document. That finds edited copies.
 
-A passage that was pasted into the middle of a paragraph, or that runs over several short ones, leaves no paragraph
+Short paragraphs are joined with their neighbours into *runs* that are long enough, and these are treated alike.
+
+A passage that was pasted into the middle of a paragraph, or whose lines were broken anew, leaves no paragraph or run
 similar to another. So *windows* of words that slide over the text are banded as well, by a single MinHash value, which
 neighbouring windows mostly share. Windows that collide are then compared by the hash of all their words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import astuple
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import map_slices, offsets_of, text_function, whole_text
+from citydesk.llm.batches import map_slices, offsets_of, ranges, spans_of_weight, text_function, whole_text
 from citydesk.llm.buckets import first_of_classes, holders
-from citydesk.llm.minhash import MinHash
+from citydesk.llm.minhash import MinHash, _overlaps
 from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, text_digest, working_tables
-from citydesk.llm.words import Words
+from citydesk.llm.words import Words, mix
 from citydesk.operators.lookup import broadcast_if_small
 
 MIN_WORDS = 50
 PARAGRAPH_SIMILARITY = MinHash(permutations=64)
 
+_WORDS_PER_BANDING = 2**16
 _SKETCHES = """
     doc_id long, digest long, window_bands array<long>,
-    paragraphs array<struct<node: long, start: long, end: long, bands: array<long>, weight: long>>"""
+    paragraphs array<struct<node: long, start: long, end: long, is_run: boolean, bands: array<long>, weight: long>>"""
 
 
 def _windows(words: Words, n: int) -> tuple[np.ndarray, ...]:
@@ -47,6 +53,73 @@ def _per_text(text: np.ndarray, values: pa.Array | np.ndarray, n_texts: int) ->
     return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=n_texts)), values)
 
 
+def _paragraphs(words: Words) -> list[np.ndarray]:
+    """The :meth:`Words.lines` that have words."""
+    lines = words.lines()
+    return [column[lines[2] > lines[1]] for column in lines]
+
+
+def _runs(text: np.ndarray, first: np.ndarray, last: np.ndarray, min_words: int, ample_words: float) -> np.ndarray:
+    """The first and last paragraph of the shortest runs of ``min_words`` words that start or end at each paragraph.
+
+    A copy that lost words may need a paragraph more than its original, so runs also grow on to ``ample_words``.
+    """
+    lowest, highest = np.searchsorted(text, text), np.searchsorted(text, text, "right") - 1
+    near, far = (np.searchsorted(last, first + n) for n in (min_words, ample_words))
+    onward = ranges(near, np.maximum(np.minimum(far, highest) - near + 1, 0))
+    near, far = (np.searchsorted(first, last - n, "right") - 1 for n in (min_words, ample_words))
+    far = np.maximum(far, lowest)
+    backward = ranges(far, np.maximum(near - far + 1, 0))[::-1]
+    head, tail = np.hstack([onward, backward])
+    return np.stack(np.divmod(np.unique(head * len(text) + tail), len(text)))
+
+
+def _places(counts: np.ndarray) -> np.ndarray:
+    """An odd factor for each paragraph of runs of so many paragraphs, which ties a hash to that place in such a run.
+
+    Runs that merely overlap thus share nothing. Otherwise they would chain a whole document into one component.
+    """
+    run, place = ranges(np.zeros_like(counts), counts)
+    return mix(((counts[run] - 1 << 32) + place).astype(np.uint64)) | 1
+
+
+def _run_shingles(words: Words, n: int, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple:
+    """The shingles of paragraphs that form runs of ``counts`` each, tied to their places, and the runs' offsets."""
+    shingles, offsets = words.shingles(n, first, last)
+    return shingles * np.repeat(_places(counts), np.diff(offsets)), offsets[offsets_of(counts)]
+
+
+def _jaccard(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    overlaps = _overlaps(shingles, offsets)
+    return overlaps / (np.add.outer(overlaps.diagonal(), overlaps.diagonal()) - overlaps)
+
+
+class _RunSimilarity(MinHash):
+    """Runs of equally many paragraphs are similar if they reach the threshold paragraph by paragraph or read through.
+
+    Their first paragraphs, and their last, must also have half their words in common, so that a copy does not take an
+    unrelated line beside it along.
+    """
+
+    def _similar_pairs(self, rows: pa.Table, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        nodes, texts, n = rows["node"].to_numpy(), rows["text"], self.shingle_words
+        for start, end in pairwise(offsets):
+            words = Words(texts[start:end])
+            text, first, last, _, _ = _paragraphs(words)
+            counts = np.bincount(text)
+            possible = np.triu(counts[:, None] == counts, 1)
+            similar = possible & (_jaccard(*_run_shingles(words, n, first, last, counts)) >= self.threshold)
+            if counts.max() > 1:
+                if (similar != possible).any():
+                    read_through = _jaccard(*words.shingles(n, words.offsets[:-1], words.offsets[1:]))
+                    similar |= possible & (read_through >= self.threshold)
+                for edge in (np.cumsum(counts) - counts, np.cumsum(counts) - 1):
+                    if similar.any():
+                        similar &= _jaccard(*words.shingles(1, first[edge], last[edge])) >= 1 / 3
+            left, right = np.nonzero(similar)
+            yield nodes[start + left], nodes[start + right]
+
+
 def _sketch(batch: pa.RecordBatch, min_words: int, similarity: MinHash) -> list:
     words = Words(batch["text"])
     text, _, _, band = _windows(words, min_words)
@@ -54,14 +127,22 @@ def _sketch(batch: pa.RecordBatch, min_words: int, similarity: MinHash) -> list:
     changes[1:] = (band[1:] != band[:-1]) | (text[1:] != text[:-1])
     window_bands = _per_text(text[changes], band[changes], len(batch))
 
-    lines = words.lines()
-    text, first, last, start, end = (column[lines[2] - lines[1] >= min_words] for column in lines)
-    bands, weight = similarity.bands(*words.shingles(similarity.shingle_words, first, last))
-    paragraphs = pa.StructArray.from_arrays(
-        [words.hash_of(first, last).view(np.int64), start, end, bands, weight],
-        ["node", "start", "end", "bands", "weight"],
-    )
-    return [batch["doc_id"], batch["digest"], window_bands, _per_text(text, paragraphs, len(batch))]
+    text, first, last, start, end = _paragraphs(words)
+    runs = _runs(text, first, last, min_words, min_words / similarity.threshold)
+
+    def banded(head: np.ndarray, tail: np.ndarray) -> pa.Array:
+        counts = tail - head + 1
+        _, line = ranges(head, counts)
+        node = np.add.reduceat(words.hash_of(first[line], last[line]) * _places(counts), offsets_of(counts)[:-1])
+        shingles = _run_shingles(words, similarity.shingle_words, first[line], last[line], counts)
+        return pa.StructArray.from_arrays(
+            [node.view(np.int64), start[head], end[tail], counts > 1, *similarity.bands(*shingles)],
+            ["node", "start", "end", "is_run", "bands", "weight"],
+        )
+
+    spans = list(spans_of_weight(last[runs[1]] - first[runs[0]], _WORDS_PER_BANDING)) or [slice(0)]
+    paragraphs = pa.concat_arrays([banded(*runs[:, span]) for span in spans])
+    return [batch["doc_id"], batch["digest"], window_bands, _per_text(text[runs[0]], paragraphs, len(batch))]
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame, keep: Keep) -> DataFrame:
@@ -80,10 +161,22 @@ def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, similarity: MinHa
         found = _fetch(texts, by_text, keep).select("text", F.inline("all"))
         return found.selectExpr("node", "substring(text, int(start) + 1, int(end - start)) AS text")
 
-    classes = similarity.verified_classes(paragraphs, texts_of, keep)
+    classes = _RunSimilarity(*astuple(similarity)).verified_classes(paragraphs, texts_of, keep)
     clusters = keep(first_of_classes(keep(holders(paragraphs, F.col("node"))), classes, keep))
     repeated = join_evenly(paragraphs, clusters, "node")
-    return repeated.select("digest", "start", "end", F.col("root").alias("cluster"), "first_id").distinct()
+    return repeated.select("digest", "start", "end", "is_run", F.col("root").alias("cluster"), "first_id").distinct()
+
+
+def _passages(stretches: DataFrame, gap: int = 0) -> DataFrame:
+    """Stretches at most ``gap`` code points apart that first occur in the same document, as one passage."""
+    in_order = Window.partitionBy("digest", "first_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > reached + gap, F.lit(True))
+    numbered = stretches.withColumn("opens", opens).withColumn("passage", F.count_if("opens").over(in_order))
+    passages = numbered.groupBy("digest", "first_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster")
+    )
+    return passages.drop("passage")
 
 
 def _colliding_windows(batch: pa.RecordBatch, min_words: int) -> list:
@@ -106,24 +199,15 @@ def _equal_windows(texts: DataFrame, sketches: DataFrame, min_words: int, keep:
     schema = "digest long, doc_id long, last_id long, cluster long, start long, end long"
     windows = keep(map_slices(_fetch(texts, suspects, keep), partial(_colliding_windows, min_words=min_words), schema))
     spans = windows.groupBy("cluster").agg(F.min("doc_id").alias("first_id"), F.max("last_id").alias("last_id"))
-    repeated = join_evenly(windows, keep(spans.where("first_id < last_id").drop("last_id")), "cluster")
-
-    # Overlapping windows that first occur in the same document are one passage.
-    in_order = Window.partitionBy("digest", "first_id").orderBy("start")
-    opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
-    numbered = repeated.withColumn("opens", opens).withColumn("passage", F.count_if("opens").over(in_order))
-    passages = numbered.groupBy("digest", "first_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster")
-    )
-    return passages.drop("passage")
+    return _passages(join_evenly(windows, keep(spans.where("first_id < last_id").drop("last_id")), "cluster"))
 
 
 def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHash = PARAGRAPH_SIMILARITY) -> DataFrame:
     """Add ``repeats``: the stretches of at least ``min_words`` words that another document holds too, in order.
 
-    Each has a ``start`` and an ``end`` in code points, a ``kind`` (``paragraph`` or ``window``), the ``cluster`` of its
-    copies, and ``first_id``, the smallest id among the documents that hold one. Stretches may overlap. What repeats
-    only inside one document is not listed, and a row without an id has no repeats.
+    Each has a ``start`` and an ``end`` in code points, a ``kind`` (``paragraph``, ``run`` or ``window``), the
+    ``cluster`` of its copies, and ``first_id``, the smallest id among the documents that hold one. Stretches may
+    overlap. What repeats only inside one document is not listed, and a row without an id has no repeats.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text")
@@ -135,7 +219,9 @@ def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHas
         with working_tables(docs.sparkSession) as keep_briefly:
             paragraphs = keep(_similar_paragraphs(texts, sketches, similarity, keep_briefly))
         windows = _equal_windows(texts, sketches, min_words, keep).withColumn("kind", F.lit("window"))
-        found = paragraphs.withColumn("kind", F.lit("paragraph")).unionByName(windows)
+        runs = _passages(paragraphs.where("is_run"), gap=1).withColumn("kind", F.lit("run"))
+        singles = paragraphs.where("NOT is_run").drop("is_run").withColumn("kind", F.lit("paragraph"))
+        found = singles.unionByName(runs).unionByName(windows)
         repeat = F.struct("start", "end", "kind", "cluster", "first_id")
         repeats = stored(found.groupBy("digest").agg(F.sort_array(F.collect_list(repeat)).alias("repeats")))
 

@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -71,6 +72,38 @@ def test_repeats_match_all_pairs_of_paragraphs_and_all_windows(spark):
     assert covered(windows) == covered(repeated)
 
 
+def test_an_edited_passage_of_short_paragraphs_is_cut_and_the_lines_around_it_stay(spark):
+    # The passages and their edits are made up for the test.
+    def passage(seed, sizes, changes):
+        words = [changes.get(place, word) for place, word in enumerate(prose(seed, sum(sizes)).split())]
+        return "\n".join(" ".join(words[end - size : end]) for size, end in zip(sizes, accumulate(sizes)))
+
+    copies = [
+        ([20, 30, 40, 25], {30: "new", 75: "new"}),
+        ([20, 20, 20], {19: "new", 39: "new", 59: "new"}),
+        ([25, 25], {12: "new"}),
+        ([49, 3, 8], {25: "new"}),
+        ([25, 25, 30], {35: ""}),
+    ]
+    texts, cut = {}, {}
+    for seed, (sizes, changes) in enumerate([*copies, ([24, 24], {})]):
+        above, below = prose(100 + seed, 3), prose(200 + seed, 3)
+        texts[seed] = f"{prose(300 + seed, 3)}\n{passage(seed, sizes, {})}\n{prose(400 + seed, 3)}"
+        texts[10 + seed] = f"{above}\n{passage(seed, sizes, changes)}\n{below}"
+        if seed < len(copies):
+            cut[10 + seed] = f"{above}\n{below}"
+    # The first document holds only the start of a list, so the second keeps the rest.
+    lines = passage(20, [2] * 100, {}).split("\n")
+    texts |= {20: "\n".join(lines[:30]), 21: "\n".join(lines), 22: "\n".join(lines)}
+    cut |= {21: "\n".join(lines[30:]), 22: ""}
+
+    result = drop_repeats(documents(spark, texts.items())).checkpoint()
+    assert by_id(result, "text") == texts | cut
+    repeats = by_id(result, "repeats")
+    for seed in range(len(copies)):
+        assert [(r["kind"], r["first_id"]) for r in repeats[seed] + repeats[10 + seed]] == [("run", seed)] * 2
+
+
 def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
     compared = []
 
