@@ -7,6 +7,9 @@ source's share to within two tokens, and all sequences but the last are full.
 
 After ``c`` cycles a queue has been served ``floor(c * quantum)`` tokens. A task can therefore take up every deficit at
 any cycle, and place its documents exactly where one sequential pass over the whole corpus would.
+
+That takes the quanta of all queues. With more than ``MAX_QUEUES`` sources, their sizes stay in a table instead, and the
+visits are rounded by :func:`place_by_share`, for which a document needs only the row of its own source.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ MAX_QUEUES = 128
 # Deficits are counted in 65536ths of a token, so that all tasks round alike.
 _UNIT = 2**16
 _TOKENS_PER_BLOCK = 2**24
+_SOURCE_BLOCKS = 1024
 
 
 class _Encoder:
@@ -91,12 +95,55 @@ class RoundRobin:
         return stretch, end - start, ahead + start - before
 
 
-def _queue_names(encoded: DataFrame, weights: Mapping[str | None, float] | None) -> list[str]:
-    """The sources with a queue of their own, numbered from 1. All others, and the null source, share queue 0."""
+def place_by_share(
+    low: np.ndarray, high: np.ndarray, first: np.ndarray, n_tokens: np.ndarray, total: int, cycle_tokens: int
+) -> tuple[np.ndarray, ...]:
+    """Like :meth:`RoundRobin.place`, for any number of queues that are served in proportion to their lengths.
+
+    With all queues laid end to end, a queue lies from ``low`` to ``high`` of ``total`` tokens. The cycles are halved
+    until one is left. The earlier half gets its share of every such bound, rounded, and the deficit carries over to the
+    later half. Neighbours round their common bound alike, so every cycle is exactly full.
+    """
+    parts = np.stack(np.broadcast_arrays(np.arange(len(low)), 0, total, low, high, first, first + n_tokens))
+    while True:
+        stretch, base, size, low, high, start, end = parts
+        if (size <= cycle_tokens).all():
+            order = np.lexsort([base, stretch])
+            return stretch[order], (end - start)[order], (base + low + start)[order]
+        half = np.where(size > cycle_tokens, -(-size // cycle_tokens) // 2 * cycle_tokens, size)
+        below, above = np.rint(np.stack([low, high]) * (half / size)).astype(np.int64)
+        served = above - below
+        earlier = [stretch, base, half, below, above, start, np.minimum(end, served)]
+        left = np.maximum(start - served, 0), end - served
+        parts = np.hstack([earlier, [stretch, base + half, size - half, low - below, high - above, *left]])
+        parts = parts[:, parts[-2] < parts[-1]]
+
+
+def _queue_names(encoded: DataFrame, weights: Mapping[str | None, float] | None) -> list[str] | None:
+    """The sources with a queue of their own, numbered from 1, or none if there are too many to list.
+
+    Queue 0 has the null source and those that ``weights`` does not name.
+    """
     if weights is not None:
         return sorted(name for name in weights if name is not None)
-    totals = encoded.where("source IS NOT NULL").groupBy("source").agg(F.sum("doc_tokens").alias("n_tokens"))
-    return sorted(row["source"] for row in totals.orderBy(F.desc("n_tokens"), "source").take(MAX_QUEUES))
+    sources = encoded.where("source IS NOT NULL").select("source").distinct().take(MAX_QUEUES + 1)
+    return sorted(row["source"] for row in sources) if len(sources) <= MAX_QUEUES else None
+
+
+def _ahead(window: WindowSpec) -> Column:
+    return F.sum("doc_tokens").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
+
+
+def _with_source_bounds(encoded: DataFrame) -> DataFrame:
+    """Add ``queue`` and ``queue_end``, between which the row's source lies when all sources are laid end to end."""
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    sizes = encoded.groupBy(name.alias("name")).agg(F.sum("doc_tokens").alias("doc_tokens"))
+    sizes = stored(sizes.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(_SOURCE_BLOCKS))))
+    blocks = dict(sizes.groupBy("block").sum("doc_tokens").collect())
+    starts = F.lit(offsets_of([blocks.get(block, 0) for block in range(_SOURCE_BLOCKS)]))
+    low = starts[F.col("block").cast("int")] + _ahead(Window.partitionBy("block").orderBy("name"))
+    bounds = stored(sizes.select("name", low.alias("low"), (low + F.col("doc_tokens")).alias("high")))
+    return attach(encoded, name, bounds, lambda match: {"queue": match["low"], "queue_end": match["high"]})
 
 
 def _in_blocks(queued: DataFrame, n_tokens: int) -> DataFrame:
@@ -120,12 +167,9 @@ def _with_queue_positions(blocked: DataFrame) -> DataFrame:
     """Add ``first``, the number of tokens ahead in the queue, summed in blocks so that no task holds a whole source."""
     stretch = ["queue", "block", "lane"]
     totals = blocked.groupBy(stretch).agg(F.sum("doc_tokens").alias("doc_tokens"))
-
-    def ahead(window: WindowSpec) -> Column:
-        return F.sum("doc_tokens").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
-
-    starts = stored(totals.select(*stretch, ahead(Window.partitionBy("queue").orderBy("block", "lane")).alias("first")))
-    within = ahead(Window.partitionBy(stretch).orderBy("draw", "doc_id", "source", "ids"))
+    first = _ahead(Window.partitionBy("queue").orderBy("block", "lane"))
+    starts = stored(totals.select(*stretch, first.alias("first")))
+    within = _ahead(Window.partitionBy(stretch).orderBy("draw", "doc_id", "source", "ids"))
     return look_up(blocked, starts, stretch).withColumn("first", F.col("first") + within)
 
 
@@ -145,7 +189,7 @@ def pack(
 
     ``weights`` are the target proportions by ``source``, with the key ``None`` for all sources not named. Nothing is
     repeated or dropped to meet them: when a source runs dry, the others share its place. By default the targets are the
-    corpus's own proportions, for the ``MAX_QUEUES`` largest sources and for the rest together, so they hold to the end.
+    corpus's own proportions, for every source however many there are, so they hold to the end.
     A cycle of several sequences gives longer pieces, and the mixture then holds over that many sequences.
 
     An empty text is the single token ``end_id``. Every row is packed, whether its id is repeated or null.
@@ -168,18 +212,28 @@ def pack(
     encoded = stored(tokenized.withColumn("doc_tokens", (F.length("ids") / dtype.itemsize).cast("long")))
 
     names = _queue_names(encoded, weights)
-    queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    queued = encoded.withColumn("queue", F.coalesce(queue, F.lit(0)))
-    totals = dict(queued.groupBy("queue").sum("doc_tokens").collect())
-    lengths = [totals.get(number, 0) for number in range(len(names) + 1)]
-    if weights is not None and lengths[0] and None not in weights:
-        raise ValueError("Some sources have no weight. Give them one together, under the key None.")
-    targets = lengths if weights is None else [n and weights[name] for name, n in zip([None, *names], lengths)]
-    schedule = RoundRobin.sharing(sequence_length * cycle_sequences, lengths, targets)
+    if names is None:
+        queued, total = _with_source_bounds(encoded), encoded.agg(F.sum("doc_tokens")).first()[0]
+
+        def place(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            stretches = (batch[name].to_numpy() for name in ("queue", "queue_end", "first", "doc_tokens"))
+            return place_by_share(*stretches, total, sequence_length * cycle_sequences)
+    else:
+        queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
+        queued = encoded.withColumn("queue", F.coalesce(queue, F.lit(0)))
+        totals = dict(queued.groupBy("queue").sum("doc_tokens").collect())
+        lengths = [totals.get(number, 0) for number in range(len(names) + 1)]
+        if weights is not None and lengths[0] and None not in weights:
+            raise ValueError("Some sources have no weight. Give them one together, under the key None.")
+        targets = lengths if weights is None else [n and weights[name] for name, n in zip([None, *names], lengths)]
+        schedule, total = RoundRobin.sharing(sequence_length * cycle_sequences, lengths, targets), sum(lengths)
+
+        def place(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            return schedule.place(*(batch[name].to_numpy() for name in ("queue", "first", "doc_tokens")))
 
     def cut_pieces(batch: pa.RecordBatch) -> list:
         n_tokens = batch["doc_tokens"].to_numpy()
-        doc, length, position = schedule.place(batch["queue"].to_numpy(), batch["first"].to_numpy(), n_tokens)
+        doc, length, position = place(batch)
         first_sequence = position // sequence_length
         visit, sequence = ranges(first_sequence, (position + length - 1) // sequence_length - first_sequence + 1)
         offset = np.maximum(position[visit] - sequence * sequence_length, 0)
@@ -190,7 +244,7 @@ def pack(
         origin = batch["doc_id"].take(doc), batch["source"].take(doc)
         return [*origin, start, length, n_tokens[doc], sequence, offset, binary_array(ids, bounds)]
 
-    placed = _with_queue_positions(_in_blocks(queued, sum(lengths))).drop("draw", "block", "lane")
+    placed = _with_queue_positions(_in_blocks(queued, total)).drop("draw", "block", "lane")
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return map_slices(placed, cut_pieces, f"doc_id long, source string, {columns}", sized_by="ids")
 

@@ -74,6 +74,25 @@ def test_every_token_lies_in_one_piece_and_every_sequence_is_full_and_mixed(spar
         assert all(abs(mixture[source] - 1024 * n / totals.total()) <= 2 for source, n in totals.items())
 
 
+def test_each_of_hundreds_of_sources_has_its_share_of_every_sequence(spark, path):
+    sources = [None, "", *(f"site{number}" for number in range(198))]
+    rows = [(number, prose(number, 30), sources[number % 200]) for number in range(400)]
+    rows += [(400 + number, "x", f"tiny{number}") for number in range(100)]
+    pieces = pack(documents(spark, rows), path).orderBy("sequence_id", "offset").collect()
+
+    library, rebuilt, position = Tokenizer.from_file(path), defaultdict(list), 0
+    for piece in pieces:
+        assert (piece["sequence_id"], piece["offset"]) == divmod(position, 1024)
+        assert piece["start"] == len(rebuilt[piece["doc_id"]])
+        rebuilt[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+        position += piece["length"]
+    assert rebuilt == {key: library.encode(text, add_special_tokens=False).ids + [0] for key, text, _ in rows}
+
+    mixtures = tokens_by_source(pieces)
+    totals = sum(mixtures, Counter())
+    assert max(abs(mix[source] - 1024 * n / position) for mix in mixtures[:-1] for source, n in totals.items()) <= 2
+
+
 def test_chosen_weights_hold_until_a_source_runs_dry(spark, path):
     pieces = pack(documents(spark, ROWS), path, 100, weights={"web": 1, "code": 2.5, None: 1.5}).collect()
     mixtures = tokens_by_source(pieces)
