@@ -1,8 +1,12 @@
 """Finding the test items of a benchmark inside training documents, even where they were edited.
 
-Rare word n-grams of the items are the seeds. They are hash-joined to the n-grams of every document where it lies, so
-no text is shuffled. Seeds on nearby diagonals mark a passage, and a local alignment of that passage with the item
-(Smith and Waterman 1981) decides.
+Rare pairs of an item's words, side by side or one word apart, are the seeds. They are hash-joined to the pairs of every
+document where it lies, so no text is shuffled. Seeds close together mark a passage, and a local alignment of that
+passage with the item (Smith and Waterman 1981) decides.
+
+From one equal word to the next, an alignment gains only if at most one edit lies between them, and then the two are
+such a pair in both texts. The pairs that a passage shares with an item therefore bound its score, and a passage is left
+unaligned only if that bound is too low. No copy is lost for want of a seed.
 """
 
 from __future__ import annotations
@@ -21,13 +25,16 @@ from pyspark.sql import functions as F
 
 from citydesk.llm.batches import map_slices, offsets_of, ranges, ship_library, text_slices, whole_text
 from citydesk.llm.tables import attach, stored, without
-from citydesk.llm.words import Words
+from citydesk.llm.words import Words, mix
 
 BLOCK_BYTES = 4 * 2**20
 
 # What an alignment earns for an equal word, and pays for a replaced, inserted or left-out one.
 MATCH, EDIT = 2, 1
+MIN_ITEM_WORDS = 3
 
+# Trades look-ups against alignments; the same copies are found at any share below 1.
+_CREDITED_SHARE = 0.25
 _OVERLAPS = "doc_id long, item_id long, score long, similarity double, start long, end long"
 
 
@@ -35,14 +42,10 @@ _OVERLAPS = "doc_id long, item_id long, score long, similarity double, start lon
 class Sensitivity:
     """When a passage counts as a copy of an item.
 
-    An n-gram of ``seed_words`` words is a seed if, by the corpus's word frequencies, it is as unlikely as ``rare_bits``
-    coin tosses or is in the rarer half of its item. A leak cannot hide by being frequent, as it could from n-gram
-    counts. An alignment must be worth as much as ``min_share`` of the item matched exactly, but at least ``min_words``
-    words, or all of a shorter item; ``enough_words`` always do.
+    An alignment must be worth as much as ``min_share`` of the item matched exactly, but at least ``min_words`` words,
+    or all of a shorter item; ``enough_words`` always do.
     """
 
-    seed_words: int = 3
-    rare_bits: float = 24
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -92,54 +95,86 @@ def _word_bits(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.log2(counts.sum() / counts[1:])
 
 
+def _pairs(words: Words) -> list[np.ndarray]:
+    """All two words so near that aligning both gains: their text, their numbers, their hash and the most they gain."""
+    found, leading = [], mix(words.hashes)
+    for step, gain in enumerate(range(MATCH, 0, -EDIT), 1):
+        text, first = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - step, 0))
+        found.append((text, first, first + step, leading[first] + words.hashes[first + step], np.full(len(text), gain)))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 class _SeedIndex:
-    """A block of items, and for each seed the items that hold it with its place in them."""
+    """A block of items, and for each seed the items that hold it with the most it gains in them."""
 
     def __init__(self, items: pa.Table, texts: DataFrame, sensitivity: Sensitivity):
-        words, n = Words(items["text"]), sensitivity.seed_words
+        words = Words(items["text"])
         self.sensitivity, self.item_ids = sensitivity, items["item_id"].combine_chunks()
         self.words, self.offsets = words.hashes, words.offsets
+        lengths = np.diff(words.offsets)
+        required = np.ceil([sensitivity.required_score(length) for length in lengths]).astype(np.int64)
+        # The most words that a copy can span: the whole item, and as many inserted as its score can spare.
+        self.reach = lengths + (MATCH * lengths - required) // EDIT
 
+        # Rarity follows from word frequencies, so a leak does not make its own pairs common.
         vocabulary, word = np.unique(words.hashes, return_inverse=True)
         bits = _word_bits(texts, vocabulary)[word]
-        item, first, ngram = words.ngrams(n)
-        rarity = sum(bits[first + step] for step in range(n))
-        ngrams = pd.DataFrame({"ngram": ngram, "item": item, "place": first - words.offsets[item], "bits": rarity})
-        ngrams = ngrams.drop_duplicates(["ngram", "item"])
-        # A phrase that many items share, such as the wording of a question, says less about any of them.
-        rarity = ngrams["bits"] - np.log2(ngrams.groupby("ngram")["item"].transform("size"))
-        enough = rarity.groupby(ngrams["item"]).transform("median").clip(upper=sensitivity.rare_bits)
-        seeds = ngrams[rarity >= enough].sort_values("ngram")
-
-        distinct, counts = np.unique(seeds["ngram"].to_numpy(), return_counts=True)
+        item, first, second, pair, gain = _pairs(words)
+        pairs = pd.DataFrame({"pair": pair, "item": item, "gain": gain, "bits": bits[first] + bits[second]})
+        alike = pairs[lengths[item] >= MIN_ITEM_WORDS].groupby(["item", "bits", "pair"], as_index=False)
+        pairs = alike.agg(gain=("gain", "max"), total=("gain", "sum"))
+
+        # An item's commonest pairs are not looked up. Every passage is credited with them instead.
+        common = pairs.groupby("item")["total"].cumsum() <= _CREDITED_SHARE * (required[pairs["item"]] - MATCH)
+        credit = np.bincount(pairs["item"][common], pairs["total"][common], len(items)).astype(np.int64)
+        self.gain_needed = required - MATCH - credit
+        seeds = pairs[~common].sort_values("pair")
+
+        distinct, counts = np.unique(seeds["pair"].to_numpy(), return_counts=True)
         self.seeds, self.postings = pd.Index(distinct), offsets_of(counts)
-        self.item, self.place = seeds["item"].to_numpy(), seeds["place"].to_numpy()
-        # One seed may be chance. An item that is long enough to be edited and still count needs two.
-        self.hits_needed = np.where(np.bincount(self.item, minlength=len(items)) > 3, 2, 1)
+        self.item, self.gain = seeds["item"].to_numpy(), seeds["gain"].to_numpy()
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item and the stretch of words of every cluster of seed hits on nearby diagonals."""
-        text, first, ngram = words.ngrams(self.sensitivity.seed_words)
-        seed = self.seeds.get_indexer(ngram)
-        text, first, seed = text[seed >= 0], first[seed >= 0], seed[seed >= 0]
+        """The text, the item and the stretch of words of every cluster of seed hits that gain enough for a copy."""
+        _, first, _, pair, gain = _pairs(words)
+        seed = self.seeds.get_indexer(pair)
+        first, gain, seed = first[seed >= 0], gain[seed >= 0], seed[seed >= 0]
         hit, posting = ranges(self.postings[seed], self.postings[seed + 1] - self.postings[seed])
-        hits = np.stack([first[hit] - self.place[posting], self.item[posting], text[hit]])
-        diagonal, item, text = hits[:, np.lexsort(hits)]
-        length = self.offsets[item + 1] - self.offsets[item]
-        apart = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(diagonal) > length[1:])
+        width, gain = len(words.hashes) + 1, np.minimum(gain[hit], self.gain[posting])
+        place, gain = np.divmod(np.sort((self.item[posting] * width + first[hit]) * (MATCH + 1) + gain), MATCH + 1)
+        item, first = np.divmod(place, width)
+        text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))[first]
+        end, gained = np.minimum(first + self.reach[item], words.offsets[text + 1]), offsets_of(gain)
+        enough = gained[np.searchsorted(place, item * width + end)] - gained[:-1] >= self.gain_needed[item]
+
+        text, item, first, end = text[enough], item[enough], first[enough], end[enough]
+        start = np.maximum(first - self.reach[item], words.offsets[text])
+        apart = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] >= end[:-1])
         for low, high in pairwise([0, *(np.flatnonzero(apart) + 1).tolist(), len(item)] if len(item) else []):
-            if high - low >= self.hits_needed[item[low]]:
-                start = max(diagonal[low] - length[low], words.offsets[text[low]])
-                end = min(diagonal[high - 1] + 2 * length[low], words.offsets[text[low] + 1])
-                yield text[low], item[low], start, end
+            yield text[low], item[low], start[low], end[high - 1]
+
+    def _copies(self, item: int, hashes: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
+        """The score, the item's length and the stretch of each copy in a passage, searched a few reaches at a time."""
+        wanted, reach = self.words[self.offsets[item] : self.offsets[item + 1]], self.reach[item]
+        required, pending = self.sensitivity.required_score(len(wanted)), [(start, end, 4 * reach)]
+        while pending:
+            start, end, size = pending.pop()
+            stop = min(end, start + size)
+            score, first, last = align(wanted, hashes[start:stop])
+            if score < required:
+                if stop < end:
+                    pending.append((stop - reach, end, size))
+            elif stop < min(end, start + last + reach):
+                # The copy may go on beyond what was searched.
+                pending.append((start, end, size + reach))
+            else:
+                yield score, len(wanted), start + first, start + last
+                pending += [(start, start + first, size), (start + last, end, 4 * reach)]
 
     def overlaps(self, batch: pa.RecordBatch) -> list:
         words, found = Words(batch["text"]), set()
         for text, item, start, end in self._passages(words):
-            wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
-            score, first, last = align(wanted, words.hashes[start:end])
-            if score >= self.sensitivity.required_score(len(wanted)):
-                found.add((text, item, score, len(wanted), start + first, start + last))
+            found.update((text, item, *copy) for copy in self._copies(item, words.hashes, start, end))
         text, item, score, length, first, last = np.array(sorted(found), np.int64).reshape(-1, 6).T
         ids = batch["doc_id"].take(text), self.item_ids.take(item)
         return [*ids, score, score / (MATCH * length), *words.extents(text, first, last)]
@@ -152,7 +187,7 @@ def find_overlaps(
 
     Its columns are ``doc_id``, ``item_id``, the alignment's ``score``, that as a ``similarity`` of which 1 is the whole
     item unchanged, and the passage's ``start`` and ``end`` in code points. Case and punctuation do not matter. An item
-    with fewer words than a seed is never found, repeated items count once, and rows without a ``doc_id`` are skipped.
+    of fewer than three words is never found, repeated items count once, and rows without a ``doc_id`` are skipped.
 
     The items are measured and broadcast in blocks of about ``block_bytes``; each block costs two scans of the corpus.
     """

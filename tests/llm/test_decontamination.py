@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import numpy as np
 import pytest
@@ -6,7 +7,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from citydesk.llm import queries
-from citydesk.llm.decontamination import EDIT, MATCH, align, drop_contaminated, find_overlaps, with_contamination
+from citydesk.llm.decontamination import (
+    EDIT,
+    MATCH,
+    Sensitivity,
+    align,
+    drop_contaminated,
+    find_overlaps,
+    with_contamination,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
 
 ITEMS = [prose(1000 + number, 40) for number in range(6)]
@@ -59,6 +68,30 @@ def test_copies_are_found_however_they_were_edited_and_chance_phrases_are_not(sp
     assert by_id(marked.where("contaminated"), "item_id") == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, last: 0}
 
 
+def test_every_passage_that_reaches_the_score_is_found_even_without_three_words_in_a_row(spark):
+    # The damaged copies are made up for the test.
+    random, items = Random(0), [*ITEMS[:2], prose(7, 12), prose(8, 3), " ".join([prose(9, 4)] * 5)]
+    words = [item.split() for item in items]
+    texts = [" ".join("x" if place % n == 0 else word for place, word in enumerate(words[0], 1)) for n in (2, 3)]
+    texts.append(" x ".join(words[1]))
+    for _ in range(200):
+        odds = [random.randint(2, 12), 1, 1, 1]
+        texts.append(" ".join(random.choices([word, "x", "", f"{word} x"], odds)[0] for word in random.choice(words)))
+    scores = {(d, i): plain_score(item, text.split()) for d, text in enumerate(texts) for i, item in enumerate(words)}
+    expected = {key: n for key, n in scores.items() if n >= Sensitivity().required_score(len(words[key[1]]))}
+
+    docs = documents(spark, [f"{prose(500, 150)} {text} {prose(501, 150)}" for text in texts])
+    found = find_overlaps(docs, benchmark(spark, items)).collect()
+    assert {(row["doc_id"], row["item_id"]): row["score"] for row in found} == expected
+    assert {(1, 0), (2, 1)} <= set(expected) and (0, 0) not in expected
+
+
+def test_copies_close_together_are_each_listed_once_and_whole(spark):
+    text = " ".join(f"{ITEMS[0]} {prose(gap, gap)}" for gap in range(0, 300, 13))
+    found = find_overlaps(documents(spark, [text]), benchmark(spark, ITEMS)).select("start", "end").collect()
+    assert sorted(map(tuple, found)) == [copy.span() for copy in re.finditer(ITEMS[0], text)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_leak_in_a_third_of_the_corpus_is_found_with_the_items_in_several_blocks(spark):
     texts = [f"{prose(n, 30)} {edited(ITEMS[n % 2], n, 5) if n % 3 == 0 else ''}" for n in range(300)]
