@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.llm import queries
+from citydesk.llm import queries, toxicity
 from citydesk.llm.abuse_grammar import Lexicon
 from citydesk.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, with_toxicity
 from citydesk.llm.transducers import Transducer
@@ -74,6 +74,21 @@ def test_labels_teach_unseen_forms_of_a_stem_and_clear_a_harmless_seed_word(spar
     assert set(by_id(kept, "text")) == {1, 2}
 
 
+def test_near_copies_are_one_example_but_texts_that_share_a_passage_are_not(spark, monkeypatch):
+    learned_from = []
+
+    def recording(examples, keep):
+        learned_from.extend(row["text"] for row in examples.collect())
+        return Lexicon()
+
+    monkeypatch.setattr(toxicity, "_learn_lexicon", recording)
+    texts = [f"{prose(99, 60)}\n{prose(n, 40)}" for n in range(31)]
+    rows = [*enumerate(texts[:30]), (0, texts[30]), (30, texts[1]), (32, f"{texts[1]} again")]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(33)], "doc_id long, toxic int")
+    fit_toxicity(documents(spark, rows), labels)
+    assert sorted(learned_from) == sorted(texts)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_both_classes_the_model_stays_untrained(spark, labels):
     table = spark.createDataFrame(labels, "doc_id long, toxic int")
