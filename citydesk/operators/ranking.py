@@ -72,9 +72,11 @@ def running_totals(
     )
 
 
-def rank_rows(df: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 1 within the group, and ``group_size``."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), order, ["_one"], groups)
+def rank_rows(
+    df: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = (), largest_group: int | None = None
+) -> DataFrame:
+    """Add ``position``, from 1 within the group, and ``group_size``. See :func:`running_totals` for the rest."""
+    counted = running_totals(df.withColumn("_one", F.lit(1)), order, ["_one"], groups, largest_group)
     return counted.drop("_one").withColumnsRenamed({"_one_so_far": "position", "_one_total": "group_size"})
 
 
