@@ -20,6 +20,8 @@ from pyspark.sql.types import DataType
 from citydesk.session import scratch_folder
 from citydesk.sources.files import Files
 
+Record = dict[str, Any]
+
 SLICE_BYTES = 2**18
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -82,16 +84,20 @@ def text_function(
 
 
 def map_slices(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str, sized_by: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], list],
+    schema: str,
+    sized_by: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Any number of rows from each slice of ``rows``. ``compute`` returns their columns in the order of ``schema``."""
     ship_library(rows.sparkSession)
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    result_schema = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for span in text_slices(batch[sized_by]):
-                result = pa.record_batch(compute(batch[span]), schema=arrow_schema)
+            for span in text_slices(batch[sized_by], slice_bytes):
+                result = pa.record_batch(compute(batch[span]), schema=result_schema)
                 if result.num_rows:
                     yield result
 
@@ -99,6 +105,43 @@ def map_slices(
     return rows.mapInArrow(apply, schema)
 
 
+def map_large_rows(rows: DataFrame, compute: Callable[[Record], list], schema: str) -> DataFrame:
+    """Like :func:`map_slices` for rows that are each a slice of work. ``compute`` gets one of :func:`records`."""
+    ship_library(rows.sparkSession)
+    result_schema = arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for record in records(batch):
+                yield pa.record_batch(compute(record), schema=result_schema)
+
+    apply.__name__ = getattr(compute, "__name__", apply.__name__)
+    return rows.mapInArrow(apply, schema)
+
+
+def records(rows: pa.RecordBatch | pa.Table) -> Iterator[Record]:
+    """Each row's values by column name, with lists as NumPy arrays."""
+
+    def value(cell: pa.Scalar) -> Any:
+        return cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py()
+
+    for cells in zip(*rows.columns):
+        yield dict(zip(rows.column_names, map(value, cells)))
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a list of Spark columns. It needs the session, so tasks must be given the result."""
+    return to_arrow_schema(DataType.fromDDL(schema))
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places at which a row differs from the one before it in any of the columns, the first row included."""
+    differs = np.arange(len(columns[0])) == 0
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(differs)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Several ranges of integers laid end to end: the number of each element's range, and the elements."""
     owner = np.repeat(np.arange(len(lengths)), lengths)

@@ -17,6 +17,8 @@ from citydesk.sources.files import Files
 Keep = Callable[[DataFrame], DataFrame]
 
 ROWS_PER_LANE = 50_000
+# Writer options for rows of megabytes. Parquet would otherwise gather a hundred of them before it looks at their size.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**22), "compression": "zstd"}
 
 _PROBES_PER_LANE = 20
 # Bounds the broadcast of hot keys. A key that is not among so many holds too small a share of the rows to matter.
@@ -24,7 +26,7 @@ _MAX_HOT_KEYS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+def stored(df: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """``df`` written to shared storage and read back, so that it is computed once and outlives its executors.
 
     The shuffles that fed it are of no further use, so Spark is told to release them at once.
@@ -34,17 +36,17 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Keep]:
+def working_tables(spark: SparkSession, **options: str) -> Iterator[Keep]:
     """Like :func:`stored`, for tables that are removed when the block ends."""
     with Files.working_folder(spark) as folder:
-        yield lambda df: stored(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df: stored(df, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 def text_digest() -> Column:
