@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from citydesk.llm import decontamination, extraction, line_dedup, packing, pii, simhash, substring_dedup, toxicity
 from citydesk.llm.batches import whole_text
+from citydesk.llm.conversation_trie import build_trie
+from citydesk.llm.digests import digest_members
+from citydesk.llm.divergence import SourceProfiles
 from citydesk.llm.fragments import tokenizer_path
+from citydesk.llm.katz_training import fit_and_score
 from citydesk.llm.token_counts import with_token_counts
+from citydesk.sources.store import Store
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -20,13 +25,13 @@ CONTEXT_LIMIT = 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages``, ``benchmark`` or ``labels`` of an input folder."""
+    """The table ``documents``, ``pages``, ``benchmark``, ``labels`` or ``conversations`` of an input folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """The fifth of the documents whose labels no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+def is_held_out(one_in: int = 5) -> Column:
+    """The share of the documents that a model does not learn from, so that it can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
@@ -125,3 +130,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie by smallest member and depth, with a digest of the members that end in each."""
+    trie = build_trie(turns, conversations)
+    return trie.nodes.join(digest_members(trie.endings, "node", "conv_id"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of a language, the others by their distance (``pair``) and its most overused terms (``term``)."""
+    profiles = SourceProfiles.count(read_table(spark, folder, "documents"))
+    pairs = profiles.distances().select("lang", "source", F.lit("pair"), "other", "distance", "rank")
+    terms = profiles.distinctive_terms().select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability by word frequencies and by a trigram model, both of nine tenths of the corpus."""
+    held_out = is_held_out(10)
+    model, scores = fit_and_score(read_table(spark, folder, "documents"), ~held_out, Store.scratch(spark))
+    train_tokens = F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
