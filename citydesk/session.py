@@ -8,18 +8,21 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SCHEDULER_POOL = "spark.scheduler.pool"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -52,7 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_DIR, None)
             if folder is None:
-                if not context.master.startswith("local"):
+                if context.master.partition("[")[0] != "local":
                     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
                 folder = tempfile.mkdtemp(prefix="citydesk-")
                 atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -71,6 +74,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def observed(df: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and what will hold their named aggregates once an action has run on them.
+
+    They belong to a session of their own with the same settings. In Spark 4.1 a session that has observed anything can
+    no longer be serialized, and so neither can the MLlib classifiers that are fitted in it.
+    """
+    spark, name, observation = df.sparkSession, f"observed_{uuid.uuid4().hex}", Observation()
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    df.createGlobalTempView(name)
+    try:
+        rows = sibling.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+    return rows.observe(observation, *[measure.alias(label) for label, measure in measures.items()]), observation
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], threads: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(threads) as pool:
@@ -78,6 +100,22 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], threa
         return [future.result() for future in futures]
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run the block's jobs, those it starts :func:`in_parallel` too, in a pool of the fair scheduler.
+
+    Pools get equal shares of the cores, so one's short jobs do not queue behind another's long ones. A session whose
+    ``spark.scheduler.mode`` is not ``FAIR`` ignores them.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(SCHEDULER_POOL)
+    context.setLocalProperty(SCHEDULER_POOL, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCHEDULER_POOL, before)
+
+
 def task_count(df: DataFrame) -> int:
     """How many tasks read a stored or materialized table."""
     return max(1, df.rdd.getNumPartitions())
@@ -89,10 +127,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if task_count(df) < cores else df
 
 
+def tasks_for(n_rows: int) -> int:
+    """How many tasks should share so many rows, on any cluster."""
+    return max(1, math.ceil(n_rows / MAX_ROWS_PER_TASK), min(USUAL_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+
+
 def fixed_layout(df: DataFrame, n_rows: int, *key: str) -> DataFrame:
     """Rows in partitions and an order that follow from their number and their unique key alone.
 
     MLlib's learners sample by partition and position, so only then does a seed mean the same model on any cluster.
     """
-    tasks = max(1, math.ceil(n_rows / MAX_ROWS_PER_TASK), min(USUAL_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    tasks = tasks_for(n_rows)
     return df.repartitionById(tasks, F.pmod(F.hash(*key), F.lit(tasks))).sortWithinPartitions(*key)

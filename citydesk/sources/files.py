@@ -23,6 +23,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme. The catalog would take a relative one to lie in its own warehouse."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if it does not exist."""
         if not self.exists(folder):

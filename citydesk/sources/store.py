@@ -12,27 +12,39 @@ import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 from itertools import islice
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from citydesk.session import in_parallel, scratch_folder
+from citydesk.session import in_parallel, observed, scratch_folder
+from citydesk.sources.catalog import Buckets
 from citydesk.sources.files import Files
 
 log = logging.getLogger(__name__)
 
 MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v(\d{6,})")
+# Spark must not mark a table complete before the notes that belong to it have been written.
+_SPARK_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MEASURES, _BUCKETS = "_measures.json", "_buckets.json"
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 # Nulls are written as bare empty fields. Naming a non-character as the null text keeps a quoted "" a string.
 _CSV_NULL_TEXT = "￿"
 
 
+def row_and_null_counts(columns: Sequence[str]) -> dict[str, Column]:
+    """The aggregates ``n_rows`` and, for each column, ``<column>_nulls``. NaN and empty texts are values."""
+    nulls = {f"{column}_nulls": F.expr(f"count_if(`{column}` IS NULL)") for column in columns}
+    return {"n_rows": F.count("*"), **nulls}
+
+
 class Store:
     """Named tables, settings and models under one folder."""
 
@@ -72,6 +84,12 @@ class Store:
             return folder
         raise FileNotFoundError(f"{self.root} holds no complete {name}.")
 
+    def last_of(self, prefix: str) -> int:
+        """The number of the last complete one of the outputs ``<prefix>1``, ``<prefix>2``, ...; 0 if there is none."""
+        names = [name for name in self.files.names(self.root) if name.startswith(prefix)]
+        numbers = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
+        return next((number for number in numbers if self.has(f"{prefix}{number}")), 0)
+
     def older_folders(self, name: str) -> list[str]:
         """The folders of all versions, complete or not, that came before the newest complete one."""
         folders = [self._folder(name, number) for number in self._numbers(name)]
@@ -102,13 +120,53 @@ class Store:
         """The newest complete version of a bundle."""
         return Store(self.spark, self.path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table as Parquet and return it as read back."""
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        measures: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Store a table as Parquet and return it as read back.
+
+        ``measures`` are numeric aggregates. They are taken by the tasks that write the rows, so they cost no pass of
+        their own and count a repeated task once, and they are stored with the table.
+        """
+        rows = buckets.place(df) if buckets else df
+        if measures:
+            rows, observation = observed(rows, measures)
+        writer = rows.write.partitionBy(*partition_by).option(_SPARK_MARKS_SUCCESS, False)
         with self.new_version(name) as folder:
-            df.write.partitionBy(*partition_by).parquet(folder)
+            if buckets:
+                buckets.write(rows.sparkSession, writer, self.files.qualified(folder))
+                layout = {"buckets": asdict(buckets), "schema": df.drop(*partition_by).schema.jsonValue()}
+                self.files.write_text(f"{folder}/{_BUCKETS}", json.dumps(layout))
+            else:
+                writer.parquet(folder)
+            if measures:
+                self.files.write_text(f"{folder}/{_MEASURES}", json.dumps(observation.get, indent=2))
         stored = self.spark.read.schema(df.schema).parquet(folder)
         return stored.select(*df.columns) if partition_by else stored
 
+    def measures(self, name: str) -> dict[str, Any]:
+        """What was measured while a table was written; nothing if it was written without measures."""
+        path = f"{self.path(name)}/{_MEASURES}"
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else {}
+
+    def _layout(self, name: str) -> dict[str, Any]:
+        return json.loads(self.files.read_text(f"{self.path(name)}/{_BUCKETS}"))
+
+    def buckets(self, name: str) -> Buckets:
+        """The buckets of a table, for writing another that is to be joined with it."""
+        return Buckets(**self._layout(name)["buckets"])
+
+    def read_bucketed(self, name: str, **partition: str) -> DataFrame:
+        """A bucketed table such that joins make use of its buckets. Of a partitioned one, name a single partition."""
+        folder = "/".join([self.files.qualified(self.path(name)), *map("=".join, partition.items())])
+        rows = self.buckets(name).read(self.spark, folder, StructType.fromJson(self._layout(name)["schema"]))
+        return rows.select("*", *[F.lit(value).alias(column) for column, value in partition.items()])
+
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store independent tables side by side."""
 
@@ -127,8 +185,11 @@ class Store:
         return self.spark.read.schema(schema).parquet(*islice(self.versions(name), 1))
 
     def once(self, name: str, build: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
-        """The stored table. ``build`` is called only if there is no complete copy yet."""
-        return self.read(name, schema) if self.has(name) else self.write(name, build())
+        """The stored table, whose measures are its row and null counts. ``build`` is called only if there is none."""
+        if self.has(name):
+            return self.read(name, schema)
+        rows = build()
+        return self.write(name, rows, measures=row_and_null_counts(rows.columns))
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         """Store a table as CSV with a header, keeping quotes, line breaks, outer spaces and nulls intact."""

@@ -1,13 +1,21 @@
-"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input: a folder with one Parquet file or folder per table, named ``<table>.parquet``, or tables of a catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citydesk.sources import schemas
 from citydesk.sources.files import Files
 
 
+def read_named(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """The catalog's table or view ``name`` with the columns and types declared for the input table ``table``."""
+    declared = StructType.fromDDL(schemas.BY_TABLE[table])
+    return spark.table(name).select([F.col(field.name).cast(field.dataType) for field in declared])
+
+
 class Tables:
     """Reads input tables with their declared schemas. A keyword argument puts a DataFrame in a table's place."""
 
@@ -20,6 +28,10 @@ class Tables:
         """The same input with DataFrames in the place of the named tables."""
         return Tables(self.spark, self.folder, **{**self._replacements, **replacements})
 
+    def named(self, **names: str) -> Tables:
+        """The same input with some tables read from the catalog by name. Filters reach their partitions."""
+        return self.replacing(**{table: read_named(self.spark, table, name) for table, name in names.items()})
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from citydesk.jobs.features import FeatureSet, build_features
-from citydesk.session import get_session
+from citydesk.session import CHECKPOINT_DIR, get_session
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
 from tests.support import copy_tables
@@ -50,7 +50,8 @@ ROUGHENED = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session("local[*]", {**SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    folders = {key: str(tmp_path_factory.mktemp("shared")) for key in (CHECKPOINT_DIR, "spark.sql.warehouse.dir")}
+    session = get_session("local[*]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -76,6 +77,31 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs a function starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run a plan and count the rows that its shuffles wrote."""
+
+    def written(node) -> int:
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        inner = [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written, children + inner))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def lose_executor_storage(spark):
     """Forget all shuffle outputs and cached blocks."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

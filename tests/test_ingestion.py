@@ -28,7 +28,8 @@ def test_a_complete_extract_is_reused_and_a_half_written_one_redone(spark, small
     leave_half_written(store, name)
     assert_same(extraction.copy_requests(small_sample, store), expected)
     assert_same(extraction.copy_requests(Tables(spark, "/nowhere"), store), expected)
-    assert store.read_settings(f"{name}_size") == {"n_rows": expected.num_rows}
+    nulls = {f"{column}_nulls": expected[column].null_count for column in expected.column_names}
+    assert store.measures(name) == {"n_rows": expected.num_rows, **nulls}
     assert extraction.copy_requests(
         small_sample, store, date(2023, 1, 1), date(2023, 1, 31)
     ).count() < expected.num_rows
