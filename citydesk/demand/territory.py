@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from citydesk.demand.daily import top_type_counts
 from citydesk.functions.chance import SEED
 from citydesk.functions.geo import CITY, MAP_EXTENT, Box
+from citydesk.functions.outcome import is_closed, is_delayed
 from citydesk.functions.text import area_label
 from citydesk.operators.clustering import fit_clusters
 from citydesk.operators.counts import COUNT, total_by
+from citydesk.operators.membership import KeySet
 from citydesk.operators.ranking import place, whole_report
 from citydesk.operators.sampling import simple_sample
+from citydesk.session import materialize
 from citydesk.sources.tables import distinct_requests
 
 LEVELS = ["district", "admin_region", "planning_area"]
@@ -108,6 +111,25 @@ def map_sample(requests: DataFrame, n: int = 15_000, box: Box = MAP_EXTENT, seed
     return simple_sample(located, "request_id", n, seed)
 
 
+def waiting_addresses(requests: DataFrame, box: Box = MAP_EXTENT) -> DataFrame:
+    """The record of every address on the map that has an open request: how often it has asked, and waited too long.
+
+    Such addresses grow with the table but are a small part of it, so the others are dropped before any shuffle.
+    """
+    address, located = ["latitude", "longitude"], requests.where(box.contains())
+    waiting = KeySet(materialize(located.where(~is_closed()).select(address).distinct()))
+    return (
+        distinct_requests(waiting.matching(located), *address, "opened_at", "closed_at")
+        .groupBy(address)
+        .agg(
+            F.count("*").alias(COUNT),
+            F.count_if(~is_closed()).alias("n_open"),
+            F.count_if(is_delayed()).alias("n_delayed"),
+            F.min(F.when(~is_closed(), F.col("opened_at"))).alias("waiting_since"),
+        )
+    )
+
+
 def assign_hot_spots(requests: DataFrame, k: int = 8, box: Box = CITY, seed: int = SEED) -> DataFrame:
     """Every row inside the box with its k-means cluster, that cluster's centre and the row's cost."""
     points = requests.where(box.contains()).select("request_id", "latitude", "longitude")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.operators.lookup import broadcast_if_small
+from citydesk.operators.membership import KeySet
 from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
@@ -33,7 +33,7 @@ def merge_feed(tables: Tables, store: Store) -> DataFrame:
     Versions decide, not arrival: applying messages twice, or in batches in any order, gives the same table. A run
     writes only its messages; they take the place of older rows when the table is read.
     """
-    table = ChangeLog(store, "current_requests", _CURRENT_REQUESTS, _apply_changes)
+    table = _merged_table(store)
 
     def store_snapshot() -> None:
         if not n_batches(table.store):
@@ -44,16 +44,24 @@ def merge_feed(tables: Tables, store: Store) -> DataFrame:
     valid = messages.where(F.col("problem").isNull()).drop("problem", "received_at")
     origin = {"description": F.lit(None), "in_snapshot": F.lit(False)}
     table.append(latest(valid, ["request_id"], VERSION).withColumns(origin))
+    return current_requests(store)
 
+
+def current_requests(store: Store) -> DataFrame:
+    """The table that :func:`merge_feed` keeps, with the ``feed_id`` and the ``merge_action`` behind each row."""
     action = F.when(F.col("feed_id").isNull(), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
-    return table.read().withColumn("merge_action", action).drop("changed_at", "in_snapshot")
+    return _merged_table(store).read().withColumn("merge_action", action).drop("changed_at", "in_snapshot")
+
+
+def _merged_table(store: Store) -> ChangeLog:
+    return ChangeLog(store, "current_requests", _CURRENT_REQUESTS, _apply_changes)
 
 
 def _apply_changes(rows: DataFrame) -> DataFrame:
     """Only changed requests are compared. Messages carry no description, so the stored one stays."""
     stored, changes = rows.where("feed_id IS NULL"), rows.where("feed_id IS NOT NULL")
-    changed_ids = broadcast_if_small(changes.select("request_id"))
-    contenders = stored.join(changed_ids, "request_id", "left_semi").unionByName(changes)
+    changed = KeySet(changes.select("request_id"))
+    contenders = changed.matching(stored).unionByName(changes)
     inherited = [F.max(column).alias(column) for column in ("description", "in_snapshot")]
     winners = latest(contenders, ["request_id"], VERSION, *inherited)
-    return stored.join(changed_ids, "request_id", "left_anti").unionByName(winners)
+    return changed.missing(stored).unionByName(winners)

@@ -37,6 +37,11 @@ def is_small(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_LIMIT_BYTES
 
 
+def most_small_rows(n_fields: int) -> int:
+    """How many rows of so many fields of fixed width are still small."""
+    return BROADCAST_LIMIT_BYTES // (_ROW_BYTES + n_fields * _FIELD_BYTES)
+
+
 def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Choose how ``table`` is joined. It is measured first unless its :func:`size_in_bytes` is already known.
 

@@ -50,6 +50,11 @@ def heat_map_sample(spark: SparkSession, folder: str) -> DataFrame:
     return territory.map_sample(Tables(spark, folder).requests)
 
 
+def open_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address with an open request, with all the requests that it has made and how many of them were delayed."""
+    return territory.waiting_addresses(Tables(spark, folder).requests)
+
+
 def spatial_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight hot spots of demand, by k-means clustering of all located requests."""
     return find_hot_spots(Tables(spark, folder), Store.scratch(spark))

@@ -47,3 +47,10 @@ GEO_DENSITY_GRID = """
            count(*) AS n_requests, sum(count(*)) OVER () / (SELECT count(*) FROM requests) AS kept_share
     FROM requests WHERE latitude BETWEEN -23.2 AND -22.6 AND longitude BETWEEN -43.9 AND -43.0
     GROUP BY cell_lat, cell_lon"""
+
+OPEN_ADDRESS_HISTORY = """
+    SELECT latitude, longitude, count(*) AS n_requests, count(*) - count(closed_at) AS n_open,
+           count(*) FILTER (closed_at > opened_at + INTERVAL 168 HOUR) AS n_delayed,
+           min(opened_at) FILTER (closed_at IS NULL) AS waiting_since
+    FROM (SELECT DISTINCT * FROM requests) WHERE latitude BETWEEN -23.2 AND -22.6 AND longitude BETWEEN -43.9 AND -43.0
+    GROUP BY latitude, longitude HAVING n_open > 0"""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citydesk.operators.lookup import broadcast_if_small
+from citydesk.operators.membership import KeySet
 from citydesk.session import materialize
 from citydesk.sources.store import Store
 
@@ -51,7 +51,7 @@ class ChangeLog:
         if n_batches(self.store):
             # Picking the repeated keys out first lets a small batch be checked without shuffling the stored keys.
             new = materialize(new)
-            repeated = self.read().where(near(new, key)).join(broadcast_if_small(new.select(key)), key, "left_semi")
+            repeated = KeySet(new.select(key)).matching(self.read().where(near(new, key)))
             new = new.join(repeated, key, "left_anti")
         self.append(new.sortWithinPartitions(key))
 
@@ -70,9 +70,7 @@ def _span(number: int) -> int:
 
 def n_batches(log: Store) -> int:
     """The number of the last complete batch in a log's folder."""
-    names = [name for name in log.files.names(log.root) if name.startswith("changes-")]
-    numbers = sorted((int(name.removeprefix("changes-")) for name in names), reverse=True)
-    return next((number for number in numbers if log.has(f"changes-{number}")), 0)
+    return log.last_of("changes-")
 
 
 def current_pieces(log: Store, after: int = 0) -> list[str]:
