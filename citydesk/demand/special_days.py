@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.demand.daily import top_types
+from citydesk.functions.dates import month_start
 from citydesk.operators.counts import COUNT, total_by
 from citydesk.operators.histograms import box_stats
 from citydesk.operators.ranking import whole_report
@@ -18,12 +19,12 @@ from citydesk.session import materialize
 TESTED_CLASSES = ["holiday", "extreme"]
 
 
-def compare_with_normal_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def compare_with_normal_days(days: DataFrame, keys: Sequence[str] = (), exact: bool = False) -> DataFrame:
     """Mann-Whitney tests of holiday and of extreme-day volume against normal days, for each series in ``keys``."""
     is_normal = F.col("day_class") == "normal"
     tests = F.when(is_normal, F.lit(TESTED_CLASSES)).otherwise(F.array("day_class"))
     samples = days.select(*keys, COUNT, is_normal.alias("_normal"), F.explode(tests).alias("day_class"))
-    return mann_whitney(samples, COUNT, F.col("_normal"), [*keys, "day_class"]).withColumnsRenamed(
+    return mann_whitney(samples, COUNT, F.col("_normal"), [*keys, "day_class"], exact).withColumnsRenamed(
         {"n_control": "n_normal", "n_other": "n_special", "mean_control": "mean_normal", "mean_other": "mean_special"}
     )
 
@@ -33,6 +34,12 @@ def compare_types_with_normal_days(series: DataFrame, classed_days: DataFrame) -
     return compare_with_normal_days(series.join(F.broadcast(classed_days), "demand_date"), ["request_type"])
 
 
+def compare_within_months(days: DataFrame) -> DataFrame:
+    """The same tests inside each calendar month. That takes the season out, but leaves samples that need exact ones."""
+    dated = days.withColumn("month_start", month_start(F.col("demand_date")))
+    return compare_with_normal_days(dated, ["month_start"], exact=True).drop("mean_normal", "mean_special")
+
+
 def volume_spread(daily: DataFrame) -> DataFrame:
     """The box plot of daily volume for each class of day."""
     return box_stats(daily, COUNT, "day_class").select(

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.distributions import correlation_p_value, normal_quantile, normal_upper_tail
+from citydesk.functions.rank_sums import exact_p_value
 from citydesk.operators.ranking import whole_report
 
 SIGNIFICANCE = 0.05
+# The normal approximation is not trusted for a sample of up to so many values.
+SMALL_SAMPLE = 8
 _PERFECT = 1 - 1e-14
 
 
@@ -49,10 +52,15 @@ def correlate(pairs: DataFrame, x: str, y: str, groups: Sequence[str]) -> DataFr
     )
 
 
-def mann_whitney(samples: DataFrame, value: str, is_control: Column, groups: Sequence[str]) -> DataFrame:
+def mann_whitney(
+    samples: DataFrame, value: str, is_control: Column, groups: Sequence[str], exact: bool = False
+) -> DataFrame:
     """Two-sided Mann-Whitney test of the control rows against the others, for each group that has both.
 
     ``u_statistic`` is that of the control side. The normal approximation is corrected for ties and continuity.
+
+    ``exact`` adds ``has_ties`` and ``p_exact``, which counts all ways to divide the same values between the sides.
+    That is then also the ``p_value`` wherever a side is small and no two values are equal.
     """
     tied = samples.groupBy(*groups, value).agg(
         F.count_if(is_control).alias("control"), F.count_if(~is_control).alias("other")
@@ -69,6 +77,7 @@ def mann_whitney(samples: DataFrame, value: str, is_control: Column, groups: Seq
             F.try_divide(F.sum(other * F.col(value)), F.sum(other)).alias("mean_other"),
             F.sum(control * F.col("beaten")).alias("u_statistic"),
             F.sum(F.pow(control + other, 3) - (control + other)).alias("ties"),
+            F.sort_array(F.collect_list(F.struct(value, (control + other).alias("n"))))["n"].alias("tie_sizes"),
         )
         .where("n_control > 0 AND n_other > 0")
     )
@@ -77,7 +86,13 @@ def mann_whitney(samples: DataFrame, value: str, is_control: Column, groups: Seq
     z = F.try_divide(F.abs(F.col("u_statistic") - n_pairs / 2) - 0.5, F.sqrt(variance))
     # ``least`` skips the null that a zero variance leaves, which makes the p-value of identical samples 1.
     p_value = F.least(2 * normal_upper_tail(z), F.lit(1.0))
-    return sums.withColumn("p_value", p_value).withColumn("significant", F.col("p_value") < SIGNIFICANCE).drop("ties")
+    if exact:
+        counted = exact_p_value(F.col("tie_sizes"), F.col("n_control"), F.col("u_statistic"))
+        sums = sums.withColumns({"has_ties": F.col("ties") > 0, "p_exact": counted})
+        is_small = ~F.col("has_ties") & (F.least("n_control", "n_other") <= SMALL_SAMPLE)
+        p_value = F.coalesce(F.when(is_small, F.col("p_exact")), p_value)
+    tested = sums.withColumn("p_value", p_value).drop("ties", "tie_sizes")
+    return tested.withColumn("significant", F.col("p_value") < SIGNIFICANCE)
 
 
 def normal_scores(days: DataFrame, value: str, tie_break: str) -> DataFrame:

@@ -86,6 +86,11 @@ def special_day_tests_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return special_days.compare_types_with_normal_days(_type_series(tables), _classed_days(tables))
 
 
+def small_sample_day_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's few holidays and extreme days against its normal days, with exact p-values."""
+    return special_days.compare_within_months(daily_demand(spark, folder))
+
+
 def day_class_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outliers of daily volume for each class of day."""
     return special_days.volume_spread(daily_demand(spark, folder))

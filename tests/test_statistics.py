@@ -1,8 +1,27 @@
+import math
+from itertools import combinations
+
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from citydesk.functions.rank_sums import exact_tail
 from citydesk.operators.histograms import box_stats
 from citydesk.operators.statistics import correlate, mann_whitney, normal_scores
+from citydesk.plans import demand, demand_sql
+from tests.support import rows, sql
+
+
+def enumerated_test(control: list[int], other: list[int]) -> tuple[float, float]:
+    """U and its two-sided p-value, from every way to pick the other sample."""
+    values = np.array([*control, *other])
+    # A value's wins less its losses. Within a sample these cancel, which leaves twice its distance from the mean U.
+    balance = np.sign(values[:, None] - values).sum(axis=1).tolist()
+    observed, picks = sum(balance[: len(control)]), combinations(balance, min(len(control), len(other)))
+    n_as_far = sum(abs(sum(pick)) >= abs(observed) for pick in picks)
+    return (len(control) * len(other) + observed) / 2, n_as_far / math.comb(len(values), len(other))
 
 
 def test_correlations_with_ties_gaps_and_degenerate_series(spark):
@@ -38,6 +57,49 @@ def test_mann_whitney(spark):
     assert "alone" not in result
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 12), min_size=1, max_size=7)] * 2)
+def test_the_exact_p_value_is_that_of_full_enumeration(control, other):
+    u_statistic, p_value = enumerated_test(control, other)
+    tie_sizes = np.unique([*control, *other], return_counts=True)[1].tolist()
+    assert exact_tail(tie_sizes, len(control), u_statistic) == pytest.approx(p_value, rel=1e-12)
+
+
+def test_the_exact_p_value_decides_only_for_a_small_sample_without_ties(spark):
+    samples = {
+        "small": (range(8), range(8, 30)),
+        "tied": ([1, 2, 2, 4], [2, 5, 6]),
+        "larger": (range(9), range(9, 30)),
+        "huge": (range(0, 400, 2), range(1, 400, 2)),
+    }
+    records = [(name, not side, x) for name in samples for side, values in enumerate(samples[name]) for x in values]
+    table = spark.createDataFrame(records, "name string, first boolean, x int")
+    usual, exact = (
+        {row.name: row for row in mann_whitney(table, "x", F.col("first"), ["name"], exact).collect()}
+        for exact in (False, True)
+    )
+    assert exact["small"].p_value == exact["small"].p_exact == pytest.approx(2 / math.comb(30, 8))
+    assert all(exact[name].p_value == usual[name].p_value for name in ("tied", "larger", "huge"))
+    assert [name for name in samples if exact[name].has_ties] == ["tied"]
+    assert (exact["larger"].p_exact, exact["huge"].p_exact) == (pytest.approx(2 / math.comb(30, 9)), None)
+
+
+def test_each_months_special_days_are_tested_as_by_enumeration(spark, sample):
+    volumes = {}
+    for day, day_class, n in rows(
+        sql(sample.folder, f"SELECT demand_date, day_class, n_requests FROM ({demand_sql.DAILY_DEMAND})")
+    ):
+        volumes.setdefault((day.replace(day=1), day_class), []).append(n)
+    result = demand.small_sample_day_tests(spark, sample.folder).collect()
+    assert {row[:2] for row in result} == {key for key in volumes if key[1] in ("holiday", "extreme")}
+    for row in result:
+        normal, special = volumes[row.month_start, "normal"], volumes[row.month_start, row.day_class]
+        has_ties = len({*normal, *special}) < len(normal) + len(special)
+        assert (row.n_normal, row.n_special, row.has_ties) == (len(normal), len(special), has_ties)
+        if min(len(normal), len(special)) <= 6:
+            assert (row.u_statistic, row.p_exact) == pytest.approx(enumerated_test(normal, special))
+
+
 def test_whiskers_stop_at_the_last_points_inside_the_fences(spark):
     days = spark.createDataFrame([("a", x) for x in [-20, 1, 2, 3, 4, 5, 6, 7, 50]], "g string, x int")
     box = box_stats(days, "x", "g").first()
