@@ -58,7 +58,15 @@ class CategoryRates:
         n_folds: int = N_FOLDS,
         seed: int = SEED,
     ) -> CategoryRates:
-        """Learn all columns and folds in one aggregation of the distinct training requests, save and reload them.
+        """:meth:`learn` the rates, save them and return the reloaded copy."""
+        cls.learn(train, columns, smoothing, n_folds, seed).save(store)
+        return cls.load(store)
+
+    @classmethod
+    def learn(
+        cls, train: DataFrame, columns: Sequence[str], smoothing: float, n_folds: int, seed: int
+    ) -> CategoryRates:
+        """Learn all columns and folds in one aggregation of the distinct training requests.
 
         Each value is treated as if it had ``smoothing`` more requests with the overall rate.
         """
@@ -95,12 +103,12 @@ class CategoryRates:
                 *[smoothed(f"resolved_without_{fold}", f"requests_without_{fold}") for fold in range(n_folds)]
             ).alias("encoded_without_fold"),
         )
+        return cls(rates, prior, n_bytes, list(columns), n_folds, seed)
 
+    def save(self, store: Store) -> None:
         with store.new_bundle("category_rates") as bundle:
-            bundle.write("rates", rates)
-            fitted = {"prior": prior, "n_bytes": n_bytes, "columns": list(columns), "n_folds": n_folds, "seed": seed}
-            bundle.write_settings("settings", fitted)
-        return cls.load(store)
+            bundle.write("rates", self.rates)
+            bundle.write_settings("settings", {name: value for name, value in vars(self).items() if name != "rates"})
 
     @classmethod
     def load(cls, store: Store) -> CategoryRates:

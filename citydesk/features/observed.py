@@ -78,8 +78,13 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def training_rain(train: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row: the ``rain_threshold`` over the training days, and the ``median_rain`` over their requests."""
-    days = train.groupBy(opened_date().alias("weather_date")).count().join(F.broadcast(weather), "weather_date")
+    """The :func:`rain_statistics` of the days on which the training requests were opened."""
+    days = train.groupBy(opened_date().alias("weather_date")).count()
+    return rain_statistics(days.join(F.broadcast(weather), "weather_date"))
+
+
+def rain_statistics(days: DataFrame) -> DataFrame:
+    """One row: the ``rain_threshold`` over some days, and the ``median_rain`` over their ``count`` of requests."""
     return days.agg(
         rain_threshold().alias("rain_threshold"),
         F.percentile("precipitation_sum", 0.5, F.col("count")).alias("median_rain"),

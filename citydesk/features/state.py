@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +15,15 @@ from citydesk.features.observed import (
     LOCATION_FEATURES,
     WEATHER_FEATURES,
     WORKLOAD_FEATURES,
-    categorized_requests,
     training_rain,
 )
-from citydesk.features.scaling import Scaler, feature_statistics, require_complete
+from citydesk.features.scaling import Scaler
+from citydesk.features.stages import IS_TRAIN, FeatureScaler, RateEncoder, WeatherFlagger
 from citydesk.functions.chance import SEED
 from citydesk.functions.numeric import double
 from citydesk.functions.weather import extreme_flags
 from citydesk.session import in_parallel
 from citydesk.sources.store import Store
-from citydesk.sources.tables import Tables
 
 FEATURES = (
     *CALENDAR_FEATURES,
@@ -81,43 +81,53 @@ class History:
         return self.rates.encode(rows, is_train).withColumns(extreme_flags(double(self.rain_threshold)))
 
 
+def feature_pipeline(seed: int = SEED) -> Pipeline:
+    """From observed requests, whose column ``is_train`` marks those to learn from, to model input."""
+    scaler = FeatureScaler(inputCols=list(FEATURES), keptCols=list(_ROW_COLUMNS))
+    return Pipeline(stages=[RateEncoder(seed=seed), WeatherFlagger(), scaler])
+
+
+def model_columns(model_input: DataFrame) -> list[str]:
+    """The features and missing-value flags of model input, in order."""
+    return model_input.drop(*_ROW_COLUMNS, "missing_flags").columns
+
+
 @dataclass(frozen=True)
 class FeatureState:
-    """Turns observed requests into model input. No outcome outside the training requests affects it."""
+    """A fitted :func:`feature_pipeline`. No outcome outside the training requests affects it."""
 
-    history: History
-    scaler: Scaler
+    pipeline: PipelineModel
 
     NAME = "feature_state"
 
     @classmethod
-    def fit_transform(
-        cls, tables: Tables, is_train: Column, observe: Callable[[], DataFrame], store: Store, seed: int = SEED
-    ) -> tuple[FeatureState, DataFrame]:
-        """Learn from the requests whose times satisfy ``is_train``, and save the state as one bundle.
+    def fit_transform(cls, observed: DataFrame, is_train: Column, seed: int = SEED) -> tuple[FeatureState, DataFrame]:
+        """Learn from the stored observed requests that satisfy ``is_train``.
 
-        ``observe`` yields those and any other observed requests, and runs while the rates are being learned. Returns
-        the reloaded state and the model input of these requests, the training ones encoded out of fold.
+        Returns the state and the model input of all the requests, the training ones encoded out of fold.
         """
-        with store.new_bundle(cls.NAME) as bundle:
-
-            def learn() -> History:
-                train = categorized_requests(tables.requests.where(is_train), tables.districts)
-                return History.fit(train, tables.weather, bundle, seed=seed)
-
-            history, observed = in_parallel(store.spark, [learn, observe])
-            split = F.when(was_trained_on(), "train").otherwise("other").alias("split")
-            encoded = history.apply(observed, is_train).select(*_ROW_COLUMNS, *FEATURES, split)
-            unscaled = Store.scratch(store.spark).write("unscaled", encoded, partition_by=["split"])
-            statistics = bundle.write("statistics", feature_statistics(unscaled.where("split = 'train'"), FEATURES))
-            bundle.write_settings("scaler", asdict(Scaler.from_statistics(statistics, FEATURES)))
-        state = cls.load(store)
-        return state, state._scaled(unscaled)
+        marked = observed.withColumn(IS_TRAIN, is_train)
+        state = cls(feature_pipeline(seed).fit(marked))
+        return state, state.transform(marked)
 
     @classmethod
     def load(cls, store: Store) -> FeatureState:
-        bundle = store.bundle(cls.NAME)
-        return cls(History.load(bundle), Scaler(**bundle.read_settings("scaler")))
+        return cls(store.bundle(cls.NAME).read_model("pipeline"))
+
+    def save(self, store: Store) -> None:
+        """Store a state that has just been fitted as one bundle, with the ``statistics`` of its training requests."""
+        with store.new_bundle(self.NAME) as bundle:
+            bundle.write_model("pipeline", self.pipeline)
+            bundle.write("statistics", self.pipeline.stages[-1].statistics.coalesce(1))
+
+    @property
+    def history(self) -> History:
+        encoder, flagger, _ = self.pipeline.stages
+        return History(encoder.rates, *map(flagger.getOrDefault, ["rainThreshold", "medianRain"]))
+
+    @property
+    def scaler(self) -> Scaler:
+        return self.pipeline.stages[-1].scaler
 
     @property
     def columns(self) -> list[str]:
@@ -125,8 +135,5 @@ class FeatureState:
         return self.scaler.columns
 
     def transform(self, observed: DataFrame) -> DataFrame:
-        """The model input of requests that were not trained on."""
-        return self._scaled(self.history.apply(observed))
-
-    def _scaled(self, unscaled: DataFrame) -> DataFrame:
-        return require_complete(self.scaler.apply(unscaled, keep=_ROW_COLUMNS), self.columns)
+        """The model input of observed requests, which count as new unless they have a true ``is_train``."""
+        return self.pipeline.transform(observed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from citydesk.features.scaling import feature_statistics, monthly_drift
 from citydesk.features.state import MONITORED_FEATURES, FeatureState, History, was_trained_on
 from citydesk.functions.chance import SEED
 from citydesk.functions.outcome import STUDY_YEARS, Years
+from citydesk.operators.reshape import table_of
 from citydesk.session import in_parallel, materialize
-from citydesk.sources.store import Store
+from citydesk.sources.catalog import Buckets
+from citydesk.sources.files import Files
+from citydesk.sources.store import Store, row_and_null_counts
 from citydesk.sources.tables import Tables
 
 _NAME = "feature_set"
+_BALANCE = "split string, n_requests bigint, n_resolved bigint, n_delayed bigint, resolved_rate double"
 
 
 @dataclass(frozen=True)
@@ -39,45 +44,48 @@ class FeatureSet:
         return self.state.columns
 
     @property
+    def buckets(self) -> Buckets:
+        """A table that is written with these joins ``train`` or ``test`` without a shuffle."""
+        return self.bundle.buckets("features")
+
+    @cached_property
     def train(self) -> DataFrame:
-        return self.rows.where("split = 'train'")
+        return self.bundle.read_bucketed("features", split="train")
 
-    @property
+    @cached_property
     def test(self) -> DataFrame:
-        return self.rows.where("split = 'test'")
+        return self.bundle.read_bucketed("features", split="test")
 
 
 def build_features(tables: Tables, store: Store, years: Years = STUDY_YEARS, seed: int = SEED) -> FeatureSet:
     """Fit on the training year, transform both years, and store it all as the bundle ``feature_set``.
 
-    It holds ``features`` (partitioned by split), ``feature_state`` (with the feature summary ``statistics``) and
-    ``class_balance``. Closing times reach the label only, and test requests reach no fitted value.
+    It holds ``features``, partitioned by split and bucketed by request, with their row and null counts;
+    ``feature_state``, the fitted pipeline with the feature summary ``statistics``; and ``class_balance``. Closing times
+    reach the label only, and test requests reach no fitted value.
     """
-
-    def observe() -> DataFrame:
-        return observe_requests(tables).where(years.is_train() | years.is_test())
-
-    with store.new_bundle(_NAME) as bundle:
-        state, rows = FeatureState.fit_transform(tables, years.is_train(), observe, bundle, seed)
-        split = F.when(was_trained_on(), "train").otherwise("test")
-        rows = rows.withColumn("split", split)
-        features, _ = in_parallel(
-            store.spark,
-            [
-                lambda: bundle.write("features", rows, partition_by=["split"]),
-                lambda: bundle.write("class_balance", _class_balance(rows)),
-            ],
-        )
+    spark = store.spark
+    with store.new_bundle(_NAME) as bundle, Files.working_folder(spark) as folder:
+        working = Store(spark, folder)
+        wanted = observe_requests(tables).where(years.is_train() | years.is_test()).withColumn("split", years.split())
+        observed = working.write("observed", wanted, partition_by=["split"], measures={"n_rows": F.count("*")})
+        buckets = Buckets.for_rows("request_id", working.measures("observed")["n_rows"])
+        state, rows = FeatureState.fit_transform(observed, F.col("split") == "train", seed)
+        features, _ = in_parallel(spark, [lambda: _store_rows(rows, buckets, bundle), lambda: state.save(bundle)])
     return FeatureSet(bundle, features, state)
 
 
-def _class_balance(features: DataFrame) -> DataFrame:
-    return features.groupBy("split").agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(F.col("resolved") == 1).alias("n_resolved"),
-        F.count_if(F.col("resolved") == 0).alias("n_delayed"),
-        F.avg("resolved").alias("resolved_rate"),
-    )
+def _store_rows(rows: DataFrame, buckets: Buckets, bundle: Store) -> DataFrame:
+    """Store model input as ``features``, and the ``class_balance`` that is counted as it is written."""
+    splits = ("train", "test")
+    labels = {f"{s}_{y}": F.expr(f"count_if(split = '{s}' AND resolved = {y})") for s in splits for y in (0, 1)}
+    rows = rows.withColumn("split", F.when(was_trained_on(), "train").otherwise("test"))
+    features = bundle.write("features", rows, ["split"], buckets, row_and_null_counts(rows.columns) | labels)
+    measured = bundle.measures("features")
+    counts = [(split, measured[f"{split}_1"], measured[f"{split}_0"]) for split in splits]
+    balance = [(split, fast + slow, fast, slow, fast / (fast + slow)) for split, fast, slow in counts if fast + slow]
+    bundle.write("class_balance", table_of(bundle.spark, balance, _BALANCE))
+    return features
 
 
 def _monitored(tables: Tables, store: Store, years: Years, wanted: Column) -> tuple[DataFrame, DataFrame]:
