@@ -19,16 +19,15 @@ from citydesk.models.evaluation import BY_MODEL, METRICS
 from citydesk.models.explain import Explainer
 from citydesk.models.tuning import Folds, search
 from citydesk.operators import classification
-from citydesk.operators.lookup import broadcast_if_small
+from citydesk.operators.membership import KeySet
 from citydesk.operators.sampling import stratified_sample
-from citydesk.session import in_parallel, materialize, spread
+from citydesk.session import in_parallel, materialize, scheduler_pool, spread
 from citydesk.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 BASELINE = "logistic"
 TUNED = "boosted_tuned"
-PREDICTIONS = "request_id bigint, y_true int, y_proba double, y_pred int"
 
 
 def training_rows(train: DataFrame, effort: Effort = FULL, seed: int = SEED) -> DataFrame:
@@ -37,7 +36,7 @@ def training_rows(train: DataFrame, effort: Effort = FULL, seed: int = SEED) ->
         return train
     labels = train.select("request_id", "resolved")
     drawn = stratified_sample(labels, "request_id", "resolved", effort.max_train_rows, seed)
-    return materialize(train.join(broadcast_if_small(drawn.select("request_id")), "request_id", "left_semi"))
+    return materialize(KeySet(drawn.select("request_id")).matching(train))
 
 
 def training_set(features: FeatureSet, effort: Effort = FULL) -> TrainingSet:
@@ -52,7 +51,8 @@ def fit_models(
     """Fit the classifiers side by side, save each under its name and return the reloaded copies."""
 
     def fit(name: str) -> PipelineModel:
-        store.write_model(name, training.fit(classifiers[name], seed))
+        with scheduler_pool(store.spark, name):
+            store.write_model(name, training.fit(classifiers[name], seed))
         return store.read_model(name)
 
     return dict(zip(classifiers, in_parallel(store.spark, [partial(fit, name) for name in classifiers])))
@@ -74,7 +74,7 @@ def tune_model(features: FeatureSet, folds: Folds, store: Store, effort: Effort
 
     Its ``tuned_settings`` and the table ``tuning_trials`` are stored with it.
     """
-    candidates = effort.search_space.draw(effort.n_trials, folds.seed)
+    candidates = effort.search_space.draw_shared(effort.n_trials, effort.n_ensembles, folds.seed)
     trials, best = search(folds, candidates, store, features.bundle.root)
     store.write_settings("tuned_settings", asdict(best))
     store.write("tuning_trials", trials)
@@ -99,13 +99,14 @@ def train_models(features: FeatureSet, store: Store, effort: Effort = FULL, seed
     log.info("The best model is %s, with F1 %.4f", winner.model_name, winner.f1)
 
     best = predictions.where(F.col("model_name") == winner.model_name).drop("model_name")
+    store.write("best_predictions", best, buckets=features.buckets)
+    described = with_circumstances(store.read_bucketed("best_predictions"), features)
     reports = {
-        "best_predictions": lambda: best,
         "curves": lambda: classification.curve_points(sweep, BY_MODEL),
         "best_thresholds": lambda: classification.best_f1_thresholds(sweep, BY_MODEL),
         "confusion_counts": lambda: classification.confusion_matrix(predictions, BY_MODEL),
-        "errors_by_hour": lambda: evaluation.errors_by(_with_circumstances(best, features), ["hour_of_day"]),
-        "errors_by_encoding": lambda: evaluation.error_histograms(_with_circumstances(best, features)),
+        "errors_by_hour": lambda: evaluation.errors_by(described, ["hour_of_day"]),
+        "errors_by_encoding": lambda: evaluation.error_histograms(described),
     }
     explain = partial(_keep_and_explain, models[winner.model_name], features, store)
     in_parallel(store.spark, [partial(store.write_all, reports), explain])
@@ -129,7 +130,7 @@ def _compare(sweep: DataFrame, n_train: int) -> DataFrame:
     return evaluation.mark_best(metrics, BASELINE)
 
 
-def _with_circumstances(predictions: DataFrame, features: FeatureSet) -> DataFrame:
+def with_circumstances(predictions: DataFrame, features: FeatureSet) -> DataFrame:
     """Predictions with the opening hour and the district's and type's resolution rates, in their own units."""
     unscaled = features.state.scaler.unscaled
     circumstances = features.test.select(

@@ -121,11 +121,35 @@ class SearchSpace:
         )
         return [Boosted(*trial) for trial in settings]
 
+    def draw_shared(self, n_trials: int, n_ensembles: int, seed: int = SEED) -> list[Boosted]:
+        """Trials that need only ``n_ensembles`` fits a fold, because each ensemble is tried at several lengths.
+
+        Depths are spread evenly over their range. The shallowest ensemble gets the most rounds, and each deeper one as
+        many as make the same number of tree levels, so that their fits take about equally long. With an ensemble for
+        every trial nothing is shared, and depth and rounds are drawn independently by :meth:`draw`.
+        """
+        if n_ensembles >= n_trials:
+            return self.draw(n_trials, seed)
+
+        def evenly(first: int, last: int, n: int) -> list[int]:
+            return [first + round((last - first) * step / max(n - 1, 1)) for step in range(n)]
+
+        (fewest, most), trials = self.n_rounds, []
+        ensembles = zip(self.draw(n_ensembles, seed), evenly(*self.max_depth, n_ensembles))
+        for number, (settings, depth) in enumerate(ensembles):
+            longest = max(fewest, most * self.max_depth[0] // depth)
+            lengths = evenly(longest, fewest, len(range(number, n_trials, n_ensembles)))
+            trials += [replace(settings, max_depth=depth, n_rounds=length) for length in sorted(lengths)]
+        return trials
+
 
 @dataclass(frozen=True)
 class Effort:
     """How large the ensembles are and how long their settings are searched.
 
+    The ``n_trials`` of a search share the fits of ``n_ensembles``, and its time grows only with the latter. The default
+    suits a single machine; on a cluster, ten or more try far more depths and rates.
+
     With ``max_train_rows``, classifiers are fitted on a sample of that size with the same share of each label. Features
     are still learned from all training requests, and every test request is still scored.
     """
@@ -136,6 +160,7 @@ class Effort:
     n_trials: int = 50
     search_space: SearchSpace = SearchSpace()
     max_train_rows: int | None = None
+    n_ensembles: int = 2
 
     @property
     def forest(self) -> Forest:

@@ -9,20 +9,21 @@ from pyspark import SparkContext
 
 from citydesk.features.observed import observe_requests
 from citydesk.functions.outcome import STUDY_YEARS
-from citydesk.jobs.models import train_models, training_rows
+from citydesk.jobs.models import train_models, training_rows, with_circumstances
 from citydesk.jobs.release import predict_with_release, release_model
 from citydesk.jobs.retraining import retrain_by_period
-from citydesk.models.classifiers import QUICK, Boosted, Forest, Logistic, SearchSpace, TrainingSet, predict
+from citydesk.models.classifiers import QUICK, Boosted, Effort, Forest, Logistic, SearchSpace, TrainingSet, predict
 from citydesk.models.explain import Explainer
 from citydesk.models.scorer import Scorer
 from citydesk.models.tuning import Folds, search
 from citydesk.operators import lookup
 from citydesk.plans.shared_sql import LABELLED
-from citydesk.plans.short_search import SHORT_SEARCH
 from citydesk.session import spread
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
-from tests.support import assert_same, frame, roc_auc, rows, sql
+from tests.support import assert_same, frame, physical_plan, roc_auc, rows, sql
+
+SHORT_SEARCH = Effort(n_trials=4, search_space=SearchSpace((3, 6), learning_rate=(0.05, 0.3), n_rounds=(30, 60)))
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,11 @@ def test_the_best_model_is_kept_with_its_predictions_and_errors(trained, feature
     assert trained.read("attributions").count() == len(held_out) * len(feature_set.columns)
 
 
+def test_stored_predictions_join_stored_features_without_a_shuffle(trained, feature_set, held_out, like_a_cluster):
+    joined = with_circumstances(trained.read_bucketed("best_predictions"), feature_set)
+    assert "Exchange" not in physical_plan(joined) and joined.count() == len(held_out)
+
+
 @pytest.mark.parametrize("name", ["boosted_light", "boosted_tuned", "forest"])
 def test_attributions_add_up_to_the_prediction(trained, feature_set, held_out, name):
     model = trained.read_model(name)
