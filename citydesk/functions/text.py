@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,20 @@ def is_complaint(category: Column) -> Column:
 def area_label(planning_area: Column) -> Column:
     """The name under which reports show a planning area."""
     return F.concat(F.lit("AP "), planning_area)
+
+
+def shortened(column: str, length: int) -> Column:
+    """The first ``length`` code points of a label. Nothing is trimmed or appended, and null stays null."""
+    return F.substring(column, 1, length)
+
+
+def relabelled(column: str, labels: Mapping[str, str]) -> Column:
+    """Each code's label; a code that has none is its own."""
+    codes, names = (F.lit(list(side)).cast("array<string>") for side in (labels.keys(), labels.values()))
+    return F.coalesce(F.try_element_at(F.map_from_arrays(codes, names), F.col(column)), column)
+
+
+def folder_name(column: str) -> Column:
+    """A readable name that any file system accepts, with a digest that keeps different labels apart."""
+    readable = F.regexp_replace(F.lower(shortened(column, 40)), "[^a-z0-9]+", "-")
+    return F.concat_ws("-", readable, F.substring(F.sha2(column, 256), 1, 16))

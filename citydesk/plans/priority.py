@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citydesk.features.observed import WORKLOAD_FEATURES
 from citydesk.functions.outcome import STUDY_YEARS
 from citydesk.jobs import priority as jobs
 from citydesk.jobs.backlog import replay_backlog
+from citydesk.jobs.feed_triage import triage_feed
+from citydesk.jobs.reviews import brief_boroughs, review_weights
 from citydesk.jobs.study import run_study
 from citydesk.models.classifiers import FULL, Effort
 from citydesk.priority import evaluation, signals
@@ -114,6 +117,25 @@ def open_request_triage(spark: SparkSession, folder: str) -> DataFrame:
     return queue.select("request_id", "run_date", "y_proba", "urgency", "equity", "context", *_RANKING)
 
 
+def feed_triage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue of open requests once the change feed is merged, and which requests entered or left its top fifth."""
+    changes = triage_feed(Tables(spark, folder), Store.scratch(spark))
+    scoring = [*WORKLOAD_FEATURES, "urgency", "equity", "context", "y_proba", "priority_score", "priority_rank"]
+    return changes.select(
+        "request_id", "was_open", "is_open", "previous_rank", *scoring, "was_selected", "selected", "queue_change"
+    )
+
+
+def weight_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The weights that a review puts in force each quarter, and what they catch beside the standard ones."""
+    return review_weights(Tables(spark, folder), Store.scratch(spark))
+
+
+def borough_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borough's selected requests in rank order, with the main reason for each."""
+    return brief_boroughs(Tables(spark, folder), Store.scratch(spark))
+
+
 def backlog_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's backlog of open requests in the test year, its triage, and the delays that it caught in time."""
     return replay_backlog(Tables(spark, folder), Store.scratch(spark))

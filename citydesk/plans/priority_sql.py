@@ -65,10 +65,11 @@ CUMULATIVE_GAIN = f"""
     FROM {_RANKED}"""
 
 _BASE_WEIGHTS = {"p_delay": 0.40, "urgency": 0.20, "equity": 0.25, "context": 0.15}
-_VARIED_BLEND = " + ".join(
-    f"{name} * if(component = '{name}', share, {weight} * (1 - share) / (1 - base))"
+_VARIED_WEIGHTS = {
+    name: f"if(component = '{name}', share, {weight} * (1 - share) / (1 - base))"
     for name, weight in _BASE_WEIGHTS.items()
-)
+}
+_VARIED_BLEND = " + ".join(f"{name} * {weight}" for name, weight in _VARIED_WEIGHTS.items())
 
 WEIGHT_SENSITIVITY = f"""
     WITH varied AS (
@@ -87,6 +88,53 @@ WEIGHT_SENSITIVITY = f"""
            count(*) FILTER (selected AND delayed) AS hits, hits / nullif(count(*) FILTER (delayed), 0) AS recall
     FROM placed GROUP BY component, weight_percent"""
 
+WEIGHT_REVIEW_JOB = f"""
+    WITH placed AS (
+        SELECT request_id, opened_at, delayed, planning_area, p_delay, urgency, equity, context,
+               date_trunc('quarter', opened_at)::DATE AS own_quarter
+        FROM {_RANKED} LEFT JOIN districts USING (district_id)),
+    scenarios AS (
+        SELECT *, unnest(range(0, 61, 5)) AS weight_percent, unnest(range(0, 61, 5)) / 100 AS share
+        FROM (SELECT *, unnest({list(_BASE_WEIGHTS)}) AS component, unnest({list(_BASE_WEIGHTS.values())}) AS base
+              FROM (SELECT DISTINCT own_quarter AS quarter_start FROM placed))),
+    tried AS (
+        SELECT *, row_number() OVER (trial ORDER BY round({_VARIED_BLEND}, 9) DESC, request_id)
+                      <= count(request_id) OVER trial // 5 AS selected
+        FROM scenarios LEFT JOIN placed
+        ON own_quarter = quarter_start - INTERVAL 3 MONTH AND opened_at + INTERVAL 168 HOUR < quarter_start
+        WINDOW trial AS (PARTITION BY quarter_start, component, weight_percent)),
+    winners AS (
+        SELECT quarter_start, component, share, base, count(request_id) AS n_review,
+               (count(DISTINCT planning_area) FILTER (selected))::INT AS review_areas,
+               count(*) FILTER (selected AND delayed) AS review_hits
+        FROM tried GROUP BY quarter_start, component, share, base, weight_percent
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY quarter_start ORDER BY review_areas DESC, review_hits DESC, abs(weight_percent - 100 * base),
+            list_position({list(_BASE_WEIGHTS)}, component), weight_percent)),
+    applied AS (
+        SELECT *, count(*) OVER own // 5 AS budget,
+               row_number() OVER (own ORDER BY round({_VARIED_BLEND}, 9) DESC, request_id) <= budget AS selected,
+               row_number() OVER (own ORDER BY round({_BLEND}, 9) DESC, request_id) <= budget AS by_standard
+        FROM winners JOIN placed ON own_quarter = quarter_start WINDOW own AS (PARTITION BY quarter_start))
+    SELECT quarter_start, n_review,
+           {", ".join(f"{weight} AS {name}_weight" for name, weight in _VARIED_WEIGHTS.items())},
+           review_areas, review_hits, count(*) AS n_scored, count(*) FILTER (delayed) AS n_delayed,
+           budget AS n_selected, (count(DISTINCT planning_area) FILTER (selected))::INT AS n_areas,
+           count(*) FILTER (selected AND delayed) AS hits, count(*) FILTER (by_standard AND delayed) AS standard_hits
+    FROM applied GROUP BY ALL"""
+
+BOROUGH_REVIEW_JOB = f"""
+    WITH chosen AS (
+        SELECT request_id, coalesce(borough, 'unknown') AS borough, priority_rank, request_type, subtype,
+               [{", ".join(f"round({weight} * {name}, 9)" for name, weight in _BASE_WEIGHTS.items())}] AS parts,
+               list_position(parts, list_max(parts)) AS main
+        FROM {_RANKED} LEFT JOIN districts USING (district_id) WHERE priority_rank <= n // 5)
+    SELECT request_id, borough, row_number() OVER (PARTITION BY borough ORDER BY priority_rank) AS borough_rank,
+           priority_rank, left(request_type, 60) AS type_label, left(subtype, 60) AS subtype_label,
+           {list(_BASE_WEIGHTS)}[main] AS main_component, parts[main] / nullif(list_sum(parts), 0) AS main_share,
+           ['Delay risk', 'Urgency', 'Territorial equity', 'Weather context'][main] AS reason
+    FROM chosen"""
+
 EQUITY_TRADE_OFF = f"""
     WITH scenarios AS (
         SELECT request_id, district_id, delayed, n,
