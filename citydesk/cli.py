@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.functions.outcome import STUDY_YEARS, Years
 from citydesk.jobs import (
@@ -19,15 +19,19 @@ from citydesk.jobs import (
     extraction,
     features,
     feed,
+    feed_triage,
     models,
     priority,
     release,
     retraining,
+    reviews,
     site_demand,
     study,
+    warehouse,
 )
 from citydesk.models.classifiers import FULL, QUICK, Effort
 from citydesk.plans.catalog import named_queries
+from citydesk.priority.reviews import REASONS
 from citydesk.priority.score import COMPONENTS, Weights
 from citydesk.session import get_session
 from citydesk.sources.retention import superseded
@@ -54,6 +58,7 @@ def describe_queries() -> list[str]:
 
 # A job's parameters become its options.
 JOBS: dict[str, Callable[..., Any]] = {
+    "load-warehouse": warehouse.load_warehouse,
     "extract-requests": extraction.copy_requests,
     "extract-territories": extraction.copy_territories,
     "ingest-weather": extraction.store_weather,
@@ -72,6 +77,9 @@ JOBS: dict[str, Callable[..., Any]] = {
     "retrain": retraining.retrain_by_period,
     "prioritize": priority.prioritize,
     "triage": priority.triage_open_requests,
+    "triage-feed": feed_triage.triage_feed,
+    "review-weights": reviews.review_weights,
+    "brief-boroughs": reviews.brief_boroughs,
     "replay-backlog": backlog.replay_backlog,
     "study": study.run_study,
     "follow-demand": follow_daily_demand,
@@ -91,6 +99,8 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "folder": _INPUT,
     "tables": {
         **_INPUT,
+        "--requests-table": {"help": "read the requests from the catalog's table of this name"},
+        "--warehouse": {"help": "read the requests from this output folder of load-warehouse"},
         "--weather-site": {"type": int, "help": "ingest this site's weather answers and use them as the weather"},
         "--holiday-country": {"help": "ingest the holiday answers and use this country's as the holidays"},
     },
@@ -99,6 +109,12 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "features_folder": {"--features-folder": {"required": True, "help": "output folder of build-features"}},
     "first_day": {"--first-day": {"type": date.fromisoformat}},
     "last_day": {"--last-day": {"type": date.fromisoformat}},
+    "table_name": {"--table-name": {}},
+    "loads": {
+        "--load": {"dest": "loads", "action": "append", "nargs": 2, "type": date.fromisoformat, "metavar": "DAY"},
+    },
+    "labels": {"--label": {"action": "append", "nargs": 2, "metavar": ("COMPONENT", "LABEL")}},
+    "label_length": {"--label-length": {"type": int}},
     "validation_start": {"--validation-start": {"type": date.fromisoformat}},
     "candidates": {"--candidates": {"nargs": "+", "choices": list(FULL.presets)}},
     "sites": {"--sites": {"nargs": "+", "type": int}},
@@ -115,6 +131,7 @@ OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
         "--n-trees": {"type": int},
         "--n-rounds": {"type": int},
         "--n-trials": {"type": int},
+        "--n-ensembles": {"type": int, "help": "how many ensembles the trials share; each is five fits"},
         "--max-train-rows": {"type": int, "help": "fit classifiers on a sample of this size"},
     },
     "weights": {"--weights": {"nargs": 4, "type": float, "metavar": tuple(name.upper() for name in COMPONENTS)}},
@@ -144,10 +161,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _effort(options: argparse.Namespace) -> Effort:
-    sizes = {size: getattr(options, size) for size in ("n_trees", "n_rounds", "n_trials", "max_train_rows")}
+    names = ("n_trees", "n_rounds", "n_trials", "n_ensembles", "max_train_rows")
+    sizes = {size: getattr(options, size) for size in names}
     return replace(QUICK if options.quick else FULL, **{size: value for size, value in sizes.items() if value})
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    tables, name = Tables(spark, options.input), options.requests_table
+    if options.warehouse:
+        name = warehouse.open_warehouse(Store(spark, options.warehouse), name or warehouse.TABLE_NAME).name
+    if name:
+        tables = tables.named(requests=name)
+    return extraction.with_ingested(tables, Store(spark, options.output), options.weather_site, options.holiday_country)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the start of its result."""
     options = build_parser().parse_args(arguments)
@@ -157,13 +184,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     composed = {
         "folder": lambda: options.input,
-        "tables": lambda: extraction.with_ingested(
-            Tables(spark, options.input), Store(spark, options.output), options.weather_site, options.holiday_country
-        ),
+        "tables": lambda: _tables(spark, options),
         "store": lambda: Store(spark, options.output),
         "years": lambda: Years(options.train_year, options.test_year),
         "effort": lambda: _effort(options),
         "weights": lambda: options.weights and Weights(*options.weights),
+        "labels": lambda: options.label and REASONS | dict(options.label),
         "pace": lambda: Pace(options.files_per_batch, options.every),
     }
     job = JOBS[options.job]

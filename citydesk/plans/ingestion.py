@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.jobs import extraction, feed
+from citydesk.functions.outcome import STUDY_YEARS
+from citydesk.jobs import extraction, feed, warehouse
 from citydesk.sources import payloads
 from citydesk.sources.store import Store
 from citydesk.sources.tables import Tables
@@ -16,6 +20,12 @@ def extract_requests(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.copy_requests(Tables(spark, folder), Store.scratch(spark))
 
 
+def request_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The audited days of the study years in a named table, after all days and then their last month were loaded."""
+    loads = [warehouse.ALL_DAYS, (date(STUDY_YEARS.test, 12, 1), STUDY_YEARS.last_day)]
+    return warehouse.load_warehouse(Tables(spark, folder), Store.scratch(spark), f"requests_{uuid.uuid4().hex}", loads)
+
+
 def extract_territories(spark: SparkSession, folder: str) -> DataFrame:
     """The territories of all four levels, as read back from their stored copies without outlines."""
     return extraction.copy_territories(Tables(spark, folder), Store.scratch(spark))

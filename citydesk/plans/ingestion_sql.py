@@ -87,3 +87,12 @@ MERGE_REQUEST_FEED = f"""
     SELECT winners.* EXCLUDE (changed_at, received_at, problem), known.description,
            if(known.request_id IS NULL, 'inserted', 'updated') AS merge_action
     FROM winners LEFT JOIN known ON winners.request_id = known.request_id"""
+
+_NULLABLE = "closed_at request_type subtype agency category status district_id latitude longitude description".split()
+
+REQUEST_WAREHOUSE_JOB = f"""
+    SELECT partition_date, count(*) AS n_rows, count(DISTINCT request_id) AS n_requests,
+           min(opened_at) AS first_opened_at, max(opened_at) AS last_opened_at,
+           {", ".join(f"count(*) - count({column}) AS {column}_nulls" for column in _NULLABLE)},
+           (SELECT count(*) FROM requests) AS table_rows
+    FROM requests WHERE year(partition_date) IN (2023, 2024) GROUP BY partition_date"""
