@@ -11,19 +11,27 @@ So the probabilities after any context add up to exactly one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from citydesk.llm.batches import Record, run_starts
-from citydesk.llm.ngram_shards import Router, key_of, unpack
+from citydesk.llm.batches import Record
+from citydesk.llm.ngram_shards import pack, unpack
 from citydesk.llm.word_ids import UNKNOWN
 
 # Counts above this are taken at face value.
 LARGEST_DISCOUNTED = 5
+SHARDS = "shard long, contexts array<binary>, weights array<binary>, ngrams array<binary>"
+
+# A key is the place of a context in its layer, followed by so many bits for a word.
+_WORD_BITS = 38
+# An odd factor scatters keys over a hash table without making any two equal.
+_SCATTER = 0x1E3779B97F4A7C15
+_NONE = np.zeros(0, np.int64)
 
 
 def good_turing(n_with_count: Sequence[int]) -> list[float]:
@@ -76,50 +84,123 @@ class Unigrams:
         """How often each word occurred in training; 0 for an unknown one."""
         return np.append(0, self.counts)[np.searchsorted(self.first_ids, ids, side="right")]
 
+    @cached_property
+    def _total_and_unknown(self) -> tuple[np.ndarray, np.ndarray]:
+        return normalise(self.n_tokens, (self.counts - discounted(self.counts, self.discounts)) @ self.n_words, 0.0)
+
+    @property
+    def totals(self) -> np.ndarray:
+        """The total of the only context of this order, the empty one."""
+        return np.atleast_1d(self._total_and_unknown[0])
+
     def probability(self, ids: np.ndarray) -> np.ndarray:
-        freed = (self.counts - discounted(self.counts, self.discounts)) @ self.n_words
-        total, unknown = normalise(self.n_tokens, freed, 0.0)
+        total, unknown = self._total_and_unknown
         return np.where(ids == UNKNOWN, 10**unknown, discounted(self.count(ids), self.discounts) / total)
 
 
-@dataclass(frozen=True)
-class Level:
-    """What every task needs to know of one order: where n-grams lie, their discounts, and the hot contexts' weights."""
+def join_keys(places: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+    return places << _WORD_BITS | words
 
-    order: int
-    router: Router
-    discounts: Sequence[float]
-    hot_totals: np.ndarray
-    hot_weights: np.ndarray
 
+def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> _WORD_BITS, keys & (2**_WORD_BITS - 1)
+
+
+def pack_keyed(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Ascending keys with columns of integers beside them."""
+    places, words = split_keys(keys)
+    return pack([np.diff(places, prepend=0), words, *columns])
+
+
+def unpack_keyed(packed: bytes) -> list[np.ndarray]:
+    steps, words, *columns = unpack(packed)
+    return [join_keys(steps.cumsum(), words), *columns]
 
-class Shard:
-    """The stored n-grams of one shard, those of a context side by side, with each context's total and weight."""
 
-    def __init__(self, level: Level, row: Record | None):
-        self.level = level
-        columns = unpack(row["rows"], row["n_rows"]) if row else np.zeros((level.order + 1, 0), np.int64)
-        self.ngrams, self.counts = columns[:-1], columns[-1]
-        self.starts = run_starts(*self.ngrams[:-1])
-        totals = unpack(row["totals"], len(self.starts))[0] if row else self.counts
-        self.totals = np.repeat(totals, np.diff(self.starts, append=len(self.counts)))
-        self.weights = np.frombuffer(row["weights"] if row else b"", "<f8")
+def number_contexts(contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the last word of the contexts, their last two and so on: the distinct keys, and the place of each context."""
+    places = 0
+    for words in contexts[::-1]:
+        keys, places = np.unique(join_keys(places, words), return_inverse=True)
+        yield keys, places
 
-    def find(self, ngrams: np.ndarray) -> np.ndarray:
-        """The place of each n-gram, or -1 if it was never seen."""
-        return pd.Index(key_of(self.ngrams)).get_indexer(key_of(ngrams))
 
-    def evaluate(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One step of the recursion: which n-grams must back off, and each one's log weight or log probability.
+def _find(keys: np.ndarray, places: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+    return pd.Index(keys * _SCATTER).get_indexer(join_keys(places, words) * _SCATTER)
 
-        A context that was never seen has the weight 1.
+
+class Layer(NamedTuple):
+    """One order of a shard: its ``contexts`` with their totals and log weights, and its ``ngrams`` with their counts.
+
+    A context's key joins the place of its shorter form in the layer below to its first word. An n-gram's key joins the
+    place of its context to its last word.
+    """
+
+    contexts: np.ndarray
+    totals: np.ndarray
+    weights: np.ndarray
+    ngrams: np.ndarray = _NONE
+    counts: np.ndarray = _NONE
+
+    @classmethod
+    def weighed(cls, contexts: np.ndarray, sums: Sequence[np.ndarray], shorter_totals: np.ndarray) -> Layer:
+        """From three sums over each context's words: their counts, what those free, and their shorter forms' counts."""
+        total, freed, shorter = sums
+        totals, weights = normalise(total, freed, shorter / shorter_totals[split_keys(contexts)[0]])
+        return cls(contexts, totals.astype(np.int64), weights)
+
+    @classmethod
+    def neutral(cls, contexts: np.ndarray) -> Layer:
+        """Contexts that change no probability here, because they are weighed in another place."""
+        return cls(contexts, np.ones_like(contexts), np.zeros(len(contexts)))
+
+
+@dataclass(frozen=True)
+class Shard:
+    """A layer for each order from 2."""
+
+    layers: Sequence[Layer]
+
+    @classmethod
+    def read(cls, row: Record | None) -> Shard:
+        """The shard in a row of ``SHARDS``; without a row, one that has seen nothing."""
+        stored = zip(row["contexts"], row["weights"], row["ngrams"]) if row else ()
+        return cls([Layer(*unpack_keyed(c), np.frombuffer(w, "<f8"), *unpack_keyed(n)) for c, w, n in stored])
+
+    def as_row(self, number: int) -> list:
+        contexts = [pack_keyed(layer.contexts, layer.totals) for layer in self.layers]
+        weights = [layer.weights.astype("<f8").tobytes() for layer in self.layers]
+        return [[number], [contexts], [weights], [[pack_keyed(layer.ngrams, layer.counts) for layer in self.layers]]]
+
+    def locate(self, contexts: np.ndarray) -> list[np.ndarray]:
+        """The place of each context in every layer, or -1."""
+        places = [0]
+        for layer, words in zip(self.layers, contexts[::-1]):
+            places.append(_find(layer.contexts, places[-1], words))
+        return places[1:]
+
+    def back_off(
+        self, places: Sequence[np.ndarray], words: np.ndarray, unigrams: Unigrams, discounts: Sequence[Sequence[float]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The highest order at which each word was seen after its context, and the log of its discounted count there.
+
+        At order 1 it is the log of the word's probability. ``discounts`` are those of each order from 2.
         """
-        place = self.find(ngrams)
-        backs_off, logarithms = place < 0, np.empty(len(place))
-        seen = place[~backs_off]
-        logarithms[~backs_off] = np.log10(discounted(self.counts[seen], self.level.discounts) / self.totals[seen])
-        contexts = key_of(ngrams[:-1].compress(backs_off, axis=1))
-        own = pd.Index(key_of(self.ngrams[:-1].take(self.starts, axis=1))).get_indexer(contexts)
-        elsewhere = np.append(self.level.hot_weights, 0.0)[self.level.router.hot_place(contexts)]
-        logarithms[backs_off] = np.where(own < 0, elsewhere, np.append(self.weights, 0.0)[own])
-        return backs_off, logarithms
+        if not places:
+            return np.ones_like(words), np.log10(unigrams.probability(words))
+        top = len(places) - 1
+        entry = _find(self.layers[top].ngrams, places[top], words)
+        orders, unseen = np.full(len(words), top + 2), np.flatnonzero(entry < 0)
+        logarithms = np.log10(np.append(discounted(self.layers[top].counts, discounts[top]), 1))[entry]
+        shorter = [place[unseen] for place in places[:top]]
+        orders[unseen], logarithms[unseen] = self.back_off(shorter, words[unseen], unigrams, discounts)
+        return orders, logarithms
+
+    def context_terms(self, places: Sequence[np.ndarray], orders: np.ndarray) -> np.ndarray:
+        """The log of the weights of the contexts that a word backed off from, over the total of the one that has it."""
+        logarithms = np.zeros(len(orders))
+        for order, (layer, place) in enumerate(zip(self.layers, places), 2):
+            seen, passed = (np.flatnonzero(rows & (place >= 0)) for rows in (orders == order, orders < order))
+            logarithms[seen] -= np.log10(layer.totals)[place[seen]]
+            logarithms[passed] += layer.weights[place[passed]]
+        return logarithms

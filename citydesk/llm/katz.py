@@ -1,78 +1,142 @@
 """Scoring documents with a Katz backoff model of word n-grams, which may be as large as the corpus itself.
 
-No n-gram is pruned. Each order is a partitioned table of shards, and tokens go to the tables rather than the tables to
-the tasks. A token first visits the highest order. If its n-gram is there, it is done; otherwise it adds its context's
-weight to its document and moves on, one word shorter, to the order below.
+No n-gram is pruned. The model is a partitioned table of shards, and tokens go to the table rather than the table to the
+tasks. A token's shard holds every order, so it backs off there until it finds an n-gram that was seen. If that shard is
+an open one, the token then calls at the home of its context, in a second table, for the total or the weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm import word_ids
-from citydesk.llm.backoff import Level, Shard, Unigrams, normalise
+from citydesk.llm.backoff import SHARDS, Layer, Shard, Unigrams
 from citydesk.llm.batches import Record, arrow_schema, map_large_rows, offsets_of, records, run_starts
-from citydesk.llm.ngram_shards import BUNDLES, Router, Sharding, bundle, visit
+from citydesk.llm.ngram_shards import BUNDLES, Router, Sharding, bundle, unbundle, visit
 from citydesk.llm.tables import LARGE_ROWS, Keep, stored, working_tables
 from citydesk.sources.store import Store
 
 BASE_SMOOTHING = 0.1
-SHARDS = f"{BUNDLES}, totals binary, weights binary"
 
 # Logarithms are summed as integers, of which so many make one. A score then does not depend on the order of summing.
 _ONE = 2**36
-_ANSWERS = f"row long, units long, {BUNDLES}"
+# The shards' parts of the scores are added up for so many documents at a time.
+_ROWS_PER_BLOCK = 2**13
+_ANSWERS = f"is_final boolean, {BUNDLES}"
+_SUMS = "row long, whole long, rest long"
+
+
+def _read_columns(saved: Store, name: str, *columns: str) -> list[np.ndarray]:
+    table = saved.read(name).toArrow().sort_by(columns[0])
+    return [table[column].to_numpy() for column in columns]
 
 
 def read_unigrams(saved: Store) -> Unigrams:
-    """The lowest order of the model in a bundle."""
-    classes = saved.read("count_classes").toArrow().sort_by("first_id")
-    return Unigrams(*(classes[column].to_numpy() for column in ("first_id", "count", "n_words")))
+    return Unigrams(*_read_columns(saved, "count_classes", "first_id", "count", "n_words"))
+
+
+def read_router(saved: Store, sharding: Sharding) -> Router:
+    return Router(sharding, *_read_columns(saved, "hot_endings", "key", "count"))
+
+
+def read_pivots(saved: Store, unigrams: Unigrams) -> Layer:
+    pivots, *sums = _read_columns(saved, "frequent_pivots", "pivot", "total", "freed", "shorter")
+    return Layer.weighed(pivots, sums, unigrams.totals)
+
+
+def _answer(is_final: bool, bundles: list, schema: pa.Schema) -> pa.Table:
+    return pa.table([[is_final] * len(bundles[0]), *bundles], schema=schema)
+
+
+def _by_document(rows: np.ndarray, logarithms: np.ndarray) -> list:
+    starts = run_starts(rows)
+    units = np.add.reduceat(np.rint(logarithms * _ONE).astype(np.int64), starts)
+    return bundle([rows[starts], units], rows[starts] // _ROWS_PER_BLOCK)
+
+
+def _add_up_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_parts, whole, rest = np.zeros((3, _ROWS_PER_BLOCK), np.int64)
+    for batch in batches:
+        rows, units = unbundle(batch)
+        for totals, values in zip((n_parts, whole, rest), (1, *np.divmod(units, _ONE))):
+            np.add.at(totals, rows % _ROWS_PER_BLOCK, values)
+    places = np.flatnonzero(n_parts)
+    first_row = batch["shard"][0].as_py() * _ROWS_PER_BLOCK
+    yield pa.record_batch({"row": first_row + places, "whole": whole[places], "rest": rest[places]})
+
+
+@dataclass(frozen=True)
+class Summary:
+    """The bounded part of a model, which every task gets.
+
+    It has the ``discounts`` of each order from 2, and the frequent ``pivots`` weighed as contexts of one word.
+    """
+
+    unigrams: Unigrams
+    router: Router
+    discounts: Sequence[Sequence[float]]
+    pivots: Layer
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts) + 1
+
+    def describe(self, slab: Record, smoothing: float) -> list:
+        """Each document's row, tokens, known tokens and score by word frequencies."""
+        unigrams, starts = self.unigrams, offsets_of(slab["lengths"])[:-1]
+        counts = unigrams.count(word_ids.tokens_of(slab))
+        shares = (counts + smoothing) / (unigrams.n_tokens + smoothing * (unigrams.n_words.sum() + 1))
+        sums = (np.add.reduceat(values, starts) for values in (np.sign(counts), np.log10(shares)))
+        return [slab["first_row"] + np.arange(len(starts)), slab["lengths"], *sums]
+
+    def send_tokens(self, slab: Record, wave: int) -> list:
+        """Bundles of one wave's n-grams, each with the row of its document."""
+        ngrams = word_ids.ngrams_of(slab, self.order)
+        rows = np.repeat(slab["first_row"] + np.arange(len(slab["lengths"])), slab["lengths"])
+        chosen = np.flatnonzero(self.router.wave_of(ngrams[-2]) == wave)
+        columns = np.stack([column[chosen] for column in (*ngrams, rows)])
+        return bundle(columns, self.router.shard_of(columns[:-1]))
+
+    def evaluate(self, shard: Shard, ngrams: np.ndarray, is_open: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The order that each n-gram backs off to, and its log probability but for what its context's home adds."""
+        places = shard.locate(ngrams[:-1])
+        orders, logarithms = shard.back_off(places, ngrams[-1], self.unigrams, self.discounts)
+        if not is_open:
+            return orders, logarithms + shard.context_terms(places, orders)
+        # A hot ending was seen, even if none of the n-grams in which it was came to this shard.
+        for order, (rows, counts) in enumerate(self.router.hot_endings(ngrams), 2):
+            missed = orders[rows] < order
+            orders[rows[missed]], logarithms[rows[missed]] = order, np.log10(counts[missed])
+        pivots = Shard([self.pivots])
+        return orders, logarithms + pivots.context_terms(pivots.locate(ngrams[:-1]), orders)
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """A model that :mod:`citydesk.llm.katz_training` has saved as the bundle ``language_model`` of a store.
 
-    That holds the ``vocabulary`` and, for each order from 2, the table ``ngrams_<order>`` and its ``hot_contexts``.
+    The tables that grow with the corpus are the ``vocabulary``, and ``ngrams`` and ``contexts`` partitioned by wave.
     """
 
     store: Store
-    sharding: Sharding
-    unigrams: Unigrams
-    levels: Sequence[Level] = ()
+    summary: Summary
 
     NAME = "language_model"
 
     @classmethod
     def load(cls, store: Store) -> KatzModel:
         saved = store.bundle(cls.NAME)
-        settings = saved.read_settings("settings")
-        model = cls(saved, Sharding(**settings["sharding"]), read_unigrams(saved))
-        return reduce(cls.with_next_order, settings["discounts"], model)
-
-    @property
-    def order(self) -> int:
-        return len(self.levels) + 1
-
-    @property
-    def table(self) -> DataFrame:
-        """The shards of the highest order, partitioned by ``wave``."""
-        return self.store.read(f"ngrams_{self.order}", f"{SHARDS}, wave int")
-
-    def with_next_order(self, discounts: Sequence[float]) -> KatzModel:
-        """This model and the order above it, whose hot contexts have been stored."""
-        hot = self.store.read(f"hot_contexts_{self.order + 1}").toArrow()
-        keys, *sums = (hot[column].to_numpy() for column in ("key", "total", "freed", "covered"))
-        level = Level(self.order + 1, Router(self.sharding, keys), discounts, *normalise(*sums))
-        return replace(self, levels=(*self.levels, level))
+        settings, unigrams = saved.read_settings("settings"), read_unigrams(saved)
+        router = read_router(saved, Sharding(**settings["sharding"]))
+        return cls(saved, Summary(unigrams, router, settings["discounts"], read_pivots(saved, unigrams)))
 
     def score(self, docs: DataFrame, smoothing: float = BASE_SMOOTHING) -> DataFrame:
         """One row for every row of ``docs``, whether its id is null or repeated, with only these columns.
@@ -89,62 +153,44 @@ class KatzModel:
 
     def score_slabs(self, corpus: DataFrame, smoothing: float, keep: Keep) -> DataFrame:
         """Like :meth:`score`, for documents that are stored as slabs of this model's word ids."""
-        shared = self.store.spark.sparkContext.broadcast((self.unigrams, self.levels[-1]))
-
-        def describe(slab: Record) -> list:
-            unigrams, starts = shared.value[0], offsets_of(slab["lengths"])[:-1]
-            counts = unigrams.count(word_ids.tokens_of(slab))
-            shares = (counts + smoothing) / (unigrams.n_tokens + smoothing * (unigrams.n_words.sum() + 1))
-            sums = (np.add.reduceat(values, starts) for values in (np.sign(counts), np.log10(shares)))
-            return [slab["first_row"] + np.arange(len(starts)), slab["lengths"], *sums]
-
-        def tokens(wave: int) -> DataFrame:
-            def send_tokens(slab: Record) -> list:
-                level = shared.value[1]
-                ngrams = word_ids.ngrams_of(slab, level.order)
-                rows = np.repeat(slab["first_row"] + np.arange(len(slab["lengths"])), slab["lengths"])
-                chosen = np.flatnonzero(level.router.wave_of(ngrams) == wave)
-                columns = np.stack([column[chosen] for column in (*ngrams, rows)])
-                return bundle(columns, level.router.shard_of(columns[:-1]))
-
-            return map_large_rows(corpus, send_tokens, BUNDLES)
-
-        sums = reduce(DataFrame.union, self._evaluate(tokens, keep))
-        scores = sums.groupBy("row").agg((F.sum("whole") + F.sum("rest") / _ONE).alias("score"))
+        shared = self.store.spark.sparkContext.broadcast(self.summary)
+        waves = [self._score_wave(corpus, wave, shared, keep) for wave in range(self.summary.router.sharding.n_waves)]
+        score = F.sum("whole") + F.sum("rest") / _ONE
+        scores = reduce(DataFrame.union, waves).groupBy("row").agg(score.alias("score"))
         listed = corpus.select("first_row", F.posexplode("doc_ids").alias("place", "doc_id"))
         ids = listed.selectExpr("first_row + place AS row", "doc_id")
-        described = map_large_rows(corpus, describe, "row long, n_tokens long, n_known long, base_score double")
+        schema = "row long, n_tokens long, n_known long, base_score double"
+        described = map_large_rows(corpus, lambda slab: shared.value.describe(slab, smoothing), schema)
         return stored(ids.join(described, "row").join(scores, "row").drop("row"))
 
-    def _evaluate(self, tokens: Callable[[int], DataFrame], keep: Keep) -> list[DataFrame]:
-        """What this order and those below add to each ``row``, given each wave's bundles of n-grams and their rows."""
-        lower, result_schema = replace(self, levels=self.levels[:-1]), arrow_schema(_ANSWERS)
-        next_step = lower.levels[-1].router if lower.levels else self.unigrams
-        shared = self.store.spark.sparkContext.broadcast((self.levels[-1], next_step))
-
-        def answer(shard: pa.Table, asked: np.ndarray) -> pa.Table:
-            level, below = shared.value
-            backs_off, logarithms = Shard(level, next(records(shard), None)).evaluate(asked[:-1])
-            shorter, parts = asked[1:].compress(backs_off, axis=1), [result_schema.empty_table()]
-            if isinstance(below, Unigrams):
-                logarithms[backs_off] += np.log10(below.probability(shorter[0]))
-            else:
-                parts.append(pa.table(bundle(shorter, below.shard_of(shorter[:-1])), result_schema.names[2:]))
-            starts = run_starts(asked[-1])
-            units = np.add.reduceat(np.rint(logarithms * _ONE).astype(np.int64), starts)
-            parts.append(pa.table({"row": asked[-1][starts], "units": units}))
-            return pa.concat_tables(parts, promote_options="default")
-
-        sums, missed = [], []
-        whole, rest = F.expr(f"sum(units DIV {_ONE}) AS whole"), F.expr(f"sum(units % {_ONE}) AS rest")
-        for wave in range(self.sharding.n_waves):
-            with working_tables(self.store.spark, **LARGE_ROWS) as briefly:
-                table = self.table.where(F.col("wave") == wave)
-                answers = briefly(visit(table, tokens(wave), answer, _ANSWERS, self.sharding.rows_per_shard, briefly))
-                sums.append(keep(answers.dropna(subset="row").groupBy("row").agg(whole, rest)))
-                if lower.levels:
-                    missed.append(keep(answers.dropna(subset="shard").drop("row", "units")))
-        if not missed:
-            return sums
-        onward = reduce(DataFrame.union, missed)
-        return sums + lower._evaluate(lambda wave: onward.where(F.col("shard") % self.sharding.n_waves == wave), keep)
+    def _score_wave(self, corpus: DataFrame, wave: int, shared: Broadcast, keep: Keep) -> DataFrame:
+        """What the tokens of one wave add to each ``row``."""
+        schema, has_homes = arrow_schema(_ANSWERS), self.summary.order > 2
+
+        def back_off(number: int, stored_shard: pa.Table, asked: np.ndarray) -> pa.Table:
+            ngrams, rows, shard = asked[:-1], asked[-1], Shard.read(next(records(stored_shard), None))
+            orders, logarithms = shared.value.evaluate(shard, ngrams, number < 0)
+            answers = [_answer(True, _by_document(rows, logarithms), schema)]
+            if number < 0 and has_homes:
+                onward = bundle([*ngrams[:-1], orders, rows], shared.value.router.home_of(ngrams[:-1]))
+                answers.append(_answer(False, onward, schema))
+            return pa.concat_tables(answers)
+
+        def weigh(number: int, stored_shard: pa.Table, asked: np.ndarray) -> pa.Table:
+            home = Shard.read(next(records(stored_shard), None))
+            logarithms = home.context_terms(home.locate(asked[:-2]), asked[-2])
+            return _answer(True, _by_document(asked[-1], logarithms), schema)
+
+        with working_tables(self.store.spark, **LARGE_ROWS) as briefly:
+            shards, rows_per_shard = self._shards("ngrams", wave), self.summary.router.sharding.rows_per_shard
+            with working_tables(self.store.spark, **LARGE_ROWS) as meanwhile:
+                tokens = meanwhile(map_large_rows(corpus, lambda slab: shared.value.send_tokens(slab, wave), BUNDLES))
+                first = briefly(visit(shards, tokens, back_off, _ANSWERS, rows_per_shard, briefly))
+            parts = first.where("is_final")
+            if has_homes:
+                homes, onward = self._shards("contexts", wave), first.where("NOT is_final")
+                parts = parts.union(visit(homes, onward, weigh, _ANSWERS, rows_per_shard, briefly))
+            return keep(parts.groupBy("shard").applyInArrow(_add_up_block, _SUMS))
+
+    def _shards(self, table: str, wave: int) -> DataFrame:
+        return self.store.read(table, f"{SHARDS}, wave int").where(F.col("wave") == wave).drop("wave")

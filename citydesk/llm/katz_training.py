@@ -1,4 +1,4 @@
-"""Fitting a Katz backoff model one order at a time: count the n-grams, discount them, then weigh their contexts."""
+"""Fitting a Katz backoff model: count the n-grams of all orders at once, discount them, then weigh their contexts."""
 
 from __future__ import annotations
 
@@ -6,27 +6,37 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.llm import ngram_shards, word_ids
-from citydesk.llm.backoff import LARGEST_DISCOUNTED, Level, Shard, Unigrams, discounted, good_turing, normalise
+from citydesk.llm import backoff, word_ids
+from citydesk.llm.backoff import LARGEST_DISCOUNTED, SHARDS, Layer, Shard, Unigrams, discounted, split_keys
 from citydesk.llm.batches import Record, arrow_schema, map_large_rows, records, run_starts
-from citydesk.llm.katz import BASE_SMOOTHING, SHARDS, KatzModel, read_unigrams
-from citydesk.llm.ngram_shards import BUNDLES, ROWS_PER_SHARD, Router, Sharding, bundle, key_of, merge_counts, pack
+from citydesk.llm.katz import BASE_SMOOTHING, KatzModel, Summary, read_pivots, read_router, read_unigrams
+from citydesk.llm.ngram_shards import (
+    BUNDLES,
+    ROWS_PER_SHARD,
+    Router,
+    Sharding,
+    bundle,
+    key_of,
+    merge_counts,
+    unbundle,
+    unpack,
+)
 from citydesk.llm.tables import LARGE_ROWS, Keep, stored, working_tables
 from citydesk.sources.store import Store
 
 ORDER = 3
 
-# A context is hot if it holds more than half a shard and one token in so many, which bounds the number of hot ones.
-_HOT_ONE_IN = 1_000_000
-_COUNTED = f"{BUNDLES}, n_with_count array<long>, frequent array<long>"
-_CONTEXT_SUMS = "key long, total long, freed double, covered double"
+# Words and endings are frequent beyond a quarter of a shard and one token in so many, which bounds their number.
+_FREQUENT_ONE_IN = 1_000_000
+_COUNTED = "shard long, contexts array<binary>, ngrams array<binary>, n_with_count array<array<long>>"
 
 
 def fit_katz(docs: DataFrame, store: Store, order: int = ORDER, rows_per_shard: int = ROWS_PER_SHARD) -> KatzModel:
@@ -67,133 +77,164 @@ def _fit(
         classes = vocabulary.groupBy("count").agg(F.min("id").alias("first_id"), F.count("*").alias("n_words"))
         saved.write("count_classes", classes)
         unigrams = read_unigrams(saved)
-        sharding = Sharding.of(unigrams.n_tokens, rows_per_shard, store.spark.sparkContext.defaultParallelism)
+        router = _route(corpus, unigrams, order, rows_per_shard, saved)
+        summary = _fit_shards(corpus, _Counter(order, router), unigrams, saved)
+        saved.write_settings("settings", {"sharding": asdict(router.sharding), "discounts": summary.discounts})
+    return KatzModel(saved, summary), corpus
 
-        model = KatzModel(saved, sharding, unigrams)
-        n_frequent = unigrams.n_words[unigrams.counts > _hot_count(model)].sum()
-        frequent = key_of([word_ids.FIRST_WORD + np.arange(n_frequent)])
-        while model.order < order:
-            model, frequent = _fit_next_order(model, corpus, frequent)
-        discounts = [level.discounts for level in model.levels]
-        saved.write_settings("settings", {"sharding": asdict(sharding), "discounts": discounts})
-    return model, corpus
 
+def _route(corpus: DataFrame, unigrams: Unigrams, order: int, rows_per_shard: int, saved: Store) -> Router:
+    """Choose the shards, and count the endings that are too frequent for one. Those consist of frequent words."""
+    limit = max(rows_per_shard // 4, unigrams.n_tokens // _FREQUENT_ONE_IN, LARGEST_DISCOUNTED + 1)
+    n_words = unigrams.n_words * (unigrams.counts > limit)
+    first_rare, n_frequent = word_ids.FIRST_WORD + int(n_words.sum()), int(unigrams.counts @ n_words)
+    n_cores = saved.spark.sparkContext.defaultParallelism
+    sharding = Sharding.of(unigrams.n_tokens - n_frequent, n_frequent, first_rare, rows_per_shard, n_cores)
 
-def _hot_count(model: KatzModel) -> int:
-    return max(model.sharding.rows_per_shard // 2, model.unigrams.n_tokens // _HOT_ONE_IN)
+    def count_endings(slab: Record) -> list:
+        ngrams, keys = word_ids.ngrams_of(slab, order - 1), [np.zeros(0, np.int64)]
+        rows = np.flatnonzero((ngrams[-1] < first_rare) & np.repeat(slab["is_training"], slab["lengths"]))
+        for length in range(2, order):
+            rows = rows[ngrams[-length][rows] < first_rare]
+            keys.append(key_of([words[rows] for words in ngrams[-length:]]))
+        return list(np.unique(np.concatenate(keys), return_counts=True))
 
+    endings = map_large_rows(corpus, count_endings, "key long, n long").groupBy("key").agg(F.sum("n").alias("count"))
+    saved.write("hot_endings", endings.where(F.col("count") > limit))
+    return read_router(saved, sharding)
 
-@dataclass(frozen=True)
-class _NextOrder:
-    """What tasks do to fit one order on top of the one ``below``.
 
-    A counted n-gram is its words and its count. Above order 2 it passes through the order below on the way to its
-    shard, and takes the count and the total of its shorter form along as two more columns.
-    """
+@dataclass(frozen=True)
+class _Counter:
+    """What tasks do to count. Only the longest n-grams travel; a shard derives the shorter ones from them."""
 
     order: int
     router: Router
-    below: Level | Unigrams
-    hot_count: int
 
     def count_slab(self, slab: Record, wave: int) -> list:
         ngrams = word_ids.ngrams_of(slab, self.order)
-        chosen = np.flatnonzero((self.router.wave_of(ngrams) == wave) & np.repeat(slab["is_training"], slab["lengths"]))
-        columns = merge_counts(np.stack([*(words[chosen] for words in ngrams), np.ones_like(chosen)]), self.order)
-        if isinstance(self.below, Unigrams):
-            return bundle(columns, self.router.shard_of(columns[:-1]))
-        return bundle(columns, self.below.router.shard_of(columns[1:-1]))
-
-    def add_shorter(self, row: Record, columns: np.ndarray) -> list:
-        shard = Shard(self.below, row)
-        place = shard.find(columns[1:-1])
-        extended = np.vstack([columns, shard.counts[place], shard.totals[place]])
-        return bundle(extended, self.router.shard_of(columns[:-1]))
+        is_training = np.repeat(slab["is_training"], slab["lengths"])
+        chosen = np.flatnonzero((self.router.wave_of(ngrams[-2]) == wave) & is_training)
+        columns = merge_counts(np.stack([*(words[chosen] for words in ngrams), np.ones_like(chosen)]))
+        return bundle(columns, self.router.shard_of(columns[:-1]))
 
     def count_shard(self, bundles: Iterator[Record]) -> list:
-        order, pending, n_new = self.order, [], 0
+        """A row of ``_COUNTED``. An n-gram has its count, the part of that in other shards, and its shorter form's."""
+        pending, n_new = [], 0
         for row in bundles:
-            pending.append(ngram_shards.unpack(row["rows"], row["n_rows"]))
+            pending.append(unpack(row["rows"]))
             if (n_new := n_new + row["n_rows"]) > 2 * self.router.sharding.rows_per_shard:
-                pending, n_new = [merge_counts(np.hstack(pending), order)], 0
-        columns = merge_counts(np.hstack(pending), order)
-        # Contexts that end in the same word tend to have the same weights, which then compress well.
-        context = pd.factorize(key_of(columns[: order - 1]))[0]
-        columns = columns.take(np.argsort(columns[order - 2] * len(context) + context), axis=1)
-        tally = np.bincount(np.minimum(columns[order], LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)
-        frequent = key_of(columns[:order].compress(columns[order] > self.hot_count, axis=1))
-        return [[value] for value in (row["shard"], len(context), pack(columns), tally[1:-1], frequent)]
-
-    def _context_sums(self, columns: np.ndarray, discounts: Sequence[float]) -> list[np.ndarray]:
-        """Each context's key, total, freed count and covered probability, as far as one shard holds them."""
-        contexts, counts = columns[: self.order - 1], columns[self.order]
-        if isinstance(self.below, Unigrams):
-            shorter = self.below.probability(columns[1])
-        else:
-            shorter = discounted(columns[-2], self.below.discounts) / columns[-1]
-        starts = run_starts(*contexts)
-        sums = (np.add.reduceat(part, starts) for part in (counts, counts - discounted(counts, discounts), shorter))
-        return [key_of(contexts.take(starts, axis=1)), *sums]
-
-    def hot_sums(self, shard: Record, discounts: Sequence[float]) -> list:
-        sums = self._context_sums(ngram_shards.unpack(shard["rows"], shard["n_rows"]), discounts)
-        is_hot = self.router.hot_place(sums[0]) >= 0
-        return [column[is_hot] for column in sums]
-
-    def weigh_contexts(self, shard: Record, level: Level) -> list:
-        columns = ngram_shards.unpack(shard["rows"], shard["n_rows"])
-        keys, *sums = self._context_sums(columns, level.discounts)
-        (totals, weights), place = normalise(*sums), level.router.hot_place(keys)
-        totals[place >= 0] = level.hot_totals[place[place >= 0]]
-        weights[place >= 0] = level.hot_weights[place[place >= 0]]
-        packed = pack(columns[: self.order + 1]), pack(totals[None]), weights.astype("<f8").tobytes()
-        return [[value] for value in (shard["shard"], shard["n_rows"], *packed)]
-
-
-def _count_wave(lower: KatzModel, corpus: DataFrame, tasks: _NextOrder, wave: int, keep: Keep) -> DataFrame:
-    shared = lower.store.spark.sparkContext.broadcast(tasks)
-    bundle_schema, counted_schema = arrow_schema(BUNDLES), arrow_schema(_COUNTED)
-
-    def add_shorter(shard: pa.Table, columns: np.ndarray) -> pa.Table:
-        return pa.table(shared.value.add_shorter(next(records(shard)), columns), schema=bundle_schema)
+                pending, n_new = [merge_counts(np.hstack(pending))], 0
+        columns, pending = np.hstack(pending), None
+        hot_endings, layers, below = self.router.hot_endings(columns[:-1]), [], 0
+        for contexts, places in backoff.number_contexts(columns[:-2]):
+            ngrams, entry = np.unique(backoff.join_keys(places, columns[-2]), return_inverse=True)
+            own = np.bincount(entry, columns[-1]).astype(np.int64)
+            counts, shorter = own.copy(), np.zeros_like(own)
+            if hot := next(hot_endings, None):
+                counts[entry[hot[0]]] = hot[1]
+            shorter[entry], below = below, counts[entry]
+            tally = np.bincount(np.minimum(counts, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1:-1]
+            packed = backoff.pack_keyed(contexts), backoff.pack_keyed(ngrams, counts, counts - own, shorter)
+            layers.append((*packed, tally.tolist()))
+        return [[row["shard"]], *([list(column)] for column in zip(*layers))]
+
+
+def _summed_layers(
+    counted: Record, unigrams: Unigrams, discounts: Sequence[Sequence[float]]
+) -> Iterator[tuple[Layer, list[np.ndarray]]]:
+    """The layers of a counted shard, not yet weighed, each with its part of the sums of :meth:`Layer.weighed`."""
+    for index, (lower, factors) in enumerate(pairwise([unigrams.discounts, *discounts])):
+        [contexts] = backoff.unpack_keyed(counted["contexts"][index])
+        ngrams, counts, elsewhere, shorter = backoff.unpack_keyed(counted["ngrams"][index])
+        places, words = split_keys(ngrams)
+        # The shards that share a hot n-gram each take their part of its shorter form, so that this is covered once.
+        covered = discounted(shorter if index else unigrams.count(words), lower) * (1 - elsewhere / counts)
+        parts = counts - elsewhere, counts - discounted(counts, factors), covered
+        layer = Layer.neutral(contexts)._replace(ngrams=ngrams, counts=counts)
+        yield layer, [np.bincount(places, part) for part in parts]
+
+
+def _weigh_shard(counted: Record, summary: Summary) -> list:
+    layers, totals = [], summary.unigrams.totals
+    for layer, sums in _summed_layers(counted, summary.unigrams, summary.discounts):
+        if counted["shard"] >= 0:
+            layer = Layer.weighed(layer.contexts, sums, totals)._replace(ngrams=layer.ngrams, counts=layer.counts)
+        layers, totals = [*layers, layer], layer.totals
+    return Shard(layers).as_row(counted["shard"])
+
+
+def _send_home(counted: Record, summary: Summary) -> list:
+    """The longest contexts of an open shard with the sums of every order from 3, a shorter one's on its first row."""
+    (pivots, _), *longer = _summed_layers(counted, summary.unigrams, summary.discounts)
+    contexts, sums = pivots.contexts[None], np.zeros((0, len(pivots.contexts)))
+    for layer, own_sums in longer:
+        places, words = split_keys(layer.contexts)
+        inherited = np.zeros((len(sums), len(places)))
+        inherited[:, run_starts(places)] = sums
+        contexts, sums = np.vstack([words, contexts.take(places, axis=1)]), np.vstack([inherited, *own_sums])
+    return bundle([*contexts, *sums.view(np.int64)], summary.router.home_of(contexts))
+
+
+def _weigh_home(bundles: pa.Table, summary: Summary) -> list:
+    # In a fixed order, so that a repeated task rounds alike.
+    contexts, parts = np.split(unbundle(bundles.sort_by("rows")), [summary.order - 1])
+    (pivots, _), *longer = backoff.number_contexts(contexts)
+    layers, totals = [Layer.neutral(pivots)], summary.pivots.totals[np.searchsorted(summary.pivots.contexts, pivots)]
+    for (keys, places), sums in zip(longer, np.split(parts.view(np.float64), len(longer))):
+        layers.append(Layer.weighed(keys, [np.bincount(places, part) for part in sums], totals))
+        totals = layers[-1].totals
+    return Shard(layers).as_row(bundles["shard"][0].as_py())
+
+
+def _count_wave(corpus: DataFrame, counter: Broadcast, wave: int) -> DataFrame:
+    schema = arrow_schema(_COUNTED)
 
     def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundles = (row for batch in batches for row in records(batch))
-        yield pa.record_batch(shared.value.count_shard(bundles), schema=counted_schema)
+        yield pa.record_batch(counter.value.count_shard(bundles), schema=schema)
+
+    sent = map_large_rows(corpus, lambda slab: counter.value.count_slab(slab, wave), BUNDLES)
+    return sent.groupBy("shard").applyInArrow(count_shard, _COUNTED)
+
+
+def _summarize(counted: DataFrame, counter: _Counter, unigrams: Unigrams, saved: Store) -> Summary:
+    tally, layers = F.col("n_with_count"), range(counter.order - 1)
+    tallies = [F.array(*[F.sum(tally[layer][index]) for index in range(LARGEST_DISCOUNTED + 1)]) for layer in layers]
+    discounts = [backoff.good_turing([n or 0 for n in layer]) for layer in counted.agg(*tallies).first()]
+    shared = saved.spark.sparkContext.broadcast(unigrams)
 
-    with working_tables(lower.store.spark, **LARGE_ROWS) as briefly:
-        sent = map_large_rows(corpus, lambda slab: shared.value.count_slab(slab, wave), BUNDLES)
-        if lower.levels:
-            sent = ngram_shards.visit(lower.table, sent, add_shorter, BUNDLES, lower.sharding.rows_per_shard, briefly)
-        return keep(sent.groupBy("shard").applyInArrow(count_shard, _COUNTED))
+    def sum_pivots(shard: Record) -> list:
+        layer, sums = next(_summed_layers(shard, shared.value, discounts))
+        return [layer.contexts, *sums]
 
+    schema = "pivot long, total double, freed double, shorter double"
+    parts = map_large_rows(counted.where("shard < 0"), sum_pivots, schema)
+    saved.write("frequent_pivots", parts.groupBy("pivot").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]]))
+    return Summary(unigrams, counter.router, discounts, read_pivots(saved, unigrams))
 
-def _fit_next_order(lower: KatzModel, corpus: DataFrame, frequent: np.ndarray) -> tuple[KatzModel, np.ndarray]:
-    """The model with one order more. It takes, and returns, the keys of the frequent n-grams of its highest order."""
-    saved, spark, order = lower.store, lower.store.spark, lower.order + 1
-    router = Router(lower.sharding, np.append(frequent, key_of(np.full((lower.order, 1), word_ids.START))))
-    tasks = _NextOrder(order, router, lower.levels[-1] if lower.levels else lower.unigrams, _hot_count(lower))
 
-    with ExitStack() as every_wave:
+def _fit_shards(corpus: DataFrame, counter: _Counter, unigrams: Unigrams, saved: Store) -> Summary:
+    """Store the tables ``ngrams`` and ``contexts``."""
+    spark, schema = saved.spark, arrow_schema(SHARDS)
+    with ExitStack() as stack:
         # Each wave's counts are removed as soon as their weighed form has been stored.
-        waves = [every_wave.enter_context(ExitStack()) for _ in range(lower.sharding.n_waves)]
+        waves = [stack.enter_context(ExitStack()) for _ in range(counter.router.sharding.n_waves)]
         keeps = [wave.enter_context(working_tables(spark, **LARGE_ROWS)) for wave in waves]
-        counted = [_count_wave(lower, corpus, tasks, wave, keep) for wave, keep in enumerate(keeps)]
-        whole = reduce(DataFrame.union, counted)
-        n_with_count = whole.agg(*[F.sum(F.col("n_with_count")[index]) for index in range(LARGEST_DISCOUNTED + 1)])
-        discounts = good_turing([n or 0 for n in n_with_count.first()])
-        frequent = whole.select(F.explode("frequent")).toArrow()[0].to_numpy()
-
-        shared = spark.sparkContext.broadcast(tasks)
-        parts = map_large_rows(whole, lambda shard: shared.value.hot_sums(shard, discounts), _CONTEXT_SUMS)
-        sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
-        saved.write(f"hot_contexts_{order}", parts.groupBy("key").agg(*sums))
-        model = lower.with_next_order(discounts)
-
-        level = spark.sparkContext.broadcast(model.levels[-1])
-        with saved.new_version(f"ngrams_{order}") as folder:
-            for wave, shards in enumerate(counted):
-                weighed = map_large_rows(shards, lambda shard: shared.value.weigh_contexts(shard, level.value), SHARDS)
-                stored(weighed, f"{folder}/wave={wave}", **LARGE_ROWS)
-                waves[wave].close()
-    return model, frequent
+        shared_counter = spark.sparkContext.broadcast(counter)
+        counted = [keep(_count_wave(corpus, shared_counter, wave)) for wave, keep in enumerate(keeps)]
+        summary = _summarize(reduce(DataFrame.union, counted), counter, unigrams, saved)
+        shared = spark.sparkContext.broadcast(summary)
+
+        def weigh_home(bundles: pa.Table) -> pa.Table:
+            return pa.table(_weigh_home(bundles, shared.value), schema=schema)
+
+        ngrams, contexts = (stack.enter_context(saved.new_version(name)) for name in ("ngrams", "contexts"))
+        for wave, shards in enumerate(counted):
+            weighed = map_large_rows(shards, lambda shard: _weigh_shard(shard, shared.value), SHARDS)
+            stored(weighed, f"{ngrams}/wave={wave}", **LARGE_ROWS)
+            if counter.order > 2:
+                sent = map_large_rows(shards.where("shard < 0"), lambda shard: _send_home(shard, shared.value), BUNDLES)
+                stored(sent.groupBy("shard").applyInArrow(weigh_home, SHARDS), f"{contexts}/wave={wave}", **LARGE_ROWS)
+            waves[wave].close()
+    return summary

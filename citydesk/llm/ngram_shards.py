@@ -2,12 +2,16 @@
 
 A corpus has about as many n-grams as words, and a Spark row for each would be several times the size of the text. So
 they travel and are stored in *bundles*: all that one task has for one shard, as the columns of an integer matrix.
+
+An n-gram goes by its *pivot*, the last word but one, which it shares with every shorter form that it backs off to. A
+*closed* shard has all n-grams of its pivots, and so all there is to know about their contexts. The n-grams of a
+frequent pivot are spread over the *open* shards by their last two words, or by more where those are frequent together.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,132 +21,150 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import records, run_starts
+from citydesk.llm.batches import run_starts
 from citydesk.llm.tables import Keep
 from citydesk.llm.words import mix
 from citydesk.operators.lookup import broadcast_if_small
 
 BUNDLES = "shard long, n_rows long, rows binary"
 ROWS_PER_SHARD = 1_000_000
-MAX_WAVES = 6
+MAX_WAVES = 4
 
 
-def pack(columns: np.ndarray) -> bytes:
-    """Columns of integers that are not negative. Like bytes are put together, since the high ones compress well."""
-    widths = [(int(largest).bit_length() + 7) // 8 for largest in columns.max(axis=1, initial=0)]
-    digits = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(*columns.shape, 8)
-    planes = b"".join(column[:, digit].tobytes() for column, width in zip(digits, widths) for digit in range(width))
-    return bytes([len(widths), *widths]) + pa.compress(planes, "zstd", asbytes=True)
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns of 64-bit integers, each less its least. Like bytes are put together, as the high ones compress well."""
+    header, planes = [len(columns[0])], []
+    for column in columns:
+        least = column.min() if len(column) else 0
+        excess = (column - least).view("<u8")
+        width = (int(excess.max(initial=0)).bit_length() + 7) // 8
+        header += [least, width]
+        planes += [excess.view(np.uint8)[digit::8].copy() for digit in range(width)]
+    content = pa.compress(b"".join(planes), "zstd", asbytes=True)
+    return bytes([len(header)]) + np.array(header, "<i8").tobytes() + content
 
 
-def unpack(packed: bytes, n_rows: int) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     """The columns that :func:`pack` was given."""
-    widths, content = packed[1 : packed[0] + 1], memoryview(packed)[packed[0] + 1 :]
-    planes = np.frombuffer(pa.decompress(content, n_rows * sum(widths), "zstd"), np.uint8)
+    header = np.frombuffer(packed, "<i8", packed[0], 1)
+    n_rows, widths = int(header[0]), header[2::2].tolist()
+    planes = pa.decompress(memoryview(packed)[1 + header.nbytes :], n_rows * sum(widths), "zstd")
     places = [(column, digit) for column, width in enumerate(widths) for digit in range(width)]
     digits = np.zeros((len(widths), n_rows, 8), np.uint8)
-    for (column, digit), plane in zip(places, planes.reshape(len(places), n_rows)):
+    for (column, digit), plane in zip(places, np.frombuffer(planes, np.uint8).reshape(len(places), n_rows)):
         digits[column, :, digit] = plane
-    return digits.view("<i8")[:, :, 0]
+    columns = digits.view("<i8")[:, :, 0]
+    return np.add(columns, header[1::2, None], out=columns)
 
 
-def bundle(columns: np.ndarray, shard: np.ndarray) -> list:
+def bundle(columns: Sequence[np.ndarray], shard: np.ndarray) -> list:
     """The columns of ``BUNDLES`` for rows and the shard of each. Within a bundle the rows keep their order."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    shard, columns = shard[order], columns.take(order, axis=1)
-    starts = run_starts(shard)
-    sizes = np.diff(starts, append=len(shard))
-    return [shard[starts], sizes, [pack(columns[:, start : start + size]) for start, size in zip(starts, sizes)]]
+    rank = shard - shard.min(initial=0)
+    order = np.argsort(rank.astype(np.min_scalar_type(rank.max(initial=0))), kind="stable")
+    starts = run_starts(shard[order])
+    parts = np.split(order, starts)[1:]
+    return [shard[order[starts]], list(map(len, parts)), [pack([column[part] for column in columns]) for part in parts]]
 
 
 def unbundle(bundles: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The rows of one or more bundles."""
-    return np.hstack([unpack(row["rows"], row["n_rows"]) for row in records(bundles.select(["rows", "n_rows"]))])
+    return np.hstack([unpack(rows.as_py()) for rows in bundles["rows"]])
 
 
 def key_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
-    """A 64-bit name for each n-gram, which need only tell it from the others of its shard."""
+    """A 64-bit name for each n-gram, which need only tell it from a few million others."""
     key = np.uint64(0)
     for words in ngrams:
         key = mix(words.view(np.uint64) + key + 1)
     return key.view(np.int64)
 
 
-def merge_counts(columns: np.ndarray, order: int) -> np.ndarray:
-    """One row per n-gram of the first ``order`` columns, with the next column summed. Any further ones must agree."""
-    number, distinct = pd.factorize(key_of(columns[:order]))
+def merge_counts(columns: np.ndarray) -> np.ndarray:
+    """One row per n-gram of all columns but the last, which is summed."""
+    number, distinct = pd.factorize(key_of(columns[:-1]))
     example = np.empty(len(distinct), np.intp)
     example[number] = np.arange(len(number))
     merged = columns.take(example, axis=1)
-    merged[order] = np.bincount(number, columns[order], len(distinct))
+    merged[-1] = np.bincount(number, columns[-1], len(distinct))
     return merged
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """How many shards there are. They are worked through in waves, so that only a part is being shuffled at a time."""
+    """How many shards of each kind a wave has. They are worked through in waves, to shuffle only a part at a time.
+
+    Ids follow falling counts, so the frequent pivots are those below ``first_rare``.
+    """
 
     n_waves: int
-    shards_per_wave: int
+    n_closed: int
+    n_open: int
+    first_rare: int
     rows_per_shard: int
 
     @classmethod
-    def of(cls, n_rows: int, rows_per_shard: int, n_cores: int) -> Sharding:
-        """Enough shards for the rows, and no more waves than still give every core two shards."""
-        n_shards = max(math.ceil(n_rows / rows_per_shard), n_cores)
-        n_waves = max(1, min(MAX_WAVES, n_shards // (2 * n_cores)))
-        return cls(n_waves, math.ceil(n_shards / n_waves), rows_per_shard)
+    def of(cls, n_rare: int, n_frequent: int, first_rare: int, rows_per_shard: int, n_cores: int) -> Sharding:
+        """Enough shards for so many tokens after rare and frequent pivots, in waves that give every core two."""
+        n_waves = max(1, min(MAX_WAVES, (n_rare + n_frequent) // (2 * n_cores * rows_per_shard)))
+        n_shards = (math.ceil(max(n / (n_waves * rows_per_shard), n_cores / 2)) for n in (n_rare, n_frequent))
+        return cls(n_waves, *n_shards, first_rare, rows_per_shard)
 
 
 @dataclass(frozen=True)
 class Router:
-    """Where the n-grams of one order lie.
-
-    All words but the last are an n-gram's *context*. Those of one context lie together, unless its key is among the
-    ``hot`` ones, whose n-grams are spread by their last word.
-    """
+    """Where n-grams lie. Open shards have negative numbers. ``hot`` are the keys of the endings that are frequent."""
 
     sharding: Sharding
     hot: np.ndarray
+    hot_counts: np.ndarray
 
     @cached_property
     def _hot_index(self) -> pd.Index:
         return pd.Index(self.hot)
 
-    def hot_place(self, contexts: np.ndarray) -> np.ndarray:
-        """The place of each key in ``hot``, or -1."""
-        return self._hot_index.get_indexer(contexts)
+    def hot_endings(self, ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each shorter length from 2, the places of the n-grams with a hot ending so long, and its count."""
+        rows = np.flatnonzero(np.maximum(*ngrams[-2:]) < self.sharding.first_rare)
+        for length in range(2, len(ngrams)):
+            place = self._hot_index.get_indexer(key_of(ngrams[-length:].take(rows, axis=1)))
+            rows = rows[place >= 0]
+            yield rows, self.hot_counts[place[place >= 0]]
 
-    def wave_of(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
-        return sum(ngrams[:-1]) % self.sharding.n_waves
+    def wave_of(self, pivots: np.ndarray) -> np.ndarray:
+        return pivots % self.sharding.n_waves
 
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        key = key_of(ngrams[:-1])
-        is_hot = self.hot_place(key) >= 0
-        key[is_hot] = key_of([key[is_hot] + ngrams[-1][is_hot]])
-        return key % self.sharding.shards_per_wave * self.sharding.n_waves + self.wave_of(ngrams)
+        """The shard of each n-gram within its wave."""
+        is_open = ngrams[-2] < self.sharding.first_rare
+        key = key_of([ngrams[-2] + is_open * ngrams[-1] * self.sharding.first_rare])
+        for length, (rows, _) in enumerate(self.hot_endings(ngrams), 3):
+            key[rows] = key_of(ngrams[-length:].take(rows, axis=1))
+        return key % np.where(is_open, -self.sharding.n_open, self.sharding.n_closed) - is_open
+
+    def home_of(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the open shards bring together what each knows of a context of two or more words."""
+        return key_of(contexts[-2:]) % self.sharding.n_open
 
 
 def visit(
     table: DataFrame,
     questions: DataFrame,
-    answer: Callable[[pa.Table, np.ndarray], pa.Table],
+    answer: Callable[[int, pa.Table, np.ndarray], pa.Table],
     schema: str,
     rows_per_shard: int,
     keep: Keep,
 ) -> DataFrame:
-    """Call ``answer`` with a shard's row of ``table``, if it has one, and the rows of the bundles sent to that shard.
+    """Call ``answer`` with a shard's number, its row of ``table`` if any, and the rows of the stored bundles for it.
 
     A shard that is asked far more than its share is copied, and the bundles are dealt out to the copies.
     """
-    questions = keep(questions)
     loads = questions.groupBy("shard").agg(F.ceil(F.sum("n_rows") / (2 * rows_per_shard)).alias("n_lanes"))
     lanes = broadcast_if_small(keep(loads))
-    own_lane = (F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()) % F.col("n_lanes")
-    dealt = questions.join(lanes, "shard").select("shard", own_lane.alias("lane"), "n_rows", "rows")
+    own_lane = F.pmod(F.xxhash64("rows"), "n_lanes")
+    dealt = questions.join(lanes, "shard").select("shard", own_lane.alias("lane"), "rows")
     copies = table.join(lanes, "shard").selectExpr(*table.columns, "explode(sequence(0, n_lanes - 1)) AS lane")
 
     def answer_shard(shard: pa.Table, bundles: pa.Table) -> pa.Table:
-        return answer(shard, unbundle(bundles)) if bundles.num_rows else pa.table({})
+        return answer(bundles["shard"][0].as_py(), shard, unbundle(bundles)) if bundles.num_rows else pa.table({})
 
     return copies.groupBy("shard", "lane").cogroup(dealt.groupBy("shard", "lane")).applyInArrow(answer_shard, schema)

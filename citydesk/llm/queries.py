@@ -159,7 +159,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability by word frequencies and by a trigram model, both of nine tenths of the corpus."""
     held_out = is_held_out(10)
     model, scores = fit_and_score(read_table(spark, folder, "documents"), ~held_out, Store.scratch(spark))
-    train_tokens = F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens")
+    train_tokens = F.lit(model.summary.unigrams.n_tokens).cast("long").alias("train_tokens")
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

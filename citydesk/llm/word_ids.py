@@ -38,7 +38,7 @@ def _split_slab(batch: pa.RecordBatch) -> list:
         return [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
 
     documents = listed(batch["doc_id"], batch["is_training"], n_words + 1)
-    return [batch["row"][:1], *documents, [pack(tokens[None])], *listed(words, counts)]
+    return [batch["row"][:1], *documents, [pack([tokens])], *listed(words, counts)]
 
 
 def split_into_slabs(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -68,11 +68,11 @@ def number_words(slabs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known = listed.join(vocabulary, "word").select("slab", "place", "id")
 
     def renumber(slab: pa.Table, entries: pa.Table) -> pa.Table:
-        [row] = records(slab.select(["lengths", "tokens"]))
+        [row] = records(slab.select(["tokens"]))
         places = tokens_of(row)
         ids = np.full(places.max() + 1, UNKNOWN)
         ids[entries["place"].to_numpy()] = entries["id"].to_numpy()
-        return slab.drop_columns("tokens").append_column("tokens", pa.array([pack(ids[places][None])]))
+        return slab.drop_columns("tokens").append_column("tokens", pa.array([pack([ids[places]])]))
 
     documents = slabs.drop("words", "counts").groupBy("first_row")
     return documents.cogroup(known.groupBy("slab")).applyInArrow(renumber, _SLABS)
@@ -80,7 +80,7 @@ def number_words(slabs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def tokens_of(slab: Record) -> np.ndarray:
     """The tokens of a slab's documents, end to end."""
-    return unpack(slab["tokens"], int(slab["lengths"].sum()))[0]
+    return unpack(slab["tokens"])[0]
 
 
 def ngrams_of(slab: Record, order: int) -> list[np.ndarray]:

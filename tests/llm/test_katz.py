@@ -89,10 +89,10 @@ def test_discounts_free_exactly_as_much_as_the_singletons_hold():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 2**63 - 1), st.just(0), st.integers(0, 300))))
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.just(0), st.integers(0, 300))))
 def test_packed_columns_come_back_unchanged(records):
     columns = np.array(records, np.int64).reshape(-1, 3).T
-    assert ngram_shards.unpack(ngram_shards.pack(columns), len(records)).tolist() == columns.tolist()
+    assert ngram_shards.unpack(ngram_shards.pack(columns)).tolist() == columns.tolist()
 
 
 def test_the_probabilities_after_every_context_add_up_to_one():
@@ -102,17 +102,19 @@ def test_the_probabilities_after_every_context_add_up_to_one():
         assert math.fsum(plain.probability(context, word) for word in vocabulary) == pytest.approx(1, abs=1e-12)
 
 
-def test_scores_over_waves_of_small_shards_with_hot_contexts_are_the_plain_ones(spark, store, monkeypatch):
+@pytest.mark.parametrize("order", [2, 4])
+def test_scores_over_waves_of_small_shards_with_hot_contexts_are_the_plain_ones(spark, store, monkeypatch, order):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     monkeypatch.setattr(ngram_shards, "MAX_WAVES", 2)
     texts = [*sentences(1, 200), *ODD_TEXTS, *ODD_TEXTS, *["new " * 90] * 12]
     docs = [*enumerate(texts), (5, texts[5]), (None, texts[6])]
     is_training = (F.col("doc_id") % 4 > 0) & (F.col("doc_id") < 222)
-    model, scores = fit_and_score(documents(spark, docs).repartition(4), is_training, store, 4, rows_per_shard=100)
-    assert model.sharding.n_waves == 2 and all(len(level.router.hot) > 1 for level in model.levels)
-    assert all(min(level.discounts) < 1 for level in model.levels)
+    model, scores = fit_and_score(documents(spark, docs).repartition(4), is_training, store, order, rows_per_shard=100)
+    router = model.summary.router
+    assert router.sharding.n_waves == 2 and router.sharding.first_rare > 5 and (len(router.hot) > 1) == (order > 2)
+    assert all(min(discounts) < 1 for discounts in model.summary.discounts)
     learned = [text for doc_id, text in docs if doc_id is not None and doc_id % 4 and doc_id < 222]
-    assert_scored_like(scores, PlainKatz(learned, 4), docs)
+    assert_scored_like(scores, PlainKatz(learned, order), docs)
 
 
 def test_a_reloaded_model_prefers_new_texts_in_their_own_order(spark, store):
