@@ -1,23 +1,16 @@
 """Packing documents into training sequences that each hold a chosen mixture of sources.
 
-Every source is a queue of tokens: its documents in a seeded random order. Deficit round-robin (Shreedhar and Varghese
-1995) visits the queues in turn. A visit adds the queue's quantum to its deficit and serves the whole tokens of that;
-the fraction that is left carries over to the next cycle. The quanta add up to a sequence, so every sequence holds each
-source's share to within two tokens, and all sequences but the last are full.
-
-After ``c`` cycles a queue has been served ``floor(c * quantum)`` tokens. A task can therefore take up every deficit at
-any cycle, and place its documents exactly where one sequential pass over the whole corpus would.
-
-That takes the quanta of all queues. With more than ``MAX_QUEUES`` sources, their sizes stay in a table instead, and the
-visits are rounded by :func:`place_by_share`, for which a document needs only the row of its own source.
+Every source is a queue of tokens: its documents in a seeded random order. The deficit round-robin of
+:mod:`citydesk.llm.round_robin` fills one sequence a round, so each holds every source's share to within about two
+tokens, and all but the last are full. The sources' sizes stay in a table, and a document needs only the row of its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from citydesk.llm import fragments
+from citydesk.llm import fragments, round_robin
 from citydesk.llm.batches import binary_array, map_slices, offsets_of, ranges, text_function
-from citydesk.llm.tables import attach, stored
+from citydesk.llm.tables import attach, stored, working_tables
 from citydesk.operators.lookup import look_up
+from citydesk.operators.reshape import table_of
 
 SEQUENCE_LENGTH = 1024
-MAX_QUEUES = 128
 
-# Deficits are counted in 65536ths of a token, so that all tasks round alike.
-_UNIT = 2**16
 _TOKENS_PER_BLOCK = 2**24
-_SOURCE_BLOCKS = 1024
 
 
 class _Encoder:
@@ -51,9 +41,10 @@ class _Encoder:
     def _memory(self) -> fragments.FragmentMemory:
         tokenizer = fragments.load_tokenizer(self._definition)
 
-        def encode(missing: list[str]) -> list[bytes]:
-            encodings = tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
+        def encode(missing: list[str]) -> pa.Array:
+            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(missing, add_special_tokens=False)]
+            joined = np.fromiter(chain.from_iterable(ids), self.dtype)
+            return binary_array(joined, offsets_of(list(map(len, ids)))).cast(pa.binary())
 
         return fragments.FragmentMemory(encode, pa.binary())
 
@@ -63,89 +54,31 @@ class _Encoder:
         return pc.binary_join_element_wise(joined, np.array(self._end_id, self.dtype).tobytes(), b"")
 
 
-@dataclass(frozen=True)
-class RoundRobin:
-    """Queues of ``lengths`` tokens that earn ``quanta`` 65536ths of a token per cycle, until they run dry."""
-
-    lengths: np.ndarray
-    quanta: np.ndarray
-
-    @classmethod
-    def sharing(cls, cycle_tokens: int, lengths: list[int], weights: list[float]) -> RoundRobin:
-        """Share a cycle out by weight. No queue earns less than a token a cycle."""
-        quanta = np.ceil(np.array(weights, float) / (sum(weights) or 1) * cycle_tokens * _UNIT)
-        return cls(np.array(lengths, np.int64), np.maximum(quanta, _UNIT).astype(np.int64))
+def _queue(weights: Mapping[str | None, float] | None) -> Column:
+    """``=`` and the source. The null source, and those that ``weights`` does not name, share the empty name."""
+    has_own = F.lit(True) if weights is None else F.col("source").isin([name for name in weights if name is not None])
+    return F.coalesce(F.when(has_own, F.concat(F.lit("="), "source")), F.lit(""))
 
-    def _cycle_of(self, queue: np.ndarray | int, token: np.ndarray) -> np.ndarray:
-        return ((token + 1) * _UNIT - 1) // self.quanta[queue]
 
-    def _served(self, queue: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
-        cycles = np.minimum(cycles, self._cycle_of(queue, self.lengths[queue]) + 1)
-        return np.minimum(cycles * self.quanta[queue] // _UNIT, self.lengths[queue])
-
-    def place(self, queue: np.ndarray, first: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut stretches of queues into visits: the stretch of each, its length, and its position in the output."""
-        first_cycle = self._cycle_of(queue, first)
-        stretch, cycle = ranges(first_cycle, self._cycle_of(queue, first + n_tokens - 1) - first_cycle + 1)
-        queue = queue[stretch]
-        before = self._served(queue, cycle)
-        start = np.maximum(before, first[stretch])
-        end = np.minimum(self._served(queue, cycle + 1), (first + n_tokens)[stretch])
-        ahead = sum(self._served(other, cycle + (other < queue)) for other in range(len(self.lengths)))
-        return stretch, end - start, ahead + start - before
-
-
-def place_by_share(
-    low: np.ndarray, high: np.ndarray, first: np.ndarray, n_tokens: np.ndarray, total: int, cycle_tokens: int
-) -> tuple[np.ndarray, ...]:
-    """Like :meth:`RoundRobin.place`, for any number of queues that are served in proportion to their lengths.
-
-    With all queues laid end to end, a queue lies from ``low`` to ``high`` of ``total`` tokens. The cycles are halved
-    until one is left. The earlier half gets its share of every such bound, rounded, and the deficit carries over to the
-    later half. Neighbours round their common bound alike, so every cycle is exactly full.
-    """
-    parts = np.stack(np.broadcast_arrays(np.arange(len(low)), 0, total, low, high, first, first + n_tokens))
-    while True:
-        stretch, base, size, low, high, start, end = parts
-        if (size <= cycle_tokens).all():
-            order = np.lexsort([base, stretch])
-            return stretch[order], (end - start)[order], (base + low + start)[order]
-        half = np.where(size > cycle_tokens, -(-size // cycle_tokens) // 2 * cycle_tokens, size)
-        below, above = np.rint(np.stack([low, high]) * (half / size)).astype(np.int64)
-        served = above - below
-        earlier = [stretch, base, half, below, above, start, np.minimum(end, served)]
-        left = np.maximum(start - served, 0), end - served
-        parts = np.hstack([earlier, [stretch, base + half, size - half, low - below, high - above, *left]])
-        parts = parts[:, parts[-2] < parts[-1]]
-
-
-def _queue_names(encoded: DataFrame, weights: Mapping[str | None, float] | None) -> list[str] | None:
-    """The sources with a queue of their own, numbered from 1, or none if there are too many to list.
-
-    Queue 0 has the null source and those that ``weights`` does not name.
-    """
-    if weights is not None:
-        return sorted(name for name in weights if name is not None)
-    sources = encoded.where("source IS NOT NULL").select("source").distinct().take(MAX_QUEUES + 1)
-    return sorted(row["source"] for row in sources) if len(sources) <= MAX_QUEUES else None
+def _schedule(queued: DataFrame, weights: Mapping[str | None, float] | None) -> tuple[DataFrame, int]:
+    """The stored schedule of every queue, and the number of all tokens."""
+    spark = queued.sparkSession
+    with working_tables(spark) as keep:
+        sizes = keep(queued.groupBy("queue").agg(F.sum("doc_tokens").alias("n_tokens")))
+        allotments = sizes.selectExpr("queue", "0L AS base", "0L AS n_earlier", "n_tokens")
+        if weights is not None:
+            lengths = dict(sizes.collect())
+            if "" in lengths and None not in weights:
+                raise ValueError("Some sources have no weight. Give them one together, under the key None.")
+            by_queue = {"" if name is None else f"={name}": weight for name, weight in weights.items()}
+            allotments = table_of(spark, list(round_robin.allot(lengths, by_queue)), round_robin.ALLOTMENTS)
+        return stored(round_robin.schedule(allotments, keep)), sizes.agg(F.sum("n_tokens")).first()[0] or 0
 
 
 def _ahead(window: WindowSpec) -> Column:
     return F.sum("doc_tokens").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
 
 
-def _with_source_bounds(encoded: DataFrame) -> DataFrame:
-    """Add ``queue`` and ``queue_end``, between which the row's source lies when all sources are laid end to end."""
-    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    sizes = encoded.groupBy(name.alias("name")).agg(F.sum("doc_tokens").alias("doc_tokens"))
-    sizes = stored(sizes.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(_SOURCE_BLOCKS))))
-    blocks = dict(sizes.groupBy("block").sum("doc_tokens").collect())
-    starts = F.lit(offsets_of([blocks.get(block, 0) for block in range(_SOURCE_BLOCKS)]))
-    low = starts[F.col("block").cast("int")] + _ahead(Window.partitionBy("block").orderBy("name"))
-    bounds = stored(sizes.select("name", low.alias("low"), (low + F.col("doc_tokens")).alias("high")))
-    return attach(encoded, name, bounds, lambda match: {"queue": match["low"], "queue_end": match["high"]})
-
-
 def _in_blocks(queued: DataFrame, n_tokens: int) -> DataFrame:
     """Add ``block`` and ``lane``, which cut every queue into stretches that suit a task.
 
@@ -210,30 +143,12 @@ def pack(
         text_function(encode, "binary", fragments.SLICE_BYTES)("text").alias("ids"),
     )
     encoded = stored(tokenized.withColumn("doc_tokens", (F.length("ids") / dtype.itemsize).cast("long")))
-
-    names = _queue_names(encoded, weights)
-    if names is None:
-        queued, total = _with_source_bounds(encoded), encoded.agg(F.sum("doc_tokens")).first()[0]
-
-        def place(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            stretches = (batch[name].to_numpy() for name in ("queue", "queue_end", "first", "doc_tokens"))
-            return place_by_share(*stretches, total, sequence_length * cycle_sequences)
-    else:
-        queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-        queued = encoded.withColumn("queue", F.coalesce(queue, F.lit(0)))
-        totals = dict(queued.groupBy("queue").sum("doc_tokens").collect())
-        lengths = [totals.get(number, 0) for number in range(len(names) + 1)]
-        if weights is not None and lengths[0] and None not in weights:
-            raise ValueError("Some sources have no weight. Give them one together, under the key None.")
-        targets = lengths if weights is None else [n and weights[name] for name, n in zip([None, *names], lengths)]
-        schedule, total = RoundRobin.sharing(sequence_length * cycle_sequences, lengths, targets), sum(lengths)
-
-        def place(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            return schedule.place(*(batch[name].to_numpy() for name in ("queue", "first", "doc_tokens")))
+    queued = encoded.withColumn("queue", _queue(weights))
+    schedule, total = _schedule(queued, weights)
 
     def cut_pieces(batch: pa.RecordBatch) -> list:
-        n_tokens = batch["doc_tokens"].to_numpy()
-        doc, length, position = place(batch)
+        first, n_tokens = batch["first"].to_numpy(), batch["doc_tokens"].to_numpy()
+        doc, length, position = round_robin.place(batch["phases"], first, n_tokens, sequence_length * cycle_sequences)
         first_sequence = position // sequence_length
         visit, sequence = ranges(first_sequence, (position + length - 1) // sequence_length - first_sequence + 1)
         offset = np.maximum(position[visit] - sequence * sequence_length, 0)
@@ -245,8 +160,9 @@ def pack(
         return [*origin, start, length, n_tokens[doc], sequence, offset, binary_array(ids, bounds)]
 
     placed = _with_queue_positions(_in_blocks(queued, total)).drop("draw", "block", "lane")
+    scheduled = attach(placed, F.col("queue"), schedule, lambda match: {"phases": match["phases"]}).drop("queue")
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return map_slices(placed, cut_pieces, f"doc_id long, source string, {columns}", sized_by="ids")
+    return map_slices(scheduled, cut_pieces, f"doc_id long, source string, {columns}", sized_by="ids")
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

@@ -3,14 +3,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citydesk.llm import packing, queries
 from citydesk.llm.fragments import tokenizer_path
-from citydesk.llm.packing import RoundRobin, assemble_sequences, pack
+from citydesk.llm.packing import assemble_sequences, pack
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same, lose_executor_storage
 
@@ -31,23 +29,6 @@ def tokens_by_source(pieces):
     return [mixtures[number] for number in range(len(mixtures))]
 
 
-@given(st.lists(st.tuples(st.integers(1, 60), st.integers(1, 50)), min_size=1, max_size=5), st.integers(1, 20))
-def test_positions_equal_a_sequential_deficit_round_robin(queues, cycle_tokens):
-    lengths, weights = map(list, zip(*queues))
-    schedule = RoundRobin.sharing(cycle_tokens, lengths, weights)
-    waiting, deficits, output = list(lengths), [0] * len(queues), []
-    while any(waiting):
-        for queue, quantum in enumerate(schedule.quanta):
-            served, deficits[queue] = divmod(deficits[queue] + quantum, 2**16)
-            output += [queue] * min(served, waiting[queue])
-            waiting[queue] -= min(served, waiting[queue])
-    for queue, length in enumerate(lengths):
-        first = length // 3
-        _, sizes, positions = schedule.place(np.array([queue]), np.array([first]), np.array([length - first]))
-        placed = [position + step for size, position in zip(sizes, positions) for step in range(size)]
-        assert placed == [position for position, owner in enumerate(output) if owner == queue][first:]
-
-
 def test_every_token_lies_in_one_piece_and_every_sequence_is_full_and_mixed(spark, path):
     packed = queries.pack_documents(documents(spark, ROWS))
     pieces, library = packed.collect(), Tokenizer.from_file(path)
@@ -102,8 +83,7 @@ def test_chosen_weights_hold_until_a_source_runs_dry(spark, path):
         pack(documents(spark, ROWS[:9]), path, weights={"web": 1})
 
 
-def test_the_layout_depends_on_neither_partitioning_nor_lost_executors(spark, path, request, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+def test_the_layout_depends_on_neither_partitioning_nor_lost_executors(spark, path, request):
     rows = [*ROWS[:40], ROWS[3], (None, "no id", "web")]
     expected = pack(documents(spark, rows, partitions=1), path, 64).toArrow()
     request.getfixturevalue("nothing_is_small")
