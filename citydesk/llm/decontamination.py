@@ -1,20 +1,14 @@
 """Finding the test items of a benchmark inside training documents, even where they were edited.
 
-Rare pairs of an item's words, side by side or one word apart, are the seeds. They are hash-joined to the pairs of every
-document where it lies, so no text is shuffled. Seeds close together mark a passage, and a local alignment of that
-passage with the item (Smith and Waterman 1981) decides.
-
-From one equal word to the next, an alignment gains only if at most one edit lies between them, and then the two are
-such a pair in both texts. The pairs that a passage shares with an item therefore bound its score, and a passage is left
-unaligned only if that bound is too low. No copy is lost for want of a seed.
+The rare word pairs of :mod:`citydesk.llm.seeds` join documents to items. A chain of their hits marks a passage, and a
+local alignment of that passage with the item (Smith and Waterman 1981) decides. So a find is never false, and a copy is
+missed only if little but common words is left of it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,18 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import map_slices, offsets_of, ranges, ship_library, text_slices, whole_text
-from citydesk.llm.tables import attach, stored, without
-from citydesk.llm.words import Words, mix
-
-BLOCK_BYTES = 4 * 2**20
+from citydesk.llm.batches import map_slices, offsets_of, ranges, whole_text
+from citydesk.llm.seeds import BAND, CHAIN_WORDS, EDIT, MATCH, Pairs, chain_starts, choose_seeds, measure_rarity
+from citydesk.llm.tables import attach, join_evenly, stored, without, working_tables
+from citydesk.llm.words import Words
+from citydesk.operators.membership import BloomFilter
 
-# What an alignment earns for an equal word, and pays for a replaced, inserted or left-out one.
-MATCH, EDIT = 2, 1
-MIN_ITEM_WORDS = 3
+# The index of so much item text takes about ten times as much memory.
+BROADCAST_BYTES = 4 * 2**20
 
-# Trades look-ups against alignments; the same copies are found at any share below 1.
-_CREDITED_SHARE = 0.25
 _OVERLAPS = "doc_id long, item_id long, score long, similarity double, start long, end long"
 
 
@@ -43,12 +34,19 @@ class Sensitivity:
     """When a passage counts as a copy of an item.
 
     An alignment must be worth as much as ``min_share`` of the item matched exactly, but at least ``min_words`` words,
-    or all of a shorter item; ``enough_words`` always do.
+    or all of a shorter item; ``enough_words`` always do. An item of fewer than ``phrase_words`` words turns up in any
+    text by chance, so it counts only as a whole line; set that to 1 to find it everywhere.
+
+    A word pair is a seed if it has ``rare_bits`` of surprise. A passage is aligned once its seeds gain ``chain_share``
+    of what they would in the weakest copy. Lower values of these two find more and cost more.
     """
 
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
+    phrase_words: int = 3
+    rare_bits: float = 16
+    chain_share: float = 0.5
 
     def required_score(self, item_words: int) -> float:
         return MATCH * min(item_words, self.enough_words, max(self.min_words, self.min_share * item_words))
@@ -75,80 +73,40 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(best, width), end
 
 
-def _word_bits(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How surprising each word of the vocabulary is in the whole corpus, in bits."""
-    ship_library(texts.sparkSession)
-    known = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Place 0 counts all words outside the vocabulary.
-        counts = np.zeros(len(known.value) + 1, np.int64)
-        for batch in batches:
-            for span in text_slices(batch["text"]):
-                np.add.at(counts, known.value.get_indexer(Words(batch["text"][span]).hashes) + 1, 1)
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["place", "n"])
-
-    totals = texts.select("text").mapInArrow(count_words, "place long, n long").groupBy("place").sum("n").toArrow()
-    counts = np.ones(len(vocabulary) + 1)
-    counts[totals[0].to_numpy()] += totals[1].to_numpy()
-    known.destroy()
-    return np.log2(counts.sum() / counts[1:])
-
-
-def _pairs(words: Words) -> list[np.ndarray]:
-    """All two words so near that aligning both gains: their text, their numbers, their hash and the most they gain."""
-    found, leading = [], mix(words.hashes)
-    for step, gain in enumerate(range(MATCH, 0, -EDIT), 1):
-        text, first = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - step, 0))
-        found.append((text, first, first + step, leading[first] + words.hashes[first + step], np.full(len(text), gain)))
-    return [np.concatenate(column) for column in zip(*found)]
-
-
 class _SeedIndex:
-    """A block of items, and for each seed the items that hold it with the most it gains in them."""
+    """Some items, and for each of their seeds the places that hold it."""
 
-    def __init__(self, items: pa.Table, texts: DataFrame, sensitivity: Sensitivity):
-        words = Words(items["text"])
-        self.sensitivity, self.item_ids = sensitivity, items["item_id"].combine_chunks()
-        self.words, self.offsets = words.hashes, words.offsets
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, rarity: np.ndarray, sensitivity: Sensitivity):
+        words = Words(texts)
+        self.sensitivity, self.item_ids, self.words, self.offsets = sensitivity, item_ids, words.hashes, words.offsets
         lengths = np.diff(words.offsets)
         required = np.ceil([sensitivity.required_score(length) for length in lengths]).astype(np.int64)
         # The most words that a copy can span: the whole item, and as many inserted as its score can spare.
         self.reach = lengths + (MATCH * lengths - required) // EDIT
+        self.has_single_words = bool((lengths == 1).any())
 
-        # Rarity follows from word frequencies, so a leak does not make its own pairs common.
-        vocabulary, word = np.unique(words.hashes, return_inverse=True)
-        bits = _word_bits(texts, vocabulary)[word]
-        item, first, second, pair, gain = _pairs(words)
-        pairs = pd.DataFrame({"pair": pair, "item": item, "gain": gain, "bits": bits[first] + bits[second]})
-        alike = pairs[lengths[item] >= MIN_ITEM_WORDS].groupby(["item", "bits", "pair"], as_index=False)
-        pairs = alike.agg(gain=("gain", "max"), total=("gain", "sum"))
-
-        # An item's commonest pairs are not looked up. Every passage is credited with them instead.
-        common = pairs.groupby("item")["total"].cumsum() <= _CREDITED_SHARE * (required[pairs["item"]] - MATCH)
-        credit = np.bincount(pairs["item"][common], pairs["total"][common], len(items)).astype(np.int64)
-        self.gain_needed = required - MATCH - credit
-        seeds = pairs[~common].sort_values("pair")
-
-        distinct, counts = np.unique(seeds["pair"].to_numpy(), return_counts=True)
+        seeds, share = choose_seeds(words, rarity, sensitivity.rare_bits)
+        self.gain_needed = np.ceil(sensitivity.chain_share * share * (required - MATCH)).astype(np.int64)
+        seeds = seeds.take(np.argsort(seeds.hash))
+        distinct, counts = np.unique(seeds.hash, return_counts=True)
         self.seeds, self.postings = pd.Index(distinct), offsets_of(counts)
-        self.item, self.gain = seeds["item"].to_numpy(), seeds["gain"].to_numpy()
+        self.item, self.place, self.gain = seeds.text, seeds.first - words.offsets[seeds.text], seeds.gain
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item and the stretch of words of every cluster of seed hits that gain enough for a copy."""
-        _, first, _, pair, gain = _pairs(words)
-        seed = self.seeds.get_indexer(pair)
-        first, gain, seed = first[seed >= 0], gain[seed >= 0], seed[seed >= 0]
-        hit, posting = ranges(self.postings[seed], self.postings[seed + 1] - self.postings[seed])
-        width, gain = len(words.hashes) + 1, np.minimum(gain[hit], self.gain[posting])
-        place, gain = np.divmod(np.sort((self.item[posting] * width + first[hit]) * (MATCH + 1) + gain), MATCH + 1)
-        item, first = np.divmod(place, width)
-        text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))[first]
-        end, gained = np.minimum(first + self.reach[item], words.offsets[text + 1]), offsets_of(gain)
-        enough = gained[np.searchsorted(place, item * width + end)] - gained[:-1] >= self.gain_needed[item]
-
-        text, item, first, end = text[enough], item[enough], first[enough], end[enough]
+        """The text, the item and the stretch of words around every cluster of chains."""
+        pairs = Pairs.of(words, self.has_single_words)
+        seed = self.seeds.get_indexer(pairs.hash)
+        found = np.flatnonzero(seed >= 0)
+        hit, posting = ranges(self.postings[seed[found]], self.postings[seed[found] + 1] - self.postings[seed[found]])
+        hits, item = pairs.take(found[hit]), self.item[posting]
+        diagonal = hits.first - words.offsets[hits.text] - self.place[posting]
+        gain = np.minimum(hits.gain, self.gain[posting])
+        chains = chain_starts(item * len(words.offsets) + hits.text, hits.first, diagonal, gain, self.gain_needed[item])
+
+        chains = chains[np.lexsort([hits.first[chains], item[chains]])]
+        text, item, first = hits.text[chains], item[chains], hits.first[chains]
         start = np.maximum(first - self.reach[item], words.offsets[text])
+        end = np.minimum(first + CHAIN_WORDS + self.reach[item], words.offsets[text + 1])
         apart = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] >= end[:-1])
         for low, high in pairwise([0, *(np.flatnonzero(apart) + 1).tolist(), len(item)] if len(item) else []):
             yield text[low], item[low], start[low], end[high - 1]
@@ -175,38 +133,79 @@ class _SeedIndex:
         words, found = Words(batch["text"]), set()
         for text, item, start, end in self._passages(words):
             found.update((text, item, *copy) for copy in self._copies(item, words.hashes, start, end))
+        if any(length < self.sensitivity.phrase_words for *_, length, _, _ in found):
+            lines = set(zip(*words.lines()[1:3]))
+            found = {copy for copy in found if copy[-3] >= self.sensitivity.phrase_words or copy[-2:] in lines}
         text, item, score, length, first, last = np.array(sorted(found), np.int64).reshape(-1, 6).T
         ids = batch["doc_id"].take(text), self.item_ids.take(item)
-        return [*ids, score, score / (MATCH * length), *words.extents(text, first, last)]
+        return [*ids, *map(pa.array, (score, score / (MATCH * length), *words.extents(text, first, last)))]
+
+
+def _search_in_place(texts: DataFrame, items: DataFrame, rarity: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
+    members = (column.combine_chunks() for column in items.toArrow().columns)
+    index = texts.sparkSession.sparkContext.broadcast(_SeedIndex(*members, rarity, sensitivity))
+
+    def align_passages(batch: pa.RecordBatch) -> list:
+        return index.value.overlaps(batch)
+
+    found = stored(map_slices(texts, align_passages, _OVERLAPS))
+    index.destroy()
+    return found
+
+
+def _search_by_join(texts: DataFrame, items: DataFrame, rarity: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
+    """Join the seeds by shuffle. A document and an item meet only if one band of their hits gains enough."""
+
+    def index_of(batch: pa.RecordBatch) -> _SeedIndex:
+        return _SeedIndex(batch["item_id"], batch["item_text"], rarity, sensitivity)
+
+    def list_seeds(batch: pa.RecordBatch) -> list:
+        index = index_of(batch)
+        pairs = np.repeat(index.seeds.to_numpy(), np.diff(index.postings))
+        return [pairs, batch["item"].take(index.item), index.place, index.gain, index.gain_needed[index.item]]
+
+    def list_pairs(batch: pa.RecordBatch) -> list:
+        words = Words(batch["text"])
+        pairs = Pairs.of(words, with_single_words=True)
+        return [pairs.hash, batch["doc_id"].take(pairs.text), pairs.first - words.offsets[pairs.text]]
+
+    def align_candidates(batch: pa.RecordBatch) -> list:
+        item = batch["item"].to_numpy()
+        by_item = (batch.filter(item == key) for key in np.unique(item))
+        return list(map(pa.concat_arrays, zip(*[index_of(rows[:1]).overlaps(rows) for rows in by_item])))
+
+    with working_tables(texts.sparkSession) as keep:
+        items = keep(items.withColumn("item", F.xxhash64("item_id", "item_text")))
+        schema = "pair long, item long, place long, gain long, needed long"
+        seeds = keep(map_slices(items, list_seeds, schema, sized_by="item_text"))
+        pairs = map_slices(texts, list_pairs, "pair long, doc_id long, word long")
+        if bloom := BloomFilter.of(seeds.select("pair"), seeds.count()):
+            pairs = bloom.divide(pairs)[0]
+        hits = join_evenly(keep(pairs), seeds, "pair").withColumn("shift", F.explode(F.lit([0, BAND // 2])))
+        band = F.floor((F.col("word") - F.col("place") + F.col("shift")) / BAND)
+        gains = hits.groupBy("doc_id", "item", "needed", "shift", band).agg(F.sum("gain").alias("gained"))
+        candidates = keep(gains.where("gained >= needed").select("doc_id", "item").distinct())
+        together = join_evenly(texts, keep(join_evenly(candidates, items, "item")), "doc_id")
+        return stored(map_slices(together, align_candidates, _OVERLAPS))
 
 
 def find_overlaps(
-    docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """A row for each passage that copies one of the ``items``, a table of ``item_id`` and ``text``.
 
     Its columns are ``doc_id``, ``item_id``, the alignment's ``score``, that as a ``similarity`` of which 1 is the whole
     item unchanged, and the passage's ``start`` and ``end`` in code points. Case and punctuation do not matter. An item
-    of fewer than three words is never found, repeated items count once, and rows without a ``doc_id`` are skipped.
+    without words is never found, repeated items count once, and rows without a ``doc_id`` are skipped.
 
-    The items are measured and broadcast in blocks of about ``block_bytes``; each block costs two scans of the corpus.
+    Items that measure up to ``broadcast_bytes`` go to the documents, which are scanned twice and not shuffled. More are
+    joined by shuffle, with the same result, in three scans however many they are.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / block_bytes)
-
-    def search(block: int) -> DataFrame:
-        members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(members, texts, sensitivity))
-
-        def align_passages(batch: pa.RecordBatch) -> list:
-            return index.value.overlaps(batch)
-
-        found = stored(map_slices(texts, align_passages, _OVERLAPS))
-        index.destroy()
-        return found
-
-    return reduce(DataFrame.unionByName, map(search, range(n_blocks)))
+    items = items.select(F.col("item_id").cast("long"), whole_text().alias("item_text")).distinct()
+    n_bytes = items.agg(F.sum(F.octet_length("item_text") + 16)).first()[0] or 0
+    search = _search_in_place if n_bytes <= broadcast_bytes else _search_by_join
+    return search(texts, items, measure_rarity(texts), sensitivity)
 
 
 def with_contamination(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:

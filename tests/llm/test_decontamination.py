@@ -2,11 +2,12 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from citydesk.llm import queries
+from citydesk.llm import decontamination, queries
 from citydesk.llm.decontamination import (
     EDIT,
     MATCH,
@@ -16,7 +17,10 @@ from citydesk.llm.decontamination import (
     find_overlaps,
     with_contamination,
 )
+from citydesk.llm.seeds import measure_rarity
+from citydesk.llm.words import Words
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
+from tests.support import assert_same
 
 ITEMS = [prose(1000 + number, 40) for number in range(6)]
 
@@ -93,12 +97,59 @@ def test_copies_close_together_are_each_listed_once_and_whole(spark):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_leak_in_a_third_of_the_corpus_is_found_with_the_items_in_several_blocks(spark):
+def test_a_leak_in_a_third_of_the_corpus_is_found_without_any_broadcast(spark):
     texts = [f"{prose(n, 30)} {edited(ITEMS[n % 2], n, 5) if n % 3 == 0 else ''}" for n in range(300)]
-    overlaps = find_overlaps(documents(spark, texts), benchmark(spark, ITEMS), block_bytes=700)
+    overlaps = find_overlaps(documents(spark, texts), benchmark(spark, ITEMS), broadcast_bytes=0)
     assert sorted(map(tuple, overlaps.select("doc_id", "item_id").collect())) == [(n, n % 2) for n in range(0, 300, 3)]
 
 
+def test_short_items_count_as_whole_lines_or_on_request_everywhere(spark):
+    docs = documents(spark, ["He said yes, New York.", "Answer\nYES!\nnew york", "new old york"])
+    items = benchmark(spark, ["yes", "New York"])
+    for sensitivity, holders in ((Sensitivity(), [1]), (Sensitivity(phrase_words=1), [0, 1])):
+        found = find_overlaps(docs, items, sensitivity).select("doc_id", "item_id").collect()
+        assert sorted(found) == [(doc_id, item_id) for doc_id in holders for item_id in (0, 1)]
+
+
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_rows(spark, corpus):
+    docs, items = (queries.read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    docs = docs.select("doc_id", "text").union(documents(spark, [(-1, "yes")] * 2).select("doc_id", "text"))
+    items = items.union(benchmark(spark, ["yes", None]))
+    assert_same(find_overlaps(docs, items, broadcast_bytes=0), find_overlaps(docs, items))
+
+
+@pytest.fixture(scope="module")
+def english(spark, data):
+    """The rarity of words in a corpus, and the words of its long English texts."""
+    docs = queries.read_table(spark, str(data / "sf0.1"), "documents")
+    texts = sorted({row["text"] for row in docs.where("lang = 'en' AND n_chars > 3000").collect()})
+    return measure_rarity(docs), [text.split()[:400] for text in Random(0).sample(texts, 200)]
+
+
+def index_of(items, rarity):
+    return decontamination._SeedIndex(pa.array(range(len(items))), list(map(" ".join, items)), rarity, Sensitivity())
+
+
+def test_few_unrelated_texts_are_aligned_with_long_items(english):
+    rarity, texts = english
+    passages = index_of(texts[:100], rarity)._passages(Words(list(map(" ".join, texts[100:]))))
+    assert len({passage[:2] for passage in passages}) < 0.02 * 100**2
+
+
+@pytest.mark.parametrize("edit_rate", [0.1, 0.3, 0.5])
+def test_seeds_find_nearly_all_that_aligning_everything_would(english, edit_rate):
+    # The damaged copies are made up for the test: words are replaced, left out and inserted.
+    (rarity, texts), random, odds = english, Random(1), [3 - 3 * edit_rate, *[edit_rate] * 3]
+    items = [text[:40] for text in texts]
+    copies = [" ".join(random.choices([word, "x", "", f"{word} x"], odds)[0] for word in item) for item in items * 3]
+    originals = [Words([" ".join(item)]).hashes for item in items * 3]
+    scores = [align(original, Words([copy]).hashes)[0] for original, copy in zip(originals, copies)]
+    expected = {(n, n % len(items)) for n, score in enumerate(scores) if score >= Sensitivity().required_score(40)}
+    found = index_of(items, rarity).overlaps(pa.record_batch({"doc_id": range(len(copies)), "text": copies}))
+    n_found = len(expected & set(zip(found[0].to_pylist(), found[1].to_pylist())))
+    assert n_found >= 0.97 * len(expected) > 200
+
+
 def test_dropping_takes_repeated_rows_together_and_copes_with_empty_tables(spark):
     docs = documents(spark, [(1, ITEMS[0]), (1, ITEMS[0]), (2, prose(2, 40)), (None, "no id")])
     assert set(by_id(drop_contaminated(docs, benchmark(spark, ITEMS)), "text")) == {2, None}
