@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -47,6 +47,16 @@ _PURPOSES = {
     "content": "article body content entry main post prose story text",
 }
 _PURPOSE_OF = {word: purpose for purpose, words in _PURPOSES.items() for word in words.split()}
+# Words that also name what articles are about. They count only in a name that has nothing but words of page layout.
+_EVERYDAY = frozenset(
+    """advertising alert author bottom consent discussion feedback foot form head legal meta popular promotion rail
+    recommended related responses reviews search share sharing side social top""".split()
+)
+_LAYOUT_WORDS = frozenset(_PURPOSE_OF) | frozenset(
+    """area articles bar bio block box button buttons col column container global icons info inner item items left links
+    list media module name news outer page panel posts primary right secondary section site slot stories tools wrap
+    wrapper""".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"\b(?:has|is|no|with|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,7 +68,10 @@ _STOCK_PHRASE = re.compile(
 
 @lru_cache(maxsize=4096)
 def _purpose(tag: str, names: str) -> str | None:
-    words = [tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))]
+    words = {tag}
+    for name in _MODIFIER.sub("", names).split():
+        parts = set(map(str.lower, _NAME_WORD.findall(name)))
+        words |= parts if parts <= _LAYOUT_WORDS else parts - _EVERYDAY
     found = set(map(_PURPOSE_OF.get, words)) if tag not in ("html", "head", "body") else ()
     return next((purpose for purpose in _PURPOSES if purpose in found), None)
 
@@ -107,14 +120,16 @@ class _Reader(HTMLParser):
         root = Element()
         root.block = root.container = root
         self.page, self.stack, self.open_tags, self.paths = Page(), [root], Counter(), {}
-        self.pieces, self.linked = [], 0
+        self.pieces, self.linked, self.holders = [], 0, []
 
     def end_block(self) -> None:
-        if self.pieces:
-            raw = "".join(self.pieces)
-            if text := " ".join(raw.split()):
-                self.page.blocks.append(Block(text, min(self.linked / len(text), 1), self.stack[-1].block))
-            self.pieces, self.linked = [], 0
+        if self.holders:
+            text, element = " ".join("".join(self.pieces).split()), self.stack[-1].block
+            # Inline elements say what a line is for if they hold all of its text.
+            if all(holder.purposes > element.purposes for holder in self.holders):
+                element = replace(element, purpose=self.holders[0].purpose, purposes=self.holders[0].purposes)
+            self.page.blocks.append(Block(text, min(self.linked / len(text), 1), element))
+        self.pieces, self.linked, self.holders = [], 0, []
 
     def close_through(self, tag: str) -> None:
         while self.open_tags[tag]:
@@ -161,8 +176,9 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].unseen:
             self.pieces.append(data)
-            if self.open_tags["a"]:
-                self.linked += len(data.strip())
+            if visible := len(data.strip()):
+                self.holders.append(self.stack[-1])
+                self.linked += visible if self.open_tags["a"] else 0
         elif self.stack[-1].tag == "title" and not self.open_tags["svg"]:
             self.page.title += data
 
@@ -232,20 +248,24 @@ def describe(page: Page) -> Chain:
     frame, densest = containers[lead], max(prose, key=prose.get)
     while headline is not None and not frame.spans(headline):
         frame = frame.parent
-    wrappers = containers[lead].purposes
+    # A purpose says nothing if it wraps the content, or the headline together with the lead.
+    wrappers = frozenset() if headline is None else frame.purposes
+    if containers[lead].purpose == "content":
+        wrappers = containers[lead].purposes
 
     features = []
     for number, (block, container) in enumerate(zip(blocks, containers)):
         element, text, side = block.element, block.text, _side(number, frame)
         place = "none" if headline is None else _side(number, Element(first=headline, end=headline + 1))
         own_purposes = element.purposes - wrappers
-        is_link = block.link_share > 0.5
+        is_link, is_marked = block.link_share > 0.5, bool(own_purposes - {"content"})
         features.append([
             "bias",
             f"tag={element.tag}",
             *[f"within={tag}" for tag in sorted(element.tags - {"html", "body"})],
             *[f"purpose={purpose}" for purpose in sorted(own_purposes)],
-            f"marked={bool(own_purposes - {'content'})},headline={number == headline}",
+            f"marked={is_marked},headline={number == headline}",
+            f"declared={page.n_articles == 1 and 'article' in element.tags and not is_marked and not is_link}",
             f"nearest={element.purpose if element.purpose in own_purposes or element.purpose == 'content' else None}",
             f"length={min(len(text).bit_length(), 10)}",
             f"links={round(block.link_share * 4)}",

@@ -29,7 +29,6 @@ _REGIONS = {
     "text": ("div", "entry-content post-body text"),
 }
 _INTERRUPTIONS = [("advert", "Sponsored"), ("notice", "We use cookies."), ("form", "Subscribe")]
-_MAX_PARAGRAPHS = 14
 
 
 class _Layout:
@@ -71,6 +70,9 @@ class _Layout:
             return ""
         name, stock = self.random.choice(_INTERRUPTIONS)
         action = f'<a href="#">{escape(self.words(1, 4))}</a>' * self.chance(0.5)
+        if name == "advert" and self.style != "opaque" and self.chance(0.4):
+            tag, label = self.random.choice(["span", "ins"]), self.random.choice(_REGIONS[name][1].split())
+            return f'<{tag} class="{label}">{self.filler("i", 3, 30, stock)} {action}</{tag}><br>'
         content = self.filler(self.random.choice(["p", "span"]), 3, 30, stock) + action
         return self.region(name, f"<form>{content}<input></form>" if name == "form" else content)
 
@@ -97,8 +99,16 @@ class _Layout:
             parts.append(f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>")
         elif extra < 9:
             parts.append(self.region("sidebar", self.filler("h3", 1, 3), self.links(8)))
+        elif extra < 10:
+            parts.append(f"<blockquote>{self.prose('p', self.words(4, 40))}</blockquote>")
         return "".join(parts) + self.interruption(0.06)
 
+    def divided(self, passages: list[str]) -> list[str]:
+        """The passages in containers of one or a few each, which may all have different classes."""
+        tag, size, n_classes = (self.random.choice(options) for options in (["section", "div"], [1, 3], [1, 50]))
+        parts = ("".join(passages[start : start + size]) for start in range(0, len(passages), size))
+        return [f'<{tag} class="y{self.random.randrange(n_classes)}">{part}</{tag}>' for part in parts]
+
     def comments(self) -> str:
         signed, nested, comments = self.random.choice(["a", "b", "p", ""]), self.chance(0.3), []
         for _ in range(self.random.randint(1, 6)):
@@ -113,10 +123,9 @@ class _Layout:
         if self.style == "semantic" and self.chance(0.4):
             top = f"<header>{top}</header>"
         tag = self.random.choice(["p"] * 6 + ["div", "br"])
-        passages = [self.passage(paragraph, tag) for paragraph in self.paragraphs[:_MAX_PARAGRAPHS]]
-        if self.chance(0.2):
-            part = self.random.choice(["section", "div"])
-            passages = [f"<{part}>{''.join(passages[n : n + 3])}</{part}>" for n in range(0, len(passages), 3)]
+        passages = [self.passage(paragraph, tag) for paragraph in self.paragraphs]
+        if self.chance(0.3):
+            passages = self.divided(passages)
         text = self.region("text", *passages) if self.chance(0.4) else "".join(passages)
         end = self.maybe(0.3, "share", self.links()) + self.maybe(0.1, "footer", self.filler("p", 3, 12), self.links())
         comments = self.comments() if self.chance(0.6) else ""
@@ -132,7 +141,11 @@ class _Layout:
         header = self.maybe(0.7, "header", logo) + self.maybe(0.9, "menu", self.links()) + self.interruption(0.5)
         about = self.filler("p", 8, 60) * self.chance(0.6)
         sidebar = self.maybe(0.6, "sidebar", self.filler("h3", 1, 3), about, self.links(8) * self.chance(0.8))
-        columns = self.random.sample([self.article(headline), sidebar], 2)
+        if self.chance(0.08):
+            main = self.region("article") + self.interruption(0.8) + self.comments() * self.chance(0.3)
+        else:
+            main = self.article(headline)
+        columns = self.random.sample([main, sidebar], 2)
         if self.chance(0.1):
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
@@ -144,6 +157,6 @@ class _Layout:
 
 
 def restyle(paragraphs: Sequence[str], seed: int) -> tuple[str, str]:
-    """A page around some paragraphs, of which there must be one at least, and that page's main text."""
+    """A page around some paragraphs, of which there must be one at least, and its main text, which may be none."""
     layout = _Layout(paragraphs, seed)
     return layout.page(), "\n".join(layout.main_text)

@@ -44,6 +44,15 @@ PAGES = {
     "bare": f"<h1>{HEADLINE}</h1><p>{A}<p>{B}<p>{C}",
     "wrapped in a form": f"""<form id="page"><div class="menu">{MENU}</div><div id="content"><h1>{HEADLINE}</h1>
         <div>{A}</div><div>{B}</div><div>{C}</div></div><div class="footer">Write to us.</div></form>""",
+    "several containers": f"""<article><header><h1>{HEADLINE}</h1></header><div><p>{A}</p></div>
+        <div class="b"><p>{B}</p></div><blockquote><p>{C}</p></blockquote></article>""",
+    "sections named by topic": f"""<nav>{MENU}</nav><article><h1>{HEADLINE}</h1><p>{A}</p><section id="side-effects">
+        <p>{B}</p></section><section id="related-work"><p>{C}</p></section><div class="related-posts"><p>{REMARK}</p>
+        </div></article>""",
+    "inline adverts": f"""<article><h1>{HEADLINE}</h1><p>{A}</p><span class="ad">Buy two pairs of shoes and get the
+        third one for nothing.</span><p>{B}</p><ins class="advert">Fly south <b>this</b> winter.</ins><p>{C}</p>""",
+    "a name inside a sentence": f"""<main><h1>{HEADLINE}</h1><p>{A}</p><p><span class="author">{B[:9]}</span>{B[9:]}</p>
+        <p>{C}</p><p><span class="author">By Ann Example</span></p></main>""",
 }
 
 
@@ -116,6 +125,13 @@ def test_held_out_layouts_and_texts_are_extracted_almost_exactly(spark, model):
     assert n_right / sum(len(found | wanted) for found, wanted in pairs) > 0.93
 
 
+def test_pages_whose_article_is_empty_give_no_text_however_often_they_are_repeated(spark, model, corpus):
+    markups = [row["html"] for row in queries.read_table(spark, corpus, "pages").collect()]
+    emptied = [(n, re.sub("(?s)<article>.*</article>", "<article></article>", page)) for n, page in enumerate(markups)]
+    result = with_main_text(pages(spark, emptied * 2), model)
+    assert [row["text"] for row in result.collect()] == [""] * 2 * len(markups)
+
+
 def test_odd_and_very_long_pages_and_empty_tables(spark, model):
     paragraphs = [f"{prose(number, 30)}." for number in range(5000)]
     long_page = f"<nav>{MENU}</nav><article><p>{'<p>'.join(paragraphs)}"
