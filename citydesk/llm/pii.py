@@ -123,7 +123,33 @@ def _alone(pattern: str) -> str:
     return rf"(?<![\w+]|[0-9][.:-])(?:{pattern})(?!\w|[.:-][0-9])"
 
 
-_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+# The countries whose account numbers have each length (ISO 13616 registry).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# A number ends at its country's length, so that a currency or a bank code after it is not taken for part of it.
+_IBAN_FORMS = [
+    *(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+_IBAN = f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_FORMS)})"
 _PHONE_WITH_AREA = r"(?:\([0-9]{2,3}\) ?|[0-9]{3}[.-])[0-9]{3,5}[ .-][0-9]{4}"
 _NATIONAL_PHONE = r"0[0-9]{1,4}(?:[ /-]?[0-9]){6,11}|[0-9]{3} ?[0-9]{3} ?[0-9]{4}"
 

@@ -59,6 +59,17 @@ def test_a_validator_confirms_or_rejects_what_a_pattern_proposes(kind, valid, in
     assert found(f"It is {valid}, or {invalid}.") == [(kind, valid)]
 
 
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "NO9386011117947"])
+@pytest.mark.parametrize("after", [" BIC GKCCBEBB", " EUR", " 2024", "."])
+def test_an_account_number_ends_at_the_length_of_its_country(iban, after):
+    assert found(iban + after) == [("iban", iban)]
+
+
+def test_a_repeated_row_keeps_its_spans_each_time(spark):
+    result = pii.with_personal_data(documents(spark, [(1, "to a@b.example")] * 3))
+    assert [[span[:3] for span in row["pii"]] for row in result.collect()] == [[("email", 3, 14)]] * 3
+
+
 def test_context_admits_a_doubtful_span_and_rejects_a_likely_one_but_never_a_base_one():
     assert found("We counted 030 1234567 of them") == found("Your order 123-45-6789") == []
     assert found("Please call 030 1234567") == [("phone", "030 1234567")]

@@ -56,6 +56,11 @@ def test_odd_and_very_long_texts_are_counted_without_a_shuffle(spark):
     assert with_token_counts(documents(spark, []), tokenizer_path(queries.COUNTING_TOKENIZER)).collect() == []
 
 
+def test_a_repeated_row_is_counted_each_time(spark):
+    counted = with_token_counts(documents(spark, [(1, "a b c")] * 3), tokenizer_path(queries.COUNTING_TOKENIZER))
+    assert counted.select("doc_id", "n_tokens").collect() == [(1, 3)] * 3
+
+
 def test_the_query_counts_every_document(spark, corpus):
     texts = by_id(queries.read_table(spark, corpus, "documents"), "text")
     counts = map(len, both(queries.COUNTING_TOKENIZER)[1].encode_batch_fast(list(texts.values())))
