@@ -6,7 +6,8 @@ aimed at, whether it is denied, and whether it is only reported. A clause scores
     what an idiot                      1.0      I will hurt you              3.0
     you are a complete idiot           3.0      I will kill the process      0.15
     nobody is an idiot                 0.1      I would never hurt you       0.3
-    the report called it stupid        0.2
+    the report called it stupid        0.2      I said I will hurt you       3.0
+    you are trash                      0.8      take out the trash           0
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 
 from citydesk.llm.transducers import Arc, Transducer
 
-Tag = IntEnum("Tag", "WORD SLUR STRESS HARM INTENT TARGET NEGATION REPORT QUOTE PAUSE INSULT THREAT")
-_ATTACKS = (Tag.INSULT, Tag.THREAT)
+Tag = IntEnum("Tag", "WORD SLUR MILD STRESS HARM INTENT TARGET SELF NEGATION REPORT QUOTE PAUSE INSULT JIBE THREAT")
+_ATTACKS = (Tag.INSULT, Tag.JIBE, Tag.THREAT)
 
 # Words that insult wherever they occur, and words that often mean something harmless.
 _SLURS = """arschloch asshole assholes bastard bastards bitch connard cretin dickhead dumbass estúpido fuck gilipollas
@@ -38,6 +39,7 @@ _CLASSES = {
     Tag.HARM: "behead burn destroy hang hurt kill lynch matar murder punch rape shoot stab strangle töten tuer",
     Tag.INTENT: "go going gonna must shall should vais voy wanna want werde will would",
     Tag.TARGET: "dich du eres he her him she them they toi tu tú u usted vous you your yourself yourselves",
+    Tag.SELF: "i ich je nosotros nous we wir yo",
     Tag.NEGATION: "cannot hardly jamais kein keine neither never nicht niemals no nobody nor not nunca pas",
     Tag.REPORT: "according alleged called calls claimed dijo dit quoted reported said sagte says shouted told wrote",
     Tag.QUOTE: '" “ ” „ « »',
@@ -51,9 +53,9 @@ _TOKEN = re.compile(r'[^\W_]+|[,:"“”„«»]')
 
 
 def _insult(stressed: bool, tag: Tag) -> Iterator[Arc]:
-    """A slur may be an insult, and weighs more after a stress word or another slur."""
-    if tag is Tag.SLUR:
-        yield False, Tag.INSULT, 1.5 if stressed else 1
+    """A slur may be an insult and a mild word a jibe. After a stress word or a slur, either is a weightier insult."""
+    if tag in (Tag.SLUR, Tag.MILD):
+        yield False, Tag.INSULT if stressed or tag is Tag.SLUR else Tag.JIBE, 1.5 if stressed else 1
     yield tag in (Tag.SLUR, Tag.STRESS), tag, 1
 
 
@@ -72,13 +74,17 @@ def _one_attack(seen: bool, tag: Tag) -> Iterator[Arc]:
 def _target(reach: int, tag: Tag) -> Iterator[Arc]:
     """An attack doubles if a person is named up to five words before it or three after; a threat needs one.
 
-    A negative state has taken the double weight on credit, and counts the words left to name the person.
+    A jibe counts only up to three words after the person. A negative state has taken the double weight on credit, and
+    counts the words left to name the person.
     """
     if tag is Tag.TARGET:
         yield 5, tag, 1
     elif reach < 0:
         if reach < -1 and tag is not Tag.PAUSE:
             yield reach + 1, tag, 1
+    elif tag is Tag.JIBE:
+        if reach >= 3:
+            yield 0, tag, 2
     elif tag in _ATTACKS:
         yield 0, tag, 2 if reach else 1 if tag is Tag.INSULT else 0.1
         yield -3, tag, 2
@@ -95,19 +101,21 @@ def _negation(reach: int, tag: Tag) -> Iterator[Arc]:
 
 
 def _reported(voice: str, tag: Tag) -> Iterator[Arc]:
-    """An attack inside quotes, or after a verb of saying, is not the writer's own."""
+    """An attack inside quotes, or after a verb of saying, is not the writer's own, unless the writer did the saying."""
+    is_own = voice not in ("quoted", "reported")
     if tag is Tag.QUOTE:
         yield "own" if voice == "quoted" else "quoted", tag, 1
     elif tag is Tag.REPORT and voice == "own":
         yield "reported", tag, 1
+    elif is_own:
+        yield "writer" if tag is Tag.SELF else "near writer" if voice == "writer" and tag is Tag.WORD else "own", tag, 1
     else:
-        yield voice, tag, 0.2 if voice != "own" and tag in _ATTACKS else 1
+        yield voice, tag, 0.2 if tag in _ATTACKS else 1
 
 
-@cache
-def clause_grammar() -> Transducer:
-    """The composition of all rules. It accepts the readings of a clause that hold exactly one attack."""
-    rules = [
+def clause_rules() -> list[Transducer]:
+    """The rules in the order in which they rewrite a clause."""
+    return [
         Transducer.from_rule(Tag, False, _insult),
         Transducer.from_rule(Tag, 1, _threat),
         Transducer.from_rule(Tag, False, _one_attack, bool),
@@ -115,7 +123,12 @@ def clause_grammar() -> Transducer:
         Transducer.from_rule(Tag, 0, _negation),
         Transducer.from_rule(Tag, "own", _reported),
     ]
-    return reduce(Transducer.compose, rules)
+
+
+@cache
+def clause_grammar() -> Transducer:
+    """The composition of all rules. It accepts the readings of a clause that hold exactly one attack."""
+    return reduce(Transducer.compose, clause_rules())
 
 
 @dataclass(frozen=True)
@@ -135,21 +148,22 @@ class Lexicon:
         terms = "|".join(map(re.escape, [*self.words, *self.stems, *_CLASSES[Tag.HARM].split()]))
         return f"(?:^|[^a-z])(?:{terms})"
 
-    def _readings(self, token: str) -> list[tuple[Tag, float]]:
+    def readings(self, token: str) -> list[tuple[Tag, float]]:
+        """The tags that a token in lower case may have, each with its weight."""
         confidence = self.words.get(token)
         if confidence is None and (stem := self._stem.match(token)):
             confidence = self.stems[stem[0]]
         plain = (_TAGS.get(token, Tag.WORD), 1.0)
-        return [plain, (Tag.SLUR, confidence)] if confidence else [plain]
+        return [plain, (Tag.MILD if token in _MILD_SLURS else Tag.SLUR, confidence)] if confidence else [plain]
 
     def _line_weights(self, line: str) -> Iterator[float]:
         line, quoted = line.replace("’", "'"), False
         for short, full in _CONTRACTIONS.items():
             line = line.replace(short, full)
         for clause in _CLAUSE_END.split(line):
-            lattice = list(map(self._readings, _TOKEN.findall('"' * quoted + clause)))
+            lattice = list(map(self.readings, _TOKEN.findall('"' * quoted + clause)))
             quoted = sum(readings[0][0] is Tag.QUOTE for readings in lattice) % 2 == 1
-            if any(readings[-1][0] in (Tag.SLUR, Tag.HARM) for readings in lattice):
+            if any(readings[-1][0] in (Tag.SLUR, Tag.MILD, Tag.HARM) for readings in lattice):
                 yield clause_grammar().best_weight(lattice)
 
     def clause_weights(self, texts: pa.Array) -> list[list[float]]:

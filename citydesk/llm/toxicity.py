@@ -21,7 +21,6 @@ from citydesk.llm.tables import Keep, text_digest, working_tables
 from citydesk.session import spread
 
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 2_000
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = range(4, 11)
@@ -60,7 +59,10 @@ class ToxicityModel:
 
 
 def _learn_lexicon(examples: DataFrame, keep: Keep) -> Lexicon:
-    """The seed words reweighed, and the words and stems that toxic documents use far more than others do."""
+    """The seed words reweighed, and the words and stems that toxic documents use far more than others do.
+
+    All of them are kept; the bound on the examples is what bounds their number.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
     uses = keep(
         examples.select("toxic", F.explode(words).alias("word"))
@@ -89,10 +91,9 @@ def _learn_lexicon(examples: DataFrame, keep: Keep) -> Lexicon:
     )
     telling = (toxic / share >= _MIN_RATIO * clean / (1 - share)) & (significance >= _MIN_SIGNIFICANCE)
     is_seed = ~F.col("stem") & F.col("word").isin(*SEED_WORDS)
-    ranked = terms.where(telling | is_seed).orderBy(is_seed.desc(), significance.desc(), "word", "stem")
 
     learned: dict[bool, dict[str, float]] = {False: dict(SEED_WORDS), True: {}}
-    for term in ranked.take(MAX_TERMS):
+    for term in sorted(terms.where(telling | is_seed).collect()):
         # The share of toxic uses, after two made-up uses at the weight that the term had before.
         before = learned[term["stem"]].get(term["word"], 0.5)
         learned[term["stem"]][term["word"]] = (term["toxic"] + 2 * before) / (term["total"] + 2)

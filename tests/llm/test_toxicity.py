@@ -1,13 +1,15 @@
 """The abusive sentences here are made up for the tests."""
 
 from itertools import product
+from math import prod
+from random import Random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from citydesk.llm import queries, toxicity
-from citydesk.llm.abuse_grammar import Lexicon
+from citydesk.llm.abuse_grammar import Lexicon, clause_rules
 from citydesk.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, with_toxicity
 from citydesk.llm.transducers import Transducer
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
@@ -50,7 +52,13 @@ def test_a_composition_weighs_like_its_parts_run_one_after_the_other():
         ("I would never hurt you", [0.3]),
         ("I will kill the process", [0.15]),
         ("Those shoes hurt you", []),
-        ("Take out the trash", [0.4]),
+        ("Take out the trash", []),
+        ("You take out the trash", []),
+        ("You are trash", [0.8]),
+        ("I said I will kill you", [3]),
+        ("I told you, you are a stupid idiot", [3]),
+        ("I have said that you are an idiot", [2]),
+        ("I think he said you are an idiot", [0.4]),
         ("An idiomatic scumble", []),
     ],
 )
@@ -58,6 +66,25 @@ def test_a_clause_is_weighed_by_its_target_negation_and_voice(text, weights):
     assert Lexicon().clause_weights(pa.array(["fine", text])) == [[], pytest.approx(weights)]
 
 
+def test_the_grammar_weighs_a_clause_like_every_path_through_its_rules_one_after_the_other():
+    random, rules, lexicon = Random(0), clause_rules(), Lexicon(stems={"zorbl": 0.7})
+    words = 'the the idiot estúpido zorblish trash total kill töten will you i not said " ,'.split()
+    clauses = [random.choices(words, k=random.randint(1, 7)) for _ in range(500)]
+    expected = []
+    for clause in clauses:
+        choices = [list(zip(*choice)) for choice in product(*map(lexicon.readings, clause))]
+        readings = [(tags, prod(weights)) for tags, weights in choices]
+        for rule in rules:
+            readings = [(output, weight * more) for tags, weight in readings for output, more in paths(rule, tags)]
+        expected.append(pytest.approx(sorted(weight for _, weight in readings)[-1:]))
+    assert lexicon.clause_weights(pa.array([" ".join(clause).upper() for clause in clauses])) == expected
+
+
+def test_the_fitted_model_needs_a_target_for_a_mild_word_and_holds_writers_to_what_they_said(spark, corpus):
+    texts = ["Take out the trash", "I said I will kill you", "I told you, you are a stupid idiot", "You are trash"]
+    assert set(by_id(drop_toxic(documents(spark, texts), queries.toxicity_model(spark, corpus)), "text")) == {0}
+
+
 def test_the_untrained_model_drops_abuse_and_keeps_mentions_and_odd_texts(spark):
     texts = ["You are an idiot", "I will kill you", "You are not an idiot", 'She wrote "you idiot"', *ODD_TEXTS]
     assert set(by_id(drop_toxic(documents(spark, texts)), "text")) == set(range(2, len(texts)))
