@@ -3,6 +3,9 @@
 Tasks compare the members of a bucket and pass on only a spanning set of the links they find. A crowded bucket is
 compared in parts, which already connects a crowd of near copies. Only the members that this leaves outside the
 bucket's largest class are then compared with all the others, a pair of parts to a task, so that no link is lost.
+
+Pages that share a template crowd a bucket without being similar. Where they can be proved to be *loners*, no two of
+which are similar, they are not compared with each other, and the work on such a crowd grows only with its size.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ from citydesk.operators.lookup import look_up
 
 # Given rows, and the offsets that part them into groups, yields the nodes of pairs that are similar within a group.
 Compare = Callable[[pa.Table, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Given a stored table of nodes and their roots, returns nodes of which no two with different roots are similar.
+FindLoners = Callable[[DataFrame], DataFrame]
+
+# Up to so many parts, comparing them all costs less than looking for loners. The classes are the same.
+_FEW_PARTS = 2
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -53,8 +61,22 @@ def _part(n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), n_parts)
 
 
-def _remaining_cells(crowd: DataFrame, part_size: int, keep: Keep) -> DataFrame | None:
-    """Cells in which each member outside its bucket's largest class meets every other member; none if there is none."""
+def _with_loners(members: DataFrame, part_size: int, find_loners: FindLoners, keep: Keep) -> DataFrame:
+    """Set ``is_loner``, and give those members ``n_lone`` parts of their own in the place of their ``n_loose``."""
+    is_large = F.col("n_loose") > _FEW_PARTS
+    members = keep(members.drop("is_loner", "n_lone"))
+    loners = keep(find_loners(keep(members.where(is_large).select("node", "root").distinct())))
+    marked = join_evenly(members, loners.withColumn("is_loner", F.lit(True)), "node", "left")
+    marked = keep(marked.withColumn("is_loner", is_large & F.isnotnull("is_loner")).drop("n_loose"))
+    sizes = marked.where("root != core").groupBy("bucket").agg(
+        F.expr(f"ceil(sum(if(is_loner, 0, weight)) / {part_size}) AS n_loose"),
+        F.expr(f"ceil(sum(if(is_loner, weight, 0)) / {part_size}) AS n_lone"),
+    )
+    return join_evenly(marked, keep(sizes), "bucket")
+
+
+def _remaining_cells(crowd: DataFrame, part_size: int, find_loners: FindLoners | None, keep: Keep) -> DataFrame | None:
+    """Cells in which every two members meet, unless both are loners or in their bucket's largest class; or none."""
     classes = crowd.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
     sizes = classes.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("core"),
@@ -64,19 +86,31 @@ def _remaining_cells(crowd: DataFrame, part_size: int, keep: Keep) -> DataFrame
     divided = keep(sizes.where("n_loose > 0"))
     if divided.isEmpty():
         return None
-    in_core, n_core, n_loose = F.col("root") == F.col("core"), F.col("n_core"), F.col("n_loose")
-    paired = join_evenly(crowd, divided, "bucket").select(
-        "bucket",
-        "node",
-        F.when(in_core, n_loose + _part(n_core)).otherwise(_part(n_loose)).alias("part"),
-        F.explode(F.sequence(F.lit(0), F.when(in_core, n_loose).otherwise(n_loose + n_core) - 1)).alias("partner"),
+    members = join_evenly(crowd, divided, "bucket").withColumns({"is_loner": F.lit(False), "n_lone": F.lit(0)})
+    if find_loners and not divided.where(F.col("n_loose") > _FEW_PARTS).isEmpty():
+        members = _with_loners(members, part_size, find_loners, keep)
+
+    # The loose parts come first, then those of the loners, then the core's.
+    n_loose, n_lone, n_core = map(F.col, ("n_loose", "n_lone", "n_core"))
+    in_core, is_loner, step = F.col("root") == F.col("core"), F.col("is_loner"), F.col("step")
+    first = F.when(in_core, n_loose + n_lone).when(is_loner, n_loose).otherwise(0)
+    n_own = F.when(in_core, n_core).when(is_loner, n_lone).otherwise(n_loose)
+    n_skipped = F.when(in_core | is_loner, n_own).otherwise(0)
+    steps = F.explode(F.sequence(F.lit(0), n_loose + n_lone + n_core - n_skipped - 1))
+    paired = members.withColumn("step", steps).withColumns(
+        {"part": first + _part(n_own), "partner": F.when(step < first, step).otherwise(step + n_skipped)}
     )
     cell = F.shiftleft(F.least("part", "partner"), 32) + F.greatest("part", "partner")
     return paired.select("bucket", "node", cell.alias("cell"))
 
 
 def classes_within_buckets(
-    members: DataFrame, compare: Compare, part_size: int, keep: Keep, contents: DataFrame | None = None
+    members: DataFrame,
+    compare: Compare,
+    part_size: int,
+    keep: Keep,
+    contents: DataFrame | None = None,
+    find_loners: FindLoners | None = None,
 ) -> DataFrame:
     """The components of all links that ``compare`` finds within buckets, as ``node`` and ``root``.
 
@@ -99,7 +133,7 @@ def classes_within_buckets(
         return classes
 
     crowd = look_up(join_evenly(members, crowded, "bucket", "left_semi"), classes, "node")
-    remaining = _remaining_cells(crowd.withColumn("root", F.coalesce("root", "node")), part_size, keep)
+    remaining = _remaining_cells(crowd.withColumn("root", F.coalesce("root", "node")), part_size, find_loners, keep)
     if remaining is None:
         return classes
     return connected_components(classes.union(_links(remaining, compare, contents)), keep)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm.batches import ship_library
-from citydesk.llm.tables import Keep
+from citydesk.llm.tables import Keep, join_evenly
 
 LINKS = "node long, root long"
 LINKS_PER_TASK = 1_000_000
@@ -47,8 +47,9 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _hook(links: DataFrame, keep: Keep) -> DataFrame:
     """Move both ends of every link to the smallest root that either has, which shortens chains by half."""
-    best = keep(links.groupBy("node").agg(F.min("root").alias("best"))).hint("merge")
-    ends = links.join(best, "node").join(best.toDF("root", "further"), "root", "left")
+    best = keep(links.groupBy("node").agg(F.min("root").alias("best")))
+    # All links of a giant component may have the same root.
+    ends = join_evenly(links, best.toDF("root", "further"), "root", "left").join(best.hint("merge"), "node")
     both = F.col("best"), F.coalesce("further", "root")
     moved = ends.select(F.explode(F.array("node", F.greatest(*both))).alias("node"), F.least(*both).alias("root"))
     return moved.where("node != root").distinct()

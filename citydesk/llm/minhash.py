@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import binary_array, map_slices, text_function, whole_text
+from citydesk.llm.batches import binary_array, map_slices, run_starts, text_function, whole_text
 from citydesk.llm.buckets import class_id, classes_within_buckets, first_of_classes, holders
 from citydesk.llm.tables import Keep, attach, join_evenly, stored, text_digest, working_tables
 from citydesk.llm.words import Words, mix
@@ -94,19 +94,48 @@ class MinHash:
             left, right = np.nonzero(np.triu(overlaps / unions >= self.threshold, 1))
             yield nodes[start + left], nodes[start + right]
 
-    def verified_classes(self, banded: DataFrame, texts_of: Callable[[DataFrame], DataFrame], keep: Keep) -> DataFrame:
+    def _readings(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Every way of taking shingles by which two texts may reach the threshold."""
+        return [self._text_shingles(texts)]
+
+    def _list_shingles(self, batch: pa.RecordBatch) -> list:
+        found = []
+        for number, (shingles, offsets) in enumerate(self._readings(batch["text"])):
+            text = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            in_order = shingles[np.lexsort([shingles, text])].view(np.int64)
+            columns = np.stack([text, np.full_like(text, number), in_order])
+            found.append(columns[:, run_starts(*columns)])
+        text, reading, shingle = map(np.ascontiguousarray, np.hstack(found))
+        return [batch["node"].take(text), batch["root"].take(text), reading, shingle]
+
+    def _loners(self, nodes: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+        """The nodes whose rarest shingles no other class has, which is the prefix filter of Xiao et al. (2008).
+
+        At a Jaccard similarity of ``t``, the smaller of two sets shares at least ``2t / (1 + t)`` of its shingles.
+        """
+        schema = "node long, root long, reading long, shingle long"
+        held = keep(map_slices(join_evenly(texts, nodes, "node"), self._list_shingles, schema))
+        spread = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
+        marked = join_evenly(held, keep(spread.where("is_shared")), "shingle", "left")
+        may_link = F.count("is_shared") >= F.floor(F.count("*") * 2 * self.threshold / (1 + self.threshold))
+        readings = marked.groupBy("node", "reading").agg(may_link.alias("may_link"))
+        return readings.groupBy("node").agg(F.bool_or("may_link").alias("any")).where(~F.col("any")).select("node")
+
+    def verified_classes(
+        self, postings: DataFrame, texts_of: Callable[[DataFrame], DataFrame], keep: Keep
+    ) -> DataFrame:
         """``node`` and ``root`` for the components of similar texts.
 
-        ``banded`` is a stored table of ``node``, ``bands`` and ``weight``. Given a table of nodes, ``texts_of`` returns
-        each once with its ``text``; only texts that collide with another are ever fetched or shuffled.
+        ``postings`` has a row for each ``band`` of a ``node``, with its ``weight``. Given a table of nodes,
+        ``texts_of`` returns each once with its ``text``; only texts that collide are ever fetched or shuffled.
         """
-        postings = banded.select("node", "weight", F.explode("bands").alias("band"))
         ends = postings.groupBy("band").agg(F.min("node").alias("bucket"), F.max("node").alias("last"))
         collisions = keep(ends.where("bucket < last").drop("last"))
         # Bands with the same smallest member form one bucket, so near copies meet once rather than once per band.
         members = keep(join_evenly(postings, collisions, "band").drop("band").distinct())
         texts = keep(texts_of(members.select("node").distinct()))
-        return classes_within_buckets(members, self._similar_pairs, self.part_size, keep, texts)
+        find_loners = partial(self._loners, texts=texts, keep=keep)
+        return classes_within_buckets(members, self._similar_pairs, self.part_size, keep, texts, find_loners)
 
     def with_classes(self, docs: DataFrame) -> DataFrame:
         """Add ``class_id``: the smallest ``doc_id`` that a chain of similar documents leads to.
@@ -129,7 +158,7 @@ class MinHash:
                 found = join_evenly(texts, keep(wanted), "node", "left_semi")
                 return found.select("node", "text").dropDuplicates(["node"])
 
-            classes = self.verified_classes(banded, texts_of, keep)
+            classes = self.verified_classes(banded.selectExpr("node", "weight", "explode(bands) band"), texts_of, keep)
             groups = stored(first_of_classes(nodes, classes, keep).drop("root"))
         return attach(docs, text_digest(), groups, lambda group: {"class_id": class_id(group)})
 

@@ -3,11 +3,13 @@
 *Paragraphs*, which are lines, are banded by MinHash. Colliding paragraphs are joined, their exact Jaccard similarity is
 verified, and each component of similar paragraphs stays only in its first document. That finds edited copies.
 
-Short paragraphs are joined with their neighbours into *runs* that are long enough, and these are treated alike.
+Short paragraphs are joined with their neighbours into *runs* that are long enough, and these are treated alike. Bands
+ignore line breaks, so a copy may be broken into lines differently. Among very short lines, runs begin and end only at
+borders that the content chooses, so a word is banded a bounded number of times however short the lines are.
 
-A passage that was pasted into the middle of a paragraph, or whose lines were broken anew, leaves no paragraph or run
-similar to another. So *windows* of words that slide over the text are banded as well, by a single MinHash value, which
-neighbouring windows mostly share. Windows that collide are then compared by the hash of all their words.
+A passage that was pasted into the middle of a paragraph leaves no paragraph or run similar to another. So *windows* of
+words that slide over the text are banded as well, by a single MinHash value, which neighbouring windows mostly share.
+Windows that collide are then compared by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import map_slices, offsets_of, ranges, spans_of_weight, text_function, whole_text
+from citydesk.llm.batches import map_slices, offsets_of, ranges, run_starts, spans_of_weight, text_function, whole_text
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash, _overlaps
 from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, text_digest, working_tables
@@ -32,6 +34,9 @@ from citydesk.operators.lookup import broadcast_if_small
 MIN_WORDS = 50
 PARAGRAPH_SIMILARITY = MinHash(permutations=64)
 
+_SHORT_LINE = 8
+_EDGE_WORDS = 3
+_VARIANT_BITS = 8
 _WORDS_PER_BANDING = 2**16
 _SKETCHES = """
     doc_id long, digest long, window_bands array<long>,
@@ -59,10 +64,24 @@ def _paragraphs(words: Words) -> list[np.ndarray]:
     return [column[lines[2] > lines[1]] for column in lines]
 
 
+def _units(words: Words, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last paragraph of each of the units that runs are made of.
+
+    A paragraph that is not short is a unit. A short one begins a unit if its hash is below that of all lines near it.
+    """
+    place, hashes = first + (text + 1) * _SHORT_LINE, words.hash_of(first, last)
+    claims = np.full(place.max(initial=0) + _SHORT_LINE, np.iinfo(np.uint64).max)
+    claims[place] = hashes
+    is_long, shifts = last - first >= _SHORT_LINE, filter(None, range(1 - _SHORT_LINE, _SHORT_LINE))
+    begins = is_long | np.roll(is_long, 1) | np.all([hashes < claims[place + shift] for shift in shifts], axis=0)
+    begins[run_starts(text)] = True
+    return np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
+
+
 def _runs(text: np.ndarray, first: np.ndarray, last: np.ndarray, min_words: int, ample_words: float) -> np.ndarray:
-    """The first and last paragraph of the shortest runs of ``min_words`` words that start or end at each paragraph.
+    """The first and last unit of the shortest runs of ``min_words`` words that start or end at each unit.
 
-    A copy that lost words may need a paragraph more than its original, so runs also grow on to ``ample_words``.
+    A copy that lost words may need a unit more than its original, so runs also grow on to ``ample_words``.
     """
     lowest, highest = np.searchsorted(text, text), np.searchsorted(text, text, "right") - 1
     near, far = (np.searchsorted(last, first + n) for n in (min_words, ample_words))
@@ -74,19 +93,12 @@ def _runs(text: np.ndarray, first: np.ndarray, last: np.ndarray, min_words: int,
     return np.stack(np.divmod(np.unique(head * len(text) + tail), len(text)))
 
 
-def _places(counts: np.ndarray) -> np.ndarray:
-    """An odd factor for each paragraph of runs of so many paragraphs, which ties a hash to that place in such a run.
-
-    Runs that merely overlap thus share nothing. Otherwise they would chain a whole document into one component.
-    """
-    run, place = ranges(np.zeros_like(counts), counts)
-    return mix(((counts[run] - 1 << 32) + place).astype(np.uint64)) | 1
-
-
-def _run_shingles(words: Words, n: int, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple:
+def _by_paragraph(words: Words, n: int, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple:
     """The shingles of paragraphs that form runs of ``counts`` each, tied to their places, and the runs' offsets."""
+    run, place = ranges(np.zeros_like(counts), counts)
+    factors = mix(((counts[run] << 32) + place).astype(np.uint64)) | 1
     shingles, offsets = words.shingles(n, first, last)
-    return shingles * np.repeat(_places(counts), np.diff(offsets)), offsets[offsets_of(counts)]
+    return shingles * np.repeat(factors, np.diff(offsets)), offsets[offsets_of(counts)]
 
 
 def _jaccard(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -95,31 +107,53 @@ def _jaccard(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class _RunSimilarity(MinHash):
-    """Runs of equally many paragraphs are similar if they reach the threshold paragraph by paragraph or read through.
+    """Runs are similar if they reach the threshold when read through, or paragraph by paragraph.
 
-    Their first paragraphs, and their last, must also have half their words in common, so that a copy does not take an
-    unrelated line beside it along.
+    They must also begin and end alike, with most of their outermost words or half the words of their outermost
+    paragraphs. So a copy does not take an unrelated line along, and runs that merely overlap are not chained.
     """
 
+    def _readings(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        words = Words(texts)
+        text, first, last, _, _ = _paragraphs(words)
+        return [*super()._readings(texts), _by_paragraph(words, self.shingle_words, first, last, np.bincount(text))]
+
     def _similar_pairs(self, rows: pa.Table, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         nodes, texts, n = rows["node"].to_numpy(), rows["text"], self.shingle_words
         for start, end in pairwise(offsets):
             words = Words(texts[start:end])
             text, first, last, _, _ = _paragraphs(words)
-            counts = np.bincount(text)
-            possible = np.triu(counts[:, None] == counts, 1)
-            similar = possible & (_jaccard(*_run_shingles(words, n, first, last, counts)) >= self.threshold)
-            if counts.max() > 1:
-                if (similar != possible).any():
-                    read_through = _jaccard(*words.shingles(n, words.offsets[:-1], words.offsets[1:]))
-                    similar |= possible & (read_through >= self.threshold)
-                for edge in (np.cumsum(counts) - counts, np.cumsum(counts) - 1):
-                    if similar.any():
-                        similar &= _jaccard(*words.shingles(1, first[edge], last[edge])) >= 1 / 3
-            left, right = np.nonzero(similar)
+            counts, lows, highs = np.bincount(text), words.offsets[:-1], words.offsets[1:]
+            similar = _jaccard(*words.shingles(n, lows, highs)) >= self.threshold
+            if (~similar & (counts[:, None] == counts) & (counts > 1)).any():
+                similar |= _jaccard(*_by_paragraph(words, n, first, last, counts)) >= self.threshold
+            is_run = (counts[:, None] > 1) | (counts > 1)
+            steps = np.minimum(np.arange(_EDGE_WORDS)[:, None], highs - lows - 1)
+            for outermost, edge in ((lows + steps, counts.cumsum() - counts), (highs - 1 - steps, counts.cumsum() - 1)):
+                n_equal = sum(word[:, None] == word for word in words.hashes[outermost])
+                if (doubtful := similar & is_run & (2 * n_equal < _EDGE_WORDS)).any():
+                    similar &= ~doubtful | (_jaccard(*words.shingles(1, first[edge], last[edge])) >= 1 / 3)
+            left, right = np.nonzero(np.triu(similar, 1))
             yield nodes[start + left], nodes[start + right]
 
 
+def _with_variants(bands: np.ndarray, text: np.ndarray, node: np.ndarray, extents: tuple) -> np.ndarray:
+    """The bands, a row for each run, with their lowest bits replaced by a *variant* that says which runs have them.
+
+    Runs that overlap share bands by their common words alone. They get one variant together, which an unchanged copy
+    of that place gets too, so only a band with several variants is a reason to compare anything.
+    """
+    order = np.argsort((bands + text.view(np.uint64)[:, None]).ravel())
+    band, run = bands.ravel()[order], order // bands.shape[1]
+    starts = run_starts(band, text[run])
+    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(run)))
+    overlap = np.maximum.reduceat(extents[0][run], starts) < np.minimum.reduceat(extents[1][run], starts)
+    variant = mix(band + np.where(overlap[group], np.add.reduceat(node[run], starts)[group], node[run]))
+    tagged = np.empty_like(band)
+    tagged[order] = band << _VARIANT_BITS | variant % 2**_VARIANT_BITS
+    return tagged.view(np.int64)
+
+
 def _sketch(batch: pa.RecordBatch, min_words: int, similarity: MinHash) -> list:
     words = Words(batch["text"])
     text, _, _, band = _windows(words, min_words)
@@ -128,21 +162,21 @@ def _sketch(batch: pa.RecordBatch, min_words: int, similarity: MinHash) -> list:
     window_bands = _per_text(text[changes], band[changes], len(batch))
 
     text, first, last, start, end = _paragraphs(words)
-    runs = _runs(text, first, last, min_words, min_words / similarity.threshold)
-
-    def banded(head: np.ndarray, tail: np.ndarray) -> pa.Array:
-        counts = tail - head + 1
-        _, line = ranges(head, counts)
-        node = np.add.reduceat(words.hash_of(first[line], last[line]) * _places(counts), offsets_of(counts)[:-1])
-        shingles = _run_shingles(words, similarity.shingle_words, first[line], last[line], counts)
-        return pa.StructArray.from_arrays(
-            [node.view(np.int64), start[head], end[tail], counts > 1, *similarity.bands(*shingles)],
-            ["node", "start", "end", "is_run", "bands", "weight"],
-        )
-
-    spans = list(spans_of_weight(last[runs[1]] - first[runs[0]], _WORDS_PER_BANDING)) or [slice(0)]
-    paragraphs = pa.concat_arrays([banded(*runs[:, span]) for span in spans])
-    return [batch["doc_id"], batch["digest"], window_bands, _per_text(text[runs[0]], paragraphs, len(batch))]
+    heads, tails = _units(words, text, first, last)
+    runs = _runs(text[heads], first[heads], last[tails], min_words, min_words / similarity.threshold)
+    head, tail, n_bands = heads[runs[0]], tails[runs[1]], similarity.banding[0]
+    text, first, last, node = text[head], first[head], last[tail], words.hash_of(first[head], last[tail])
+
+    spans = list(spans_of_weight(last - first, _WORDS_PER_BANDING)) or [slice(0)]
+    banded = [similarity.bands(*words.shingles(similarity.shingle_words, first[span], last[span])) for span in spans]
+    bands = np.concatenate([lists.flatten().to_numpy() for lists, _ in banded]).view(np.uint64).reshape(-1, n_bands)
+    offsets = np.arange(len(node) + 1) * n_bands
+    tagged = pa.ListArray.from_arrays(offsets, _with_variants(bands, text, node, (first, last)))
+    paragraphs = pa.StructArray.from_arrays(
+        [node.view(np.int64), start[head], end[tail], tail > head, tagged, np.concatenate([w for _, w in banded])],
+        ["node", "start", "end", "is_run", "bands", "weight"],
+    )
+    return [batch["doc_id"], batch["digest"], window_bands, _per_text(text, paragraphs, len(batch))]
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame, keep: Keep) -> DataFrame:
@@ -161,7 +195,11 @@ def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, similarity: MinHa
         found = _fetch(texts, by_text, keep).select("text", F.inline("all"))
         return found.selectExpr("node", "substring(text, int(start) + 1, int(end - start)) AS text")
 
-    classes = _RunSimilarity(*astuple(similarity)).verified_classes(paragraphs, texts_of, keep)
+    band, variant = F.shiftright("tagged", _VARIANT_BITS), F.pmod("tagged", F.lit(2**_VARIANT_BITS))
+    postings = paragraphs.selectExpr("node", "weight", "explode(bands) AS tagged").withColumn("band", band)
+    varied = postings.groupBy("band").agg((F.min(variant) < F.max(variant)).alias("is_varied")).where("is_varied")
+    colliding = keep(join_evenly(postings.drop("tagged"), keep(varied.select("band")), "band", "left_semi"))
+    classes = _RunSimilarity(*astuple(similarity)).verified_classes(colliding, texts_of, keep)
     clusters = keep(first_of_classes(keep(holders(paragraphs, F.col("node"))), classes, keep))
     repeated = join_evenly(paragraphs, clusters, "node")
     return repeated.select("digest", "start", "end", "is_run", F.col("root").alias("cluster"), "first_id").distinct()
@@ -207,7 +245,8 @@ def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHas
 
     Each has a ``start`` and an ``end`` in code points, a ``kind`` (``paragraph``, ``run`` or ``window``), the
     ``cluster`` of its copies, and ``first_id``, the smallest id among the documents that hold one. Stretches may
-    overlap. What repeats only inside one document is not listed, and a row without an id has no repeats.
+    overlap. What repeats only inside one document is not listed, and a row without an id has no repeats. The work on a
+    text grows with its length alone, also where it is a list of single words.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text")

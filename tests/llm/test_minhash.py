@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from citydesk.llm import buckets
 from citydesk.llm.minhash import MinHash
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, edited, jaccard, prose, shingle_set
 
@@ -47,5 +48,22 @@ def test_pairs_inside_a_crowd_of_less_similar_texts_are_all_found(spark):
     assert by_id(MinHash(part_size=8).with_classes(documents(spark, texts)), "class_id") == expected
 
 
+def test_the_work_on_pages_of_one_template_grows_with_their_number(spark, monkeypatch):
+    remaining_cells, n_rows = buckets._remaining_cells, []
+
+    def counting(*arguments):
+        cells = remaining_cells(*arguments)
+        n_rows.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(buckets, "_remaining_cells", counting)
+    for n_pages in (300, 600):
+        # The last three have so little text of their own that they are similar to each other.
+        texts = [f"{prose(0, 160)} {prose(1 + n, 41 if n < n_pages - 3 else 19)}" for n in range(n_pages)]
+        texts += [edited(text, seed, 1) for seed, text in enumerate(texts[: n_pages // 10])]
+        assert by_id(MinHash(part_size=4).with_classes(documents(spark, texts)), "class_id") == plain_classes(texts)
+    assert n_rows[1] < 2.5 * n_rows[0]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert MinHash().with_classes(documents(spark, [])).collect() == []

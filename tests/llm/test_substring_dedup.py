@@ -1,16 +1,44 @@
+import json
 import re
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from citydesk.llm import minhash
+from citydesk.llm import minhash, queries, substring_dedup
 from citydesk.llm.buckets import classes_within_buckets
 from citydesk.llm.substring_dedup import drop_repeats, with_repeats
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, edited, jaccard, prose, shingle_set
 
 
+def plain_runs(text, n):
+    """The span and lines of every run that is too short, or not yet ample, without its first or its last line."""
+    lines = list(re.finditer(".+", text))
+    lines, sizes = zip(*[(line, size) for line in lines if (size := len(line[0].split()))])
+    for head, tail in combinations_with_replacement(range(len(lines)), 2):
+        n_words = sum(sizes[head : tail + 1])
+        if n_words >= n and n_words - max(sizes[head], sizes[tail]) < n / 0.8:
+            yield lines[head].start(), lines[tail].end(), [line[0] for line in lines[head : tail + 1]]
+
+
+def describe_run(lines):
+    words = " ".join(lines).split()
+    by_line = {(len(lines), place, shingle) for place, line in enumerate(lines) for shingle in shingle_set(line)}
+    edges = [(set(enumerate(words[::step][:3])), set(lines[::step][0].split())) for step in (1, -1)]
+    return (shingle_set(" ".join(lines)), by_line), edges, len(lines)
+
+
+def are_similar_runs(left, right):
+    edges = (len(a[0] & b[0]) >= 2 or jaccard(a[1], b[1]) >= 1 / 3 for a, b in zip(left[1], right[1]))
+    return max(map(jaccard, left[0], right[0])) >= 0.8 and (left[2] == right[2] == 1 or all(edges))
+
+
+def covered(spans):
+    return {(key, position, first) for key, start, end, first in spans for position in range(start, end)}
+
+
 def test_copied_edited_and_pasted_passages_stay_only_in_the_first_document(spark):
     paragraph, passage, short = prose(1, 90) + ".", prose(2, 50) + ".", prose(3, 49)
     words = paragraph.split(" ")
@@ -39,7 +67,7 @@ def test_copied_edited_and_pasted_passages_stay_only_in_the_first_document(spark
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_repeats_match_all_pairs_of_paragraphs_and_all_windows(spark):
+def test_repeats_match_all_pairs_of_paragraphs_and_runs_and_all_windows(spark):
     random, n = Random(0), 12
     stock = [prose(seed, random.randint(8, 70)) for seed in range(25)]
     texts = []
@@ -47,16 +75,20 @@ def test_repeats_match_all_pairs_of_paragraphs_and_all_windows(spark):
         parts = [edited(random.choice(stock), random.randrange(999), random.choice([0, 0, 1, 3])) for _ in range(3)]
         parts += [prose(1000 + number, 20), stock[0] * (number % 3 == 0)]
         texts.append("".join(part + random.choice(" \n\n") for part in random.sample(parts, 5)))
-    texts += texts[:5]
+    reflowed = (edited(text, 5, 1).split() for text in stock if len(text.split()) >= 20)
+    texts += texts[:5] + [f"{' '.join(words[:9])}\n{' '.join(words[9:])}" for words in reflowed]
     found = by_id(with_repeats(documents(spark, texts), min_words=n), "repeats")
 
-    lines = [(key, line) for key, text in enumerate(texts) for line in re.finditer(".+", text)]
-    paragraphs = {(key, *line.span()): shingle_set(line[0]) for key, line in lines if len(line[0].split()) >= n}
-    roots = components(paragraphs, lambda left, right: jaccard(left, right) >= 0.8)
+    def spans_of(kind):
+        return {(key, r["start"], r["end"], r["first_id"]) for key in found for r in found[key] if r["kind"] == kind}
+
+    runs = {(key, *span): lines for key, text in enumerate(texts) for *span, lines in plain_runs(text, n)}
+    roots = components({place: describe_run(lines) for place, lines in runs.items()}, are_similar_runs)
     shared = {root for place, root in roots.items() if place[0] != root[0]}
-    assert {
-        (key, r["start"], r["end"], r["first_id"]) for key in found for r in found[key] if r["kind"] == "paragraph"
-    } == {(*place, root[0]) for place, root in roots.items() if root in shared}
+    expected = {(*place, root[0]) for place, root in roots.items() if root in shared}
+    paragraphs = {span for span in expected if len(runs[span[:3]]) == 1}
+    assert spans_of("paragraph") == paragraphs and expected > paragraphs
+    assert all(texts[key][at] == "\n" for key, at, _ in covered(spans_of("run")) ^ covered(expected - paragraphs))
 
     places = defaultdict(list)
     for key, text in enumerate(texts):
@@ -64,12 +96,7 @@ def test_repeats_match_all_pairs_of_paragraphs_and_all_windows(spark):
         for window in zip(*[words[start:] for start in range(n)]):
             places[tuple(word[0] for word in window)].append((key, window[0].start(), window[-1].end()))
     repeated = [(*place, same[0][0]) for same in places.values() if same[0][0] != same[-1][0] for place in same]
-    windows = [(key, r["start"], r["end"], r["first_id"]) for key in found for r in found[key] if r["kind"] == "window"]
-
-    def covered(spans):
-        return {(key, position, first) for key, start, end, first in spans for position in range(start, end)}
-
-    assert covered(windows) == covered(repeated)
+    assert covered(spans_of("window")) == covered(repeated)
 
 
 def test_an_edited_passage_of_short_paragraphs_is_cut_and_the_lines_around_it_stay(spark):
@@ -104,12 +131,52 @@ def test_an_edited_passage_of_short_paragraphs_is_cut_and_the_lines_around_it_st
         assert [(r["kind"], r["first_id"]) for r in repeats[seed] + repeats[10 + seed]] == [("run", seed)] * 2
 
 
+def test_edited_copies_are_cut_however_their_lines_were_broken_anew(spark):
+    originals, copies = [prose(seed, 90) for seed in range(40)], []
+    for seed, words in enumerate(map(str.split, originals)):
+        words[45], width = "changed", 1 + 2 * seed
+        copies.append("\n".join(" ".join(words[start : start + width]) for start in range(0, 90, width)))
+    kept = by_id(drop_repeats(documents(spark, [*originals, *copies])), "text")
+    assert [kept[seed] for seed in range(40)] == originals
+    # A run ends once it is ample, so the lines of a copy must be long enough for one run to hold most of it.
+    assert [kept[40 + seed] for seed in range(15, 40)] == [""] * 25
+
+
+def test_the_sketch_of_a_long_word_list_stays_near_the_size_of_its_text(spark):
+    words = prose(1, 160_000).replace(" ", "\n")
+    batch = pa.record_batch({"doc_id": [1], "digest": [1], "text": [words]})
+    assert substring_dedup._sketch(batch, 50, substring_dedup.PARAGRAPH_SIMILARITY)[-1].nbytes < 5 * len(words)
+    copied = words[:20_000].rpartition("\n")[0]
+    result = drop_repeats(documents(spark, [words, f"{prose(2, 9)}\n{copied}", "a\n" * 9999]))
+    assert by_id(result, "text") == {0: words, 1: f"{prose(2, 9)}\n", 2: "a\n" * 9999}
+
+
+def test_the_query_lists_every_paragraph_that_is_similar_to_one_of_another_document(spark, corpus):
+    texts = by_id(queries.read_table(spark, corpus, "documents"), "text")
+    lines = [(key, line) for key, text in texts.items() for line in re.finditer(".+", text)]
+    lines = [(key, line) for key, line in lines if len(re.findall(r"\w+", line[0])) >= 50]
+    paragraphs = {(key, *line.span()): shingle_set(line[0]) for key, line in lines}
+    holders = defaultdict(set)
+    for place, shingles in paragraphs.items():
+        for shingle in shingles:
+            holders[shingle].add(place)
+    expected = {
+        place
+        for place, shingles in paragraphs.items()
+        for other in set().union(*map(holders.get, shingles))
+        if other[0] != place[0] and jaccard(shingles, paragraphs[other]) >= 0.8
+    }
+    repeats = by_id(queries.repeated_passages(spark, corpus), "repeats")
+    found = {(key, repeat["start"], repeat["end"]) for key in repeats for repeat in json.loads(repeats[key])}
+    assert len(found & expected) >= 0.99 * len(expected) > 100
+
+
 def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
     compared = []
 
-    def counting(members, compare, part_size, keep, contents):
+    def counting(members, compare, part_size, keep, contents, find_loners):
         compared.append(contents.count())
-        return classes_within_buckets(members, compare, part_size, keep, contents)
+        return classes_within_buckets(members, compare, part_size, keep, contents, find_loners)
 
     monkeypatch.setattr(minhash, "classes_within_buckets", counting)
     paragraph = prose(1, 90)
