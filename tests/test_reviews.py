@@ -31,13 +31,13 @@ def test_coverage_outranks_hits_and_ties_stay_close_to_the_base_weights():
 
 def test_outcomes_unknown_at_a_review_do_not_move_its_weights_and_a_rerun_repeats_no_rows(small_sample, store):
     half_year, start = small_sample.requests.where("opened_at < '2024-07-01'"), date(2024, 4, 1)
-    first = review_weights(small_sample.replacing(requests=half_year), store).collect()
+    first = sorted(review_weights(small_sample.replacing(requests=half_year), store).collect())
     chosen = weights_in_force(store, start)
     assert first[0].n_review == 0 and weights_in_force(store, first[0].quarter_start) == DEFAULT_WEIGHTS != chosen
 
     all_late = F.expr("if(opened_at >= '2024-03-25', closed_at + INTERVAL 99 DAYS, closed_at)")
     revised = small_sample.replacing(requests=half_year.withColumn("closed_at", all_late))
-    second = review_weights(revised, store).collect()
+    second = sorted(review_weights(revised, store).collect())
     assert weights_in_force(store, start) == chosen and second[1].review_hits == first[1].review_hits
     assert second[1].hits == store.bundle(f"quarter={start}").read("selection").count() == first[1].n_scored // 5
 
