@@ -17,14 +17,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import astuple
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import map_slices, offsets_of, ranges, run_starts, spans_of_weight, text_function, whole_text
+from citydesk.llm.batches import (
+    SLICE_BYTES,
+    map_slices,
+    offsets_of,
+    ranges,
+    run_starts,
+    spans_of_weight,
+    text_function,
+    whole_text,
+)
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash, _overlaps
 from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, text_digest, working_tables
@@ -101,8 +111,9 @@ def _by_paragraph(words: Words, n: int, first: np.ndarray, last: np.ndarray, cou
     return shingles * np.repeat(factors, np.diff(offsets)), offsets[offsets_of(counts)]
 
 
-def _jaccard(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    overlaps = _overlaps(shingles, offsets)
+def _jaccard(shingles: np.ndarray, offsets: np.ndarray, sets: slice) -> np.ndarray:
+    offsets = offsets[sets.start : sets.stop + 1]
+    overlaps = _overlaps(shingles[offsets[0] : offsets[-1]], offsets - offsets[0])
     return overlaps / (np.add.outer(overlaps.diagonal(), overlaps.diagonal()) - overlaps)
 
 
@@ -119,22 +130,34 @@ class _RunSimilarity(MinHash):
         return [*super()._readings(texts), _by_paragraph(words, self.shingle_words, first, last, np.bincount(text))]
 
     def _similar_pairs(self, rows: pa.Table, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        nodes, texts, n = rows["node"].to_numpy(), rows["text"], self.shingle_words
-        for start, end in pairwise(offsets):
-            words = Words(texts[start:end])
-            text, first, last, _, _ = _paragraphs(words)
-            counts, lows, highs = np.bincount(text), words.offsets[:-1], words.offsets[1:]
-            similar = _jaccard(*words.shingles(n, lows, highs)) >= self.threshold
-            if (~similar & (counts[:, None] == counts) & (counts > 1)).any():
-                similar |= _jaccard(*_by_paragraph(words, n, first, last, counts)) >= self.threshold
-            is_run = (counts[:, None] > 1) | (counts > 1)
-            steps = np.minimum(np.arange(_EDGE_WORDS)[:, None], highs - lows - 1)
-            for outermost, edge in ((lows + steps, counts.cumsum() - counts), (highs - 1 - steps, counts.cumsum() - 1)):
-                n_equal = sum(word[:, None] == word for word in words.hashes[outermost])
-                if (doubtful := similar & is_run & (2 * n_equal < _EDGE_WORDS)).any():
-                    similar &= ~doubtful | (_jaccard(*words.shingles(1, first[edge], last[edge])) >= 1 / 3)
-            left, right = np.nonzero(np.triu(similar, 1))
-            yield nodes[start + left], nodes[start + right]
+        # Most groups are tiny, so many are cut into words and shingles at once.
+        sizes = np.diff(offsets_of(pc.binary_length(rows["text"]).to_numpy())[offsets])
+        for span in spans_of_weight(sizes, SLICE_BYTES):
+            bounds = offsets[span.start : span.stop + 1]
+            yield from self._compare_groups(rows[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def _compare_groups(self, rows: pa.Table, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        nodes, words = rows["node"].to_numpy(), Words(rows["text"])
+        text, first, last, _, _ = _paragraphs(words)
+        counts, lows, highs = np.bincount(text), words.offsets[:-1], words.offsets[1:]
+        read_through = words.shingles(self.shingle_words, lows, highs)
+        by_paragraph = _by_paragraph(words, self.shingle_words, first, last, counts)
+        steps = np.minimum(np.arange(_EDGE_WORDS)[:, None], highs - lows - 1)
+        edges = [
+            (words.hashes[outermost], words.shingles(1, first[edge], last[edge]))
+            for outermost, edge in ((lows + steps, counts.cumsum() - counts), (highs - 1 - steps, counts.cumsum() - 1))
+        ]
+        for group in starmap(slice, pairwise(offsets)):
+            similar, own = np.triu(_jaccard(*read_through, group) >= self.threshold, 1), counts[group]
+            if own.max() > 1:
+                if (alike := np.triu(~similar & (own[:, None] == own) & (own > 1), 1)).any():
+                    similar |= alike & (_jaccard(*by_paragraph, group) >= self.threshold)
+                for outermost, paragraph_words in edges:
+                    differs = 2 * (outermost[:, group, None] == outermost[:, None, group]).sum(axis=0) < _EDGE_WORDS
+                    if (doubtful := similar & differs & (own[:, None] + own > 2)).any():
+                        similar &= ~doubtful | (_jaccard(*paragraph_words, group) >= 1 / 3)
+            left, right = np.nonzero(similar)
+            yield nodes[group][left], nodes[group][right]
 
 
 def _with_variants(bands: np.ndarray, text: np.ndarray, node: np.ndarray, extents: tuple) -> np.ndarray:
