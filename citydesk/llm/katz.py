@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -92,9 +93,10 @@ class Summary:
     def describe(self, slab: Record, smoothing: float) -> list:
         """Each document's row, tokens, known tokens and score by word frequencies."""
         unigrams, starts = self.unigrams, offsets_of(slab["lengths"])[:-1]
-        counts = unigrams.count(word_ids.tokens_of(slab))
+        place, words = pd.factorize(word_ids.tokens_of(slab))
+        counts = unigrams.count(words)
         shares = (counts + smoothing) / (unigrams.n_tokens + smoothing * (unigrams.n_words.sum() + 1))
-        sums = (np.add.reduceat(values, starts) for values in (np.sign(counts), np.log10(shares)))
+        sums = (np.add.reduceat(values[place], starts) for values in (np.sign(counts), np.log10(shares)))
         return [slab["first_row"] + np.arange(len(starts)), slab["lengths"], *sums]
 
     def send_tokens(self, slab: Record, wave: int) -> list:

@@ -115,7 +115,13 @@ class _Counter:
         ngrams = word_ids.ngrams_of(slab, self.order)
         is_training = np.repeat(slab["is_training"], slab["lengths"])
         chosen = np.flatnonzero((self.router.wave_of(ngrams[-2]) == wave) & is_training)
-        columns = merge_counts(np.stack([*(words[chosen] for words in ngrams), np.ones_like(chosen)]))
+        # Only n-grams that end in frequent words can crowd a shard, so only those are worth merging before they travel.
+        is_frequent = np.maximum(ngrams[-2][chosen], ngrams[-1][chosen]) < self.router.sharding.first_rare
+        frequent, rare = (
+            np.stack([*(words[rows] for words in ngrams), np.ones_like(rows)])
+            for rows in (chosen[is_frequent], chosen[~is_frequent])
+        )
+        columns = np.hstack([merge_counts(frequent), rare])
         return bundle(columns, self.router.shard_of(columns[:-1]))
 
     def count_shard(self, bundles: Iterator[Record]) -> list:

@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,15 +32,19 @@ ROWS_PER_SHARD = 1_000_000
 MAX_WAVES = 4
 
 
+def _unsigned(width: int) -> type:
+    return np.uint32 if width <= 4 else np.uint64
+
+
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Columns of 64-bit integers, each less its least. Like bytes are put together, as the high ones compress well."""
     header, planes = [len(columns[0])], []
     for column in columns:
-        least = column.min() if len(column) else 0
-        excess = (column - least).view("<u8")
-        width = (int(excess.max(initial=0)).bit_length() + 7) // 8
+        least, most = (int(column.min()), int(column.max())) if len(column) else (0, 0)
+        width = ((most - least).bit_length() + 7) // 8
+        excess = (column - least).astype(_unsigned(width))
         header += [least, width]
-        planes += [excess.view(np.uint8)[digit::8].copy() for digit in range(width)]
+        planes += [(excess >> 8 * digit).astype(np.uint8) for digit in reversed(range(width))]
     content = pa.compress(b"".join(planes), "zstd", asbytes=True)
     return bytes([len(header)]) + np.array(header, "<i8").tobytes() + content
 
@@ -48,13 +53,16 @@ def unpack(packed: bytes) -> np.ndarray:
     """The columns that :func:`pack` was given."""
     header = np.frombuffer(packed, "<i8", packed[0], 1)
     n_rows, widths = int(header[0]), header[2::2].tolist()
-    planes = pa.decompress(memoryview(packed)[1 + header.nbytes :], n_rows * sum(widths), "zstd")
-    places = [(column, digit) for column, width in enumerate(widths) for digit in range(width)]
-    digits = np.zeros((len(widths), n_rows, 8), np.uint8)
-    for (column, digit), plane in zip(places, np.frombuffer(planes, np.uint8).reshape(len(places), n_rows)):
-        digits[column, :, digit] = plane
-    columns = digits.view("<i8")[:, :, 0]
-    return np.add(columns, header[1::2, None], out=columns)
+    content = pa.decompress(memoryview(packed)[1 + header.nbytes :], n_rows * sum(widths), "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), n_rows))
+    columns = np.empty((len(widths), n_rows), np.int64)
+    for column, least, width in zip(columns, header[1::2], widths):
+        excess = np.zeros(n_rows, _unsigned(width))
+        for plane in islice(planes, width):
+            excess <<= 8
+            excess |= plane
+        np.add(excess, least, out=column, dtype=np.int64, casting="unsafe")
+    return columns
 
 
 def bundle(columns: Sequence[np.ndarray], shard: np.ndarray) -> list:
@@ -93,7 +101,7 @@ def merge_counts(columns: np.ndarray) -> np.ndarray:
 class Sharding:
     """How many shards of each kind a wave has. They are worked through in waves, to shuffle only a part at a time.
 
-    Ids follow falling counts, so the frequent pivots are those below ``first_rare``.
+    Ids follow falling counts, so the frequent pivots are those below ``first_rare``. ``n_waves`` is a power of two.
     """
 
     n_waves: int
@@ -105,7 +113,7 @@ class Sharding:
     @classmethod
     def of(cls, n_rare: int, n_frequent: int, first_rare: int, rows_per_shard: int, n_cores: int) -> Sharding:
         """Enough shards for so many tokens after rare and frequent pivots, in waves that give every core two."""
-        n_waves = max(1, min(MAX_WAVES, (n_rare + n_frequent) // (2 * n_cores * rows_per_shard)))
+        n_waves = 2 ** int(math.log2(max(1, min(MAX_WAVES, (n_rare + n_frequent) / (2 * n_cores * rows_per_shard)))))
         n_shards = (math.ceil(max(n / (n_waves * rows_per_shard), n_cores / 2)) for n in (n_rare, n_frequent))
         return cls(n_waves, *n_shards, first_rare, rows_per_shard)
 
@@ -131,7 +139,7 @@ class Router:
             yield rows, self.hot_counts[place[place >= 0]]
 
     def wave_of(self, pivots: np.ndarray) -> np.ndarray:
-        return pivots % self.sharding.n_waves
+        return pivots.astype(np.uint8) & (self.sharding.n_waves - 1)
 
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
         """The shard of each n-gram within its wave."""

@@ -18,7 +18,12 @@ Keep = Callable[[DataFrame], DataFrame]
 
 ROWS_PER_LANE = 50_000
 # Writer options for rows of megabytes. Parquet would otherwise gather a hundred of them before it looks at their size.
-LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**22), "compression": "zstd"}
+LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(2**22),
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
 
 _PROBES_PER_LANE = 20
 # Bounds the broadcast of hot keys. A key that is not among so many holds too small a share of the rows to matter.
