@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citydesk.llm.batches import binary_array, map_slices, run_starts, text_function, whole_text
 from citydesk.llm.buckets import class_id, classes_within_buckets, first_of_classes, holders
-from citydesk.llm.tables import Keep, attach, join_evenly, stored, text_digest, working_tables
+from citydesk.llm.tables import Keep, attach, join_evenly, stored, with_text_names, working_tables
 from citydesk.llm.words import Words, mix
 
 _SHINGLES_PER_WEIGHT = 2000
@@ -147,8 +147,9 @@ class MinHash:
         def band_documents(batch: pa.RecordBatch) -> list:
             return [batch["doc_id"], batch["node"], *self.bands(*self._text_shingles(batch["text"]))]
 
-        texts = docs.where("doc_id IS NOT NULL").select(
-            F.col("doc_id").cast("long"), text_digest().alias("node"), whole_text().alias("text")
+        named, name = with_text_names(docs)
+        texts = named.where("doc_id IS NOT NULL").select(
+            F.col("doc_id").cast("long"), F.col(name).alias("node"), whole_text().alias("text")
         )
         with working_tables(docs.sparkSession) as keep:
             banded = keep(map_slices(texts, band_documents, "doc_id long, node long, bands array<long>, weight long"))
@@ -160,7 +161,7 @@ class MinHash:
 
             classes = self.verified_classes(banded.selectExpr("node", "weight", "explode(bands) band"), texts_of, keep)
             groups = stored(first_of_classes(nodes, classes, keep).drop("root"))
-        return attach(docs, text_digest(), groups, lambda group: {"class_id": class_id(group)})
+        return attach(named, F.col(name), groups, lambda group: {"class_id": class_id(group)}).drop(name)
 
 
 def _overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:

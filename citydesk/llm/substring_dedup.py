@@ -37,7 +37,7 @@ from citydesk.llm.batches import (
 )
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash, _overlaps
-from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, text_digest, working_tables
+from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, with_text_names, working_tables
 from citydesk.llm.words import Words, mix
 from citydesk.operators.lookup import broadcast_if_small
 
@@ -271,8 +271,9 @@ def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHas
     overlap. What repeats only inside one document is not listed, and a row without an id has no repeats. The work on a
     text grows with its length alone, also where it is a list of single words.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text")
+    named, name = with_text_names(docs)
+    texts = named.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.col(name).alias("digest"), whole_text().alias("text")
     )
     with working_tables(docs.sparkSession) as keep:
         sketches = keep(map_slices(texts, partial(_sketch, min_words=min_words, similarity=similarity), _SKETCHES))
@@ -290,7 +291,7 @@ def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHas
     def columns(match: Column) -> dict[str, Column]:
         return {"repeats": F.coalesce(F.when(F.col("doc_id").isNotNull(), match["repeats"]), F.array())}
 
-    return attach(docs, text_digest(), repeats, columns)
+    return attach(named, F.col(name), repeats, columns).drop(name)
 
 
 def _cut_out(texts: pa.Array, removals: pa.Array) -> list[str]:

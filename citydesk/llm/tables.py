@@ -54,8 +54,8 @@ def working_tables(spark: SparkSession, **options: str) -> Iterator[Keep]:
         yield lambda df: stored(df, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
-def text_digest() -> Column:
-    """A 64-bit name for a text, under which work is done once for all its exact copies."""
+def text_hash() -> Column:
+    """A 64-bit hash of a text. It tells millions of texts apart; for a whole corpus see :func:`with_text_names`."""
     return F.xxhash64(whole_text())
 
 
@@ -102,6 +102,22 @@ def attach(
     return matched.withColumns(dict(columns(F.col(match)))).drop(wanted, match)
 
 
+def with_text_names(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a 64-bit name that only exact copies of a text share, and what that new column is called.
+
+    Among billions of texts, some have the same :func:`text_hash`. One scan finds those hashes by 64 further,
+    independent bits, and the texts that contest one are named by these instead. So 128 bits tell texts apart, while
+    working tables and graphs carry only 64.
+    """
+    name, spare = _unused_name("_name", docs), F.xxhash64(F.md5(whole_text()))
+    hashes = docs.select(text_hash().alias("hash"), spare.alias("spare"))
+    claims = hashes.groupBy("hash").agg((F.min("spare") < F.max("spare")).alias("is_contested"))
+    contested = stored(claims.where("is_contested"))
+    if contested.isEmpty():
+        return docs.withColumn(name, text_hash()), name
+    return attach(docs, text_hash(), contested, lambda match: {name: F.nvl2(match, spare, text_hash())}), name
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ids are not in the stored table ``unwanted``, which lists each id once."""
     key = _unused_name("_key", docs)
@@ -117,5 +133,5 @@ def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     copies = join_evenly(docs.select("doc_id", "text", F.struct("*").alias("row")), repeated, "doc_id", "left_semi")
-    firsts = copies.groupBy("doc_id", text_digest()).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    firsts = copies.groupBy("doc_id", F.md5(whole_text())).agg(F.min_by("row", F.to_json("row")).alias("row"))
     return without(docs, repeated).union(firsts.select("row.*"))

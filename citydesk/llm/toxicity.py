@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from citydesk.llm.abuse_grammar import SEED_WORDS, Lexicon
 from citydesk.llm.batches import text_function, whole_text
 from citydesk.llm.minhash import MinHash
-from citydesk.llm.tables import Keep, text_digest, working_tables
+from citydesk.llm.tables import Keep, text_hash, working_tables
 from citydesk.session import spread
 
 MAX_EXAMPLES = 10_000
@@ -125,7 +125,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     with working_tables(docs.sparkSession) as keep:
         # Texts go by their digests, because different ones may share an id.
-        texts = keep(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("doc_id", text_digest()))
+        texts = keep(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("doc_id", text_hash()))
         families = MinHash().with_classes(texts).groupBy("class_id")
         examples = spread(keep(families.agg(F.max(F.struct("toxic", "text")).alias("one")).select("one.*")))
         if examples.select("toxic").distinct().count() < 2:
