@@ -2,7 +2,7 @@
 
 The distinct line hashes are counted once and sharded. In each shard a minimal perfect hash indexes three plain arrays:
 a fingerprint that recognizes the line, the number of its documents, and the last of them. That is about 21 bytes a
-line. A line found in only one document needs no entry, since not being found says as much. Documents then probe the
+line. A line that too few documents hold needs no entry, since not being found says as much. Documents then probe the
 arrays; no line is ever joined, or shuffled as text.
 """
 
@@ -172,7 +172,7 @@ def drop_frequent_lines(
         counted = held.groupBy("hash", "fingerprint").agg(
             F.count("*").alias("n_documents"), F.max("doc_id").alias("last_id")
         )
-        shared = keep(counted.where("n_documents > 1"))
+        shared = keep(counted.where(F.col("n_documents") >= max(2, min_documents)))
         n_lines = shared.count()
         n_shards = max(1, math.ceil(n_lines / lines_per_shard))
         shard = F.pmod("hash", F.lit(n_shards))
