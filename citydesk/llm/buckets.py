@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm.components import LINKS, connected_components, spanning_links
-from citydesk.llm.tables import Keep, join_evenly
+from citydesk.llm.tables import Keep, join_evenly, join_in_lanes
 from citydesk.operators.lookup import look_up
 
 # Given rows, and the offsets that part them into groups, yields the nodes of pairs that are similar within a group.
@@ -53,7 +53,8 @@ def _links(cells: DataFrame, compare: Compare, contents: DataFrame | None) -> Da
                 yield pa.record_batch([np.concatenate(ends) for ends in zip(*found)], ["node", "root"])
 
     if contents is not None:
-        cells = cells.join(contents.hint("merge"), "node")
+        # The member that bridges a crowded bucket is in every one of its cells.
+        cells = join_in_lanes(cells, contents, "node", "inner", F.xxhash64("bucket", "cell"))
     return cells.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell").mapInArrow(compare_cells, LINKS)
 
 

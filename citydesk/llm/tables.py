@@ -74,24 +74,31 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return stored(lanes.where("n_lanes > 1").orderBy(F.desc("n_lanes")).limit(_MAX_HOT_KEYS))
 
 
-def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join of a stored ``table`` to rows of which any share may have the same ``key``.
+def join_in_lanes(rows: DataFrame, table: DataFrame, key: str, how: str, dealer: Column) -> DataFrame:
+    """A join by shuffle in which the rows of each hot key are dealt into lanes of about ``ROWS_PER_LANE``.
 
-    A table that is measured to be small is broadcast. Otherwise the rows of each hot key are dealt into lanes of about
-    ``ROWS_PER_LANE``, and the table's row for that key is copied to every lane. A row's lane follows from the partition
-    it is read in, so wholly equal rows are parted too, and a repeated task deals its rows as before.
+    ``dealer`` is an integer that varies among the rows of one key. The table's row for that key goes to every lane.
     """
-    if is_small(table.agg(size_in_bytes(table)).first()[0]):
-        return rows.join(F.broadcast(table), key, how)
     lane = _unused_name("_lane", rows, table)
     hot, n_lanes = F.broadcast(_hot_keys(rows, key).toDF(key, lane)), F.coalesce(lane, F.lit(1))
     # A null key matches nothing, so its rows may take any lane.
-    own_lane = F.when(F.isnull(key), F.spark_partition_id()).otherwise(F.spark_partition_id() % n_lanes)
+    own_lane = F.when(F.isnull(key), dealer).otherwise(F.pmod(dealer, n_lanes))
     dealt = rows.join(hot, key, "left").withColumn(lane, own_lane)
     copies = table.join(hot, key, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return dealt.join(copies.hint("merge"), [key, lane], how).drop(lane)
 
 
+def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of a stored ``table`` to rows of which any share may have the same ``key``.
+
+    A table that is measured to be small is broadcast, and any other is joined in lanes. A row's lane follows from the
+    partition it is read in, so wholly equal rows are parted too, and a repeated task deals its rows as before.
+    """
+    if is_small(table.agg(size_in_bytes(table)).first()[0]):
+        return rows.join(F.broadcast(table), key, how)
+    return join_in_lanes(rows, table, key, how, F.spark_partition_id())
+
+
 def attach(
     docs: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from citydesk.llm import tables
 from citydesk.llm.batches import spans_of_weight
 from citydesk.llm.components import LINKS, connected_components, spanning_links
 from citydesk.llm.perfect_hash import PerfectHash
-from citydesk.llm.tables import join_evenly, stored, without, working_tables
+from citydesk.llm.tables import join_evenly, join_in_lanes, stored, without, working_tables
 from citydesk.llm.words import Words
 from tests.llm.support import components
 from tests.support import assert_same, lose_executor_storage
@@ -80,6 +80,17 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark, monkeypat
     assert_same(joined, rows.join(table, "node", how))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_hot_key_whose_rows_one_task_makes_is_joined_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_LANE", 200)
+    cells = spark.range(9000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS node", "id AS cell")
+    contents = stored(spark.range(9000).selectExpr("id AS node", "string(id) AS text"))
+    joined = join_in_lanes(cells, contents, "node", "inner", F.xxhash64("cell"))
+    placed = joined.select("node", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.task[placed.node == 0].value_counts().max() < 1500
+    assert_same(joined, cells.join(contents, "node"))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_documents_with_a_hot_or_null_id_are_kept_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_LANE", 200)
