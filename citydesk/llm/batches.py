@@ -105,6 +105,35 @@ def map_slices(
     return rows.mapInArrow(apply, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys``, cut anew so that no group of equal keys is divided, with the offsets of the groups."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        starts = run_starts(*[rows[key].to_numpy() for key in keys])
+        if starts[-1]:
+            yield rows[: starts[-1]], starts
+        waiting = rows[starts[-1] :].to_batches()
+    if waiting:
+        rows = pa.Table.from_batches(waiting)
+        yield rows, np.array([0, rows.num_rows])
+
+
+def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], list], schema: str) -> DataFrame:
+    """Like :func:`map_slices`, where ``compute`` gets all rows of many keys at once. The caller bounds a key's rows."""
+    ship_library(rows.sparkSession)
+    result_schema = arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups, _ in whole_groups(batches, key):
+            result = pa.record_batch(compute(groups), schema=result_schema)
+            if result.num_rows:
+                yield result
+
+    apply.__name__ = getattr(compute, "__name__", apply.__name__)
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+
+
 def map_large_rows(rows: DataFrame, compute: Callable[[Record], list], schema: str) -> DataFrame:
     """Like :func:`map_slices` for rows that are each a slice of work. ``compute`` gets one of :func:`records`."""
     ship_library(rows.sparkSession)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import whole_groups
 from citydesk.llm.components import LINKS, connected_components, spanning_links
 from citydesk.llm.tables import Keep, join_evenly, join_in_lanes
 from citydesk.operators.lookup import look_up
@@ -30,24 +31,9 @@ FindLoners = Callable[[DataFrame], DataFrame]
 _FEW_PARTS = 2
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted rows, cut anew so that no cell is divided, with the offsets of the cells."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        bucket, cell = rows["bucket"].to_numpy(), rows["cell"].to_numpy()
-        starts = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (cell[1:] != cell[:-1])))
-        if starts[-1]:
-            yield rows[: starts[-1]], starts
-        waiting = rows[starts[-1] :].to_batches()
-    if waiting:
-        rows = pa.Table.from_batches(waiting)
-        yield rows, np.array([0, rows.num_rows])
-
-
 def _links(cells: DataFrame, compare: Compare, contents: DataFrame | None) -> DataFrame:
     def compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, offsets in _whole_cells(batches):
+        for rows, offsets in whole_groups(batches, "bucket", "cell"):
             found = [spanning_links(left, right) for left, right in compare(rows, offsets) if len(left)]
             if found:
                 yield pa.record_batch([np.concatenate(ends) for ends in zip(*found)], ["node", "root"])

@@ -38,6 +38,7 @@ from citydesk.llm.batches import (
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash, _overlaps
 from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, with_text_names, working_tables
+from citydesk.llm.windows import SEGMENTS, banded_windows, colliding_segments, repeated_stretches
 from citydesk.llm.words import Words, mix
 from citydesk.operators.lookup import broadcast_if_small
 
@@ -53,17 +54,6 @@ _SKETCHES = """
     paragraphs array<struct<node: long, start: long, end: long, is_run: boolean, bands: array<long>, weight: long>>"""
 
 
-def _windows(words: Words, n: int) -> tuple[np.ndarray, ...]:
-    """Every window of ``n`` words: its text, first word, hash and band, the least hash of its half-length shingles."""
-    text, first, hashes = words.ngrams(n)
-    length = (n + 1) // 2
-    starts = np.arange(max(len(words.hashes) - length + 1, 0))
-    least, reach = words.hash_of(starts, starts + length), 1
-    while step := min(reach, n - length + 1 - reach):
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return text, first, hashes.view(np.int64), least[first].view(np.int64)
-
-
 def _per_text(text: np.ndarray, values: pa.Array | np.ndarray, n_texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=n_texts)), values)
 
@@ -179,7 +169,7 @@ def _with_variants(bands: np.ndarray, text: np.ndarray, node: np.ndarray, extent
 
 def _sketch(batch: pa.RecordBatch, min_words: int, similarity: MinHash) -> list:
     words = Words(batch["text"])
-    text, _, _, band = _windows(words, min_words)
+    text, _, _, band = banded_windows(words, min_words)
     changes = np.ones(len(band), bool)
     changes[1:] = (band[1:] != band[:-1]) | (text[1:] != text[:-1])
     window_bands = _per_text(text[changes], band[changes], len(batch))
@@ -240,15 +230,6 @@ def _passages(stretches: DataFrame, gap: int = 0) -> DataFrame:
     return passages.drop("passage")
 
 
-def _colliding_windows(batch: pa.RecordBatch, min_words: int) -> list:
-    words = Words(batch["text"])
-    text, first, hashes, band = _windows(words, min_words)
-    colliding = np.isin(band, batch["bands"].flatten().to_numpy())
-    text, first = text[colliding], first[colliding]
-    owners = [batch[name].take(text) for name in ("digest", "doc_id", "last_id")]
-    return [*owners, hashes[colliding], *words.extents(text, first, first + min_words)]
-
-
 def _equal_windows(texts: DataFrame, sketches: DataFrame, min_words: int, keep: Keep) -> DataFrame:
     postings = sketches.select("doc_id", "digest", F.explode("window_bands").alias("node"))
     collisions = keep(holders(postings, F.col("node")).where("first_id < last_id").select("node"))
@@ -257,10 +238,8 @@ def _equal_windows(texts: DataFrame, sketches: DataFrame, min_words: int, keep:
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), F.collect_set("node").alias("bands"))
     )
-    schema = "digest long, doc_id long, last_id long, cluster long, start long, end long"
-    windows = keep(map_slices(_fetch(texts, suspects, keep), partial(_colliding_windows, min_words=min_words), schema))
-    spans = windows.groupBy("cluster").agg(F.min("doc_id").alias("first_id"), F.max("last_id").alias("last_id"))
-    return _passages(join_evenly(windows, keep(spans.where("first_id < last_id").drop("last_id")), "cluster"))
+    segments = keep(map_slices(_fetch(texts, suspects, keep), partial(colliding_segments, n=min_words), SEGMENTS))
+    return _passages(repeated_stretches(segments, keep))
 
 
 def with_repeats(docs: DataFrame, min_words: int = MIN_WORDS, similarity: MinHash = PARAGRAPH_SIMILARITY) -> DataFrame:
