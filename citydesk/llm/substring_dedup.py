@@ -38,6 +38,7 @@ from citydesk.llm.batches import (
 from citydesk.llm.buckets import first_of_classes, holders
 from citydesk.llm.minhash import MinHash, _overlaps
 from citydesk.llm.tables import Keep, attach, join_evenly, once_each, stored, with_text_names, working_tables
+from citydesk.llm.variants import VARIANT_BITS, varied_bands
 from citydesk.llm.windows import SEGMENTS, banded_windows, colliding_segments, repeated_stretches
 from citydesk.llm.words import Words, mix
 from citydesk.operators.lookup import broadcast_if_small
@@ -47,7 +48,6 @@ PARAGRAPH_SIMILARITY = MinHash(permutations=64)
 
 _SHORT_LINE = 8
 _EDGE_WORDS = 3
-_VARIANT_BITS = 8
 _WORDS_PER_BANDING = 2**16
 _SKETCHES = """
     doc_id long, digest long, window_bands array<long>,
@@ -163,7 +163,7 @@ def _with_variants(bands: np.ndarray, text: np.ndarray, node: np.ndarray, extent
     overlap = np.maximum.reduceat(extents[0][run], starts) < np.minimum.reduceat(extents[1][run], starts)
     variant = mix(band + np.where(overlap[group], np.add.reduceat(node[run], starts)[group], node[run]))
     tagged = np.empty_like(band)
-    tagged[order] = band << _VARIANT_BITS | variant % 2**_VARIANT_BITS
+    tagged[order] = band << VARIANT_BITS | variant % 2**VARIANT_BITS
     return tagged.view(np.int64)
 
 
@@ -208,10 +208,12 @@ def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, similarity: MinHa
         found = _fetch(texts, by_text, keep).select("text", F.inline("all"))
         return found.selectExpr("node", "substring(text, int(start) + 1, int(end - start)) AS text")
 
-    band, variant = F.shiftright("tagged", _VARIANT_BITS), F.pmod("tagged", F.lit(2**_VARIANT_BITS))
-    postings = paragraphs.selectExpr("node", "weight", "explode(bands) AS tagged").withColumn("band", band)
-    varied = postings.groupBy("band").agg((F.min(variant) < F.max(variant)).alias("is_varied")).where("is_varied")
-    colliding = keep(join_evenly(postings.drop("tagged"), keep(varied.select("band")), "band", "left_semi"))
+    tagged = sketches.select(F.flatten("paragraphs.bands").alias("tagged"))
+    n_runs = sketches.agg(F.sum(F.size("paragraphs.weight"))).first()[0] or 0
+    varied = keep(varied_bands(tagged, n_runs * similarity.banding[0]))
+    postings = paragraphs.selectExpr("node", "weight", "explode(bands) AS tagged")
+    postings = postings.select("node", "weight", F.shiftright("tagged", VARIANT_BITS).alias("band"))
+    colliding = keep(join_evenly(postings, varied, "band", "left_semi"))
     classes = _RunSimilarity(*astuple(similarity)).verified_classes(colliding, texts_of, keep)
     clusters = keep(first_of_classes(keep(holders(paragraphs, F.col("node"))), classes, keep))
     repeated = join_evenly(paragraphs, clusters, "node")
