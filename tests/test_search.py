@@ -7,7 +7,7 @@ import pytest
 
 from citydesk.models.classifiers import FULL, Boosted, SearchSpace, TrainingSet, predict
 from citydesk.models.ensembles import predict_by_rounds
-from citydesk.models.tuning import Folds, search
+from citydesk.models.tuning import Folds, SharedFits, search
 from citydesk.session import SCHEDULER_POOL
 from tests.support import assert_same, frame
 
@@ -20,16 +20,17 @@ def examples(spark):
     return spark.range(600).selectExpr("id AS request_id", *features, "int(a * a + b > hash(id) / 2e9) AS resolved")
 
 
-def test_a_prefix_of_an_ensemble_scores_like_a_separate_fit(examples):
+def test_a_prefix_of_an_ensemble_scores_like_a_separate_fit(examples, tmp_path):
     training = TrainingSet.of(examples, ["a", "b"], 600, keep=["request_id"])
-    ensemble = training.fit(SETTINGS).stages[-1]
-    prefixes = predict_by_rounds(ensemble, training.rows, [1, 3, 5]).checkpoint()
+    ensemble, folder = training.fit(SETTINGS).stages[-1], str(tmp_path / "ensemble")
+    ensemble.save(folder)
+    prefixes = predict_by_rounds(ensemble, folder, training.rows, [1, 3, 5]).checkpoint()
     for n_rounds in (1, 3, 5):
         separate = predict(training.fit(replace(SETTINGS, n_rounds=n_rounds)), examples)
         prefix = prefixes.where(f"n_rounds = {n_rounds}")
         assert_same(prefix.select("request_id", "y_proba"), separate.select("request_id", "y_proba"), 1e-12)
     with pytest.raises(ValueError, match="no prefixes"):
-        predict_by_rounds(ensemble, training.rows, [6])
+        predict_by_rounds(ensemble, folder, training.rows, [6])
 
 
 def test_trials_that_differ_only_in_rounds_share_one_fit_a_fold_in_their_own_pool(spark, examples, store, monkeypatch):
@@ -49,6 +50,29 @@ def test_trials_that_differ_only_in_rounds_share_one_fit_a_fold_in_their_own_poo
     assert len(set(areas)) == 5 and winner == candidates[areas.index(max(areas))]
 
 
+def test_a_stopped_search_keeps_its_finished_fits_for_any_shorter_trial(examples, store, monkeypatch):
+    folds, fit, fits = Folds.divide(examples, ["a", "b"], store, n_folds=2), Folds.fit_without, []
+    stopped, resumed = (replace(SETTINGS, max_depth=2, n_rounds=n_rounds) for n_rounds in (3, 2))
+    expected = folds.validate(resumed).first().mean_roc_auc
+
+    def failing_fit(folds, fold, classifier):
+        if (fold, classifier) == (1, stopped):
+            raise RuntimeError("stopped")
+        fits.append((fold, classifier))
+        return fit(folds, fold, classifier)
+
+    monkeypatch.setattr(Folds, "fit_without", failing_fit)
+    with pytest.raises(RuntimeError, match="stopped"):
+        search(folds, [stopped], store, "version")
+    trials, _ = search(folds, [resumed], store, "version")
+    assert fits == [(0, stopped), (1, resumed)]
+    assert trials.first().mean_roc_auc == pytest.approx(expected, abs=1e-12)
+
+    longer = replace(resumed, n_rounds=4)
+    for version, settings in [("version", longer), ("other data", resumed)]:
+        assert SharedFits(folds, store, version).ensemble(0, settings)[0].getNumTrees == settings.n_rounds
+
+
 @pytest.mark.parametrize("n_ensembles", [FULL.n_ensembles, 7, 10])
 def test_a_shared_search_has_all_its_trials_inside_the_ranges_and_reaches_their_ends(n_ensembles):
     space = SearchSpace()
