@@ -18,6 +18,12 @@ LARGEST_EXACT_TEST = 20_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def is_countable(n_control: str, n_other: str) -> Column:
+    """Whether there are two samples, and of sizes within ``LARGEST_EXACT_TEST``."""
+    work = F.least(n_control, n_other).cast("double") * (F.col(n_control) + F.col(n_other))
+    return work.between(1, LARGEST_EXACT_TEST)
+
+
 def exact_tail(tie_sizes: Sequence[int], n_control: int, u_statistic: float) -> float | None:
     """The share of all ways to pick the control sample whose U lies at least as far from its mean as the given one.
 
@@ -26,7 +32,7 @@ def exact_tail(tie_sizes: Sequence[int], n_control: int, u_statistic: float) ->
     """
     n = sum(tie_sizes)
     size = min(n_control, n - n_control)
-    if size * n > LARGEST_EXACT_TEST:
+    if not 0 < size * n <= LARGEST_EXACT_TEST:
         return None
     ways = np.zeros((size + 1, 2 * size * n + 1))
     ways[0, 0] = 1

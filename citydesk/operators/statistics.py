@@ -1,7 +1,7 @@
 """Correlations, rank tests and normality checks for daily series.
 
 All series of a table are handled in one grouped plan. A group is one series, which the calendar bounds however many
-requests lie behind it, so ranks come from ordinary windows.
+requests lie behind it, so ranks come from ordinary windows. The rank test can also take the requests themselves.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.distributions import correlation_p_value, normal_quantile, normal_upper_tail
-from citydesk.functions.rank_sums import exact_p_value
-from citydesk.operators.ranking import whole_report
+from citydesk.functions.rank_sums import exact_p_value, is_countable
+from citydesk.operators.ranking import running_totals, whole_report
 
 SIGNIFICANCE = 0.05
 # The normal approximation is not trusted for a sample of up to so many values.
 SMALL_SAMPLE = 8
+# A century of days.
+LONGEST_SERIES = 36_525
 _PERFECT = 1 - 1e-14
 
 
@@ -53,35 +55,43 @@ def correlate(pairs: DataFrame, x: str, y: str, groups: Sequence[str]) -> DataFr
 
 
 def mann_whitney(
-    samples: DataFrame, value: str, is_control: Column, groups: Sequence[str], exact: bool = False
+    samples: DataFrame,
+    value: str,
+    is_control: Column,
+    groups: Sequence[str],
+    exact: bool = False,
+    largest_group: int | None = LONGEST_SERIES,
 ) -> DataFrame:
     """Two-sided Mann-Whitney test of the control rows against the others, for each group that has both.
 
-    ``u_statistic`` is that of the control side. The normal approximation is corrected for ties and continuity.
+    ``u_statistic`` is that of the control side. The normal approximation is corrected for ties and continuity. Null
+    values are left out. With None for the bound on the ``largest_group``, each group is ranked by many tasks.
 
     ``exact`` adds ``has_ties`` and ``p_exact``, which counts all ways to divide the same values between the sides.
     That is then also the ``p_value`` wherever a side is small and no two values are equal.
     """
-    tied = samples.groupBy(*groups, value).agg(
+    tied = samples.where(F.isnotnull(value)).groupBy(*groups, value).agg(
         F.count_if(is_control).alias("control"), F.count_if(~is_control).alias("other")
     )
     control, other = F.col("control"), F.col("other")
-    beaten = F.sum(other).over(Window.partitionBy(*groups).orderBy(value)) - other / 2
+    # Only a test that is small enough to be counted exactly gathers its values in one row.
+    listed = F.when(is_countable("control_total", "other_total"), F.struct(value, (control + other).alias("n")))
     sums = (
-        tied.withColumn("beaten", beaten)
+        running_totals(tied, [value], ["control", "other"], groups, largest_group)
         .groupBy(*groups)
         .agg(
             F.sum(control).alias("n_control"),
             F.sum(other).alias("n_other"),
             F.try_divide(F.sum(control * F.col(value)), F.sum(control)).alias("mean_control"),
             F.try_divide(F.sum(other * F.col(value)), F.sum(other)).alias("mean_other"),
-            F.sum(control * F.col("beaten")).alias("u_statistic"),
+            F.sum(control * (F.col("other_so_far") - other / 2)).alias("u_statistic"),
             F.sum(F.pow(control + other, 3) - (control + other)).alias("ties"),
-            F.sort_array(F.collect_list(F.struct(value, (control + other).alias("n"))))["n"].alias("tie_sizes"),
+            F.sort_array(F.collect_list(listed))["n"].alias("tie_sizes"),
         )
         .where("n_control > 0 AND n_other > 0")
     )
-    n_pairs, n = F.col("n_control") * F.col("n_other"), F.col("n_control") + F.col("n_other")
+    n_control, n_other = (F.col(side).cast("double") for side in ("n_control", "n_other"))
+    n_pairs, n = n_control * n_other, n_control + n_other
     variance = n_pairs / 12 * (n + 1 - F.col("ties") / (n * (n - 1)))
     z = F.try_divide(F.abs(F.col("u_statistic") - n_pairs / 2) - 0.5, F.sqrt(variance))
     # ``least`` skips the null that a zero variance leaves, which makes the p-value of identical samples 1.

@@ -11,7 +11,7 @@ from citydesk.functions.rank_sums import exact_tail
 from citydesk.operators.histograms import box_stats
 from citydesk.operators.statistics import correlate, mann_whitney, normal_scores
 from citydesk.plans import demand, demand_sql
-from tests.support import rows, sql
+from tests.support import assert_same, roc_auc, rows, sql
 
 
 def enumerated_test(control: list[int], other: list[int]) -> tuple[float, float]:
@@ -84,6 +84,19 @@ def test_the_exact_p_value_decides_only_for_a_small_sample_without_ties(spark):
     assert (exact["larger"].p_exact, exact["huge"].p_exact) == (pytest.approx(2 / math.comb(30, 9)), None)
 
 
+def test_groups_that_are_ranked_by_many_tasks_get_the_same_tests(spark, like_a_cluster):
+    names = "CASE WHEN id < 12 THEN 'small' WHEN id % 5 > 0 THEN 'hot' END AS name"
+    values = "CASE WHEN id % 97 = 0 THEN NULL WHEN id % 3 = 0 THEN 0 ELSE hash(id) % 500 END AS x"
+    table = spark.range(3000).selectExpr(names, "id % 4 > 0 AS first", values)
+    windowed = mann_whitney(table, "x", F.col("first"), ["name"], exact=True)
+    ranged = mann_whitney(table, "x", F.col("first"), ["name"], exact=True, largest_group=None).toArrow()
+    assert_same(ranged, windowed)
+    tests, hot = {row["name"]: row for row in ranged.to_pylist()}, table.where("name = 'hot'").dropna().toPandas()
+    assert [name for name, test in tests.items() if test["p_exact"]] == ["small"] and None in tests
+    n_pairs = tests["hot"]["n_control"] * tests["hot"]["n_other"]
+    assert tests["hot"]["u_statistic"] / n_pairs == pytest.approx(roc_auc(hot["first"], hot.x))
+
+
 def test_each_months_special_days_are_tested_as_by_enumeration(spark, sample):
     volumes = {}
     for day, day_class, n in rows(
