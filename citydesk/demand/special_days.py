@@ -1,4 +1,4 @@
-"""Whether holidays and extreme weather change demand."""
+"""Whether holidays and extreme weather change demand, and how fast it is met."""
 
 from __future__ import annotations
 
@@ -9,22 +9,32 @@ from pyspark.sql import functions as F
 
 from citydesk.demand.daily import top_types
 from citydesk.functions.dates import month_start
+from citydesk.functions.outcome import days_to_close, is_closed
+from citydesk.functions.text import or_unknown
 from citydesk.operators.counts import COUNT, total_by
 from citydesk.operators.histograms import box_stats
 from citydesk.operators.ranking import whole_report
-from citydesk.operators.statistics import mann_whitney
+from citydesk.operators.statistics import LONGEST_SERIES, mann_whitney
 from citydesk.session import materialize
+from citydesk.sources.tables import distinct_requests
 
 # Days that are both a holiday and extreme would blur either effect, so they are not tested.
 TESTED_CLASSES = ["holiday", "extreme"]
 
 
-def compare_with_normal_days(days: DataFrame, keys: Sequence[str] = (), exact: bool = False) -> DataFrame:
-    """Mann-Whitney tests of holiday and of extreme-day volume against normal days, for each series in ``keys``."""
+def compare_with_normal_days(
+    days: DataFrame,
+    keys: Sequence[str] = (),
+    exact: bool = False,
+    value: str = COUNT,
+    largest_group: int | None = LONGEST_SERIES,
+) -> DataFrame:
+    """Mann-Whitney tests of a value on holidays and extreme days against normal days, for each series in ``keys``."""
     is_normal = F.col("day_class") == "normal"
     tests = F.when(is_normal, F.lit(TESTED_CLASSES)).otherwise(F.array("day_class"))
-    samples = days.select(*keys, COUNT, is_normal.alias("_normal"), F.explode(tests).alias("day_class"))
-    return mann_whitney(samples, COUNT, F.col("_normal"), [*keys, "day_class"], exact).withColumnsRenamed(
+    samples = days.select(*keys, value, is_normal.alias("_normal"), F.explode(tests).alias("day_class"))
+    tested = mann_whitney(samples, value, F.col("_normal"), [*keys, "day_class"], exact, largest_group)
+    return tested.withColumnsRenamed(
         {"n_control": "n_normal", "n_other": "n_special", "mean_control": "mean_normal", "mean_other": "mean_special"}
     )
 
@@ -40,6 +50,19 @@ def compare_within_months(days: DataFrame) -> DataFrame:
     return compare_with_normal_days(dated, ["month_start"], exact=True).drop("mean_normal", "mean_special")
 
 
+def compare_closing_times(requests: DataFrame, classed_days: DataFrame, by: str = "agency") -> DataFrame:
+    """The same tests of the days that closed requests took, by the class of their opening day, for each of ``by``.
+
+    With millions of requests nearly any difference is significant, so ``slower_share`` gives its size: how often a
+    special day's request took longer than a normal day's, ties counting half. Days without weather have no class.
+    """
+    opened_on = F.col("opened_at").cast("date").alias("demand_date")
+    closed = distinct_requests(requests.where(is_closed()), or_unknown(by), opened_on, days_to_close().alias("days"))
+    classed = closed.join(F.broadcast(classed_days.select("demand_date", "day_class")), "demand_date")
+    tested = compare_with_normal_days(classed, [by], value="days", largest_group=None)
+    return tested.withColumn("slower_share", 1 - F.col("u_statistic") / F.col("n_normal") / F.col("n_special"))
+
+
 def volume_spread(daily: DataFrame) -> DataFrame:
     """The box plot of daily volume for each class of day."""
     return box_stats(daily, COUNT, "day_class").select(

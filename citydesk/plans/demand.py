@@ -91,6 +91,12 @@ def small_sample_day_tests(spark: SparkSession, folder: str) -> DataFrame:
     return special_days.compare_within_months(daily_demand(spark, folder))
 
 
+def special_day_closing_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Which agencies take longer over the requests that are opened on holidays or on extreme days."""
+    tables = Tables(spark, folder)
+    return special_days.compare_closing_times(tables.requests, _classed_days(tables))
+
+
 def day_class_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outliers of daily volume for each class of day."""
     return special_days.volume_spread(daily_demand(spark, folder))

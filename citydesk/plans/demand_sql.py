@@ -134,19 +134,19 @@ BEST_RAIN_WINDOW_BY_TYPE = f"""
         PARTITION BY request_type ORDER BY round(abs(coalesce(spearman, 0)), 9) DESC, window_days) = 1"""
 
 
-def _rank_tests(days: str) -> str:
+def _rank_tests(days: str, value: str = "n_requests") -> str:
     """Mann-Whitney tests from rank sums, for each ``series``."""
     return f"""(
         WITH samples AS (
             SELECT * FROM (SELECT *, unnest(['holiday', 'extreme']) AS tested FROM ({days}))
             WHERE day_class IN ('normal', tested)),
         ranked AS (
-            SELECT *, day_class = 'normal' AS normal, count(*) OVER (PARTITION BY series, tested, n_requests) AS ties,
-                   rank() OVER (PARTITION BY series, tested ORDER BY n_requests) + (ties - 1) / 2 AS mean_rank
+            SELECT *, day_class = 'normal' AS normal, count(*) OVER (PARTITION BY series, tested, {value}) AS ties,
+                   rank() OVER (PARTITION BY series, tested ORDER BY {value}) + (ties - 1) / 2 AS mean_rank
             FROM samples),
         sums AS (
             SELECT series, tested, count(*) FILTER (normal) AS a, count(*) FILTER (NOT normal) AS b,
-                   avg(n_requests) FILTER (normal) AS mean_normal, avg(n_requests) FILTER (NOT normal) AS mean_special,
+                   avg({value}) FILTER (normal) AS mean_normal, avg({value}) FILTER (NOT normal) AS mean_special,
                    sum(mean_rank) FILTER (normal) - a * (a + 1) / 2 AS u_statistic,
                    a * b / 12 * (a + b + 1 - sum(ties * ties - 1) / ((a + b) * (a + b - 1))) AS spread
             FROM ranked GROUP BY series, tested HAVING a > 0 AND b > 0),
@@ -167,6 +167,21 @@ _CLASSED_TYPE_DAYS = f"""
 SPECIAL_DAY_TESTS_BY_TYPE = f"""
     SELECT * RENAME (series AS request_type), p_value < 0.05 AS significant FROM {_rank_tests(_CLASSED_TYPE_DAYS)}"""
 
+_CLOSING_TIMES = """
+    WITH days AS (
+        SELECT weather_date, (weather_date IN (SELECT holiday_date FROM holidays))::INT AS is_holiday,
+               coalesce(precipitation_sum > rain_p95 OR temp_max > 35, false)::INT AS is_extreme
+        FROM (SELECT *, round(quantile_cont(precipitation_sum, 0.95) OVER (), 6) AS rain_p95 FROM weather))
+    SELECT coalesce(agency, 'unknown') AS series, (epoch_us(closed_at) - epoch_us(opened_at)) / 86400e6 AS days_taken,
+           ['normal', 'holiday', 'extreme', 'extreme_holiday'][1 + is_holiday + 2 * is_extreme] AS day_class
+    FROM (SELECT DISTINCT request_id, agency, opened_at, closed_at FROM requests WHERE closed_at IS NOT NULL)
+    JOIN days ON weather_date = opened_at::DATE"""
+
+SPECIAL_DAY_CLOSING_TESTS = f"""
+    SELECT * RENAME (series AS agency), p_value < 0.05 AS significant,
+           1 - u_statistic / (n_normal * n_special) AS slower_share
+    FROM {_rank_tests(_CLOSING_TIMES, "days_taken")}"""
+
 DAY_CLASS_BOX_STATS = f"""
     WITH days AS ({DAILY_DEMAND}),
     boxes AS (
