@@ -114,22 +114,35 @@ class Page:
     n_articles: int = 0
 
 
+@dataclass(slots=True)
+class _Line:
+    """The text of a block so far, the innermost elements that hold it, and how much of it is in links."""
+
+    pieces: list[str] = field(default_factory=list)
+    holders: list[Element] = field(default_factory=list)
+    linked: int = 0
+
+    def block(self, element: Element) -> Block:
+        text = " ".join("".join(self.pieces).split())
+        # Inline elements say what a line is for if they hold all of its text.
+        if all(holder.purposes > element.purposes for holder in self.holders):
+            element = replace(element, purpose=self.holders[0].purpose, purposes=self.holders[0].purposes)
+        return Block(text, min(self.linked / len(text), 1), element)
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         root = Element()
         root.block = root.container = root
         self.page, self.stack, self.open_tags, self.paths = Page(), [root], Counter(), {}
-        self.pieces, self.linked, self.holders = [], 0, []
+        # The adverts that are set into a line make a block of their own after it, so that the two can be told apart.
+        self.line, self.inset = _Line(), _Line()
 
     def end_block(self) -> None:
-        if self.holders:
-            text, element = " ".join("".join(self.pieces).split()), self.stack[-1].block
-            # Inline elements say what a line is for if they hold all of its text.
-            if all(holder.purposes > element.purposes for holder in self.holders):
-                element = replace(element, purpose=self.holders[0].purpose, purposes=self.holders[0].purposes)
-            self.page.blocks.append(Block(text, min(self.linked / len(text), 1), element))
-        self.pieces, self.linked, self.holders = [], 0, []
+        if self.line.pieces or self.inset.pieces:
+            self.page.blocks += [part.block(self.stack[-1].block) for part in (self.line, self.inset) if part.holders]
+            self.line, self.inset = _Line(), _Line()
 
     def close_through(self, tag: str) -> None:
         while self.open_tags[tag]:
@@ -174,12 +187,17 @@ class _Reader(HTMLParser):
             self.close_through(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1].unseen:
-            self.pieces.append(data)
+        holder = self.stack[-1]
+        if not holder.unseen:
+            is_inset = "advert" in holder.purposes and "advert" not in holder.block.purposes
+            part = self.inset if is_inset else self.line
+            part.pieces.append(data)
             if visible := len(data.strip()):
-                self.holders.append(self.stack[-1])
-                self.linked += visible if self.open_tags["a"] else 0
-        elif self.stack[-1].tag == "title" and not self.open_tags["svg"]:
+                part.holders.append(holder)
+                part.linked += visible if self.open_tags["a"] else 0
+            if is_inset:
+                self.line.pieces.append(" ")
+        elif holder.tag == "title" and not self.open_tags["svg"]:
             self.page.title += data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

@@ -51,6 +51,8 @@ PAGES = {
         </div></article>""",
     "inline adverts": f"""<article><h1>{HEADLINE}</h1><p>{A}</p><span class="ad">Buy two pairs of shoes and get the
         third one for nothing.</span><p>{B}</p><ins class="advert">Fly south <b>this</b> winter.</ins><p>{C}</p>""",
+    "adverts inside paragraphs": f"""<article><h1>{HEADLINE}</h1><p>{A[:11]}<span class="ad">Buy two pairs of shoes.
+        </span>{A[11:]}</p><p>{B}<a class="sponsored" href="/fly">Fly south this winter.</a></p><p>{C}</p></article>""",
     "a name inside a sentence": f"""<main><h1>{HEADLINE}</h1><p>{A}</p><p><span class="author">{B[:9]}</span>{B[9:]}</p>
         <p>{C}</p><p><span class="author">By Ann Example</span></p></main>""",
 }
@@ -78,8 +80,9 @@ def model(spark, corpus):
         ("<p><b>a<br><p>b</b>c</p>d</p>e", ["a", "bc", "d", "e"]),
         ("<![unknown[x]]>a < b &c <a href='cut", ["a < b &c"]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
+        ('<p>a<ins class="ad">x <b>y</b></ins>b</p><p class="ad">c<i class="ad">d</i></p>', ["a b", "x y", "cd"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_are_the_lines_a_browser_would_show(markup, expected):
     assert lines(markup) == expected
