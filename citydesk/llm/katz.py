@@ -150,7 +150,7 @@ class KatzModel:
         with working_tables(self.store.spark, **LARGE_ROWS) as keep:
             with working_tables(self.store.spark, **LARGE_ROWS) as briefly:
                 slabs = briefly(word_ids.split_into_slabs(docs, F.lit(False)))
-                corpus = keep(word_ids.number_words(slabs, self.store.read("vocabulary")))
+                corpus = word_ids.Vocabulary.load(self.store).number(slabs, keep)
             return self.score_slabs(corpus, smoothing, keep)
 
     def score_slabs(self, corpus: DataFrame, smoothing: float, keep: Keep) -> DataFrame:
@@ -169,7 +169,8 @@ class KatzModel:
         """What the tokens of one wave add to each ``row``."""
         schema, has_homes = arrow_schema(_ANSWERS), self.summary.order > 2
 
-        def back_off(number: int, stored_shard: pa.Table, asked: np.ndarray) -> pa.Table:
+        def back_off(number: int, stored_shard: pa.Table, bundles: pa.Table) -> pa.Table:
+            asked = unbundle(bundles)
             ngrams, rows, shard = asked[:-1], asked[-1], Shard.read(next(records(stored_shard), None))
             orders, logarithms = shared.value.evaluate(shard, ngrams, number < 0)
             answers = [_answer(True, _by_document(rows, logarithms), schema)]
@@ -178,8 +179,8 @@ class KatzModel:
                 answers.append(_answer(False, onward, schema))
             return pa.concat_tables(answers)
 
-        def weigh(number: int, stored_shard: pa.Table, asked: np.ndarray) -> pa.Table:
-            home = Shard.read(next(records(stored_shard), None))
+        def weigh(number: int, stored_shard: pa.Table, bundles: pa.Table) -> pa.Table:
+            asked, home = unbundle(bundles), Shard.read(next(records(stored_shard), None))
             logarithms = home.context_terms(home.locate(asked[:-2]), asked[-2])
             return _answer(True, _by_document(asked[-1], logarithms), schema)
 

@@ -70,11 +70,10 @@ def _fit(
     if order < 2:
         raise ValueError("A backoff model has an order of at least 2.")
     with store.new_bundle(KatzModel.NAME) as saved:
-        with working_tables(store.spark, **LARGE_ROWS) as briefly, saved.new_version("vocabulary") as folder:
+        with working_tables(store.spark, **LARGE_ROWS) as briefly:
             slabs = briefly(word_ids.split_into_slabs(docs, is_training))
-            vocabulary = stored(word_ids.count_words(slabs, briefly), folder)
-            corpus = keep(word_ids.number_words(slabs, vocabulary))
-        classes = vocabulary.groupBy("count").agg(F.min("id").alias("first_id"), F.count("*").alias("n_words"))
+            vocabulary, corpus = word_ids.Vocabulary.learn(slabs, saved, rows_per_shard, keep)
+        classes = vocabulary.table.groupBy("count").agg(F.min("id").alias("first_id"), F.count("*").alias("n_words"))
         saved.write("count_classes", classes)
         unigrams = read_unigrams(saved)
         router = _route(corpus, unigrams, order, rows_per_shard, saved)

@@ -157,22 +157,23 @@ class Router:
 def visit(
     table: DataFrame,
     questions: DataFrame,
-    answer: Callable[[int, pa.Table, np.ndarray], pa.Table],
+    answer: Callable[[int, pa.Table, pa.Table], pa.Table],
     schema: str,
     rows_per_shard: int,
     keep: Keep,
 ) -> DataFrame:
-    """Call ``answer`` with a shard's number, its row of ``table`` if any, and the rows of the stored bundles for it.
+    """Call ``answer`` with a shard's number, its rows of ``table`` if any, and the stored bundles for it.
 
     A shard that is asked far more than its share is copied, and the bundles are dealt out to the copies.
     """
     loads = questions.groupBy("shard").agg(F.ceil(F.sum("n_rows") / (2 * rows_per_shard)).alias("n_lanes"))
     lanes = broadcast_if_small(keep(loads))
-    own_lane = F.pmod(F.xxhash64("rows"), "n_lanes")
-    dealt = questions.join(lanes, "shard").select("shard", own_lane.alias("lane"), "rows")
+    contents = questions.drop("shard", "n_rows").columns
+    own_lane = F.pmod(F.xxhash64(*contents), "n_lanes")
+    dealt = questions.join(lanes, "shard").select("shard", own_lane.alias("lane"), *contents)
     copies = table.join(lanes, "shard").selectExpr(*table.columns, "explode(sequence(0, n_lanes - 1)) AS lane")
 
     def answer_shard(shard: pa.Table, bundles: pa.Table) -> pa.Table:
-        return answer(bundles["shard"][0].as_py(), shard, unbundle(bundles)) if bundles.num_rows else pa.table({})
+        return answer(bundles["shard"][0].as_py(), shard, bundles) if bundles.num_rows else pa.table({})
 
     return copies.groupBy("shard", "lane").cogroup(dealt.groupBy("shard", "lane")).applyInArrow(answer_shard, schema)

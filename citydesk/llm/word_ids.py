@@ -1,29 +1,63 @@
 """A corpus as numbers: every word is replaced by its rank in a vocabulary of any size.
 
-Documents are gathered into *slabs*, each with a list of its own distinct words. Only those lists are counted and joined
-to the vocabulary, so a word is shuffled once per slab however frequent it is, and the vocabulary stays a table.
+Documents are gathered into *slabs*, each with a list of its own distinct words. Only those lists are counted and looked
+up, so a word is shuffled once per slab however frequent it is. The vocabulary stays a table, cut into shards by a hash
+of the word, and all that a slab has for one shard travels as a single row.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.llm.batches import Record, map_slices, offsets_of, records, whole_text
-from citydesk.llm.ngram_shards import pack, unpack
-from citydesk.llm.tables import Keep
+from citydesk.llm.batches import (
+    Record,
+    arrow_schema,
+    binary_array,
+    map_large_rows,
+    map_slices,
+    offsets_of,
+    records,
+    run_starts,
+    whole_text,
+)
+from citydesk.llm.ngram_shards import pack, unpack, visit
+from citydesk.llm.tables import LARGE_ROWS, Keep, stored, working_tables
 from citydesk.llm.terms import SLAB_BYTES, split_terms
-from citydesk.operators.ranking import rank_rows
+from citydesk.operators.lookup import look_up
+from citydesk.operators.ranking import running_totals
+from citydesk.sources.store import Store
 
 # The ids of what comes before a text, of a word outside the vocabulary, and of the most frequent word.
 START, UNKNOWN, FIRST_WORD = range(3)
 # The word that closes every text. No real one is empty.
 END = ""
 
+# So many bytes of words weigh as much as one row of a shard, so that long words make no large shard.
+_BYTES_PER_ROW = 16
 _SLABS = "first_row long, doc_ids array<long>, is_training array<boolean>, lengths array<long>, tokens binary"
-_OWN_WORDS = "words array<string>, counts array<long>"
+_OWN_WORDS = "n_rows long, words binary, counts binary"
+_DEALT = "shard long, n_rows long, slab long, words string, places binary, counts binary"
+_COUNTED = "shard long, place long, word string, count long"
+_FOUND = "slab long, places binary, ids binary"
+
+
+def _joined(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """What each stretch of words weighs in rows, and its words with spaces between them."""
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, words), pa.scalar(" ", words.type))
+    return pc.binary_length(joined).to_numpy() // _BYTES_PER_ROW + 1, joined
+
+
+def _integers(column: pa.Array | pa.ChunkedArray, dtype: str = "<i4") -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
 def _split_slab(batch: pa.RecordBatch) -> list:
@@ -33,12 +67,9 @@ def _split_slab(batch: pa.RecordBatch) -> list:
     words = pa.concat_arrays([distinct, pa.array([END], distinct.type)])
     is_counted = np.repeat(batch["is_training"].to_numpy(zero_copy_only=False), n_words + 1)
     counts = np.bincount(tokens[is_counted], minlength=len(words))
-
-    def listed(*columns: pa.Array | np.ndarray) -> list[pa.Array]:
-        return [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
-
-    documents = listed(batch["doc_id"], batch["is_training"], n_words + 1)
-    return [batch["row"][:1], *documents, [pack([tokens])], *listed(words, counts)]
+    whole = np.array([0, len(batch)])
+    documents = [pa.ListArray.from_arrays(whole, each) for each in (batch["doc_id"], batch["is_training"], n_words + 1)]
+    return [batch["row"][:1], *documents, [pack([tokens])], *_joined(words, offsets_of([len(words)])), [pack([counts])]]
 
 
 def split_into_slabs(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -55,27 +86,99 @@ def split_into_slabs(docs: DataFrame, is_training: Column) -> DataFrame:
     return map_slices(texts, _split_slab, f"{_SLABS}, {_OWN_WORDS}", slice_bytes=SLAB_BYTES)
 
 
-def count_words(slabs: DataFrame, keep: Keep) -> DataFrame:
-    """The vocabulary: each ``word`` of the training documents with its ``count`` and, by falling count, its ``id``."""
-    entries = slabs.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
-    ranked = rank_rows(keep(entries.groupBy("word").agg(F.sum("count").alias("count"))), [F.desc("count"), "word"])
-    return ranked.select("word", "count", (F.col("position") - 1 + FIRST_WORD).alias("id"))
-
-
-def number_words(slabs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The stored slabs with the vocabulary's ids as their ``tokens``."""
-    listed = slabs.select(F.col("first_row").alias("slab"), F.posexplode("words").alias("place", "word"))
-    known = listed.join(vocabulary, "word").select("slab", "place", "id")
-
-    def renumber(slab: pa.Table, entries: pa.Table) -> pa.Table:
-        [row] = records(slab.select(["tokens"]))
-        places = tokens_of(row)
-        ids = np.full(places.max() + 1, UNKNOWN)
-        ids[entries["place"].to_numpy()] = entries["id"].to_numpy()
-        return slab.drop_columns("tokens").append_column("tokens", pa.array([pack([ids[places]])]))
-
-    documents = slabs.drop("words", "counts").groupBy("first_row")
-    return documents.cogroup(known.groupBy("slab")).applyInArrow(renumber, _SLABS)
+def _deal_words(slabs: DataFrame, n_shards: int) -> DataFrame:
+    """Each slab's words for each shard, with their places in the slab's list and their counts."""
+
+    def deal_words(slab: Record) -> list:
+        words = slab["words"].split(b" ")
+        shard = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_shards
+        places = np.argsort(shard, kind="stable")
+        starts = run_starts(shard[places])
+        offsets = np.append(starts, len(words))
+        n_rows, joined = _joined(pa.array(words, pa.string()).take(places), offsets)
+        numbers = (binary_array(each.astype("<i4"), offsets) for each in (places, unpack(slab["counts"])[0][places]))
+        return [shard[places[starts]], n_rows, np.full(len(starts), slab["first_row"]), joined, *numbers]
+
+    return map_large_rows(slabs.select("first_row", "words", "counts"), deal_words, _DEALT)
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    """One row for each word that has a count."""
+    entries = pa.concat_tables(parts)
+    encoded = entries["word"].combine_chunks().dictionary_encode()
+    counts = np.bincount(encoded.indices.to_numpy(), entries["count"].to_numpy()).astype(np.int64)
+    return pa.table({"word": encoded.dictionary, "count": counts}).filter(counts > 0)
+
+
+def _rank_words(dealt: DataFrame, rows_per_shard: int, keep: Keep) -> DataFrame:
+    """Shards order their own words by count. Only how many have each count is then needed to number them all."""
+    schema = arrow_schema(_COUNTED)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_new = [], 0
+        for batch in batches:
+            counts = _integers(batch["counts"]).astype(np.int64)
+            pending.append(pa.table({"word": pc.split_pattern(batch["words"], " ").flatten(), "count": counts}))
+            if (n_new := n_new + len(counts)) > 2 * rows_per_shard:
+                pending, n_new = [_summed(pending)], 0
+        words = _summed(pending).sort_by([("count", "descending"), ("word", "ascending")])
+        shard = np.full(len(words), batch["shard"][0].as_py())
+        yield from pa.table([shard, np.arange(len(words)), *words.columns], schema=schema).to_batches()
+
+    counted = keep(dealt.select("shard", "words", "counts").groupBy("shard").applyInArrow(count_words, _COUNTED))
+    runs = keep(counted.groupBy("shard", "count").agg(F.count("*").alias("n"), F.min("place").alias("first")))
+    ranked = running_totals(runs, [F.desc("count"), "shard"], ["n"], largest_group=runs.count())
+    shifts = keep(ranked.selectExpr("shard", "count", f"{FIRST_WORD} + n_so_far - n - first AS shift"))
+    return look_up(counted, shifts, ["shard", "count"]).selectExpr("shard", "word", "count", "place + shift AS id")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A ``table`` of each training ``word`` with its ``shard``, its ``count`` and, by falling count, its ``id``."""
+
+    table: DataFrame
+    n_shards: int
+    rows_per_shard: int
+
+    @classmethod
+    def learn(cls, slabs: DataFrame, saved: Store, rows_per_shard: int, keep: Keep) -> tuple[Vocabulary, DataFrame]:
+        """Count the words of stored slabs and save them. Also returns what :meth:`number` gives for those slabs."""
+        n_rows = slabs.agg(F.sum("n_rows")).first()[0] or 0
+        n_shards = max(math.ceil(n_rows / rows_per_shard), saved.spark.sparkContext.defaultParallelism)
+        saved.write_settings("vocabulary_shards", {"n_shards": n_shards, "rows_per_shard": rows_per_shard})
+        with working_tables(saved.spark, **LARGE_ROWS) as briefly:
+            dealt = briefly(_deal_words(slabs, n_shards))
+            with working_tables(saved.spark, compression="zstd") as meanwhile, saved.new_version("vocabulary") as path:
+                table = stored(_rank_words(dealt, rows_per_shard, meanwhile), path, compression="zstd")
+            vocabulary = cls(table, n_shards, rows_per_shard)
+            return vocabulary, keep(vocabulary._renumber(slabs, dealt, briefly))
+
+    @classmethod
+    def load(cls, saved: Store) -> Vocabulary:
+        return cls(saved.read("vocabulary"), **saved.read_settings("vocabulary_shards"))
+
+    def number(self, slabs: DataFrame, keep: Keep) -> DataFrame:
+        """The stored slabs, kept anew with the ids of their words as ``tokens``."""
+        with working_tables(slabs.sparkSession, **LARGE_ROWS) as briefly:
+            return keep(self._renumber(slabs, briefly(_deal_words(slabs, self.n_shards)), briefly))
+
+    def _renumber(self, slabs: DataFrame, dealt: DataFrame, keep: Keep) -> DataFrame:
+        schema = arrow_schema(_FOUND)
+
+        def find_words(number: int, known: pa.Table, asked: pa.Table) -> pa.Table:
+            words = pc.split_pattern(asked["words"].combine_chunks(), " ")
+            entry = pc.index_in(words.flatten(), known["word"].combine_chunks()).fill_null(-1).to_numpy()
+            ids = binary_array(np.append(known["id"].to_numpy(), UNKNOWN)[entry], words.offsets.to_numpy())
+            return pa.table([asked["slab"], asked["places"], ids], schema=schema)
+
+        def renumber(slab: pa.Table, found: pa.Table) -> pa.Table:
+            [row] = records(slab.select(["tokens"]))
+            ids = _integers(found["ids"], "<i8")[np.argsort(_integers(found["places"]))]
+            return slab.drop_columns("tokens").append_column("tokens", pa.array([pack([ids[tokens_of(row)]])]))
+
+        answers = visit(self.table.drop("count"), dealt.drop("counts"), find_words, _FOUND, self.rows_per_shard, keep)
+        documents = slabs.drop("n_rows", "words", "counts").groupBy("first_row")
+        return documents.cogroup(keep(answers).groupBy("slab")).applyInArrow(renumber, _SLABS)
 
 
 def tokens_of(slab: Record) -> np.ndarray:
