@@ -17,7 +17,6 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from citydesk.llm.batches import Record
 from citydesk.llm.ngram_shards import pack, unpack
@@ -125,8 +124,22 @@ def number_contexts(contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarr
         yield keys, places
 
 
+def _places_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among the distinct ones, or -1. Those that lose their slot are scattered again."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    keys, wanted, bits = keys * _SCATTER, wanted * _SCATTER, len(keys).bit_length() + 1
+    own, asked = ((each.view(np.uint64) >> (64 - bits)).view(np.int64) for each in (keys, wanted))
+    table, places = np.full(2**bits, -1, np.int32), np.arange(len(keys), dtype=np.int32)
+    table[own] = places
+    found, lost = table.take(asked).astype(np.intp), np.flatnonzero(table.take(own) != places)
+    displaced = np.flatnonzero((keys.take(found) != wanted) & (found >= 0))
+    found[displaced] = np.append(lost, -1)[_places_among(keys[lost], wanted[displaced])]
+    return found
+
+
 def _find(keys: np.ndarray, places: np.ndarray | int, words: np.ndarray) -> np.ndarray:
-    return pd.Index(keys * _SCATTER).get_indexer(join_keys(places, words) * _SCATTER)
+    return _places_among(keys, join_keys(places, words))
 
 
 class Layer(NamedTuple):
@@ -167,10 +180,11 @@ class Shard:
         stored = zip(row["contexts"], row["weights"], row["ngrams"]) if row else ()
         return cls([Layer(*unpack_keyed(c), np.frombuffer(w, "<f8"), *unpack_keyed(n)) for c, w, n in stored])
 
-    def as_row(self, number: int) -> list:
+    def as_row(self, number: int, ngrams: list[bytes] | None = None) -> list:
+        """A row of ``SHARDS`` with these contexts, and with the ``ngrams`` as they were packed when counted, if any."""
         contexts = [pack_keyed(layer.contexts, layer.totals) for layer in self.layers]
         weights = [layer.weights.astype("<f8").tobytes() for layer in self.layers]
-        return [[number], [contexts], [weights], [[pack_keyed(layer.ngrams, layer.counts) for layer in self.layers]]]
+        return [[number], [contexts], [weights], [ngrams or [pack_keyed(_NONE, _NONE)] * len(self.layers)]]
 
     def locate(self, contexts: np.ndarray) -> list[np.ndarray]:
         """The place of each context in every layer, or -1."""

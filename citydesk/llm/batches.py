@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -134,12 +136,20 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], list], s
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """A worker collects garbage after every task, and would otherwise walk all that it has imported each time."""
+    gc.collect()
+    gc.freeze()
+
+
 def map_large_rows(rows: DataFrame, compute: Callable[[Record], list], schema: str) -> DataFrame:
     """Like :func:`map_slices` for rows that are each a slice of work. ``compute`` gets one of :func:`records`."""
     ship_library(rows.sparkSession)
     result_schema = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_loaded_modules()
         for batch in batches:
             for record in records(batch):
                 yield pa.record_batch(compute(record), schema=result_schema)

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm import backoff, word_ids
-from citydesk.llm.backoff import LARGEST_DISCOUNTED, SHARDS, Layer, Shard, Unigrams, discounted, split_keys
-from citydesk.llm.batches import Record, arrow_schema, map_large_rows, records, run_starts
+from citydesk.llm.backoff import LARGEST_DISCOUNTED, SHARDS, Layer, Shard, Unigrams, discounted, join_keys, split_keys
+from citydesk.llm.batches import Record, arrow_schema, map_large_rows, offsets_of, records, run_starts
 from citydesk.llm.katz import BASE_SMOOTHING, KatzModel, Summary, read_pivots, read_router, read_unigrams
 from citydesk.llm.ngram_shards import (
     BUNDLES,
@@ -26,6 +26,8 @@ from citydesk.llm.ngram_shards import (
     bundle,
     key_of,
     merge_counts,
+    pack,
+    sort_order,
     unbundle,
     unpack,
 )
@@ -36,7 +38,8 @@ ORDER = 3
 
 # Words and endings are frequent beyond a quarter of a shard and one token in so many, which bounds their number.
 _FREQUENT_ONE_IN = 1_000_000
-_COUNTED = "shard long, contexts array<binary>, ngrams array<binary>, n_with_count array<array<long>>"
+_COUNTED = """
+    shard long, contexts array<binary>, ngrams array<binary>, related array<binary>, n_with_count array<array<long>>"""
 
 
 def fit_katz(docs: DataFrame, store: Store, order: int = ORDER, rows_per_shard: int = ROWS_PER_SHARD) -> KatzModel:
@@ -124,49 +127,61 @@ class _Counter:
         return bundle(columns, self.router.shard_of(columns[:-1]))
 
     def count_shard(self, bundles: Iterator[Record]) -> list:
-        """A row of ``_COUNTED``. An n-gram has its count, the part of that in other shards, and its shorter form's."""
+        """A row of ``_COUNTED``. ``related`` to a count are its part in other shards and the shorter form's count."""
         pending, n_new = [], 0
         for row in bundles:
             pending.append(unpack(row["rows"]))
             if (n_new := n_new + row["n_rows"]) > 2 * self.router.sharding.rows_per_shard:
                 pending, n_new = [merge_counts(np.hstack(pending))], 0
         columns, pending = np.hstack(pending), None
-        hot_endings, layers, below = self.router.hot_endings(columns[:-1]), [], 0
-        for contexts, places in backoff.number_contexts(columns[:-2]):
-            ngrams, entry = np.unique(backoff.join_keys(places, columns[-2]), return_inverse=True)
-            own = np.bincount(entry, columns[-1]).astype(np.int64)
-            counts, shorter = own.copy(), np.zeros_like(own)
-            if hot := next(hot_endings, None):
-                counts[entry[hot[0]]] = hot[1]
-            shorter[entry], below = below, counts[entry]
+        return [[row["shard"]], *([list(column)] for column in zip(*self._layers(columns[:-1], columns[-1])))]
+
+    def _layers(self, ngrams: np.ndarray, amounts: np.ndarray) -> Iterator[tuple]:
+        """Rows stay in the order of their last word within a context, so one sort for each layer leaves only runs."""
+        rows = sort_order(ngrams[-1])
+        places = below = np.zeros_like(rows)
+        for index, column in enumerate(ngrams[-2::-1]):
+            words = column.take(rows)
+            order = sort_order(places, words)
+            rows, contexts = rows.take(order), join_keys(places, words.take(order))
+            is_new = np.diff(contexts, prepend=-1) > 0
+            places = is_new.cumsum() - 1
+            keys = join_keys(places, ngrams[-1].take(rows))
+            starts = run_starts(keys)
+            bounds = np.append(starts, len(keys))
+            own = np.diff(offsets_of(amounts.take(rows))[bounds])
+            counts, shorter = own.copy(), below[order[starts]]
+            if index + 2 < self.order:
+                hot, totals = next(islice(self.router.hot_endings(ngrams.take(rows[starts], axis=1)), index, None))
+                counts[hot] = totals
+                below = np.repeat(counts, np.diff(bounds))
             tally = np.bincount(np.minimum(counts, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1:-1]
-            packed = backoff.pack_keyed(contexts), backoff.pack_keyed(ngrams, counts, counts - own, shorter)
-            layers.append((*packed, tally.tolist()))
-        return [[row["shard"]], *([list(column)] for column in zip(*layers))]
+            packed = backoff.pack_keyed(contexts[np.flatnonzero(is_new)]), backoff.pack_keyed(keys[starts], counts)
+            yield *packed, pack([counts - own, shorter]), tally.tolist()
 
 
 def _summed_layers(
     counted: Record, unigrams: Unigrams, discounts: Sequence[Sequence[float]]
 ) -> Iterator[tuple[Layer, list[np.ndarray]]]:
-    """The layers of a counted shard, not yet weighed, each with its part of the sums of :meth:`Layer.weighed`."""
+    """The contexts of a counted shard, a layer at a time, with their part of the sums of :meth:`Layer.weighed`."""
     for index, (lower, factors) in enumerate(pairwise([unigrams.discounts, *discounts])):
         [contexts] = backoff.unpack_keyed(counted["contexts"][index])
-        ngrams, counts, elsewhere, shorter = backoff.unpack_keyed(counted["ngrams"][index])
+        ngrams, counts = backoff.unpack_keyed(counted["ngrams"][index])
+        elsewhere, shorter = unpack(counted["related"][index])
         places, words = split_keys(ngrams)
         # The shards that share a hot n-gram each take their part of its shorter form, so that this is covered once.
         covered = discounted(shorter if index else unigrams.count(words), lower) * (1 - elsewhere / counts)
         parts = counts - elsewhere, counts - discounted(counts, factors), covered
-        layer = Layer.neutral(contexts)._replace(ngrams=ngrams, counts=counts)
-        yield layer, [np.bincount(places, part) for part in parts]
+        yield Layer.neutral(contexts), [np.bincount(places, part) for part in parts]
 
 
 def _weigh_shard(counted: Record, summary: Summary) -> list:
     layers, totals = [], summary.unigrams.totals
     for layer, sums in _summed_layers(counted, summary.unigrams, summary.discounts):
         if counted["shard"] >= 0:
-            layer = Layer.weighed(layer.contexts, sums, totals)._replace(ngrams=layer.ngrams, counts=layer.counts)
+            layer = Layer.weighed(layer.contexts, sums, totals)
         layers, totals = [*layers, layer], layer.totals
-    return Shard(layers).as_row(counted["shard"])
+    return Shard(layers).as_row(counted["shard"], list(counted["ngrams"]))
 
 
 def _send_home(counted: Record, summary: Summary) -> list:

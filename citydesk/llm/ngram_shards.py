@@ -44,7 +44,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
         width = ((most - least).bit_length() + 7) // 8
         excess = (column - least).astype(_unsigned(width))
         header += [least, width]
-        planes += [(excess >> 8 * digit).astype(np.uint8) for digit in reversed(range(width))]
+        planes += [(excess >> 8 * digit if digit else excess).astype(np.uint8) for digit in reversed(range(width))]
     content = pa.compress(b"".join(planes), "zstd", asbytes=True)
     return bytes([len(header)]) + np.array(header, "<i8").tobytes() + content
 
@@ -57,9 +57,9 @@ def unpack(packed: bytes) -> np.ndarray:
     planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), n_rows))
     columns = np.empty((len(widths), n_rows), np.int64)
     for column, least, width in zip(columns, header[1::2], widths):
-        excess = np.zeros(n_rows, _unsigned(width))
-        for plane in islice(planes, width):
-            excess <<= 8
+        excess, *lower = list(islice(planes, width)) or [0]
+        for plane in lower:
+            excess = np.multiply(excess, 256, dtype=_unsigned(width))
             excess |= plane
         np.add(excess, least, out=column, dtype=np.int64, casting="unsafe")
     return columns
@@ -87,6 +87,24 @@ def key_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of natural numbers, the first one leading.
+
+    Sorting plain integers is several times faster than sorting places, so a row's place rides in the low bits of its
+    values. Columns that do not fit into one integer together are sorted one after the other.
+    """
+    place_bits = used = (len(columns[0]) - 1).bit_length()
+    packed = np.arange(len(columns[0]))
+    while columns and used + (bits := int(columns[-1].max(initial=0)).bit_length()) < 64:
+        packed |= columns[-1] << used
+        used, columns = used + bits, columns[:-1]
+    if columns and used == place_bits:
+        return np.lexsort(columns[::-1])
+    packed.sort()
+    packed &= 2**place_bits - 1
+    return packed[sort_order(*(column[packed] for column in columns))] if columns else packed
+
+
 def merge_counts(columns: np.ndarray) -> np.ndarray:
     """One row per n-gram of all columns but the last, which is summed."""
     number, distinct = pd.factorize(key_of(columns[:-1]))

@@ -23,6 +23,7 @@ LARGE_ROWS = {
     "parquet.block.size": str(2**22),
     "parquet.enable.dictionary": "false",
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 _PROBES_PER_LANE = 20

@@ -29,7 +29,7 @@ from citydesk.llm.batches import (
     run_starts,
     whole_text,
 )
-from citydesk.llm.ngram_shards import pack, unpack, visit
+from citydesk.llm.ngram_shards import pack, sort_order, unpack, visit
 from citydesk.llm.tables import LARGE_ROWS, Keep, stored, working_tables
 from citydesk.llm.terms import SLAB_BYTES, split_terms
 from citydesk.operators.lookup import look_up
@@ -57,7 +57,7 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]
 
 
 def _integers(column: pa.Array | pa.ChunkedArray, dtype: str = "<i4") -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).astype(np.int64)
 
 
 def _split_slab(batch: pa.RecordBatch) -> list:
@@ -92,7 +92,7 @@ def _deal_words(slabs: DataFrame, n_shards: int) -> DataFrame:
     def deal_words(slab: Record) -> list:
         words = slab["words"].split(b" ")
         shard = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_shards
-        places = np.argsort(shard, kind="stable")
+        places = sort_order(shard)
         starts = run_starts(shard[places])
         offsets = np.append(starts, len(words))
         n_rows, joined = _joined(pa.array(words, pa.string()).take(places), offsets)
@@ -117,7 +117,7 @@ def _rank_words(dealt: DataFrame, rows_per_shard: int, keep: Keep) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_new = [], 0
         for batch in batches:
-            counts = _integers(batch["counts"]).astype(np.int64)
+            counts = _integers(batch["counts"])
             pending.append(pa.table({"word": pc.split_pattern(batch["words"], " ").flatten(), "count": counts}))
             if (n_new := n_new + len(counts)) > 2 * rows_per_shard:
                 pending, n_new = [_summed(pending)], 0
@@ -173,7 +173,7 @@ class Vocabulary:
 
         def renumber(slab: pa.Table, found: pa.Table) -> pa.Table:
             [row] = records(slab.select(["tokens"]))
-            ids = _integers(found["ids"], "<i8")[np.argsort(_integers(found["places"]))]
+            ids = _integers(found["ids"], "<i8")[sort_order(_integers(found["places"]))]
             return slab.drop_columns("tokens").append_column("tokens", pa.array([pack([ids[tokens_of(row)]])]))
 
         answers = visit(self.table.drop("count"), dealt.drop("counts"), find_words, _FOUND, self.rows_per_shard, keep)

@@ -95,6 +95,13 @@ def test_packed_columns_come_back_unchanged(records):
     assert ngram_shards.unpack(ngram_shards.pack(columns)).tolist() == columns.tolist()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 2**31, 2**38, 2**62])] * 3)))
+def test_rows_are_ordered_stably_however_wide_their_values(records):
+    order = ngram_shards.sort_order(*np.array(records, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(records)), key=records.__getitem__)
+
+
 def test_the_probabilities_after_every_context_add_up_to_one():
     plain = PlainKatz(sentences(0, 100), 3)
     vocabulary = [*plain.followers[()], "unknown"]
