@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from citydesk.operators import windows
 from citydesk.operators.windows import trailing, with_lookback_counts
 from tests.support import frame, rows
 
@@ -63,5 +64,15 @@ def test_one_key_at_one_instant_is_shared_between_tasks(spark):
     assert counted.task.value_counts().max() < 2_000
 
 
+def test_the_events_of_a_task_are_bounded_however_few_partitions_they_come_in(spark, monkeypatch):
+    monkeypatch.setattr(windows, "EVENTS_PER_TASK", 500, raising=False)
+    hourly = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, id) AS at"
+    events = spark.range(4_000, numPartitions=1).selectExpr("id", hourly)
+    counted = with_lookback_counts(events, "id", "at", {"same": F.col("id") % 2}, WEEK)
+    found = frame(counted.withColumn("task", F.spark_partition_id()))
+    assert len(found) == 4_000 and (found.same == (found.id // 2).clip(upper=84)).all()
+    assert found.task.value_counts().max() < 750
+
+
 def test_no_events(spark):
     assert look_back(spark, []).collect() == []
