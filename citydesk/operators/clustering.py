@@ -1,22 +1,27 @@
-"""K-means clustering of map points: the cheapest of several starts, each run on all the distinct points."""
+"""K-means clustering of map points: the cheapest of several starts, each run to its end on all the points."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.chance import SEED
-from citydesk.session import fixed_layout, in_parallel, materialize
+from citydesk.session import fixed_layout, in_parallel, materialize, materialize_columns
 
 AXES = ("longitude", "latitude")
 MAX_ITERATIONS = 300
 # A start has converged once no centre moves further than this many standard deviations.
 TOLERANCE = 1e-3
+# Every start caches its own copy of what it runs on. Beyond so many distinct points, that is the cells of a grid.
+MAX_PLACES = 200_000
 
 Point = tuple[float, float]
 
@@ -45,19 +50,83 @@ class Clustering:
 
 def fit_clusters(points: DataFrame, k: int = 8, starts: int = 10, seed: int = SEED) -> Clustering:
     """Cluster rows by ``latitude`` and ``longitude``; fewer than ``k`` centres only for fewer distinct points."""
-    places = materialize(points.groupBy(*AXES).count())
     spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in AXES]
-    deviations, n_places = tuple(points.agg(*spreads).first()), places.count()
+    measured = points.agg(F.struct(*spreads), F.approx_count_distinct(F.xxhash64(*AXES))).first()
+    deviations, n_places = tuple(measured[0]), measured[1]
     if n_places == 0:
         return Clustering((), deviations)
 
-    vectors = array_to_vector(F.array(*[F.col(axis) / deviation for axis, deviation in zip(AXES, deviations)]))
-    weighted = materialize(fixed_layout(places, n_places, *AXES).select(vectors.alias("features"), "count"))
+    scaled = [(F.col(axis) / deviation).alias(axis) for axis, deviation in zip(AXES, deviations)]
+    if n_places <= MAX_PLACES:
+        places = materialize(points.groupBy(*AXES).count())
+        centres = _cheapest(_run_starts(places, scaled, k, starts, seed), min(k, places.count())).clusterCenters()
+    else:
+        standardized = materialize_columns(points.select(scaled))
+        on_grid = _run_starts(_grid_cells(standardized, k), list(map(F.col, AXES)), k, starts, seed)
+        centres = _finish_cheapest(standardized, [model.clusterCenters() for model in on_grid], k)
+    return Clustering(tuple(sorted(tuple((centre * deviations).tolist()) for centre in centres)), deviations)
+
+
+def _run_starts(places: DataFrame, position: list[Column], k: int, starts: int, seed: int) -> list[KMeansModel]:
+    vectors = array_to_vector(F.array(*position))
+    weighted = materialize(fixed_layout(places, places.count(), *AXES).select(vectors.alias("features"), "count"))
     # Every seeding step adds a centre at least, so ``k`` of them find enough even among very few points.
     learner = partial(KMeans, k=k, initSteps=k, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     fits = [partial(learner(seed=seed + start).fit, weighted) for start in range(starts)]
-    centres = _cheapest(in_parallel(points.sparkSession, fits, starts), min(k, n_places)).clusterCenters()
-    return Clustering(tuple(sorted(tuple((centre * deviations).tolist()) for centre in centres)), deviations)
+    return in_parallel(places.sparkSession, fits, starts)
+
+
+def _grid_cells(points: DataFrame, k: int) -> DataFrame:
+    """Standardized points counted on a grid, which is made finer for as long as they crowd into few of its cells."""
+    side = 2.0**-5
+    while True:
+        cells = materialize(points.groupBy(*[(F.rint(F.col(axis) / side) * side).alias(axis) for axis in AXES]).count())
+        if cells.count() >= max(k, MAX_PLACES // 64):
+            return cells
+        side /= 8
+
+
+def _finish_cheapest(points: DataFrame, starts: list[list[np.ndarray]], k: int) -> np.ndarray:
+    """Go on with Lloyd's iterations on the points themselves, all starts in each scan, and keep the cheapest."""
+    moving, ended = [np.array(centres) for centres in starts if len(centres) == k], []
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        current, moving = moving, []
+        for centres, totals in zip(current, _cluster_totals(points, current) if current else ()):
+            sizes = totals[:, :1]
+            means = np.where(sizes > 0, totals[:, 2:] / np.maximum(sizes, 1), centres)
+            has_converged = np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE
+            if not has_converged and iteration < MAX_ITERATIONS:
+                moving.append(means)
+            elif sizes.all():
+                ended.append((totals[:, 1].sum(), has_converged, means))
+    if not ended:
+        raise RuntimeError(f"No start of k-means ended with {k} clusters.")
+    _, has_converged, centres = min(ended, key=lambda start: start[0])
+    if not has_converged:
+        raise RuntimeError(f"The best start of k-means has not converged after {MAX_ITERATIONS} iterations.")
+    return centres
+
+
+def _cluster_totals(points: DataFrame, starts: list[np.ndarray]) -> np.ndarray:
+    """For each start and centre: the number, the cost and the summed coordinates of the points nearest to it."""
+    centres = np.array(starts)
+    n_starts, k, _ = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_starts, k, 4))
+        for batch in batches:
+            x, y = (column.to_numpy() for column in batch.columns)
+            for own, start in zip(totals, centres):
+                nearest, cost = np.zeros(len(x), np.int32), np.full(len(x), np.inf)
+                for number, (centre_x, centre_y) in enumerate(start):
+                    distance = (x - centre_x) ** 2 + (y - centre_y) ** 2
+                    nearest = np.maximum(nearest, (distance < cost) * np.int32(number))
+                    cost = np.minimum(cost, distance)
+                own += np.column_stack([np.bincount(nearest, amount, k) for amount in (None, cost, x, y)])
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    summed = points.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total").collect()
+    return np.array([total for _, total in sorted(summed)]).reshape(n_starts, k, 4)
 
 
 def _cheapest(models: list[KMeansModel], n_clusters: int) -> KMeansModel:

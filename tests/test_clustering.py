@@ -67,3 +67,14 @@ def test_there_are_fewer_clusters_only_for_fewer_distinct_points(spark, n_distin
     points = [(-43.5 + 1e-7 * 5**n, -22.9) for n in range(n_distinct)] * 2
     spots = cluster(spark, [*points, (float("nan"), -22.9), (0, 0)])
     assert (len(spots), spots.n_points.sum()) == (min(n_distinct, 8), len(points))
+
+
+def test_many_points_start_on_a_grid_and_end_at_the_means_of_the_points_themselves(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PLACES", 1_000, raising=False)
+    sizes, layout = [], clustering.fixed_layout
+    monkeypatch.setattr(clustering, "fixed_layout", lambda df, n, *key: sizes.append(n) or layout(df, n, *key))
+    planted = np.array([(-43.75 + 0.08 * n, -23.0 + 0.2 * (n % 2)) for n in range(8)])
+    points = planted[:, None] + np.random.default_rng(5).normal(0, 0.002, (8, 500, 2))
+    spots = cluster(spark, points.reshape(-1, 2))
+    assert spots[AXES].to_numpy() == pytest.approx(points.mean(axis=1), abs=1e-9)
+    assert spots.n_points.tolist() == [500] * 8 and max(sizes) < 1_000
