@@ -124,6 +124,24 @@ def test_scores_over_waves_of_small_shards_with_hot_contexts_are_the_plain_ones(
     assert_scored_like(scores, PlainKatz(learned, order), docs)
 
 
+def test_a_wave_keeps_one_row_for_a_block_of_documents(spark, store, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(ngram_shards, "MAX_WAVES", 2)
+    score_wave, n_rows = KatzModel._score_wave, []
+
+    def counted(*arguments):
+        sums = score_wave(*arguments)
+        n_rows.append(sums.count())
+        return sums
+
+    monkeypatch.setattr(KatzModel, "_score_wave", counted)
+    texts = sentences(4, 100)
+    docs = list(enumerate(texts))
+    _, scores = fit_and_score(documents(spark, docs).coalesce(1), F.lit(True), store, rows_per_shard=100)
+    assert n_rows == [1, 1]
+    assert_scored_like(scores, PlainKatz(texts, 3), docs)
+
+
 def test_a_reloaded_model_prefers_new_texts_in_their_own_order(spark, store):
     training, fresh = sentences(2, 600), sentences(3, 60)
     fit_katz(documents(spark, training), store)
