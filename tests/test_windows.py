@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citydesk.operators import windows
 from citydesk.operators.windows import trailing, with_lookback_counts
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -74,5 +74,17 @@ def test_the_events_of_a_task_are_bounded_however_few_partitions_they_come_in(sp
     assert found.task.value_counts().max() < 750
 
 
+@pytest.mark.parametrize("bytes_at_once", [1, 2**24])
+def test_moves_are_shuffled_in_parcels_rather_than_one_by_one(spark, monkeypatch, bytes_at_once):
+    monkeypatch.setattr(windows, "BYTES_AT_ONCE", bytes_at_once, raising=False)
+    hourly = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, id) AS at"
+    events = spark.range(24_000, numPartitions=2).selectExpr("id", hourly, "nullif(string(id % 3), '0') AS note")
+    counted = with_lookback_counts(events, "id", "at", {"same": F.col("id") % 2}, WEEK)
+    assert shuffled_rows(counted) < 200
+    found = frame(counted)
+    assert len(found) == 24_000 and (found.same == (found.id // 2).clip(upper=84)).all()
+    assert (found.note.isna() == (found.id % 3 == 0)).all()
+
+
 def test_no_events(spark):
     assert look_back(spark, []).collect() == []
