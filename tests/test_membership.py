@@ -3,7 +3,7 @@
 import pytest
 
 from citydesk.operators import lookup
-from citydesk.operators.membership import KeySet
+from citydesk.operators.membership import KeySet, without_copies
 from citydesk.plans import ingestion, ingestion_sql
 from tests.support import assert_same, physical_plan, shuffled_rows, sql
 
@@ -32,3 +32,14 @@ def test_a_feed_with_too_many_changes_to_broadcast_merges_to_the_same_table(spar
     merged = ingestion.merge_request_feed(spark, small_sample.folder)
     assert "_word_0" in physical_plan(merged)
     assert_same(merged, sql(small_sample.folder, ingestion_sql.MERGE_REQUEST_FEED))
+
+
+@pytest.mark.parametrize("limit", [10**9, 100], ids=["few repeats", "many repeats"])
+def test_each_key_keeps_one_row_and_only_a_table_full_of_repeats_is_stored_anew(spark, monkeypatch, tmp_path, limit):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit)
+    distinct = spark.range(500).selectExpr("string(id % 7) AS note", "nullif(id, 50) AS key")
+    distinct.union(distinct.where("coalesce(key, 0) % 50 = 0")).write.parquet(str(tmp_path / "delivered"))
+    kept = without_copies(spark.read.parquet(str(tmp_path / "delivered")), "key")
+    assert_same(kept, distinct)
+    assert any("/delivered/" in path for path in kept.inputFiles()) == (limit > 100)
+    assert "hashpartitioning" not in physical_plan(kept)

@@ -88,3 +88,10 @@ def test_moves_are_shuffled_in_parcels_rather_than_one_by_one(spark, monkeypatch
 
 def test_no_events(spark):
     assert look_back(spark, []).collect() == []
+
+
+def test_all_events_count_but_only_the_wanted_ones_are_returned(spark):
+    hourly = "if(id = 1000, NULL, TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, id)) AS at"
+    events = spark.range(1_001, numPartitions=3).selectExpr("id", hourly)
+    counted = with_lookback_counts(events, "id", "at", {"same": F.col("id") % 2}, WEEK, F.col("id") % 50 == 0, True)
+    assert rows(counted.select("id", "same")) == [*[(n, min(n // 2, 84)) for n in range(0, 1_000, 50)], (1_000, 0)]
