@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.operators.membership import KeySet
+from citydesk.operators.membership import KeySet, without_copies
 from citydesk.operators.ranking import latest
 from citydesk.session import in_parallel, materialize
 from citydesk.sources import schemas
@@ -38,7 +38,7 @@ def merge_feed(tables: Tables, store: Store) -> DataFrame:
     def store_snapshot() -> None:
         if not n_batches(table.store):
             origin = {"feed_id": F.lit(None), "changed_at": F.lit(None), "in_snapshot": F.lit(True)}
-            table.append(tables.requests.dropDuplicates(["request_id"]).withColumns(origin))
+            table.append(without_copies(tables.requests, "request_id").withColumns(origin))
 
     _, messages = in_parallel(store.spark, [store_snapshot, lambda: load_feed(tables, store)])
     valid = messages.where(F.col("problem").isNull()).drop("problem", "received_at")

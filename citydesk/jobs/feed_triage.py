@@ -38,12 +38,12 @@ def triage_feed(
     merge, model, features, ranking = map(store.child, ["merge", "model", "features", "ranking"])
 
     def learn() -> None:
-        observed = model.write("observed", observe_requests(tables).where(~is_closed() | years.is_train()))
+        observed = model.write("observed", observe_requests(tables, ~is_closed() | years.is_train()))
         Scorer.fit(observed, years.is_train(), classifier, model, seed)
 
     def observe_merged() -> None:
         merged = tables.replacing(requests=current_requests(merge))
-        features.write("observed", observe_requests(merged).where(~is_closed()))
+        features.write("observed", observe_requests(merged, ~is_closed(), has_copies=False))
 
     def rank() -> None:
         scorer = Scorer.load(model)
