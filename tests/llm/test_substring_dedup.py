@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from citydesk.llm import minhash, queries, substring_dedup
+from citydesk.llm.batches import map_slices
 from citydesk.llm.buckets import classes_within_buckets
 from citydesk.llm.substring_dedup import drop_repeats, with_repeats
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, edited, jaccard, prose, shingle_set
@@ -187,3 +188,33 @@ def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch)
 
 def test_an_empty_table_has_no_repeats(spark):
     assert drop_repeats(documents(spark, [])).collect() == []
+
+
+def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_setting(spark, monkeypatch):
+    largest, setting = [], "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def measure(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def measuring(rows, compute, schema):
+        largest.append(rows.mapInArrow(measure, "n_bytes long").groupBy().max().first()[0] or 0)
+        return map_slices(rows, compute, schema)
+
+    monkeypatch.setattr(substring_dedup, "map_slices", measuring)
+    before = spark.conf.get(setting)
+    with_repeats(spark.range(1200, numPartitions=1).selectExpr("id AS doc_id", "repeat(md5(string(id)), 320) AS text"))
+    assert 0 < max(largest) < 2**22
+    assert spark.conf.get(setting) == before
+
+
+def test_only_texts_that_lose_something_are_sent_to_be_cut(spark, monkeypatch):
+    n_chars, cut_out = spark.sparkContext.accumulator(0), substring_dedup._cut_out
+
+    def counting(texts, removals):
+        n_chars.add(sum(map(len, texts.to_pylist())))
+        return cut_out(texts, removals)
+
+    monkeypatch.setattr(substring_dedup, "_cut_out", counting)
+    texts = [prose(1, 90), f"{prose(1, 90)}\nits own line", prose(2, 90), None]
+    assert by_id(drop_repeats(documents(spark, texts)), "text") == {0: texts[0], 1: "its own line", 2: texts[2], 3: ""}
+    assert n_chars.value == len(texts[1])
